@@ -84,20 +84,20 @@ def nearest_terms(vectors: DataFrame, top: int, block: int) -> DataFrame:
 def _best_in_tile(tile: pa.Table, top: int) -> pa.Table:
     asks = tile["asks"].to_numpy()
     asking, offered = tile.filter(asks), tile.filter(~asks).sort_by("term")
-    cosines = _unit_rows(asking) @ _unit_rows(offered).T
+    cosines = (_unit_rows(asking) @ _unit_rows(offered).T).round(6)
     best = np.argsort(-cosines, axis=1, kind="stable")[:, :top]
     rows = np.repeat(np.arange(len(asking)), best.shape[1])
     return pa.table(
         {
             "term": asking["term"].take(rows),
             "related": offered["term"].take(best.ravel()),
-            "similarity": cosines[rows, best.ravel()].astype(float).round(5),
+            "similarity": cosines[rows, best.ravel()],
         }
     )
 
 
 def _unit_rows(vectors: pa.Table) -> np.ndarray:
     slots, values = vectors["slots"].combine_chunks(), vectors["values"].combine_chunks()
-    matrix = np.zeros((len(vectors), _WIDTH), np.float32)
+    matrix = np.zeros((len(vectors), _WIDTH))
     matrix[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = values.flatten()
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)

@@ -65,7 +65,7 @@ def components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFr
     labels = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
     for merged in reversed(steps):
         labels = _relabel(merged, "component", checkpoint(labels))
-    return checkpoint(labels)
+    return checkpoint(labels.select("node", "component"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

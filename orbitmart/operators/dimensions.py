@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitmart.operators.checks import IntegrityError
-from orbitmart.operators.joins import lookup, without_match
+from orbitmart.operators.joins import splittable, without_match
 from orbitmart.operators.numbering import number_groups
 from orbitmart.operators.rows import stack
 
@@ -55,16 +55,16 @@ def new_members(
     return {each: numbered[each.table].select("description", "id") for each in dimensions}
 
 
-def encode(rows: DataFrame, members: Members) -> DataFrame:
-    """Add each dimension's key. A null or unknown label gets a null key; no row is lost or doubled.
+def first_ids(table: DataFrame) -> DataFrame:
+    """A dimension of unknown quality with each label once, under its lowest id."""
+    return splittable(table.groupBy("description").agg(F.min("id").alias("id")))
 
-    Should a label be stored twice, its first id is used.
-    """
+
+def encode(rows: DataFrame, members: Members) -> DataFrame:
+    """Add each dimension's key, or null for a null or unknown label. Labels must be unique."""
     for dimension, table in members.items():
-        ids = table.groupBy(F.col("description").alias(dimension.source)).agg(
-            F.min("id").alias(dimension.key)
-        )
-        rows = lookup(rows, ids, [dimension.source])
+        ids = table.selectExpr(f"description AS {dimension.source}", f"id AS {dimension.key}")
+        rows = rows.join(ids, dimension.source, "left")
     return rows
 
 

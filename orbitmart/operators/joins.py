@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to an aggregate that has one row per key.
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its grouping key.
 
     Spark splits a hot key only if both sides come straight out of a shuffle, which an aggregate on
-    the join key does not. Rebalancing the small side restores that shape.
+    the join key does not. Rebalancing it, the small side, restores that shape.
     """
-    return rows.join(summary.hint("rebalance"), list(on), how)
+    return summary.hint("rebalance")
+
+
+def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join many rows to an aggregate of their keys."""
+    return rows.join(splittable(summary), list(on), how)
 
 
 def with_match(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -1,17 +1,23 @@
 """Sort and number any number of rows without a single-partition window."""
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orbitmart.functions.times import to_micros
 from orbitmart.session import checkpoint
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
 _PLACES_PER_PARTITION = 1 << 33
 
+# A range may hold this many times its even share of the rows.
+_TOLERATED_SKEW = 2
+
 
 def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort ascending with nulls last, so that a write gives files of consecutive ranges.
@@ -37,16 +43,43 @@ def number_rows(
     read or an executor is lost. Only one count per range is collected. The same input gets the
     same numbers if ``order`` leaves only identical rows tied.
     """
-    placed = _place(rows, order)
-    sizes = Counter(dict(placed.groupBy("_range").count().collect()))
-    return _number(placed, sizes, name, after)
+    placed = checkpoint(_with_places(sort_into_ranges(rows, order)))
+    return _number(placed, _range_sizes(placed), name, after)
+
+
+def number_wide_rows(
+    rows: DataFrame, time: str, ties: Sequence[Column | str], name: str = "id"
+) -> DataFrame:
+    """``number_rows`` by a non-null time, for rows that are wide and the same on every scan.
+
+    Two scans of the time alone choose the ranges and count them exactly, so the whole rows are
+    read and shuffled once and never checkpointed. That cannot split the rows of a single time; if
+    those would overload a range, ``number_rows`` takes over.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    timed = rows.withColumn("_time", to_micros(time).cast("double"))
+    fractions = [place / ranges for place in range(ranges)]
+    cuts = sorted(set(timed.approxQuantile("_time", fractions, 0.1 / ranges)[1:])) or [0.0]
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_time", outputCol="_range")
+    ranged = bucketizer.transform(timed).selectExpr("* EXCEPT (_time, _range)", "int(_range) AS _range")
+
+    sizes = _range_sizes(ranged)
+    if max(sizes.values(), default=0) > _TOLERATED_SKEW * sizes.total() / ranges:
+        return number_rows(rows, [time, *ties], name)
+    ordered = (
+        ranged.repartitionById(len(cuts) + 1, F.col("_range"))
+        .drop("_range")
+        .sortWithinPartitions(time, *map(F.asc_nulls_last, ties))
+    )
+    return _number(_with_places(ordered), sizes, name, after=0)
 
 
 def number_groups(
     rows: DataFrame, group: str, order: Sequence[Column | str], after: dict[str, int]
 ) -> dict[str, DataFrame]:
     """Number a few named groups in one sort. Each gets an ``id`` from its ``after[group] + 1``."""
-    placed = _place(rows.where(F.col(group).isin(*after)), [group, *order])
+    members = rows.where(F.col(group).isin(*after))
+    placed = checkpoint(_with_places(sort_into_ranges(members, [group, *order])))
     range_sizes, group_sizes = Counter(), Counter()
     for range_number, name, count in placed.groupBy("_range", group).count().collect():
         range_sizes[range_number] += count
@@ -54,22 +87,24 @@ def number_groups(
 
     def numbered(name: str) -> DataFrame:
         earlier = sum(count for other, count in group_sizes.items() if other < name)
-        members = placed.where(F.col(group) == name).drop(group)
-        return _number(members, range_sizes, "id", after[name] - earlier)
+        own = placed.where(F.col(group) == name).drop(group)
+        return _number(own, range_sizes, "id", after[name] - earlier)
 
     return {name: numbered(name) for name in after}
 
 
-def _place(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    return checkpoint(
-        sort_into_ranges(rows, order).selectExpr(
-            "*",
-            "spark_partition_id() AS _range",
-            f"monotonically_increasing_id() % {_PLACES_PER_PARTITION} AS _place",
-        )
+def _with_places(ordered: DataFrame) -> DataFrame:
+    return ordered.selectExpr(
+        "*",
+        "spark_partition_id() AS _range",
+        f"monotonically_increasing_id() % {_PLACES_PER_PARTITION} AS _place",
     )
 
 
+def _range_sizes(rows: DataFrame) -> Counter:
+    return Counter(dict(rows.groupBy("_range").count().collect()))
+
+
 def _number(placed: DataFrame, sizes: Counter, name: str, after: int) -> DataFrame:
     firsts = accumulate((sizes[n] for n in range(max(sizes, default=0))), initial=after + 1)
     number = f"array({', '.join(f'{first}L' for first in firsts)})[_range] + _place"

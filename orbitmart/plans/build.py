@@ -12,7 +12,7 @@ from orbitmart.session import concurrently
 from orbitmart.sources.feeds import DUST, PLAN, TELEMETRY
 from orbitmart.sources.warehouse import Snapshot, Warehouse
 
-PLAN_RELATIONS = (PLAN.staging_table, *(each.table for each in star.DIMENSIONS), star.EVENTS)
+PLAN_RELATIONS = (PLAN.staging_table, *star.DIMENSION_TABLES, star.EVENTS)
 
 
 def build_warehouse(

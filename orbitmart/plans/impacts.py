@@ -12,11 +12,12 @@ from orbitmart.models.regression import fit_linear, linear_prediction
 from orbitmart.operators.checks import key_violations, require_none
 from orbitmart.operators.conversion import Field, Need, accepted_rows, refused_rows
 from orbitmart.operators.extremes import top_with_ties
+from orbitmart.operators.joins import lookup
 from orbitmart.operators.numbering import number_rows
 from orbitmart.operators.rows import with_placeholders
 from orbitmart.operators.sequences import join_as_of
 from orbitmart.operators.statistics import with_exact_median
-from orbitmart.plans.staging import quarantine
+from orbitmart.plans.staging import quarantine, quarantine_table
 from orbitmart.plans.telemetry import samples
 from orbitmart.session import concurrently
 from orbitmart.sources.deliveries import delivered_records, rejected_files
@@ -25,6 +26,7 @@ from orbitmart.sources.warehouse import Load
 
 IMPACTS = "impacts"
 CORRECTED_IMPACTS = "corrected_impacts"
+CORRECTION_RECORDS = "correction_records"
 CORRECTION_FILES = "correction_files"
 MASS_CALIBRATION = "mass_calibration"
 
@@ -109,12 +111,18 @@ def apply_corrections(load: Load, files: DataFrame) -> None:
         winner = F.max_by(F.struct("*"), F.struct(*VERSION)).alias("winner")
         return rows.groupBy("id").agg(winner).select("winner.*")
 
+    def set_aside(table: str, refused: DataFrame) -> None:
+        if quarantine_table(table) in load:
+            known_files = load.read(quarantine_table(table)).select("file_id").distinct()
+            refused = lookup(refused, known_files, ["file_id"], "left_anti")
+        quarantine(load, table, refused, append=True)
+
     changes = accepted_rows(records, fields, keep=list(VERSION))
     concurrently(
         load.spark,
         lambda: load.merge(CORRECTED_IMPACTS, changes, ["id"], latest),
-        lambda: quarantine(load, CORRECTED_IMPACTS, refused_rows(records, fields), append=True),
-        lambda: quarantine(load, CORRECTION_FILES, rejected_files(files, DUST), append=True),
+        lambda: set_aside(CORRECTION_RECORDS, refused_rows(records, fields)),
+        lambda: set_aside(CORRECTION_FILES, rejected_files(files, DUST)),
     )
 
 

@@ -23,11 +23,8 @@ def quarantine(
     if strict:
         require_none({f"refused by {table}": refused})
         refused = refused.limit(0)
-    refused = refused.hint("rebalance")
-    if append:
-        load.append(quarantine_table(table), refused, add_columns=True)
-    else:
-        load.replace(quarantine_table(table), refused)
+    write = load.append if append else load.replace
+    write(quarantine_table(table), refused.hint("rebalance"))
 
 
 def stage_csv(load: Load, path: str, feed: Feed) -> DataFrame:

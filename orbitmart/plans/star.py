@@ -1,6 +1,5 @@
 """The star schema of the mission plan: five dimensions and the fact table of planned events."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +14,13 @@ from orbitmart.operators.dimensions import (
     Members,
     decode,
     encode,
+    first_ids,
     new_members,
     stack_members,
 )
 from orbitmart.operators.numbering import number_rows
 from orbitmart.operators.statistics import approx_distinct
-from orbitmart.plans.staging import quarantine
+from orbitmart.plans.staging import quarantine, quarantine_table
 from orbitmart.session import concurrently
 from orbitmart.sources.warehouse import Load, Snapshot
 
@@ -34,6 +34,7 @@ TEAMS = Dimension("teams", "team", "team_id", "team")
 REQUESTS = Dimension("requests", "request_name", "request_id", "request")
 DIMENSIONS = (EVENT_TYPES, SPASS_TYPES, TARGETS, TEAMS, REQUESTS)
 
+DIMENSION_TABLES = tuple(dimension.table for dimension in DIMENSIONS)
 SOURCES = tuple(dimension.source for dimension in DIMENSIONS)
 KEYS = tuple(dimension.key for dimension in DIMENSIONS)
 LABELS = tuple(dimension.label for dimension in DIMENSIONS)
@@ -58,54 +59,57 @@ def store_star(load: Load, plan: DataFrame, strict: bool = False) -> None:
     Labels are taken from all rows. A row becomes an event unless it lacks a valid start or its
     title is too long; events are numbered from 1 in time order.
     """
+    load.drop(EVENTS, quarantine_table(EVENTS), *DIMENSION_TABLES)
+    extend_star(load, plan, strict)
+
+
+def extend_star(load: Load, plan: DataFrame, strict: bool = False) -> None:
+    """Add a plan's new labels to the dimensions, and then its events to the fact table."""
 
     def store_tables() -> None:
-        _write_members(load, load.replace, new_members(plan, DIMENSIONS))
-        _validate(load, load.replace(EVENTS, _events(load, plan, after=0)))
+        members = _add_members(load, plan)
+        added = _add_events(load, plan, members)
+        require_none(_dimension_checks(members) | _event_checks(added, added, members))
 
-    refused = refused_rows(plan, EVENT_FIELDS)
-    concurrently(load.spark, store_tables, lambda: quarantine(load, EVENTS, refused, strict))
+    concurrently(load.spark, store_tables, lambda: _add_refused(load, plan, strict))
 
 
-def store_dimensions(load: Load, plan: DataFrame) -> None:
+def store_dimensions(load: Load, plan: DataFrame) -> Members:
     """Replace the dimensions alone by the plan's distinct labels, each numbered from 1."""
-    _write_members(load, load.replace, new_members(plan, DIMENSIONS))
-    _validate(load)
+    load.drop(*DIMENSION_TABLES)
+    return extend_dimensions(load, plan)
 
 
-def extend_dimensions(load: Load, plan: DataFrame) -> None:
+def extend_dimensions(load: Load, plan: DataFrame) -> Members:
     """Add the labels that the dimensions lack. An id that was given once never changes."""
-    _write_members(load, load.append, new_members(plan, DIMENSIONS, read_dimensions(load)))
-    _validate(load)
+    members = _add_members(load, plan)
+    require_none(_dimension_checks(members))
+    return members
 
 
-def append_events(
-    load: Load, plan: DataFrame, delivery: str | None = None, strict: bool = False
-) -> None:
+def append_events(load: Load, plan: DataFrame, delivery: str, strict: bool = False) -> None:
     """Append a plan's events, numbered on from the greatest stored id in time order.
 
     Labels that the dimensions do not know get null keys. A plan that was already appended under
     the name ``delivery`` is skipped, so the job is safe to run again.
     """
-    if delivery:
-        if load.has_applied(delivery):
-            return
-        load.mark_applied(delivery)
+    if load.has_applied(delivery):
+        return
+    load.mark_applied(delivery)
 
     def store_events() -> None:
-        last_id = load.read(EVENTS).agg(F.max("id")).first()[0] if EVENTS in load else None
-        _validate(load, load.append(EVENTS, _events(load, plan, after=last_id or 0)))
+        members = read_dimensions(load)
+        added = _add_events(load, plan, members)
+        require_none(_dimension_checks(members) | _event_checks(load.read(EVENTS), added, members))
 
-    refused = refused_rows(plan, EVENT_FIELDS)
-    concurrently(
-        load.spark, store_events, lambda: quarantine(load, EVENTS, refused, strict, append=True)
-    )
+    concurrently(load.spark, store_events, lambda: _add_refused(load, plan, strict))
 
 
 def count_unknown_labels(plan: DataFrame, members: Members) -> DataFrame:
     """The plan with the keys of existing dimensions, and the number of ``unknown_labels``."""
     unknown = (f"int({each.source} IS NOT NULL AND {each.key} IS NULL)" for each in members)
-    return encode(plan, members).withColumn("unknown_labels", F.expr(" + ".join(unknown)))
+    keyed = encode(plan, {dimension: first_ids(table) for dimension, table in members.items()})
+    return keyed.withColumn("unknown_labels", F.expr(" + ".join(unknown)))
 
 
 def rollup(events: DataFrame, members: Members) -> DataFrame:
@@ -146,29 +150,35 @@ def estimate_dimension_sizes(plan: DataFrame) -> DataFrame:
     return approx_distinct(dated, SOURCES, "year")
 
 
-def _write_members(load: Load, write: Callable[[str, DataFrame], DataFrame], new: Members) -> None:
-    concurrently(load.spark, *(partial(write, each.table, rows) for each, rows in new.items()))
+def _add_members(load: Load, plan: DataFrame) -> Members:
+    new = new_members(plan, DIMENSIONS, read_dimensions(load))
+    concurrently(load.spark, *(partial(load.append, each.table, new[each]) for each in DIMENSIONS))
+    return read_dimensions(load)
 
 
-def _events(load: Load, plan: DataFrame, after: int) -> DataFrame:
+def _add_events(load: Load, plan: DataFrame, members: Members) -> DataFrame:
+    last_id = load.read(EVENTS).agg(F.max("id")).first()[0] if EVENTS in load else None
     accepted = accepted_rows(plan, EVENT_FIELDS, keep=["description", *SOURCES])
-    events = encode(accepted, read_dimensions(load))
-    events = events.select("time_stamp", "title", "description", *KEYS)
-    return number_rows(events, order=events.columns, after=after)
-
-
-def _validate(load: Load, events: DataFrame | None = None) -> None:
-    """Check the written dimensions and events before the load is published."""
-    members = read_dimensions(load)
-    stacked = stack_members(members)
-    ids = stacked.selectExpr("dimension || ' ' || id AS member")
-    labels = stacked.selectExpr("dimension || ' ' || description AS label").dropna()
-    checks = {
-        "dimension id is not a key": key_violations(ids, "member"),
-        "label is stored twice": key_violations(labels, "label"),
+    events = encode(accepted, members).select("time_stamp", "title", "description", *KEYS)
+    return load.append(EVENTS, number_rows(events, order=events.columns, after=last_id or 0))
+
+
+def _add_refused(load: Load, plan: DataFrame, strict: bool) -> None:
+    quarantine(load, EVENTS, refused_rows(plan, EVENT_FIELDS), strict, append=True)
+
+
+def _dimension_checks(members: Members) -> dict[str, DataFrame]:
+    """Like a unique constraint, this lets a dimension hold more than one null label."""
+    keys = stack_members(members).selectExpr(
+        "explode(array(dimension || ' id ' || id,"
+        " dimension || nvl(' label ' || description, ' unlabelled ' || id))) AS member"
+    )
+    return {"dimension id or label is not unique": key_violations(keys, "member")}
+
+
+def _event_checks(keyed: DataFrame, linked: DataFrame, members: Members) -> dict[str, DataFrame]:
+    parents = {dimension.key: table for dimension, table in members.items()}
+    return {
+        "event id is not a key": key_violations(keyed, "id"),
+        "event names no member": dangling_keys(linked, parents),
     }
-    if events is not None:
-        parents = {dimension.key: table for dimension, table in members.items()}
-        checks["event id is not a key"] = key_violations(events, "id")
-        checks["event names no member"] = dangling_keys(events, parents)
-    require_none(checks)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orbitmart.functions.times import MINUTE, SECOND, to_micros, week_of
 from orbitmart.operators.checks import key_violations, require_none
 from orbitmart.operators.conversion import Field, Need, accepted_rows, refused_rows
-from orbitmart.operators.numbering import number_rows
+from orbitmart.operators.numbering import number_wide_rows
 from orbitmart.operators.rows import filter_present, purge_header_rows
 from orbitmart.operators.sampling import sample_per_group
 from orbitmart.operators.sequences import resample, summarize_runs, with_previous
@@ -70,10 +70,9 @@ def store_series(
 
 def store_keyed_readings(load: Load, telemetry: DataFrame) -> DataFrame:
     """Store every reading that has a valid time, with an ``id`` in the order of time and target."""
-    # The hash orders readings of one time and target, so that each gets the same id on every run.
     timed = accepted_rows(telemetry, [TIME], keep=telemetry.columns)
-    hashed = timed.selectExpr("*", "xxhash64(*) AS row_hash")
-    numbered = number_rows(hashed, ["time_stamp", "target", "row_hash"]).drop("row_hash")
+    # The hash orders readings of one time and target, so that each gets the same id on every run.
+    numbered = number_wide_rows(timed, "time_stamp", ["target", F.xxhash64(*telemetry.columns)])
     readings = load.replace(KEYED_READINGS, numbered)
     require_none({"reading id is not a key": key_violations(readings, "id")})
     return readings

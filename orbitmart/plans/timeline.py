@@ -45,16 +45,15 @@ def store_timeline(load: Load, analyzer: Analyzer, target: str = TARGET) -> Data
     timeline = load.replace(
         timeline_table(target), ordered.withColumn("search", analyzer.vector(event_text()))
     )
-    timeline_index(target).build(load, timeline)
+    timeline_index(target).build(load, timeline, analyzer)
     return timeline
 
 
-def search_timeline(
-    snapshot: Snapshot, searches: DataFrame, analyzer: Analyzer, target: str = TARGET
-) -> DataFrame:
+def search_timeline(snapshot: Snapshot, searches: DataFrame, target: str = TARGET) -> DataFrame:
     """The timeline's events that each search finds through the index, in any of the three modes."""
-    terms = materialize(search_terms(searches, analyzer))
-    postings = timeline_index(target).read_for(snapshot, terms)
+    index = timeline_index(target)
+    terms = materialize(search_terms(searches, index.analyzer(snapshot)))
+    postings = index.read_for(snapshot, terms)
     hits = term_hits(postings, terms).unionByName(phrase_hits(postings, terms), True)
     events = snapshot.read(timeline_table(target)).drop("search")
     return hits.join(events, "id").select("search_id", *events.columns)

@@ -31,5 +31,5 @@ def event_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_events").select("id", event_text())
 
 
-def english(spark: SparkSession, folder: str, **options) -> Analyzer:
-    return Analyzer.english(read_table(spark, folder, "stop_words"), **options)
+def english(spark: SparkSession, folder: str, compounds: bool = False) -> Analyzer:
+    return Analyzer.english(read_table(spark, folder, "stop_words"), compounds)

@@ -11,7 +11,6 @@ from orbitmart.plans import star, timeline
 from orbitmart.queries.inputs import english, event_documents, stored_members
 from orbitmart.search import matching, vocabulary
 from orbitmart.search.analysis import Analyzer, format_vector
-from orbitmart.search.compounds import compound_tokens
 from orbitmart.search.index import SearchIndex, postings, search_vectors
 from orbitmart.session import checkpoint, concurrently
 from orbitmart.sources.tables import read_table
@@ -44,7 +43,7 @@ def text_vector(spark: SparkSession, folder: str) -> DataFrame:
 
 def compound_text_vector(spark: SparkSession, folder: str) -> DataFrame:
     """Each event's search vector with hyphenated words, decimals, addresses and paths kept whole."""
-    analyzer = english(spark, folder, tokens=compound_tokens)
+    analyzer = english(spark, folder, compounds=True)
     return _formatted_vectors(event_documents(spark, folder), analyzer)
 
 
@@ -63,12 +62,12 @@ def extend_search_index(spark: SparkSession, folder: str) -> DataFrame:
     is_later = F.col("time_stamp") >= LATER_BATCH_FROM
     with warehouse.load() as load:
         earlier = events.where(~is_later).select("id", star.event_text())
-        EVENT_INDEX.build(load, search_vectors(earlier, analyzer))
+        EVENT_INDEX.build(load, search_vectors(earlier, analyzer), analyzer)
     before = EVENT_INDEX.read(warehouse.snapshot())
     for _ in range(2):
         with warehouse.load() as load:
             later = events.where(is_later).select("id", star.event_text())
-            EVENT_INDEX.extend(load, later, analyzer)
+            EVENT_INDEX.extend(load, later)
     after = EVENT_INDEX.read(warehouse.snapshot())
     return (
         stack({"before": before, "after": after}, "state")
@@ -174,8 +173,9 @@ def _saved_terms(spark: SparkSession, folder: str, analyzer: Analyzer) -> DataFr
 
 
 def _index_events(spark: SparkSession, folder: str, analyzer: Analyzer) -> Snapshot:
+    vectors = search_vectors(event_documents(spark, folder), analyzer)
     with Warehouse.scratch(spark).load() as load:
-        EVENT_INDEX.build(load, search_vectors(event_documents(spark, folder), analyzer))
+        EVENT_INDEX.build(load, vectors, analyzer)
     return load
 
 

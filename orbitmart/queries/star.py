@@ -17,8 +17,8 @@ from orbitmart.sources.warehouse import Warehouse
 def build_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the five dimensions built from the plan."""
     with Warehouse.scratch(spark).load() as load:
-        star.store_dimensions(load, read_table(spark, folder, "master_plan"))
-    return dimensions.stack_members(star.read_dimensions(load))
+        members = star.store_dimensions(load, read_table(spark, folder, "master_plan"))
+    return dimensions.stack_members(members)
 
 
 def normalize_star(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
@@ -59,10 +59,10 @@ def merge_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     with Warehouse.scratch(spark).load() as load:
         copies = (partial(load.replace, each.table, table) for each, table in stored.items())
         concurrently(spark, *copies)
-        star.extend_dimensions(load, read_table(spark, folder, "master_plan"))
+        merged = star.extend_dimensions(load, read_table(spark, folder, "master_plan"))
     before = dimensions.stack_members(stored).selectExpr("dimension", "id", "id AS stored_id")
     return (
-        dimensions.stack_members(star.read_dimensions(load))
+        dimensions.stack_members(merged)
         .join(before, ["dimension", "id"], "left")
         .selectExpr("dimension", "description", "id", "stored_id", "stored_id IS NULL AS is_new")
     )

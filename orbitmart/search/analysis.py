@@ -6,7 +6,7 @@ and no shared vocabulary, and a word that fills a third of all text costs no mor
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitmart.functions import text as text_functions
+from orbitmart.functions.text import is_one_of, tokens
+from orbitmart.search.compounds import compound_tokens
 from orbitmart.search.stemming import stem
 
 MAX_STOP_WORDS = 10_000
@@ -29,30 +30,41 @@ Normalize = Callable[[str], str | None]
 class Analyzer:
     """How text becomes lexemes. An index and the searches on it must use the same analyzer.
 
-    ``Analyzer()`` keeps every token as it is; ``Analyzer.english`` drops stop words and stems.
+    ``Analyzer()`` keeps every word as it is; ``Analyzer.english`` drops stop words and stems. With
+    ``compounds``, hyphenated words, decimals, addresses and paths are tokens too.
     """
 
     stop_words: frozenset[str] = frozenset()
     stems: bool = False
-    tokens: Callable[[Column | str], Column] = text_functions.tokens
+    compounds: bool = False
 
     @classmethod
-    def english(cls, stop_words: DataFrame, **options) -> "Analyzer":
+    def english(cls, stop_words: DataFrame, compounds: bool = False) -> "Analyzer":
         """An analyzer that stems, and ignores the ``word`` values of a small table."""
-        words = [word for (word,) in stop_words.select("word").take(MAX_STOP_WORDS + 1)]
-        if len(words) > MAX_STOP_WORDS:
+        listed = stop_words.select("word").orderBy("word").take(MAX_STOP_WORDS + 1)
+        if len(listed) > MAX_STOP_WORDS:
             raise ValueError(f"A stop list may hold at most {MAX_STOP_WORDS} words.")
-        return cls(frozenset(words), stems=True, **options)
+        return cls(frozenset(word for (word,) in listed), stems=True, compounds=compounds)
+
+    @classmethod
+    def from_settings(cls, settings: dict) -> "Analyzer":
+        return cls(**settings | {"stop_words": frozenset(settings["stop_words"])})
+
+    def to_settings(self) -> dict:
+        """The analyzer as plain values that can be stored as JSON."""
+        return asdict(self) | {"stop_words": sorted(self.stop_words)}
+
+    def tokens(self, text: Column | str) -> Column:
+        """All tokens of a text in their order, lower-cased and unstemmed."""
+        return compound_tokens(text) if self.compounds else tokens(text)
 
     def is_stop_word(self, token: str) -> Column:
-        quoted = (word.replace("\\", "\\\\").replace("'", "\\'") for word in sorted(self.stop_words))
-        words = ", ".join(f"'{word}'" for word in quoted)
-        return F.expr(f"{token} IN ({words})" if words else "false")
+        return is_one_of(token, self.stop_words)
 
     def words(self, documents: DataFrame, distinct: bool = False) -> DataFrame:
         """One row per unstemmed ``token`` of each document's text, without stop words."""
-        tokens = F.array_distinct(self.tokens("text")) if distinct else self.tokens("text")
-        exploded = documents.withColumn("token", F.explode(tokens)).drop("text")
+        found = F.array_distinct(self.tokens("text")) if distinct else self.tokens("text")
+        exploded = documents.withColumn("token", F.explode(found)).drop("text")
         return exploded.where(~self.is_stop_word("token"))
 
     def lexemes(self, text: Column | str) -> Column:
@@ -78,8 +90,8 @@ class Analyzer:
                     return None
                 return stem(word) if stems else word
 
-            for tokens in batches:
-                yield arrange(tokens, normalize)
+            for batch in batches:
+                yield arrange(batch, normalize)
 
         return F.arrow_udf(analyze, result)(self.tokens(text))
 
@@ -90,14 +102,14 @@ def format_vector(vector: str) -> Column:
     return F.expr(f"array_join(transform({vector}, {entry}), ' ')")
 
 
-def _occurrences(tokens: pa.Array, normalize: Normalize) -> tuple:
+def _occurrences(batch: pa.Array, normalize: Normalize) -> tuple:
     """A batch's sorted lexemes, and the row, lexeme number and position of every occurrence."""
-    words = pc.list_flatten(tokens).dictionary_encode()
+    words = pc.list_flatten(batch).dictionary_encode()
     normalized = pa.array(map(normalize, words.dictionary.to_pylist()), pa.string())
     lexemes = pc.unique(normalized).drop_null().sort()
     number = pc.index_in(normalized, lexemes).fill_null(-1).to_numpy()[words.indices.to_numpy()]
-    lengths = pc.list_value_length(tokens).fill_null(0).to_numpy()
-    row = np.repeat(np.arange(len(tokens)), lengths)
+    lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
+    row = np.repeat(np.arange(len(batch)), lengths)
     position = np.arange(len(row)) - (np.cumsum(lengths) - lengths)[row] + 1
     kept = number >= 0
     return lexemes, row[kept], number[kept], position[kept].astype(np.int32)
@@ -108,13 +120,13 @@ def _per_row(row: np.ndarray, row_count: int, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
-def _sequences(tokens: pa.Array, normalize: Normalize) -> pa.Array:
-    lexemes, row, number, _ = _occurrences(tokens, normalize)
-    return _per_row(row, len(tokens), lexemes.take(number))
+def _sequences(batch: pa.Array, normalize: Normalize) -> pa.Array:
+    lexemes, row, number, _ = _occurrences(batch, normalize)
+    return _per_row(row, len(batch), lexemes.take(number))
 
 
-def _vectors(tokens: pa.Array, normalize: Normalize) -> pa.Array:
-    lexemes, row, number, position = _occurrences(tokens, normalize)
+def _vectors(batch: pa.Array, normalize: Normalize) -> pa.Array:
+    lexemes, row, number, position = _occurrences(batch, normalize)
     key = row * len(lexemes) + number
     order = np.argsort(key, kind="stable")
     starts = np.flatnonzero(np.diff(key[order], prepend=-1))
@@ -123,4 +135,4 @@ def _vectors(tokens: pa.Array, normalize: Normalize) -> pa.Array:
         [lexemes.take(number[order[starts]]), pa.ListArray.from_arrays(offsets, position[order])],
         names=["lexeme", "positions"],
     )
-    return _per_row(row[order[starts]], len(tokens), entries)
+    return _per_row(row[order[starts]], len(batch), entries)

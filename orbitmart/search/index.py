@@ -7,6 +7,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbitmart.functions.text import is_one_of
 from orbitmart.search.analysis import Analyzer
 from orbitmart.session import concurrently
 from orbitmart.sources.warehouse import Load, Snapshot
@@ -21,10 +22,10 @@ def search_vectors(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 
 def postings(vectors: DataFrame) -> DataFrame:
-    """One row per document and ``lexeme``, with its ``positions`` and the document's columns."""
+    """One row per ``lexeme`` and document ``id``, with the lexeme's ``positions`` there."""
     # For a plain ``inline`` Catalyst adds a filter that would compute the vector a second time.
-    entries = vectors.selectExpr("* EXCEPT (search)", "inline_outer(search)")
-    return entries.where("lexeme IS NOT NULL")
+    entries = vectors.selectExpr("id", "inline_outer(search)")
+    return entries.where("lexeme IS NOT NULL").select("lexeme", "id", "positions")
 
 
 @dataclass(frozen=True)
@@ -33,36 +34,41 @@ class SearchIndex:
 
     Postings lie in one folder per hash bucket of the lexeme, sorted by lexeme. A search opens only
     the folders of its lexemes and skips the other lexemes' pages there. A common lexeme is many
-    small rows, not one long list, and a bucket that it swells is written by several tasks.
+    small rows, not one long list, and a bucket that it swells is written by several tasks. The
+    index remembers its analyzer, so that later batches and searches are analyzed alike.
     """
 
     table: str
-    buckets: int = 16
 
     @property
     def ids_table(self) -> str:
         return f"{self.table}_ids"
 
-    def build(self, load: Load, vectors: DataFrame) -> None:
-        """Index documents by their ``id`` and ``search`` vector, replacing an earlier index."""
+    def build(self, load: Load, vectors: DataFrame, analyzer: Analyzer, buckets: int = 16) -> None:
+        """Index the ``search`` vectors that ``analyzer`` made, replacing an earlier index."""
         concurrently(
             load.spark,
-            lambda: load.replace(self.table, self._laid_out(vectors), ["bucket"]),
+            lambda: load.replace(self.table, _laid_out(vectors, buckets), ["bucket"]),
             lambda: load.replace(self.ids_table, vectors.select("id")),
         )
+        load.set_properties(self.table, buckets=buckets, analyzer=analyzer.to_settings())
 
-    def extend(self, load: Load, documents: DataFrame, analyzer: Analyzer) -> None:
+    def extend(self, load: Load, documents: DataFrame) -> None:
         """Add the documents whose ids are not indexed yet. Stored postings are not touched."""
         unseen = documents.join(load.read(self.ids_table), "id", "left_anti")
-        vectors = search_vectors(unseen, analyzer)
+        vectors = search_vectors(unseen, self.analyzer(load))
+        buckets = load.properties(self.table)["buckets"]
         concurrently(
             load.spark,
-            lambda: load.append(self.table, self._laid_out(vectors)),
+            lambda: load.append(self.table, _laid_out(vectors, buckets)),
             lambda: load.append(self.ids_table, unseen.select("id")),
         )
 
+    def analyzer(self, snapshot: Snapshot) -> Analyzer:
+        return Analyzer.from_settings(snapshot.properties(self.table)["analyzer"])
+
     def read(self, snapshot: Snapshot) -> DataFrame:
-        """All postings: ``lexeme``, ``id`` and ``positions``."""
+        """All postings."""
         return snapshot.read(self.table).drop("bucket")
 
     def read_for(self, snapshot: Snapshot, terms: DataFrame) -> DataFrame:
@@ -75,14 +81,16 @@ class SearchIndex:
 
     def read_lexemes(self, snapshot: Snapshot, lexemes: Collection[str]) -> DataFrame:
         """The postings of a few lexemes, read without scanning the rest of the index."""
-        buckets = {crc32(lexeme.encode()) % self.buckets for lexeme in lexemes}
-        wanted = F.col("bucket").isin(buckets) & F.col("lexeme").isin(list(lexemes))
+        bucket_count = snapshot.properties(self.table)["buckets"]
+        buckets = {crc32(lexeme.encode()) % bucket_count for lexeme in lexemes}
+        wanted = F.col("bucket").isin(buckets) & is_one_of("lexeme", lexemes)
         return snapshot.read(self.table).where(wanted).drop("bucket")
 
-    def _laid_out(self, vectors: DataFrame) -> DataFrame:
-        return (
-            postings(vectors.select("id", "search"))
-            .selectExpr("lexeme", "id", "positions", f"int(crc32(lexeme) % {self.buckets}) AS bucket")
-            .hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket", "lexeme", "id")
-        )
+
+def _laid_out(vectors: DataFrame, buckets: int) -> DataFrame:
+    return (
+        postings(vectors)
+        .selectExpr("*", f"int(crc32(lexeme) % {buckets}) AS bucket")
+        .hint("rebalance", "bucket")
+        .sortWithinPartitions("bucket", "lexeme", "id")
+    )

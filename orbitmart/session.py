@@ -25,6 +25,13 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# These can only be chosen for a new session.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the cost of building one.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to an existing session and return it."""
@@ -38,7 +45,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def start(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a configured session. Without ``master`` the one from ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("orbitmart").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("orbitmart").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=settings or {}).getOrCreate())

@@ -7,7 +7,7 @@ files with line breaks inside quotes are read as lines and only the broken recor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orbitmart.operators.checks import require_none
+from orbitmart.operators.checks import IntegrityError, require_none
 from orbitmart.session import checkpoint, configure
 from orbitmart.sources.csv_dialect import ANY_RECORD, record_of, split_fields
 from orbitmart.sources.feeds import Feed
@@ -18,6 +18,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_COMPRESSED = r"\.(?:gz|bz2|zstd?|lz4|snappy|deflate)$"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -34,11 +35,11 @@ def read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     file = F.col("_metadata.file_path")
     lines = spark.read.text(path, lineSep="\n").select(
         file.alias("file"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
-    is_record = F.col("line").rlike(_line_of(record_of(len(feed.columns))))
-    irregular = [row.file for row in lines.where(~is_record).select("file").distinct().collect()]
+    irregular = _irregular_files(lines, feed)
 
     # A null marker that no single line can hold keeps "" apart from an unquoted empty field.
     reader = spark.read.schema(feed.schema).options(**_DIALECT, mode="FAILFAST", nullValue="\n")
@@ -53,6 +54,28 @@ def _line_of(record: str) -> str:
     return rf"\A{record}\r?\z"
 
 
+def _irregular_files(lines: DataFrame, feed: Feed) -> list[str]:
+    """The files in which not every line is one whole record, as Spark's own reader needs it."""
+    is_record = f"line RLIKE r'{_line_of(record_of(len(feed.columns)))}'"
+    blocks = (
+        lines.selectExpr("*", "monotonically_increasing_id() AS place")
+        .groupBy("file", "file_size", "block")
+        .agg(
+            F.expr(rf"every({is_record} AND NOT contains(btrim(line, '\r'), '\r')) AS regular"),
+            F.expr("sum(octet_length(line) + 1) AS bytes"),
+            F.expr(r"max_by(endswith(line, '\r'), place) AS ends_in_cr"),
+        )
+    )
+    # Lines do not show whether the last one had its LF, but the size of an uncompressed file does.
+    cut_off = f"""max_by(ends_in_cr, block) AND sum(bytes) = file_size + 1
+        AND NOT file RLIKE r'{_COMPRESSED}' AS cut_off"""
+    files = blocks.groupBy("file", "file_size").agg(F.every("regular").alias("regular"), F.expr(cut_off))
+    suspects = files.where("cut_off OR NOT regular").collect()
+    if broken := [row.file for row in suspects if row.cut_off]:
+        raise IntegrityError(f"malformed {feed.name} CSV: {broken[0]} ends in a lone CR")
+    return [row.file for row in suspects]
+
+
 def _rejoin(lines: DataFrame) -> DataFrame:
     """Turn lines into ``file``, ``record`` and ``is_header``.
 

@@ -8,7 +8,7 @@ job that stops before it has changed nothing and can simply be run again.
 
 import json
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orbitmart.operators.joins import with_match, without_match
+from orbitmart.operators.numbering import sort_into_ranges
 from orbitmart.operators.rows import conform
 from orbitmart.session import checkpoint, configure, scratch_path
 from orbitmart.sources.folders import Folder, NewFolders
 
 _MANIFESTS = "_manifests"
+# Named like a partition, so that Spark reads partitioned folders of several loads as one table.
+_LOAD_FOLDER = "load=v"
 _PUBLISHING = threading.Lock()
 
 
@@ -29,6 +32,10 @@ class ConflictError(RuntimeError):
     """Another load changed the same table first. Nothing was stored; run the job again."""
 
 
+class MissingTableError(LookupError):
+    """The warehouse holds no table of this name."""
+
+
 class Snapshot:
     """The warehouse's tables as they were at one moment."""
 
@@ -45,14 +52,21 @@ class Snapshot:
         return sorted(self._tables)
 
     def read(self, table: str) -> DataFrame:
-        if table not in self:
-            raise KeyError(f"There is no table {table} in {self._folder.location}.")
-        return self._scan(table, self._tables[table]["paths"])
+        return self._scan(table, self._entry(table)["paths"])
+
+    def properties(self, table: str) -> dict:
+        """What the job that wrote the table has noted about it."""
+        return self._entry(table)["properties"]
 
     def has_applied(self, source: str, batch: int = 0) -> bool:
         """Whether this batch of a source is already part of the tables."""
         return self._batches.get(source, -1) >= batch
 
+    def _entry(self, table: str) -> dict:
+        if table not in self:
+            raise MissingTableError(f"There is no table {table} in {self._folder.location}.")
+        return self._tables[table]
+
     def _scan(self, table: str, paths: Sequence[str]) -> DataFrame:
         entry = self._tables[table]
         schema = StructType.fromJson(entry["schema"])
@@ -82,6 +96,11 @@ class Load(Snapshot):
         folder = self._write(table, rows, partition_by)
         return self._define(table, rows.schema, folder, partition_by)
 
+    def drop(self, *tables: str) -> None:
+        """Forget tables, if they exist. Their files stay until someone clears the unused ones."""
+        for table in tables:
+            self._tables.pop(table, None)
+
     def adopt(self, table: str, path: str, schema: StructType) -> DataFrame:
         """Start a table from existing Parquet files, which are neither copied nor ever changed."""
         return self._define(table, schema, Folder(self.spark, path).location, ())
@@ -100,20 +119,16 @@ class Load(Snapshot):
             added = [field for field in rows.schema if field.name not in schema.names]
             schema = StructType([*schema, *added])
         folder = self._write(table, conform(rows, schema), entry["partition_by"])
-        paths = [*entry["paths"], folder]
-        self._tables[table] = {**entry, "schema": schema.jsonValue(), "paths": paths}
+        self._amend(table, schema=schema.jsonValue(), paths=[*entry["paths"], folder])
         return self._scan(table, [folder])
 
     def update(self, table: str, **values: Column) -> DataFrame:
         """Recompute columns on every row from that row's other values."""
-        rows = self.read(table)
-        updated = conform(rows.withColumns(values), rows.schema)
-        return self.replace(table, updated, self._tables[table]["partition_by"])
+        return self._rewrite(table, self.read(table).withColumns(values))
 
     def delete(self, table: str, condition: Column) -> DataFrame:
         """Drop the rows for which the condition is true. Those for which it is null stay."""
-        kept = self.read(table).where(~F.coalesce(condition, F.lit(False)))
-        return self.replace(table, kept, self._tables[table]["partition_by"])
+        return self._rewrite(table, self.read(table).where(~F.coalesce(condition, F.lit(False))))
 
     def merge(
         self,
@@ -140,19 +155,18 @@ class Load(Snapshot):
         old = self._scan(table, sorted(hit))
         merged = combine(with_match(old, changes, keys).unionByName(changes, True))
         untouched = set(map(self._relative, stored.inputFiles())) - hit
-        self._tables[table] = {**self._tables[table], "paths": sorted(untouched)}
-        self.append(table, without_match(old, changes, keys).unionByName(merged))
+        self._rewrite(table, without_match(old, changes, keys).unionByName(merged), untouched)
 
     def compact(self, table: str, order: Sequence[str] = ()) -> DataFrame:
         """Rewrite a table that many small appends have built into files of a healthy size."""
         rows = self.read(table)
-        partition_by = self._tables[table]["partition_by"]
-        layout = [*partition_by, *order]
-        if layout:
-            rows = rows.repartitionByRange(*layout, F.xxhash64("*")).sortWithinPartitions(*layout)
-        else:
-            rows = rows.hint("rebalance")
-        return self.replace(table, rows, partition_by)
+        layout = [*self._entry(table)["partition_by"], *order]
+        arranged = sort_into_ranges(rows, layout) if layout else rows.hint("rebalance")
+        return self._rewrite(table, arranged)
+
+    def set_properties(self, table: str, **properties) -> None:
+        """Note plain values with a table. They stay until the table is replaced."""
+        self._amend(table, properties=properties)
 
     def mark_applied(self, source: str, batch: int = 0) -> None:
         """Record, together with the changes, which batch of which source they came from."""
@@ -161,10 +175,18 @@ class Load(Snapshot):
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         if not table.isidentifier() or table.startswith("_"):
             raise ValueError(f"{table!r} is not a plain table name.")
-        folder = self._written.add(f"{table}/load=v")
+        folder = self._written.add(f"{table}/{_LOAD_FOLDER}")
         rows.write.partitionBy(*partition_by).parquet(self._locate(folder))
         return folder
 
+    def _rewrite(self, table: str, rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+        """Put rows in place of all of a table's files but those to ``keep``."""
+        self._amend(table, paths=sorted(keep))
+        return self.append(table, rows)
+
+    def _amend(self, table: str, **changes) -> None:
+        self._tables[table] = self._entry(table) | changes
+
     def _relative(self, url: str) -> str:
         """The manifest's name for a file. Spark reports files as escaped URLs in two spellings."""
         return unquote(url).replace(":///", ":/", 1).removeprefix(f"{self._folder.location}/")
@@ -176,18 +198,20 @@ class Load(Snapshot):
             "schema": schema.jsonValue(),
             "partition_by": list(partition_by),
             "paths": [path],
+            "properties": {},
         }
         return self.read(table)
 
     def _applied_to(self, latest: dict) -> dict:
-        """The latest manifest with this load's changes, unless it has moved on in the same place."""
+        """The latest manifest with this load's changes, unless another load got there first."""
         manifest = {}
-        for section, entries in (("tables", self._tables), ("batches", self._batches)):
-            before = self._started_from[section]
-            changed = {name: entry for name, entry in entries.items() if entry != before.get(name)}
-            if clashes := [n for n in changed if latest[section].get(n) != before.get(n)]:
-                raise ConflictError(f"Another load has changed {', '.join(clashes)}.")
-            manifest[section] = latest[section] | changed
+        for section, after in (("tables", self._tables), ("batches", self._batches)):
+            before, current = self._started_from[section], latest[section]
+            changed = {name for name in before | after if before.get(name) != after.get(name)}
+            if clashes := [name for name in changed if current.get(name) != before.get(name)]:
+                raise ConflictError(f"Another load has changed {', '.join(sorted(clashes))}.")
+            merged = current | {name: after.get(name) for name in changed}
+            manifest[section] = {name: entry for name, entry in merged.items() if entry is not None}
         return manifest
 
 
@@ -242,7 +266,12 @@ class Warehouse:
         tables = self._latest()[1]["tables"]
         paths = [path for entry in tables.values() for path in entry["paths"]]
         used = {"/".join(path.split("/")[:2]) for path in paths}
-        found = {f"{table}/{name}" for table in tables for name in self._folder.names(table)}
+        found = {
+            f"{table}/{name}"
+            for table in self._folder.names(".")
+            for name in self._folder.names(table)
+            if name.startswith(_LOAD_FOLDER)
+        }
         return [f"{self.location}/{folder}" for folder in sorted(found - used)]
 
     def _latest(self) -> tuple[int, dict]:

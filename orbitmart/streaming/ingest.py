@@ -51,12 +51,7 @@ def ingest_files(
 
 def load_star(plan: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Add each batch's new labels and its events to the star, published together."""
-
-    def apply(load: Load, batch: DataFrame) -> None:
-        star.extend_dimensions(load, batch)
-        star.append_events(load, batch)
-
-    return start_stream(plan, warehouse, "load_star", apply, interval)
+    return start_stream(plan, warehouse, "load_star", star.extend_star, interval)
 
 
 def store_distinct_impacts(

@@ -5,6 +5,7 @@ from datetime import datetime
 
 import duckdb
 
+from orbitmart.queries.expected import complete
 from orbitmart.sources.tables import SCHEMAS, table_path
 
 at = datetime.fromisoformat
@@ -45,10 +46,23 @@ def assert_rows(frame, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def select(folder, sql):
+    """The rows of a DuckDB statement, which may use the shared relations and macros."""
+    return duckdb_over(folder).execute(complete(sql)).fetchall()
+
+
+def plan_of(frame):
+    """The physical plan as text: the final one if the DataFrame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_matches_sql(frame, folder, sql):
+    """Compare a DataFrame with a complete DuckDB statement, and return the rows."""
     result = duckdb_over(folder).execute(sql)
     assert frame.columns == [column[0] for column in result.description]
-    assert_rows(frame, result.fetchall())
+    rows = result.fetchall()
+    assert_rows(frame, rows)
+    return rows
 
 
 def _agree(got, wanted):
