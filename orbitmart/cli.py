@@ -95,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
 
     build = command("build", _build, "warehouse")
     for feed in ("plan", "telemetry", "dust"):
-        build.add_argument(f"--{feed}", required=True, help=f"CSV file or folder of the {feed} feed")
+        build.add_argument(f"--{feed}", required=True, help="a CSV file or a folder of them")
     build.add_argument("--stop-words", help="text file with one word per line")
     build.add_argument("--plan-target", default=timeline.TARGET)
     build.add_argument("--telemetry-target", default=telemetry.TARGET)

@@ -8,9 +8,13 @@ The expressions are put together as SQL text, so that a table of many conversion
 in one call instead of hundreds.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orbitmart.functions.text import sql_text
+
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _OFFSET = r"(?:Z|[+-](?:0\d|1[0-4]):[0-5]\d)"
 
@@ -32,7 +36,7 @@ _FORMS = {
 }
 
 
-def parse(column: str, data_type: str) -> Column:
+def parse(column: str, data_type: str, layouts: Sequence[str] = ()) -> Column:
     """Read a text column as ``data_type``, giving null where it is invalid or does not fit.
 
     - ``timestamp``, ``timestamp_ntz``, ``date``: a calendar or day-of-year date in 1900-2099, a
@@ -42,23 +46,28 @@ def parse(column: str, data_type: str) -> Column:
     - ``decimal(p,s)``, ``double``: a number with an optional exponent. Decimals are rounded
       exactly, halves away from zero, and never pass through a double.
     - ``varchar(n)``: up to ``n`` code points. An excess made only of spaces is cut off.
+
+    ``layouts`` are Spark datetime patterns, such as ``dd-MMM-yy``, to try on times in other forms.
     """
-    return F.expr(parse_sql(f"`{column}`", data_type))
+    return F.expr(parse_sql(f"`{column}`", data_type, layouts))
 
 
-def parse_sql(text: str, data_type: str) -> str:
+def parse_sql(text: str, data_type: str, layouts: Sequence[str] = ()) -> str:
     """``parse`` for a SQL expression, as a SQL expression."""
+    if layouts:
+        tries = ", ".join(f"try_to_timestamp(trim({text}), {sql_text(each)})" for each in layouts)
+        return f"coalesce({parse_sql(text, data_type)}, CAST(coalesce({tries}) AS {data_type}))"
     kind, _, size = data_type.removesuffix(")").partition("(")
     if kind == "varchar":
         return f"CASE WHEN length(rtrim({text})) <= {size} THEN left({text}, {size}) END"
+    if kind == "date":
+        return f"date({parse_sql(text, 'timestamp_ntz')})"
     if kind not in _FORMS:
         raise ValueError(f"Feed text cannot be read as {data_type}.")
 
     value = f"try_cast({text} AS {data_type})"
     if kind in ("timestamp", "timestamp_ntz"):
         value = _time_sql(f"trim({text})", kind)
-    elif kind == "date":
-        value = f"date({_time_sql(f'trim({text})', 'timestamp_ntz')})"
     elif kind == "interval":
         value = f"try_cast(replace(trim({text}), 'T', ' ') AS INTERVAL DAY TO SECOND)"
     elif kind == "decimal":

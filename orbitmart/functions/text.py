@@ -24,15 +24,19 @@ def fold_label(label: Column | str) -> Column:
     return F.lower(F.trim(label))
 
 
+def sql_text(value: str) -> str:
+    """Any text as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def is_one_of(column: str, values: Iterable[str]) -> Column:
     """``isin`` for a long list of texts, which reaches the JVM in one call instead of one each."""
-    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in sorted(values))
-    listed = ", ".join(f"'{value}'" for value in escaped)
+    listed = ", ".join(map(sql_text, sorted(values)))
     return F.expr(f"{column} IN ({listed})" if listed else "false")
 
 
 def digest(*columns: Column | str) -> Column:
-    """The SHA-256 of text columns, to shuffle and compare in place of long texts. Null is a value."""
+    """The SHA-256 of text columns, nulls included, to shuffle in place of long texts."""
     return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
 
 

@@ -102,7 +102,8 @@ def _starting_centers(rows: DataFrame, features: Sequence[str], k: int, seed: in
     weights = copies * np.maximum(1, threshold / importance)
 
     random = np.random.default_rng(seed)
-    tries = (_fit_sample(points, weights, min(k, len(points)), random) for _ in range(_SEEDING_TRIES))
+    k = min(k, len(points))
+    tries = (_fit_sample(points, weights, k, random) for _ in range(_SEEDING_TRIES))
     return min(tries, key=lambda fit: fit[0])[1]
 
 

@@ -39,7 +39,9 @@ def fit_linear(rows: DataFrame, features: Sequence[str], target: str) -> dict[st
         covariance[i, j] = covariance[j, i] = moment
     among_features = covariance[:-1, :-1]
     scale = np.sqrt(np.diag(among_features))
-    if not scale.all() or np.linalg.eigvalsh(among_features / np.outer(scale, scale))[0] < _SINGULAR:
+    if not scale.all():
+        return unsolved
+    if np.linalg.eigvalsh(among_features / np.outer(scale, scale))[0] < _SINGULAR:
         return unsolved
     slopes = np.linalg.solve(among_features, covariance[:-1, -1])
     return dict(zip(unsolved, [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()]))

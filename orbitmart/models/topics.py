@@ -1,5 +1,6 @@
 """Themes of a corpus, by latent Dirichlet allocation."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -19,7 +20,7 @@ _LABEL_WORDS = 8
 def topic_mixes(
     documents: DataFrame, analyzer: Analyzer, topics: int = 12, steps: int = 20, seed: int = 0
 ) -> DataFrame:
-    """One row per document and ``topic``: its ``weight`` and the topic's likeliest ``top_terms``.
+    """One row per document and ``topic``: its ``weight`` and the topic's typical ``top_terms``.
 
     A document's weights add up to 1 and are even if the model knows none of its words. The model
     is trained by online variational Bayes on ``steps`` random batches, which together hold at
@@ -39,7 +40,7 @@ def topic_mixes(
         return corpus.selectExpr("id", "0 AS topic", "1D AS weight", "'' AS top_terms")
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "lexemes", "features")
-    counts = counter.transform(corpus)
+    features = counter.transform(corpus)
     model = LDA(
         k=topics,
         maxIter=steps,
@@ -47,12 +48,11 @@ def topic_mixes(
         subsamplingRate=min(1.0, max(1 / steps, _MIN_BATCH / size)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
-    ).fit(counts)
+    ).fit(features)
 
-    strongest = (-model.topicsMatrix().toArray()).argsort(axis=0)[:_LABEL_WORDS].T
-    labels = F.lit([" ".join(vocabulary[word] for word in words) for words in strongest])
+    labels = F.lit(_labels(model.topicsMatrix().toArray().T, vocabulary))
     return (
-        model.transform(counts)
+        model.transform(features)
         .select("id", vector_to_array("topicDistribution").alias("mix"))
         .selectExpr("id", "array_max(mix) > 0 AS known", "posexplode_outer(mix) AS (topic, weight)")
         .select(
@@ -62,3 +62,10 @@ def topic_mixes(
             labels[F.col("topic")].alias("top_terms"),
         )
     )
+
+
+def _labels(word_weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each topic, the words that are both frequent in it and rare in the others."""
+    typicality = word_weights**2 / word_weights.sum(axis=0)
+    strongest = (-typicality).argsort(axis=1)[:, :_LABEL_WORDS]
+    return [" ".join(vocabulary[word] for word in words) for words in strongest]

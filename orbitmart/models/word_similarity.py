@@ -15,16 +15,16 @@ from orbitmart.search.analysis import Analyzer
 from orbitmart.session import checkpoint
 
 # Rarer lexemes have no telling contexts. The share also bounds the vocabulary at a million.
-MIN_PAIRS = 20
+MIN_PAIRS = 40
 MIN_SHARE = 1e-6
 _WIDTH = 2_048
 _SMOOTHING = 0.75
 
 
 def related_terms(
-    documents: DataFrame, analyzer: Analyzer, top: int = 5, window: int = 3, block: int = 2_048
+    documents: DataFrame, analyzer: Analyzer, top: int = 5, window: int = 6, block: int = 2_048
 ) -> DataFrame:
-    """For each ``term``, its ``top`` most similar lexemes: ``rank``, ``related``, ``similarity``."""
+    """Each ``term`` with its ``top`` most similar: ``rank``, ``related`` and ``similarity``."""
     return nearest_terms(context_vectors(documents, analyzer, window), top, block)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitmart.functions.parsing import fault_sql, parse_sql
+from orbitmart.functions.text import sql_text
 
 
 class Need(Enum):
@@ -22,8 +23,8 @@ class Need(Enum):
 class Field:
     """A typed column and the text column that it is read from.
 
-    ``data_type`` is one that ``functions.parsing.parse`` knows. Text equal to one of the
-    ``markers`` stands for null. With ``Need.NOTHING``, invalid text becomes null as well.
+    ``data_type`` and ``layouts`` are those of ``functions.parsing.parse``. Text equal to one of
+    the ``markers`` stands for null. With ``Need.NOTHING``, invalid text becomes null as well.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Field:
     source: str
     need: Need = Need.VALUE_OR_NULL
     markers: tuple[str, ...] = ()
+    layouts: tuple[str, ...] = ()
 
 
 def accepted_rows(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
@@ -77,8 +79,12 @@ def _with_values(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     Catalyst pushes a filter through a projection by copying the projected expression, which would
     parse everything twice. It cannot push one through a generator, even a one-row generator.
     """
-    values = (f"{parse_sql(_text(field), field.data_type)} AS {_value(field)}" for field in fields)
-    return rows.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
+    parsed = (
+        f"{parse_sql(_text(field), field.data_type, field.layouts)} AS {_value(field)}"
+        for field in fields
+    )
+    barrier = f"inline(array(struct({', '.join(map(_value, fields))})))"
+    return rows.selectExpr("*", *parsed).selectExpr(*_quoted(rows.columns), barrier)
 
 
 def _quoted(columns: Sequence[str]) -> list[str]:
@@ -92,7 +98,7 @@ def _value(field: Field) -> str:
 def _text(field: Field) -> str:
     if not field.markers:
         return f"`{field.source}`"
-    markers = ", ".join(map(repr, field.markers))
+    markers = ", ".join(map(sql_text, field.markers))
     return f"if(`{field.source}` IN ({markers}), NULL, `{field.source}`)"
 
 

@@ -28,7 +28,8 @@ Members = Mapping[Dimension, DataFrame]
 def distinct_labels(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Each ``dimension`` and ``description`` that occurs, null included, from a single scan."""
     labels = ", ".join(
-        f"struct('{each.table}' AS dimension, `{each.source}` AS description)" for each in dimensions
+        f"struct('{each.table}' AS dimension, `{each.source}` AS description)"
+        for each in dimensions
     )
     return rows.selectExpr(f"inline(array({labels}))").distinct()
 

@@ -1,15 +1,14 @@
 """Sort and number any number of rows without a single-partition window."""
 
-import math
 from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitmart.functions.times import to_micros
+from orbitmart.operators.ranges import shuffle_width, with_ranges
 from orbitmart.session import checkpoint
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
@@ -56,18 +55,13 @@ def number_wide_rows(
     read and shuffled once and never checkpointed. That cannot split the rows of a single time; if
     those would overload a range, ``number_rows`` takes over.
     """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    timed = rows.withColumn("_time", to_micros(time).cast("double"))
-    fractions = [place / ranges for place in range(ranges)]
-    cuts = sorted(set(timed.approxQuantile("_time", fractions, 0.1 / ranges)[1:])) or [0.0]
-    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_time", outputCol="_range")
-    ranged = bucketizer.transform(timed).selectExpr("* EXCEPT (_time, _range)", "int(_range) AS _range")
-
+    ranges = shuffle_width(rows)
+    ranged = with_ranges(rows, to_micros(time), ranges)
     sizes = _range_sizes(ranged)
     if max(sizes.values(), default=0) > _TOLERATED_SKEW * sizes.total() / ranges:
         return number_rows(rows, [time, *ties], name)
     ordered = (
-        ranged.repartitionById(len(cuts) + 1, F.col("_range"))
+        ranged.repartitionById(ranges, F.col("_range"))
         .drop("_range")
         .sortWithinPartitions(time, *map(F.asc_nulls_last, ties))
     )

@@ -6,11 +6,12 @@ depend on how much the periods overlap.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orbitmart.functions.times import DAY, MINUTE, SECOND, floor_to, to_micros
+from orbitmart.functions.times import DAY, SECOND, floor_to, to_micros
 from orbitmart.operators.joins import lookup
+from orbitmart.operators.ranges import with_ranges
 from orbitmart.session import checkpoint
 
 # Cell widths in microseconds, from fine to coarse. Each divides the next.
@@ -36,7 +37,7 @@ def count_overlaps(periods: DataFrame, keys: Sequence[str], name: str) -> DataFr
 
 
 def daily_load(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and UTC ``date``: ``booked_micros``, their union ``busy_micros``, and the ``peak``."""
+    """Per key and UTC ``date``: ``booked_micros``, their union ``busy_micros`` and the ``peak``."""
     stretches = _sweep(_with_length(periods, keys), keys).where("started > ended")
     days = F.sequence(floor_to(F.col("at"), DAY), F.col("next_at") - 1, F.lit(DAY))
     return (
@@ -66,59 +67,79 @@ def summarize_within(
     """
     identity = [*keys, "start_time", "end_time"]
     tiles = checkpoint(_tiles(_with_length(periods, keys).select(*identity).distinct()))
-    widths = sorted(width for (width,) in tiles.select("width").distinct().collect()) or [SECOND]
+    widths = sorted(width for (width,) in tiles.select("width").distinct().collect())
+
+    singles = samples.select(
+        *keys,
+        to_micros(time).alias("cell"),
+        F.expr("1L AS sample_count"),
+        F.col(measure).alias("lowest"),
+    )
+    cells = _cells(singles, keys, [width for width in widths if width >= SECOND] or [SECOND])
+    if fine_widths := [width for width in widths if width < SECOND]:
+        # Such fine cells hardly reduce the samples, so only seconds that a period cuts get them.
+        cut = tiles.where(F.col("width") < SECOND)
+        cut = cut.withColumn("second", floor_to(F.col("parent"), SECOND))
+        near = singles.withColumn("second", floor_to(F.col("cell"), SECOND))
+        near = near.join(cut, [*keys, "second"], "left_semi")
+        cells = cells.unionByName(_cells(near, keys, fine_widths))
+
+    covered = tiles.join(cells, [*keys, "width", "parent"])
+    totals = _summed(covered.where("cell >= tile_start AND cell < tile_end"), *identity)
+    return lookup(periods, totals, identity).fillna(0, "sample_count")
 
-    def summed(rows: DataFrame, *groups) -> DataFrame:
-        return rows.groupBy(*groups).agg(
-            F.sum("sample_count").alias("sample_count"), F.min("lowest").alias("lowest")
-        )
 
-    singles = samples.selectExpr(*keys, time, "1L AS sample_count", f"{measure} AS lowest")
-    finest = summed(singles, *keys, floor_to(to_micros(time), widths[0]).alias("cell"))
-    cells = summed(
+def _summed(rows: DataFrame, *groups: Column | str) -> DataFrame:
+    return rows.groupBy(*groups).agg(
+        F.sum("sample_count").alias("sample_count"), F.min("lowest").alias("lowest")
+    )
+
+
+def _cells(singles: DataFrame, keys: Sequence[str], widths: Sequence[int]) -> DataFrame:
+    """Samples summed up per ``cell`` of each ``width``, with the ``parent`` cell that holds it."""
+    cell = F.col("cell")
+    finest = _summed(singles, *keys, floor_to(cell, widths[0]).alias("cell"))
+    return _summed(
         finest.selectExpr("*", _levels(widths)),
         *keys,
         "width",
-        floor_to(F.col("cell"), F.col("wider")).alias("parent"),
-        floor_to(F.col("cell"), F.col("width")).alias("cell"),
+        floor_to(cell, F.col("wider")).alias("parent"),
+        floor_to(cell, F.col("width")).alias("cell"),
     )
-    covered = lookup(tiles, cells, [*keys, "width", "parent"], "inner")
-    totals = summed(covered.where("cell >= tile_start AND cell < tile_end"), *identity)
-    return lookup(periods, totals, identity).fillna(0, "sample_count")
 
 
 def _with_length(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return periods.where(" AND ".join(["start_time < end_time", *map("{} IS NOT NULL".format, keys)]))
+    return periods.where("start_time < end_time").dropna(subset=list(keys))
 
 
 def _sweep(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key and moment ``at`` which periods start or end, in microseconds.
 
     Gives the number ``starting`` there, the numbers ``started`` and ``ended`` up to there, and the
-    key's next such moment ``next_at``. Totals run within a minute, on top of those of the earlier
-    minutes, so no window spans all moments of a key.
+    key's next such moment ``next_at``. Totals run within one range of time, on top of those of
+    the earlier ranges, so no window spans all moments of a key.
     """
     both_ends = """inline(array(
         struct(unix_micros(start_time) AS at, 1 AS starting, 0 AS ending),
         struct(unix_micros(end_time) AS at, 0 AS starting, 1 AS ending)))"""
     sums = [F.sum("starting").alias("starting"), F.sum("ending").alias("ending")]
     edges = periods.selectExpr(*keys, both_ends).groupBy(*keys, "at").agg(*sums)
-    edges = edges.withColumn("cell", floor_to(F.col("at"), MINUTE))
+    edges = with_ranges(checkpoint(edges), F.col("at"))
 
-    cells = Window.partitionBy(*keys).orderBy("cell")
+    ranges = Window.partitionBy(*keys).orderBy("_range")
     carried = (
-        edges.groupBy(*keys, "cell")
+        edges.groupBy(*keys, "_range")
         .agg(*sums, F.min("at").alias("at"))
         .select(
             *keys,
-            "cell",
-            (F.sum("starting").over(cells) - F.col("starting")).alias("started"),
-            (F.sum("ending").over(cells) - F.col("ending")).alias("ended"),
-            F.lead("at").over(cells).alias("next_at"),
+            "_range",
+            (F.sum("starting").over(ranges) - F.col("starting")).alias("started"),
+            (F.sum("ending").over(ranges) - F.col("ending")).alias("ended"),
+            F.lead("at").over(ranges).alias("next_at"),
         )
     )
-    moments = Window.partitionBy("cell", *keys).orderBy("at")
-    return edges.join(carried, ["cell", *keys]).select(
+    moments = Window.partitionBy("_range", *keys).orderBy("at")
+    return edges.join(carried, ["_range", *keys]).select(
         *keys,
         "at",
         "starting",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitmart.functions.parsing import NUMBER_FORM
+from orbitmart.functions.text import sql_text
 
 
 def profile_text(rows: DataFrame) -> DataFrame:
@@ -13,7 +14,7 @@ def profile_text(rows: DataFrame) -> DataFrame:
     costs one row per task and the pattern is tried once per distinct value.
     """
     values = ", ".join(f"`{column}`" for column in rows.columns)
-    names = ", ".join(map(repr, rows.columns))
+    names = ", ".join(map(sql_text, rows.columns))
     counted = (
         rows.selectExpr(f"posexplode(array({values})) AS (place, value)")
         .groupBy("place", "value")

@@ -1,44 +1,28 @@
 """Operators over rows in time order: predecessors, as-of matches, runs and resampling.
 
-A window over a whole key would put a hot key into one task. Here windows span either the distinct
-times of one minute, or one summary row per minute of a key. The calendar bounds both, however
-dense the data becomes.
+A window over a whole key, or over a fixed stretch of time, would put a hot key or a hot minute into
+one task. Here copies are first reduced to one point per time. Windows then span one range of a
+timeline that is cut by quantiles, and one summary row per range carries state across the cuts.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orbitmart.functions.times import MINUTE, ceil_to, floor_to, to_micros, to_wall_clock
+from orbitmart.functions.times import DAY, ceil_to, floor_to, to_micros, to_wall_clock
+from orbitmart.operators.ranges import with_ranges
+from orbitmart.session import checkpoint
 
 
-def with_previous(
-    points: DataFrame, keys: Sequence[str], time: str, cell: int = MINUTE
-) -> DataFrame:
+def with_previous(points: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add ``previous``, a struct of the same key's latest earlier point, or null for the first.
 
     A key must not have two points at one time.
     """
-    values = [time, *(column for column in points.columns if column not in (*keys, time))]
-    cells = points.select(
-        *keys, floor_to(to_micros(time), cell).alias("_cell"), F.struct(*values).alias("_point")
-    )
-    # Every cell is handed the last point of the occupied cell before it.
-    across_cells = Window.partitionBy(*keys).orderBy("_cell")
-    handed_on = (
-        cells.groupBy(*keys, "_cell")
-        .agg(F.max("_point").alias("_point"))
-        .withColumn("_point", F.lag("_point").over(across_cells))
-    )
-    within_cell = Window.partitionBy("_cell", *keys).orderBy(f"_point.{time}")
-    return (
-        cells.withColumn("_own", F.lit(True))
-        .unionByName(handed_on.withColumn("_own", F.lit(False)))
-        .withColumn("previous", F.lag("_point").over(within_cell))
-        .where("_own")
-        .select(*keys, "_point.*", "previous")
-    )
+    values = [column for column in points.columns if column not in keys]
+    packed = points.select(*keys, to_micros(time).alias("_at"), F.struct(*values).alias("_point"))
+    return _with_earlier_point(packed, keys).select(*keys, "_point.*", "previous")
 
 
 def join_as_of(
@@ -48,24 +32,19 @@ def join_as_of(
 
     The point's columns are null if there is none. No two points may share a time.
     """
-    width = max(tolerance, 1)
-    cells = points.select(to_micros(point_time).alias("_at"), F.struct("*").alias("_point"))
-    cells = cells.withColumn("_cell", floor_to(F.col("_at"), width))
-    handed_on = cells.groupBy((F.col("_cell") + width).alias("_cell")).agg(
-        F.max("_at").alias("_at"), F.max_by("_point", "_at").alias("_point")
-    )
-    rows = rows.withColumn("_at", to_micros(time))
-    asked = rows.select("_at").distinct().withColumn("_cell", floor_to(F.col("_at"), width))
-
-    is_question = F.col("_point").isNull()
-    so_far = Window.partitionBy("_cell").orderBy("_at", is_question)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = checkpoint(rows.withColumn("_at", to_micros(time)))
+    # Days are matched independently; a point close enough to midnight serves the next day too.
+    at, width = F.col("_at"), max(DAY, tolerance)
+    days = F.array_distinct(F.array(floor_to(at, width), floor_to(at + tolerance, width)))
+    packed = points.select(to_micros(point_time).alias("_at"), F.struct("*").alias("_point"))
+    questions = rows.select(at, floor_to(at, width).alias("_day")).dropna().distinct()
+    timeline = packed.withColumn("_day", F.explode(days)).unionByName(questions, True)
+
+    age = at - to_micros(f"previous.{point_time}")
     answers = (
-        cells.unionByName(handed_on)
-        .unionByName(asked, allowMissingColumns=True)
-        .withColumn("_latest", F.last("_point", ignorenulls=True).over(so_far))
-        .where(is_question & (F.col("_at") - to_micros(f"_latest.{point_time}") <= tolerance))
-        .select("_at", "_latest.*")
+        _with_earlier_point(timeline, ["_day"])
+        .where(F.col("_point").isNull() & (age <= tolerance))
+        .select("_at", "previous.*")
     )
     return rows.join(answers, "_at", "left").drop("_at")
 
@@ -101,15 +80,16 @@ def summarize_runs(
     Gives ``run``, ``start_time``, ``end_time``, ``sample_count``, the ``lowest`` measure, the
     earliest ``lowest_time`` and ``longest_gap_micros``.
     """
-    points = (
-        rows.groupBy(*keys, time)
-        .agg(F.min(measure).alias(measure), F.count("*").alias("copies"))
-        .withColumn("cell", floor_to(to_micros(time), min(max_gap + 1, MINUTE)))
+    points = rows.groupBy(*keys, time).agg(
+        F.min(measure).alias(measure), F.count("*").alias("copies")
     )
-    within_cell = Window.partitionBy("cell", *keys).orderBy(time)
+    at = to_micros(time)
+    cell = ["_range", "cell", *keys]
     spans = (
-        points.withColumn("step", to_micros(time) - to_micros(F.lag(time).over(within_cell)))
-        .groupBy("cell", *keys)
+        with_ranges(checkpoint(points), at)
+        .withColumn("cell", floor_to(at, max_gap + 1))
+        .withColumn("step", at - F.lag(at).over(Window.partitionBy(cell).orderBy(time)))
+        .groupBy(cell)
         .agg(
             F.min(time).alias("start_time"),
             F.max(time).alias("end_time"),
@@ -149,7 +129,7 @@ def resample(
             F.expr("min(struct(-at AS back, at, value)) AS tail"),
         )
     )
-    pairs = with_previous(cells, keys, "cell", cell=step * 10_000).selectExpr(
+    pairs = with_previous(cells, keys, "cell").selectExpr(
         *keys, "head", f"if(head.at - previous.tail.at <= {max_gap}, previous.tail, NULL) AS tail"
     )
     first = ceil_to(F.expr("coalesce(tail.at + 1, head.at)"), step)
@@ -162,3 +142,27 @@ def resample(
         F.expr(f"if(at = head.at, double(head.value), {between})").alias(measure),
         F.expr("at != head.at AS interpolated"),
     )
+
+
+def _with_earlier_point(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``previous``, the key's last non-null ``_point`` before the row in the order of ``_at``.
+
+    A row without a point comes after a point at the same time.
+    """
+    ranged = with_ranges(checkpoint(rows), F.col("_at"))
+
+    def last_point_before(order: WindowSpec) -> Column:
+        return F.last("_point", True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+    # Each range gets an extra first row, without a time, that holds the last point before it.
+    handed_on = (
+        ranged.groupBy("_range", *keys)
+        .agg(F.expr("max_by(_point, if(_point IS NULL, NULL, _at)) AS _point"))
+        .withColumn("_point", last_point_before(Window.partitionBy(*keys).orderBy("_range")))
+    )
+    within_range = Window.partitionBy("_range", *keys).orderBy("_at", F.isnull("_point"))
+    return (
+        ranged.unionByName(handed_on, allowMissingColumns=True)
+        .withColumn("previous", last_point_before(within_range))
+        .where("_at IS NOT NULL")
+    )

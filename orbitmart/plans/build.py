@@ -39,7 +39,8 @@ def build_warehouse(
 
         def build_telemetry() -> None:
             staged = stage_csv(load, telemetry_csv, TELEMETRY)
-            flybys.store_flybys(load, telemetry.store_series(load, staged, telemetry_target, strict))
+            series = telemetry.store_series(load, staged, telemetry_target, strict)
+            flybys.store_flybys(load, series)
 
         def build_dust() -> None:
             impacts.store_impacts(load, stage_csv(load, dust_csv, DUST), strict)

@@ -28,7 +28,7 @@ FLYBY_COLUMNS = ["time_stamp", "altitude", "name", "start_time", "end_time", "id
 
 
 def weekly_lows(series: DataFrame) -> DataFrame:
-    """Each week's lowest ``altitude``, the ``first_time`` and ``last_time`` at it, and ``nadir``."""
+    """Each week's lowest ``altitude``, its ``first_time``, ``last_time`` and ``nadir``."""
     return group_lows(series, WEEK, "altitude", "time_stamp")
 
 
@@ -103,7 +103,8 @@ def define_low_time(series: DataFrame, name: str = "low_time") -> None:
     ).createOrReplaceTempView(f"{name}_levels")
     series.sparkSession.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}(at_altitude DOUBLE, in_year DOUBLE, in_week DOUBLE)
+        CREATE OR REPLACE TEMPORARY FUNCTION
+            {name}(at_altitude DOUBLE, in_year DOUBLE, in_week DOUBLE)
         RETURNS TIMESTAMP_NTZ
         RETURN SELECT max(mid_time) FROM {name}_levels
                WHERE altitude = at_altitude AND year = in_year AND week = in_week
@@ -138,7 +139,7 @@ def all_closest_approaches(telemetry: DataFrame) -> DataFrame:
 
 
 def speeds(telemetry: DataFrame, target: str = TARGET) -> DataFrame:
-    """The mean ``speed`` relative to the target over each week's lowest ``readings`` that have one."""
+    """The mean ``speed`` relative to the target of each week's lowest ``readings`` with one."""
     velocity = [Field(axis, "double", f"sc_vel_t_{axis}", Need.NOTHING) for axis in "xyz"]
     series = altitude_series(telemetry, target, keep=[field.source for field in velocity])
     lowest = rows_at_group_min(series, WEEK, "altitude")

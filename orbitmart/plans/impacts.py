@@ -1,4 +1,4 @@
-"""Jobs on the dust analyzer's feed: the typed impacts table, its corrections and dust statistics."""
+"""Jobs on the dust analyzer's feed: the typed impacts table, its corrections and statistics."""
 
 from collections.abc import Sequence
 from dataclasses import replace

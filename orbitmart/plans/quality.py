@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitmart.functions.parsing import parse
-from orbitmart.functions.text import digest, fold_label
+from orbitmart.functions.text import fold_label
 from orbitmart.operators.checks import key_violations
-from orbitmart.operators.conversion import accepted_rows, bad_values, refused_rows
+from orbitmart.operators.conversion import Field, Need, accepted_rows, bad_values, refused_rows
 from orbitmart.operators.extremes import time_bounds
 from orbitmart.operators.rows import count_by_origin, purge_header_rows, stack
 from orbitmart.plans.impacts import ID, IMPACT_FIELDS, timed_impacts
@@ -14,11 +14,14 @@ from orbitmart.plans.star import START
 from orbitmart.plans.telemetry import ALTITUDE, TIME, altitude_series
 from orbitmart.session import checkpoint
 
+# How planners type a day, such as 07-Sep-14.
+TYPED_DATE_LAYOUT = "dd-MMM-yy"
+
 
 def impact_number_faults(dust: DataFrame) -> DataFrame:
     """The repeated and missing impact numbers, and whether the rows concerned are mere copies."""
-    rows = dust.select(parse(ID.source, ID.data_type), digest(*dust.columns)).toDF("id", "digest")
-    return key_violations(rows, "id", compare=["digest"])
+    numbered = dust.withColumn("id", parse(ID.source, ID.data_type))
+    return key_violations(numbered, "id", compare=dust.columns)
 
 
 def missing_starts(plan: DataFrame) -> DataFrame:
@@ -27,6 +30,24 @@ def missing_starts(plan: DataFrame) -> DataFrame:
     return refused_rows(plan, [START]).selectExpr(reason, *plan.columns)
 
 
+def date_mismatches(plan: DataFrame) -> DataFrame:
+    """The plan rows whose hand-typed date is neither the written nor the UTC date of their start.
+
+    ``days_off`` counts from the UTC date. It is null if the typed date cannot be read.
+    """
+    dates = [
+        START,
+        Field("written_date", "date", START.source),
+        Field("typed_date", "date", "date", Need.NOTHING, layouts=(TYPED_DATE_LAYOUT,)),
+    ]
+    shown = [START.source, "date", "request_name"]
+    return (
+        accepted_rows(plan.where("date IS NOT NULL"), dates, keep=shown)
+        .where("typed_date IS NULL OR typed_date NOT IN (written_date, date(time_stamp))")
+        .selectExpr(*shown, "datediff(typed_date, time_stamp) AS days_off")
+    )
+
+
 def conversion_faults(plan: DataFrame, telemetry: DataFrame, dust: DataFrame) -> DataFrame:
     """Every distinct non-null value of each ``feed`` that the build's conversions would refuse."""
     faults = {

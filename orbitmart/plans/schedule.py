@@ -17,7 +17,7 @@ DURATION = Field("duration", "interval", "duration", Need.VALUE)
 
 
 def activities(plan: DataFrame, *keep: str) -> DataFrame:
-    """The plan rows with a valid start and duration, as ``keep``, ``start_time`` and ``end_time``."""
+    """The rows with a valid start and duration, as ``keep``, ``start_time`` and ``end_time``."""
     return accepted_rows(plan, [START, DURATION], keep).selectExpr(
         *keep, "time_stamp AS start_time", "time_stamp + duration AS end_time"
     )
@@ -40,7 +40,12 @@ def coverage(plan: DataFrame, telemetry: DataFrame) -> DataFrame:
     periods = activities(plan, "target", "request_name").withColumn("body", body)
     observed = samples(telemetry).withColumn("body", body)
     return summarize_within(periods, observed, ["body"], "time_stamp", "altitude").selectExpr(
-        "start_time", "end_time", "target", "request_name", "sample_count", "lowest AS lowest_altitude"
+        "start_time",
+        "end_time",
+        "target",
+        "request_name",
+        "sample_count",
+        "lowest AS lowest_altitude",
     )
 
 

@@ -139,7 +139,7 @@ def rollup(events: DataFrame, members: Members) -> DataFrame:
 
 
 def campaigns(events: DataFrame) -> DataFrame:
-    """Group events that a shared request or a copied description links, over any number of steps."""
+    """Group events linked by a shared request or a copied description, over any number of steps."""
     wording = F.when(F.trim("description") != "", digest("description"))
     return group_linked(events, [F.col(REQUESTS.key), wording])
 

@@ -83,7 +83,8 @@ def store_best_readings(load: Load, telemetry: DataFrame) -> DataFrame:
     identity = ["time_stamp", "target", "mass_per_charge"]
     timed = accepted_rows(telemetry, [TIME, RELIABILITY], keep=telemetry.columns)
     rest = ", ".join(column for column in timed.columns if column not in identity)
-    nulls_last = ", ".join(f"isnull({name}), {name}" for name in ("reliability", "alt_t", "c1counts"))
+    preference = ["reliability", "alt_t", "c1counts"]
+    nulls_last = ", ".join(f"isnull({column}), {column}" for column in preference)
     best = timed.groupBy(*identity).agg(
         F.expr(f"min_by(struct({rest}), struct({nulls_last})) AS kept"),
         F.count("*").alias("copies"),
@@ -131,7 +132,8 @@ def regular_altitudes(
 def quicklook_sample(telemetry: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """Up to ``size`` random samples of each target's week, numbered by ``draw`` and weighted."""
     week = ["target", "year", "week"]
-    drawn = sample_per_group(samples(telemetry).withColumns(week_of("time_stamp")), week, size, seed)
+    weekly = samples(telemetry).withColumns(week_of("time_stamp"))
+    drawn = sample_per_group(weekly, week, size, seed)
     draw = F.row_number().over(Window.partitionBy(*week).orderBy("time_stamp", "altitude"))
     return drawn.select(*week, draw.alias("draw"), "time_stamp", "altitude", "weight")
 

@@ -39,7 +39,12 @@ def store_timeline(load: Load, analyzer: Analyzer, target: str = TARGET) -> Data
     events = filter_by_member(load.read(EVENTS), TARGETS.key, load.read(TARGETS.table), target)
     typed = decode(events, {EVENT_TYPES: load.read(EVENT_TYPES.table)}, required=[EVENT_TYPES])
     listed = typed.selectExpr(
-        "id", "title", "description", "time_stamp", "date(time_stamp) AS date", "event_type AS event"
+        "id",
+        "title",
+        "description",
+        "time_stamp",
+        "date(time_stamp) AS date",
+        "event_type AS event",
     )
     ordered = sort_into_ranges(listed, ["time_stamp", "id"])
     timeline = load.replace(
@@ -62,12 +67,13 @@ def search_timeline(snapshot: Snapshot, searches: DataFrame, target: str = TARGE
 def facet_counts(
     events: DataFrame, members: Members, searches: DataFrame, analyzer: Analyzer
 ) -> DataFrame:
-    """The ``hits`` of each search in mode ``all`` by ``facet`` (target, team, year) and ``value``."""
+    """The ``hits`` of each search in mode ``all`` per ``value`` of target, team and year."""
     year = F.expr("string(year(time_stamp)) AS year")
     documents = events.select("target_id", "team_id", year, event_text())
     hits = matching_documents(documents, search_terms(searches, analyzer), analyzer)
+    facets = {each: members[each] for each in (TARGETS, TEAMS)}
     return (
-        decode(hits.groupBy(hits.columns).count(), {each: members[each] for each in (TARGETS, TEAMS)})
+        decode(hits.groupBy(hits.columns).count(), facets)
         .unpivot(["search_id", "count"], ["target", "team", "year"], "facet", "value")
         .groupBy("search_id", "facet", "value")
         .agg(F.sum("count").alias("hits"))

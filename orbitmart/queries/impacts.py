@@ -25,7 +25,8 @@ def upsert_impacts(spark: SparkSession, folder: str) -> DataFrame:
 
 def impact_altitudes(spark: SparkSession, folder: str) -> DataFrame:
     """Each impact with the target and altitude of the latest sample in the minute before it."""
-    return impacts.with_altitudes(read_table(spark, folder, "cda"), read_table(spark, folder, "inms"))
+    dust = read_table(spark, folder, "cda")
+    return impacts.with_altitudes(dust, read_table(spark, folder, "inms"))
 
 
 def daily_impact_rates(spark: SparkSession, folder: str) -> DataFrame:

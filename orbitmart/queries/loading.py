@@ -36,7 +36,7 @@ def csv_load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def idempotent_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts after building from the staged plan, from the delivered one, and from that again."""
+    """Row counts after building from the staged plan, then twice from the delivered one."""
     warehouse = Warehouse.scratch(spark)
     delivered = delivered_records(read_table(spark, folder, "feed_files"), PLAN, keep=())
     plans = {

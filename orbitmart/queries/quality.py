@@ -36,6 +36,11 @@ def check_max_length(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def check_plan_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan rows whose hand-typed date disagrees with the start that the build goes by."""
+    return quality.date_mismatches(read_table(spark, folder, "master_plan"))
+
+
 def check_casts(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged value that a strict build would fail on."""
     return quality.conversion_faults(*staged_feeds(spark, folder))

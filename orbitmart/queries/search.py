@@ -42,7 +42,7 @@ def text_vector(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compound_text_vector(spark: SparkSession, folder: str) -> DataFrame:
-    """Each event's search vector with hyphenated words, decimals, addresses and paths kept whole."""
+    """Each event's search vector with hyphenated words, decimals, addresses and paths whole."""
     analyzer = english(spark, folder, compounds=True)
     return _formatted_vectors(event_documents(spark, folder), analyzer)
 

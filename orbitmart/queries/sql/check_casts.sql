@@ -12,7 +12,8 @@ WITH staged AS (
         WHEN column_name = 'counter_number' AND value <> '** '
             THEN [as_integer(value, INT) IS NULL, is_integer(value)]
         WHEN column_name = 'alt_t' THEN [as_decimal(value, 10, 3) IS NULL, is_number(value)]
-        WHEN column_name LIKE '%sun_distance' THEN [as_decimal(value, 6, 4) IS NULL, is_number(value)]
+        WHEN column_name LIKE '%sun_distance' THEN [as_decimal(value, 6, 4) IS NULL,
+            is_number(value)]
         WHEN column_name LIKE '%_distance' THEN [as_decimal(value, 8, 2) IS NULL, is_number(value)]
         WHEN column_name LIKE '%_velocity' THEN [as_decimal(value, 6, 2) IS NULL, is_number(value)]
         WHEN column_name LIKE 'particle_%' THEN [as_decimal(value, 4, 1) IS NULL, is_number(value)]

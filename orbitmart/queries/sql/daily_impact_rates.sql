@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(time_stamp)::DATE, max(time_stamp)::DATE, INTERVAL 1 DAY))::DATE
+    SELECT unnest(generate_series(min(time_stamp)::DATE, max(time_stamp)::DATE,
+        INTERVAL 1 DAY))::DATE
         AS impact_date
     FROM timed_dust
 )

@@ -3,7 +3,8 @@ WITH plans AS (
         library_definition, title
     FROM master_plan
     UNION ALL
-    SELECT 'later', f[1], f[4], f[5], f[6], f[7], f[8], f[9] FROM delivered WHERE feed = 'master_plan'
+    SELECT 'later', f[1], f[4], f[5], f[6], f[7], f[8], f[9]
+    FROM delivered WHERE feed = 'master_plan'
 ), stored AS (
     SELECT build, 'import_master_plan' AS relation FROM plans
     UNION ALL SELECT build, 'event_types' FROM plans GROUP BY build, library_definition
@@ -12,7 +13,8 @@ WITH plans AS (
     UNION ALL SELECT build, 'targets' FROM plans GROUP BY build, target
     UNION ALL SELECT build, 'teams' FROM plans GROUP BY build, team
     UNION ALL SELECT build, 'plan_events' FROM plans
-    WHERE as_wall_clock(start_time_utc) IS NOT NULL AND coalesce(length(rtrim(title, ' ')), 0) <= 500
+    WHERE as_wall_clock(start_time_utc) IS NOT NULL
+        AND coalesce(length(rtrim(title, ' ')), 0) <= 500
 )
 SELECT relation, count(*) FILTER (build = 'first') AS rows_first,
     count(*) FILTER (build = 'later') AS rows_rebuilt, rows_rebuilt AS rows_rerun

@@ -6,4 +6,5 @@ WITH best AS (
     FROM timed_dust ASOF LEFT JOIN best ON sample_time <= time_stamp
 )
 SELECT event_id, time_stamp, best.*
-FROM latest LEFT JOIN best ON sample_time = if(time_stamp - found <= INTERVAL 60 SECOND, found, NULL)
+FROM latest LEFT JOIN best ON sample_time = if(time_stamp - found <= INTERVAL 60 SECOND, found,
+    NULL)

@@ -13,6 +13,8 @@ WITH known AS (
     SELECT token, suggestion,
         levenshtein(renamed[:len(token)], renamed[len(token) + 1:])::INT AS distance, event_count
     FROM pairs WHERE distance <= 2
-    QUALIFY row_number() OVER (PARTITION BY token ORDER BY distance, event_count DESC, suggestion) = 1
+    QUALIFY row_number() OVER (PARTITION BY token ORDER BY distance, event_count DESC,
+        suggestion) = 1
 )
-SELECT search_id, token, suggestion, distance, event_count FROM asked LEFT JOIN nearest USING (token)
+SELECT search_id, token, suggestion, distance, event_count
+FROM asked LEFT JOIN nearest USING (token)

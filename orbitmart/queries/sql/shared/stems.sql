@@ -6,7 +6,8 @@ WITH rules AS (
         'ation': 'ate', 'ator': 'ate', 'alism': 'al', 'iveness': 'ive', 'fulness': 'ful',
         'ousness': 'ous', 'aliti': 'al', 'iviti': 'ive', 'biliti': 'ble'
     } AS second, MAP {
-        'icate': 'ic', 'ative': '', 'alize': 'al', 'iciti': 'ic', 'ical': 'ic', 'ful': '', 'ness': ''
+        'icate': 'ic', 'ative': '', 'alize': 'al', 'iciti': 'ic', 'ical': 'ic', 'ful': '',
+        'ness': ''
     } AS third,
     'al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ion|ou|ism|ate|iti|ous|ive|ize' AS fourth
 ), step_1a AS MATERIALIZED (
@@ -25,7 +26,8 @@ WITH rules AS (
 ), step_1c AS MATERIALIZED (
     SELECT token, regexp_replace(w, '([aeiouy].*)[yY]$', '\1i') AS w FROM step_1b
 ), step_2 AS MATERIALIZED (
-    SELECT token, regexp_extract(s.w, '(' || array_to_string(map_keys(second), '|') || ')$') AS tail,
+    SELECT token, regexp_extract(s.w, '(' || array_to_string(map_keys(second),
+        '|') || ')$') AS tail,
         left(s.w, len(s.w) - len(tail)) AS base,
         if(tail <> '' AND syllables(base) > 0, base || second[tail], s.w) AS w
     FROM step_1c s, rules

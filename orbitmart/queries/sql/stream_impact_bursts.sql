@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM timed_dust
 ), numbered AS (
     SELECT *,
-        count(*) FILTER (gap > INTERVAL 10 MINUTE) OVER (PARTITION BY counter ORDER BY time_stamp) AS run
+        count(*) FILTER (gap > INTERVAL 10 MINUTE)
+            OVER (PARTITION BY counter ORDER BY time_stamp) AS run
     FROM gaps
 )
 SELECT counter, min(time_stamp) AS start_time, max(time_stamp) AS end_time, count(*) AS impacts

@@ -79,7 +79,7 @@ def unnamed_flybys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retitled_events(spark: SparkSession, folder: str) -> DataFrame:
-    """A stored table of events after an update that gives the untitled ones a title from their id."""
+    """Stored events after an update that gives the untitled ones a title made from their id."""
     events = read_table(spark, folder, "stored_events").select("id", "title")
     with Warehouse.scratch(spark).load() as load:
         load.replace(star.EVENTS, events)

@@ -77,7 +77,8 @@ def suggestions(
         .selectExpr("*", f"{within_reach} AS shift")
         .where(f"size > 0 AND {piece_start} + shift >= 0")
         .selectExpr(
-            "* EXCEPT (shift)", f"substr(token, {piece_start} + shift + 1, {piece_length}) AS letters"
+            "* EXCEPT (shift)",
+            f"substr(token, {piece_start} + shift + 1, {piece_length}) AS letters",
         )
         .distinct()
     )

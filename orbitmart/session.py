@@ -23,6 +23,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Parsing text costs far more than opening a file, so small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # The JVM only interprets longer methods, which wide feeds can make Spark generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # These can only be chosen for a new session.

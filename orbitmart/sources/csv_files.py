@@ -69,7 +69,9 @@ def _irregular_files(lines: DataFrame, feed: Feed) -> list[str]:
     # Lines do not show whether the last one had its LF, but the size of an uncompressed file does.
     cut_off = f"""max_by(ends_in_cr, block) AND sum(bytes) = file_size + 1
         AND NOT file RLIKE r'{_COMPRESSED}' AS cut_off"""
-    files = blocks.groupBy("file", "file_size").agg(F.every("regular").alias("regular"), F.expr(cut_off))
+    files = blocks.groupBy("file", "file_size").agg(
+        F.every("regular").alias("regular"), F.expr(cut_off)
+    )
     suspects = files.where("cut_off OR NOT regular").collect()
     if broken := [row.file for row in suspects if row.cut_off]:
         raise IntegrityError(f"malformed {feed.name} CSV: {broken[0]} ends in a lone CR")

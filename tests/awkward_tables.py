@@ -23,6 +23,7 @@ BAD_TIMES = [
     *("2005-01-01 24:00:00", "2005-01-01 00:00:60", "2005-01-01", "1899-12-31 23:59:59"),
     *("2005-01-01T00:00:00+15:00", "2005-01-01T00:00:00.1234567", "2005-01-01T00:00:00\n"),
 ]
+ODD_DURATIONS = [None, "", "000T24:00:00", "999T23:59:59"]
 ODD_NUMBERS = [
     *(None, None, "", " ", "N/A", "1,000", "1e", "1E100", "NaN", "1d", "\t1", "1\n", "٣", "."),
     *("0", "-0.0005", ".5", "5.", "+7", "007", " 2 ", "1e2", "0E99", "1E-99", "999.95", "1E12"),
@@ -73,7 +74,8 @@ class _Maker(random.Random):
         layout = self.choice(["%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%Y-%jT%H:%M:%S"])
         fraction = f".{moment.microsecond:06d}".rstrip("0").rstrip(".")
         offset = self.mostly("", ["Z", "+00:30", "-14:59", "+01:00", " "], 0.7)
-        return self.mostly(self.mostly("", ["  "]) + f"{moment:{layout}}{fraction}{offset}", BAD_TIMES)
+        padding = self.mostly("", ["  "])
+        return self.mostly(f"{padding}{moment:{layout}}{fraction}{offset}", BAD_TIMES)
 
     def number(self, *usual, share=0.9):
         return self.mostly(self.choice(usual), ODD_NUMBERS, share)
@@ -91,7 +93,8 @@ class _Maker(random.Random):
         long_titles = ["é" * 500, "\U0001f6f0" * 500 + "  ", "x" * 501, "x" * 500 + "\t", " " * 600]
         return {
             "start_time_utc": self.time(),
-            "duration": self.mostly(self.choice(lengths), [None, "", "000T24:00:00", "999T23:59:59"]),
+            "duration": self.mostly(self.choice(lengths), ODD_DURATIONS),
+            "date": self.mostly(f"{self.moment():%d-%b-%y}", [None, "", "31-Feb-05", " 20-FEB-05"]),
             "team": self.choice(LABELS),
             "spass_type": self.choice(LABELS),
             "target": self.mostly("Enceladus", [" enceladus", "ENCELADUS", "Titan", *LABELS], 0.5),
@@ -115,7 +118,8 @@ class _Maker(random.Random):
         return self.mostly(reading, [{}, {name: name for name in TELEMETRY.columns}], 0.97)
 
     def impact(self):
-        impact = {name: self.number("1.005", "-4.625", "59.995", share=0.96) for name in DUST.columns}
+        usual = ("1.005", "-4.625", "59.995")
+        impact = {name: self.number(*usual, share=0.96) for name in DUST.columns}
         for name in ("qp_amplitude", "qi_amplitude", "qt_amplitude", "qc_amplitude"):
             impact[name] = self.number(f"{self.randint(1, 4)}E-{self.randint(11, 14)}")
         return impact | {
@@ -133,7 +137,8 @@ class _Maker(random.Random):
             records.insert(self.randint(0, len(records)), self.choice(faults))
         header = self.mostly(",".join(feed.columns), ["", "other", '"two\nlines",x'], 0.7)
         end = self.choice(["\n", "\r\n"])
-        return self.mostly(end.join([header, *records]) + self.mostly(end, ["", "", "\r"]), [None, ""])
+        last_end = self.mostly(end, ["", "", "\r"])
+        return self.mostly(end.join([header, *records]) + last_end, [None, ""])
 
     def file(self, file_id):
         feed, make_row = self.choice(

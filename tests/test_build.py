@@ -18,7 +18,7 @@ from tests.support import assert_rows, at, rows_of
 ANALYZER = Analyzer(frozenset({"the", "in"}), stems=True)
 
 PLAN_RECORDS = """\
-2005-03-09T09:00:00,,,INMS,Prime,Enceladus,REQ_B,Flyby,Plume pass,"Sampling the plumes, ""close"" in"
+2005-068T09:00:00,,,INMS,Prime,Enceladus,REQ_B,Flyby,Plume pass,"Sampling the plumes, ""close"" in"
 2005-02-17T03:00:00,,,CIRS,Prime,Enceladus,REQ_A,Scan,Thermal scan,
 2005-07-14T19:00:00,,,CIRS,Rider,Enceladus,REQ_C,,No type,Not on the timeline
 2005-04-01T00:00:00,,,INMS,Rider,Titan,REQ_D,Flyby,Other moon,""
@@ -116,7 +116,8 @@ def test_weeks_with_equal_lows_share_one_nadir_by_level(built):
 
 def test_iso_years_keep_the_week_of_new_year_whole(built):
     series = telemetry.altitude_series(built.read("import_inms"), iso_year=True)
-    assert_rows(flybys.weekly_lows(series).where("year > 2005").select("altitude"), [(80,), (70,), (75,)])
+    lows = flybys.weekly_lows(series).where("year > 2005")
+    assert_rows(lows.select("altitude"), [(80,), (70,), (75,)])
 
 
 def test_the_timeline_holds_the_typed_events_of_the_target(built):
@@ -147,7 +148,8 @@ def test_refused_rows_are_quarantined_and_gone_after_a_rebuild(built, warehouse,
     assert dict(counts.collect()) == {
         **{"import_master_plan": 6, "import_inms": 13, "import_cda": 3},
         **{"event_types": 3, "requests": 5, "spass_types": 3, "targets": 4, "teams": 3},
-        **{"plan_events": 5, "enceladus_events": 2, "flyby_altitudes": 10, "flybys": 6, "impacts": 2},
+        **{"plan_events": 5, "enceladus_events": 2},
+        **{"flyby_altitudes": 10, "flybys": 6, "impacts": 2},
     }
     for _, table, reason in REFUSED.values():
         assert_rows(warehouse.read(table).select("reason"), [(reason,)])

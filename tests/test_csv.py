@@ -30,7 +30,14 @@ WELL_FORMED = {
     'a,b\n"x\ry", \x00\n': [("x\ry", " \x00")],
 }
 RAGGED = {"a,b\n1\n": 1, "a,b\n1,2\n1,2,3": 2, 'a,b\n"1\n,",2\n\n': 2, "a,b\n\r\n1,2": 1}
-BAD_QUOTING = ['a,b\n1,"2', 'a,b\n1,"2"x\n', 'a,b\n1,2"3"\n', "a,b\n1,2\r", 'a"\n1,2\n', "a,b\n1\r2,3\n"]
+BAD_QUOTING = [
+    'a,b\n1,"2',
+    'a,b\n1,"2"x\n',
+    'a,b\n1,2"3"\n',
+    "a,b\n1,2\r",
+    'a"\n1,2\n',
+    "a,b\n1\r2,3\n",
+]
 
 
 def as_deliveries(spark, contents):
@@ -43,7 +50,8 @@ def awkward_rows(count):
     marks = ["x", "é", " ", ",", '"', "\n", "\r\n", "\r", "\\", "#"]
 
     def value():
-        return chance.choice([None, "".join(chance.choices(marks, k=chance.randint(0, 6))), "plain"])
+        jumble = "".join(chance.choices(marks, k=chance.randint(0, 6)))
+        return chance.choice([None, jumble, "plain"])
 
     return [(value(), value()) for _ in range(count)]
 

@@ -1,7 +1,6 @@
 """Graph operators against brute force."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -28,7 +27,8 @@ def assert_exact_ranks(result, links):
         weights[nodes.index(a), nodes.index(b)] += weight
     weights += weights.T
     totals = weights.sum(axis=0)
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / totals, np.full(len(nodes), 0.15))
+    system = np.eye(len(nodes)) - 0.85 * weights / totals
+    scores = np.linalg.solve(system, np.full(len(nodes), 0.15))
     found = sorted(result.collect())
     assert [row[:2] for row in found] == list(zip(nodes, totals))
     assert [row.score for row in found] == pytest.approx(scores, rel=1e-3)

@@ -18,7 +18,8 @@ from tests.support import assert_rows, at, rows_of, select
 
 SIGNALS = """
     SELECT * FROM (
-        SELECT event_id, as_double(particle_mass), [as_double(qp_amplitude), as_double(qi_amplitude),
+        SELECT event_id, as_double(particle_mass),
+            [as_double(qp_amplitude), as_double(qi_amplitude),
             as_double(qt_amplitude), as_double(qc_amplitude)] AS signals
         FROM cda)
     WHERE list_count(signals) = 4 AND list_min(signals) > 0"""

@@ -42,7 +42,8 @@ VALID = {
 }
 INVALID = {
     "timestamp_ntz": [
-        *("", "2010", "2010-02-01", "2010-02-30 00:00:00", "2010-366T00:00:00", "2010-000 00:00:00"),
+        *("", "2010", "2010-02-01"),
+        *("2010-02-30 00:00:00", "2010-366T00:00:00", "2010-000 00:00:00"),
         *("1900-366T00:00:00", "2100-01-01 00:00:00", "2010-02-01 24:00:00", "2010-2-1 00:00:00"),
         *("2010-02-01 00:00:00.", "2010-02-01 00:00:00+15:00", "2010-02-01 00:00:00\n", "now"),
     ],
@@ -133,7 +134,11 @@ def test_every_row_is_either_accepted_or_refused_with_its_reasons(texts):
 def test_bad_values_are_counted(texts):
     assert_rows(
         bad_values(texts, FIELDS),
-        [("a", None, "missing", 1), ("a", "9999999999", "overflow", 1), ("b", "**", "malformed", 2)],
+        [
+            ("a", None, "missing", 1),
+            ("a", "9999999999", "overflow", 1),
+            ("b", "**", "malformed", 2),
+        ],
     )
 
 

@@ -4,7 +4,6 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from orbitmart import session
 from orbitmart.operators.dimensions import Dimension, encode, first_ids

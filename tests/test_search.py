@@ -73,7 +73,8 @@ def test_the_stemmer_agrees_with_its_sql_form_on_invented_words():
 
 def test_stop_words_take_a_position_and_go_before_stemming(spark):
     texts = ["Sampling the plumes Plume pass", "the", "", None, "ons"]
-    assert vectors_as_text(spark, ENGLISH, texts) == ["pass:5 plume:3,4 sampl:1", "", "", "", "on:1"]
+    vectors = ["pass:5 plume:3,4 sampl:1", "", "", "", "on:1"]
+    assert vectors_as_text(spark, ENGLISH, texts) == vectors
     assert vectors_as_text(spark, Analyzer(), ["The plumes"]) == ["plumes:2 the:1"]
 
 
@@ -124,7 +125,7 @@ def test_one_lexeme_is_read_without_the_rest_of_the_index(index, warehouse):
 
 
 @pytest.mark.parametrize("limit", [1, 10])
-def test_many_lexemes_are_joined_instead_of_pushed_down(spark, index, warehouse, monkeypatch, limit):
+def test_many_lexemes_are_joined_not_pushed_down(spark, index, warehouse, monkeypatch, limit):
     monkeypatch.setattr(index_module, "MAX_PUSHED_LEXEMES", limit)
     terms = spark.createDataFrame([("jet",), ("jet",), ("орбита",), ("none",)], "lexeme string")
     assert_rows(index.read_for(warehouse.snapshot(), terms), [("jet", 2, [2]), ("орбита", 3, [1])])

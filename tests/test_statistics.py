@@ -98,7 +98,8 @@ def test_altitude_percentiles_have_about_the_right_rank(spark, request, tables):
 def test_every_row_and_every_copy_is_equally_likely_to_be_drawn(spark):
     # Each of 500 groups has 60 copies of one value, 3 of another, and 37 values that come once.
     rows = spark.range(50_000).selectExpr(
-        "id div 100 AS key", "CASE WHEN id % 100 < 60 THEN 0 WHEN id % 100 < 63 THEN 1 ELSE id END AS v"
+        "id div 100 AS key",
+        "CASE WHEN id % 100 < 60 THEN 0 WHEN id % 100 < 63 THEN 1 ELSE id END AS value",
     )
     drawn = rows_of(sample_per_group(rows, ["key"], size=20, seed=5))
     shares = Counter(min(value, 2) for _, value, _ in drawn)

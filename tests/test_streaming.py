@@ -1,7 +1,6 @@
 """Each stream gets its input in shuffled deliveries, and is stopped at the worst moments."""
 
-import random
-
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -34,10 +33,11 @@ def stop_after_publishing(folder, name, text, publish=Folder.create_text):
 
 def deliveries(tables, names):
     """Parts of the tables in random row order; of two tables, each runs ahead of the other once."""
-    orders = {name: random.Random(0).sample(range(len(tables[name])), len(tables[name])) for name in names}
+    orders = {name: np.random.default_rng(0).permutation(len(tables[name])) for name in names}
     for part in range(PARTS):
         for name in names[:: -1 if part % 2 else 1]:
-            yield f"{name}.parquet/part-{part}.parquet", tables[name].take(orders[name][part::PARTS])
+            rows = tables[name].take(orders[name][part::PARTS])
+            yield f"{name}.parquet/part-{part}.parquet", rows
 
 
 @pytest.mark.parametrize("query", STREAMED_TABLES, ids=lambda query: query.__name__)

@@ -65,7 +65,8 @@ def test_append_matches_columns_by_name(spark, warehouse, counts):
             load.append("one", spark.sql("SELECT 'x' AS note"))
         load.append("one", spark.sql("SELECT 'x' AS note"), add_columns=True)
     assert_rows(
-        warehouse.read("one"), [("a", 1, None), ("b", 2, None), ("c", None, None), (None, None, "x")]
+        warehouse.read("one"),
+        [("a", 1, None), ("b", 2, None), ("c", None, None), (None, None, "x")],
     )
 
 
