@@ -26,7 +26,8 @@ def topic_mixes(
     is trained by online variational Bayes on ``steps`` random batches, which together hold at
     least as many documents as the corpus. Without any shared word there is one unnamed topic.
     """
-    corpus = checkpoint(documents.select("id", analyzer.lexemes("text").alias("lexemes")))
+    analyzed = documents.select("id", analyzer.lexemes("text").alias("lexemes"))
+    corpus = checkpoint(analyzed.hint("rebalance", "id"))
     size = corpus.count()
     shared_words = (
         corpus.selectExpr("explode(array_distinct(lexemes)) AS lexeme")

@@ -1,13 +1,16 @@
 """PageRank on an undirected, weighted graph."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbitmart.operators.joins import splittable
 from orbitmart.session import checkpoint
 
 # Scores of up to this many nodes, about 32 MB, are broadcast so that the links never move.
 BROADCAST_NODES = 500_000
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 4
 
 
 def page_rank(
@@ -20,43 +23,44 @@ def page_rank(
 
     Scores average 1 and each is within the relative ``tolerance`` of the exact solution. That
     holds as soon as no node's equation is off by more than ``tolerance * (1 - damping)``, because
-    the system's inverse has no negative entries. An undirected graph has a real spectrum, which
-    lets Chebyshev acceleration get there in less than half the steps of plain iteration.
+    the system's inverse has no negative entries.
     """
     arcs = checkpoint(links.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight"))
     nodes = checkpoint(arcs.groupBy("node").agg(F.sum("weight").alias("weight")))
     node_count, mean_weight = nodes.agg(F.count("*"), F.avg("weight")).first()
+    guess = f"{1 - damping}D + {damping}D * weight / {mean_weight or 1}D"
+    state = nodes.selectExpr("node", "weight AS total", f"{guess} AS score", f"{guess} AS old")
+
     # A weightless arc to itself carries a node's own state along, so each step reads it only once.
     arcs = arcs.unionByName(nodes.selectExpr("node", "node AS other", "0 AS weight"))
+    share = splittable
+    if node_count <= broadcast_nodes:
+        # No node has more arcs than there are nodes, so it is safe to keep a node's arcs together.
+        arcs, share = arcs.repartition("other").persist(), F.broadcast
+    try:
+        while True:
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                state = _step(arcs.join(share(state), "node"), damping)
+            state = checkpoint(state)
+            if state.where(f"abs(pulled - old) > {tolerance * (1 - damping)}D").isEmpty():
+                return state.selectExpr("node", "total AS weight", "pulled AS score")
+    finally:
+        arcs.unpersist()
 
-    def step(state: DataFrame, momentum: float) -> DataFrame:
-        state = F.broadcast(state) if node_count <= broadcast_nodes else state.hint("rebalance")
-        return (
-            arcs.join(state, "node")
-            .groupBy(F.expr("other AS node"))
-            .agg(
-                F.expr("sum(weight) AS total"),
-                F.expr(f"{1 - damping}D + {damping}D * sum(score * weight / total) AS pulled"),
-                F.expr("max(if(node = other, score, NULL)) AS old"),
-                F.expr("max(if(node = other, old, NULL)) AS older"),
-            )
-            .selectExpr("*", f"older + {momentum}D * (pulled - older) AS score")
-        )
 
-    guess = f"{1 - damping}D + {damping}D * weight / {mean_weight or 1}D"
-    state = nodes.selectExpr("node", "weight AS total", f"{guess} AS score", f"{guess} AS old")
-    momenta = _chebyshev_momenta(damping)
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            state = step(state, next(momenta))
-        state = checkpoint(state)
-        if state.where(f"abs(pulled - old) > {tolerance * (1 - damping)}D").isEmpty():
-            return state.selectExpr("node", "total AS weight", "pulled AS score")
-
-
-def _chebyshev_momenta(radius: float):
-    yield 1.0
-    momentum = 2.0
-    while True:
-        momentum = 1 / (1 - radius**2 * momentum / 4)
-        yield momentum
+def _step(scored_arcs: DataFrame, damping: float) -> DataFrame:
+    """Pull scores along the arcs, and overshoot from the score of two steps before.
+
+    An undirected graph has a real spectrum, for which this momentum halves the number of steps.
+    """
+    momentum = 2 / (1 + math.sqrt(1 - damping**2))
+    return (
+        scored_arcs.groupBy(F.expr("other AS node"))
+        .agg(
+            F.expr("sum(weight) AS total"),
+            F.expr(f"{1 - damping}D + {damping}D * sum(score * weight / total) AS pulled"),
+            F.expr("max(if(node = other, score, NULL)) AS old"),
+            F.expr("max(if(node = other, old, NULL)) AS older"),
+        )
+        .selectExpr("*", f"older + {momentum}D * (pulled - older) AS score")
+    )

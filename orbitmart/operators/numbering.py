@@ -1,5 +1,6 @@
 """Sort and number any number of rows without a single-partition window."""
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
@@ -16,6 +17,7 @@ _PLACES_PER_PARTITION = 1 << 33
 
 # A range may hold this many times its even share of the rows.
 _TOLERATED_SKEW = 2
+_MIN_ROWS_PER_TASK = 2_000
 
 
 def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -60,12 +62,18 @@ def number_wide_rows(
     sizes = _range_sizes(ranged)
     if max(sizes.values(), default=0) > _TOLERATED_SKEW * sizes.total() / ranges:
         return number_rows(rows, [time, *ties], name)
+
+    # Neighbouring ranges share a task where they would otherwise make tiny files.
+    per_task = max(1, _MIN_ROWS_PER_TASK * ranges // max(sizes.total(), 1))
+    task_sizes = Counter()
+    for range_number, count in sizes.items():
+        task_sizes[range_number // per_task] += count
     ordered = (
-        ranged.repartitionById(ranges, F.col("_range"))
+        ranged.repartitionById(math.ceil(ranges / per_task), F.expr(f"int(_range div {per_task})"))
         .drop("_range")
         .sortWithinPartitions(time, *map(F.asc_nulls_last, ties))
     )
-    return _number(_with_places(ordered), sizes, name, after=0)
+    return _number(_with_places(ordered), task_sizes, name, after=0)
 
 
 def number_groups(

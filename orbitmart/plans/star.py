@@ -57,7 +57,8 @@ def store_star(load: Load, plan: DataFrame, strict: bool = False) -> None:
     """Replace the dimensions and the fact table by those of a plan.
 
     Labels are taken from all rows. A row becomes an event unless it lacks a valid start or its
-    title is too long; events are numbered from 1 in time order.
+    title is too long; events are numbered from 1 in time order. That changes ids, so the tables
+    derived from the old events go too.
     """
     load.drop(EVENTS, quarantine_table(EVENTS), *DIMENSION_TABLES)
     extend_star(load, plan, strict)
@@ -93,9 +94,10 @@ def append_events(load: Load, plan: DataFrame, delivery: str, strict: bool = Fal
     Labels that the dimensions do not know get null keys. A plan that was already appended under
     the name ``delivery`` is skipped, so the job is safe to run again.
     """
-    if load.has_applied(delivery):
+    deliveries = load.properties(EVENTS).get("deliveries", [])
+    if delivery in deliveries:
         return
-    load.mark_applied(delivery)
+    load.set_properties(EVENTS, deliveries=[*deliveries, delivery])
 
     def store_events() -> None:
         members = read_dimensions(load)

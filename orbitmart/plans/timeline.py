@@ -47,10 +47,11 @@ def store_timeline(load: Load, analyzer: Analyzer, target: str = TARGET) -> Data
         "event_type AS event",
     )
     ordered = sort_into_ranges(listed, ["time_stamp", "id"])
-    timeline = load.replace(
-        timeline_table(target), ordered.withColumn("search", analyzer.vector(event_text()))
-    )
-    timeline_index(target).build(load, timeline, analyzer)
+    table, index = timeline_table(target), timeline_index(target)
+    timeline = load.replace(table, ordered.withColumn("search", analyzer.vector(event_text())))
+    index.build(load, timeline, analyzer)
+    for name in (table, index.table, index.ids_table):
+        load.set_properties(name, derived_from=EVENTS)
     return timeline
 
 

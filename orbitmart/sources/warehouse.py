@@ -58,7 +58,7 @@ class Snapshot:
         """What the job that wrote the table has noted about it."""
         return self._entry(table)["properties"]
 
-    def has_applied(self, source: str, batch: int = 0) -> bool:
+    def has_applied(self, source: str, batch: int) -> bool:
         """Whether this batch of a source is already part of the tables."""
         return self._batches.get(source, -1) >= batch
 
@@ -97,9 +97,10 @@ class Load(Snapshot):
         return self._define(table, rows.schema, folder, partition_by)
 
     def drop(self, *tables: str) -> None:
-        """Forget tables, if they exist. Their files stay until someone clears the unused ones."""
-        for table in tables:
-            self._tables.pop(table, None)
+        """Forget tables, and those whose property ``derived_from`` names them. Files stay."""
+        for table, entry in list(self._tables.items()):
+            if table in tables or entry["properties"].get("derived_from") in tables:
+                del self._tables[table]
 
     def adopt(self, table: str, path: str, schema: StructType) -> DataFrame:
         """Start a table from existing Parquet files, which are neither copied nor ever changed."""
@@ -166,9 +167,9 @@ class Load(Snapshot):
 
     def set_properties(self, table: str, **properties) -> None:
         """Note plain values with a table. They stay until the table is replaced."""
-        self._amend(table, properties=properties)
+        self._amend(table, properties=self.properties(table) | properties)
 
-    def mark_applied(self, source: str, batch: int = 0) -> None:
+    def mark_applied(self, source: str, batch: int) -> None:
         """Record, together with the changes, which batch of which source they came from."""
         self._batches[source] = batch
 

@@ -4,8 +4,9 @@ import pytest
 
 from orbitmart.operators.checks import IntegrityError
 from orbitmart.operators.dimensions import stack_members
-from orbitmart.plans import flybys, impacts, star, telemetry
+from orbitmart.plans import flybys, impacts, star, telemetry, timeline
 from orbitmart.queries import expected
+from orbitmart.search.analysis import Analyzer
 from orbitmart.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
@@ -31,6 +32,20 @@ def test_a_second_plan_extends_the_star_once_and_moves_nothing(spark, warehouse,
     assert_rows(events.select("id"), [(number + 1,) for number in range(events.count())])
 
 
+def test_a_rebuilt_star_forgets_old_timelines_and_deliveries(spark, warehouse, awkward_folder):
+    plan = read_table(spark, awkward_folder, "master_plan")
+    with warehouse.load() as load:
+        star.store_star(load, plan)
+        star_tables, size = load.names(), load.read(star.EVENTS).count()
+        star.append_events(load, plan, delivery="second plan")
+        timeline.store_timeline(load, Analyzer(), "Titan")
+    with warehouse.load() as load:
+        star.store_star(load, plan)
+        star.append_events(load, plan, delivery="second plan")
+    assert warehouse.snapshot().names() == star_tables
+    assert warehouse.read(star.EVENTS).count() == 2 * size
+
+
 def test_an_append_fails_on_a_fact_table_whose_ids_repeat(spark, warehouse, awkward_folder):
     plan = read_table(spark, awkward_folder, "master_plan")
     with pytest.raises(IntegrityError, match="event id"), warehouse.load() as load:
