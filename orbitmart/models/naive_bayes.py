@@ -1,7 +1,8 @@
 """Multinomial naive Bayes with add-one smoothing, for a vocabulary of any size.
 
 MLlib keeps its model in one process and so needs a capped or hashed vocabulary. Here the model is
-a table with a row per token, and prediction is a join.
+a table with a row per token, and prediction is a join. The common tokens, which are few and make up
+nearly all text, are broadcast; only the occurrences of rare ones are shuffled, and none is hot.
 """
 
 import math
@@ -15,6 +16,10 @@ from orbitmart.session import materialize
 
 MAX_CLASSES = 1_000
 
+# The size of the broadcast part of the model in 8-byte cells, and what a token's own text takes.
+BROADCAST_CELLS = 4_000_000
+_CELLS_PER_TOKEN = 8
+
 # Logarithms are summed as integers, so that the order of summation cannot decide a close call.
 _SCALE = 1 << 30
 
@@ -26,10 +31,11 @@ class NaiveBayes:
     labels: list[int]
     priors: list[int]
     token_costs: list[int]
-    token_gains: DataFrame
+    common_gains: DataFrame
+    rare_gains: DataFrame | None
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "NaiveBayes":
+    def fit(cls, examples: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> "NaiveBayes":
         """Learn from rows of ``text`` and a non-null bigint ``label``."""
         sizes = dict(sorted(examples.groupBy("label").count().take(MAX_CLASSES + 1)))
         if len(sizes) > MAX_CLASSES:
@@ -38,17 +44,24 @@ class NaiveBayes:
         counts = materialize(
             examples.select("label", F.explode(tokens("text")).alias("token"))
             .groupBy("token")
-            .agg(F.expr(f"CAST(array({per_class}) AS array<bigint>) AS counts"))
+            .agg(
+                F.expr(f"CAST(array({per_class}) AS array<bigint>) AS counts"),
+                F.count("*").alias("occurrences"),
+            )
         )
         totals = (f"nvl(sum(counts[{place}]), 0)" for place in range(len(sizes)))
         vocabulary, *totals = counts.selectExpr("count(*)", *totals).first()
+
+        gains = ["token", f"transform(counts, n -> bigint(rint(log1p(n) * {_SCALE}))) AS gains"]
+        room = broadcast_cells // (len(sizes) + _CELLS_PER_TOKEN)
+        # No more than ``room`` tokens can each have more than that share of all occurrences.
+        is_common = F.col("occurrences") > (0 if vocabulary <= room else sum(totals) / room)
         return cls(
             labels=list(sizes),
             priors=[round(math.log(size) * _SCALE) for size in sizes.values()],
             token_costs=[round(math.log(total + vocabulary or 1) * _SCALE) for total in totals],
-            token_gains=counts.selectExpr(
-                "token", f"transform(counts, n -> bigint(rint(log1p(n) * {_SCALE}))) AS gains"
-            ),
+            common_gains=counts.where(is_common).selectExpr(gains),
+            rare_gains=counts.where(~is_common).selectExpr(gains) if vocabulary > room else None,
         )
 
     def predict(self, documents: DataFrame) -> DataFrame:
@@ -65,10 +78,13 @@ class NaiveBayes:
         )
         labels = ", ".join(f"{label}L" for label in self.labels)
         best = "int(array_position(scores, array_max(scores)))"
+        words = documents.select(*others, F.explode_outer(tokens("text")).alias("token"))
+        weighed = words.join(F.broadcast(self.common_gains), "token", "left")
+        if self.rare_gains is not None:
+            uncommon = weighed.where("gains IS NULL").drop("gains")
+            weighed = weighed.unionByName(uncommon.join(self.rare_gains, "token"))
         return (
-            documents.select(*others, F.explode_outer(tokens("text")).alias("token"))
-            .join(self.token_gains, "token", "left")
-            .groupBy(*others)
+            weighed.groupBy(*others)
             .agg(F.expr(f"array({scores}) AS scores"))
             .selectExpr(*others, f"element_at(array({labels}), {best}) AS prediction")
         )

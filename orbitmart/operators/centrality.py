@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitmart.operators.joins import splittable
+from orbitmart.operators.ranges import shuffle_width
 from orbitmart.session import checkpoint
 
 # Scores of up to this many nodes, about 32 MB, are broadcast so that the links never move.
 BROADCAST_NODES = 500_000
+_MIN_NODES_PER_TASK = 2_000
 _STEPS_PER_CHECKPOINT = 4
 
 
@@ -36,7 +38,8 @@ def page_rank(
     share = splittable
     if node_count <= broadcast_nodes:
         # No node has more arcs than there are nodes, so it is safe to keep a node's arcs together.
-        arcs, share = arcs.repartition("other").persist(), F.broadcast
+        tasks = min(shuffle_width(arcs), 1 + node_count // _MIN_NODES_PER_TASK)
+        arcs, share = arcs.repartition(tasks, "other").persist(), F.broadcast
     try:
         while True:
             for _ in range(_STEPS_PER_CHECKPOINT):

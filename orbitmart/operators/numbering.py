@@ -17,7 +17,7 @@ _PLACES_PER_PARTITION = 1 << 33
 
 # A range may hold this many times its even share of the rows.
 _TOLERATED_SKEW = 2
-_MIN_ROWS_PER_TASK = 2_000
+_MIN_ROWS_PER_RANGE = 500
 
 
 def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -54,26 +54,21 @@ def number_wide_rows(
     """``number_rows`` by a non-null time, for rows that are wide and the same on every scan.
 
     Two scans of the time alone choose the ranges and count them exactly, so the whole rows are
-    read and shuffled once and never checkpointed. That cannot split the rows of a single time; if
-    those would overload a range, ``number_rows`` takes over.
+    read and shuffled once and never checkpointed. Such ranges can neither split the rows of a
+    single time nor merge when they are tiny; ``number_rows`` takes over in both cases.
     """
     ranges = shuffle_width(rows)
     ranged = with_ranges(rows, to_micros(time), ranges)
     sizes = _range_sizes(ranged)
-    if max(sizes.values(), default=0) > _TOLERATED_SKEW * sizes.total() / ranges:
+    even_share = sizes.total() / ranges
+    if even_share < _MIN_ROWS_PER_RANGE or max(sizes.values()) > _TOLERATED_SKEW * even_share:
         return number_rows(rows, [time, *ties], name)
-
-    # Neighbouring ranges share a task where they would otherwise make tiny files.
-    per_task = max(1, _MIN_ROWS_PER_TASK * ranges // max(sizes.total(), 1))
-    task_sizes = Counter()
-    for range_number, count in sizes.items():
-        task_sizes[range_number // per_task] += count
     ordered = (
-        ranged.repartitionById(math.ceil(ranges / per_task), F.expr(f"int(_range div {per_task})"))
+        ranged.repartitionById(ranges, F.col("_range"))
         .drop("_range")
         .sortWithinPartitions(time, *map(F.asc_nulls_last, ties))
     )
-    return _number(_with_places(ordered), task_sizes, name, after=0)
+    return _number(_with_places(ordered), sizes, name, after=0)
 
 
 def number_groups(

@@ -79,9 +79,9 @@ def summarize_within(
     if fine_widths := [width for width in widths if width < SECOND]:
         # Such fine cells hardly reduce the samples, so only seconds that a period cuts get them.
         cut = tiles.where(F.col("width") < SECOND)
-        cut = cut.withColumn("second", floor_to(F.col("parent"), SECOND))
+        cut = cut.select(*keys, floor_to(F.col("parent"), SECOND).alias("second")).distinct()
         near = singles.withColumn("second", floor_to(F.col("cell"), SECOND))
-        near = near.join(cut, [*keys, "second"], "left_semi")
+        near = lookup(near, cut, cut.columns, "left_semi")
         cells = cells.unionByName(_cells(near, keys, fine_widths))
 
     covered = tiles.join(cells, [*keys, "width", "parent"])

@@ -38,7 +38,8 @@ def join_as_of(
     days = F.array_distinct(F.array(floor_to(at, width), floor_to(at + tolerance, width)))
     packed = points.select(to_micros(point_time).alias("_at"), F.struct("*").alias("_point"))
     questions = rows.select(at, floor_to(at, width).alias("_day")).dropna().distinct()
-    timeline = packed.withColumn("_day", F.explode(days)).unionByName(questions, True)
+    packed = packed.withColumn("_day", F.explode(days))
+    timeline = packed.unionByName(questions, allowMissingColumns=True)
 
     age = at - to_micros(f"previous.{point_time}")
     answers = (

@@ -72,6 +72,7 @@ def refresh_flybys(load: Load, late_series: DataFrame, prefix: str = NAME_PREFIX
 def fill_windows(load: Load, series: DataFrame, max_gap: int = PASS_GAP) -> DataFrame:
     """Set each stored flyby's start and end to those of the pass that first reached its low."""
     flybys = load.read(FLYBYS)
+    # The windows see one row per ``max_gap`` of time that has samples, not the samples.
     cells = number_runs(spans_per_cell(series, [], "time_stamp", max_gap), [], max_gap)
     whole_pass = Window.partitionBy("run")
     windows = cells.select(

@@ -60,7 +60,9 @@ def search_timeline(snapshot: Snapshot, searches: DataFrame, target: str = TARGE
     index = timeline_index(target)
     terms = materialize(search_terms(searches, index.analyzer(snapshot)))
     postings = index.read_for(snapshot, terms)
-    hits = term_hits(postings, terms).unionByName(phrase_hits(postings, terms), True)
+    hits = term_hits(postings, terms).unionByName(
+        phrase_hits(postings, terms), allowMissingColumns=True
+    )
     events = snapshot.read(timeline_table(target)).drop("search")
     return hits.join(events, "id").select("search_id", *events.columns)
 

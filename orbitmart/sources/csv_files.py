@@ -7,6 +7,7 @@ files with line breaks inside quotes are read as lines and only the broken recor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orbitmart.functions.text import is_one_of
 from orbitmart.operators.checks import IntegrityError, require_none
 from orbitmart.session import checkpoint, configure
 from orbitmart.sources.csv_dialect import ANY_RECORD, record_of, split_fields
@@ -32,12 +33,11 @@ def read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     Raises ``IntegrityError`` if any file has bad quoting or a record of the wrong width.
     """
     configure(spark)
-    file = F.col("_metadata.file_path")
-    lines = spark.read.text(path, lineSep="\n").select(
-        file.alias("file"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS block",
+        "value AS line",
     )
     irregular = _irregular_files(lines, feed)
 
@@ -46,8 +46,13 @@ def read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     plain = reader.csv(path)
     if not irregular:
         return plain
-    rejoined = _checked_fields(_rejoin(lines.where(F.col("file").isin(irregular))), feed)
-    return plain.where(~file.isin(irregular)).unionByName(rejoined)
+    placed = _place_lines(lines.where(is_one_of("file", irregular)).drop("file_size"))
+    _require_sound_quoting(placed, feed)
+    records = _rejoin(placed)
+    has_width = F.col("record").rlike(_line_of(record_of(len(feed.columns))))
+    require_none({f"ragged {feed.name} CSV": records.where(~has_width)})
+    regular = plain.where(~is_one_of("_metadata.file_path", irregular))
+    return regular.unionByName(split_fields(records.drop("file"), feed.columns))
 
 
 def _line_of(record: str) -> str:
@@ -78,11 +83,11 @@ def _irregular_files(lines: DataFrame, feed: Feed) -> list[str]:
     return [row.file for row in suspects]
 
 
-def _rejoin(lines: DataFrame) -> DataFrame:
-    """Turn lines into ``file``, ``record`` and ``is_header``.
+def _place_lines(lines: DataFrame) -> DataFrame:
+    """Mark each line that ``is_header``, is ``odd`` in its quotes, and count the ``odd_before`` it.
 
-    A line with an odd number of quotes opens or closes a quoted line break. The count of such
-    lines before a line therefore tells whether it is part of a longer record, and of which one.
+    An odd line opens or closes a quoted line break. The count of such lines before a line
+    therefore tells whether it is part of a longer record, and of which one.
     """
     lines = checkpoint(
         lines.selectExpr(
@@ -96,28 +101,35 @@ def _rejoin(lines: DataFrame) -> DataFrame:
         .agg(F.sum("odd").alias("odd"))
         .select("file", "block", (F.sum("odd").over(blocks_so_far) - F.col("odd")).alias("carry"))
     )
-    placed = lines.join(blocks, ["file", "block"]).withColumns(
+    marks = {
+        "odd_before": F.col("carry") + F.sum("odd").over(lines_so_far) - F.col("odd"),
+        "is_header": (F.col("block") == 0) & (F.row_number().over(lines_so_far) == 1),
+    }
+    return checkpoint(lines.join(blocks, ["file", "block"]).withColumns(marks))
+
+
+def _require_sound_quoting(placed: DataFrame, feed: Feed) -> None:
+    """Check line by line, before a stray quote can make one record of the rest of a file."""
+    closed = """repeat('"', odd_before % 2) || line || repeat('"', (odd_before + odd) % 2)"""
+    faulty = placed.where(~F.expr(closed).rlike(_line_of(ANY_RECORD))).select("file", "line")
+    unclosed = placed.groupBy("file").agg(F.sum("odd").alias("odd")).where("odd % 2 = 1")
+    require_none(
         {
-            "odd_before": F.col("carry") + F.sum("odd").over(lines_so_far) - F.col("odd"),
-            "is_header": (F.col("block") == 0) & (F.row_number().over(lines_so_far) == 1),
+            f"bad quoting in {feed.name} CSV": faulty,
+            f"unclosed quote in {feed.name} CSV": unclosed.select("file"),
         }
     )
+
+
+def _rejoin(placed: DataFrame) -> DataFrame:
+    """Each ``file`` with each ``record`` after its header. Whole records are not shuffled again."""
     stands_alone = F.expr("odd = 0 AND odd_before % 2 = 0")
-    joined_lines = "array_join(sort_array(collect_list(struct(block, place, line))).line, '\\n')"
+    joined_lines = r"array_join(sort_array(collect_list(struct(block, place, line))).line, '\n')"
     longer = (
         placed.where(~stands_alone)
         .groupBy("file", F.expr("odd_before div 2"))
-        .agg(F.expr(joined_lines).alias("record"), F.bool_or("is_header").alias("is_header"))
-    )
-    single = placed.where(stands_alone).selectExpr("file", "line AS record", "is_header")
-    return checkpoint(single.unionByName(longer.select(single.columns)))
-
-
-def _checked_fields(records: DataFrame, feed: Feed) -> DataFrame:
-    record = F.col("record")
-    is_sound = F.when(F.col("is_header"), record.rlike(_line_of(ANY_RECORD))).otherwise(
-        record.rlike(_line_of(record_of(len(feed.columns))))
+        .agg(F.expr(joined_lines).alias("line"), F.bool_or("is_header").alias("is_header"))
     )
-    require_none({f"malformed {feed.name} CSV": records.where(~is_sound).drop("is_header")})
-    body = records.where("NOT is_header").selectExpr(r"trim(TRAILING '\r' FROM record) AS record")
-    return split_fields(body, feed.columns)
+    single = placed.where(stands_alone).select("file", "line", "is_header")
+    records = single.unionByName(longer.select(single.columns)).where("NOT is_header")
+    return records.selectExpr("file", r"trim(TRAILING '\r' FROM line) AS record")

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orbitmart.operators.joins import with_match, without_match
+from orbitmart.operators.joins import splittable, with_match, without_match
 from orbitmart.operators.numbering import sort_into_ranges
 from orbitmart.operators.rows import conform
-from orbitmart.session import checkpoint, configure, scratch_path
+from orbitmart.session import configure, materialize, scratch_path
 from orbitmart.sources.folders import Folder, NewFolders
 
 _MANIFESTS = "_manifests"
@@ -146,17 +146,21 @@ class Load(Snapshot):
         if table not in self:
             self.replace(table, combine(changes))
             return
-        changes = checkpoint(changes)
+        # Stored, the changes have a true size, so a few of them spare the table a shuffle.
+        changes = materialize(changes)
+        changed = splittable(changes.select(*keys).distinct())
         stored = self.read(table)
-        matches = with_match(stored.select(*keys, "_metadata.file_path"), changes, keys)
+        matches = with_match(stored.select(*keys, "_metadata.file_path"), changed, keys)
         hit = {self._relative(file) for (file,) in matches.select("file_path").distinct().collect()}
         if not hit:
             self.append(table, combine(changes))
             return
         old = self._scan(table, sorted(hit))
-        merged = combine(with_match(old, changes, keys).unionByName(changes, True))
+        merged = combine(
+            with_match(old, changed, keys).unionByName(changes, allowMissingColumns=True)
+        )
         untouched = set(map(self._relative, stored.inputFiles())) - hit
-        self._rewrite(table, without_match(old, changes, keys).unionByName(merged), untouched)
+        self._rewrite(table, without_match(old, changed, keys).unionByName(merged), untouched)
 
     def compact(self, table: str, order: Sequence[str] = ()) -> DataFrame:
         """Rewrite a table that many small appends have built into files of a healthy size."""

@@ -37,6 +37,7 @@ BAD_QUOTING = [
     "a,b\n1,2\r",
     'a"\n1,2\n',
     "a,b\n1\r2,3\n",
+    'a,b\n1,"2\n3,4\n5,"6\n',
 ]
 
 

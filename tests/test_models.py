@@ -9,11 +9,14 @@ import pytest
 
 from orbitmart.models import clustering
 from orbitmart.models.clustering import k_means
+from orbitmart.models.naive_bayes import NaiveBayes
 from orbitmart.models.regression import fit_linear
 from orbitmart.models.topics import topic_mixes
 from orbitmart.models.word_similarity import related_terms
+from orbitmart.plans.star import event_text
 from orbitmart.queries import impacts, search
 from orbitmart.search.analysis import Analyzer
+from orbitmart.sources.tables import read_table
 from tests.support import assert_rows, at, rows_of, select
 
 SIGNALS = """
@@ -113,6 +116,14 @@ def test_proposed_types_are_the_likeliest_under_naive_bayes(spark, request, tabl
     assert_rows(report, [("test", len(hits), sum(hits) / len(hits))])
 
 
+def test_predictions_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, sample_folder):
+    events = read_table(spark, sample_folder, "stored_events")
+    documents = events.select("id", events.event_type_id.alias("label"), event_text()).dropna()
+    whole, split = NaiveBayes.fit(documents), NaiveBayes.fit(documents, broadcast_cells=50_000)
+    assert whole.rare_gains is None and 0 < split.common_gains.count() < 1000
+    assert_rows(split.predict(documents), rows_of(whole.predict(documents)))
+
+
 @pytest.fixture(scope="module")
 def themed_documents(spark):
     """Documents that each use the words of one of three themes, and three without useful words."""

@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from orbitmart.queries import expected, streams
 from orbitmart.sources.folders import Folder
+from orbitmart.sources.tables import stream_table
+from orbitmart.streaming import monitors
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import assert_matches_sql, rows_of
 
@@ -66,3 +68,18 @@ def test_batches_and_stops_change_nothing(
         assert set(rows_of(results[0])) < set(rows_of(final))
         final, sql = final.drop("id"), f"SELECT * EXCLUDE (id) FROM ({sql})"
     assert_matches_sql(final, awkward_folder, sql)
+
+
+def test_a_polling_stream_takes_one_delivery_per_batch(spark, warehouse, awkward_folder, tmp_path):
+    (tmp_path / "cda.parquet").mkdir()
+    for path, rows in deliveries(awkward_tables(seed=1), ["cda"]):
+        pq.write_table(rows, tmp_path / path)
+    dust = stream_table(spark, str(tmp_path), "cda", batch_bytes=1)
+    running = monitors.detect_bursts(dust, warehouse, interval="100 milliseconds")
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert warehouse.snapshot().has_applied("detect_bursts", PARTS - 1)
+    bursts = warehouse.read(monitors.IMPACT_BURSTS)
+    assert_matches_sql(bursts, awkward_folder, expected.sql_for("stream_impact_bursts"))
