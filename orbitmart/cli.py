@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     try:
         result = options.action(session.start(), options)
-    except (IntegrityError, MissingTableError) as error:
+    except (AnalysisException, IntegrityError, MissingTableError) as error:
         print(f"orbitmart {options.command} failed:\n{error}", file=sys.stderr)
         return 1
     if options.output:

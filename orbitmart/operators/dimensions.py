@@ -77,6 +77,13 @@ def decode(facts: DataFrame, members: Members, required: Collection[Dimension] =
     return facts
 
 
+def unused_members(facts: DataFrame, members: Members) -> DataFrame:
+    """The rows of each ``dimension`` that no fact names, from a single scan of the facts."""
+    keys = ", ".join(f"struct('{each.table}' AS dimension, {each.key} AS id)" for each in members)
+    used = facts.selectExpr(f"inline(array({keys}))").distinct()
+    return stack_members(members).join(used, ["dimension", "id"], "left_anti")
+
+
 def filter_by_member(facts: DataFrame, key: str, table: DataFrame, label: str) -> DataFrame:
     """The facts whose ``key`` names the member with exactly this label. Two such members raise.
 

@@ -1,6 +1,5 @@
 """Sort and number any number of rows without a single-partition window."""
 
-import math
 from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate

@@ -102,8 +102,8 @@ def sigma_clip(
     bounds a group at about a million blocks. A task then clips whole blocks. Should a limit cut
     through a block, the group is filtered by the limits reached and summed up again.
     """
-    block = f"""shiftright(value, greatest(0, length(bin(abs(bigint(value)))) - {exact_bits})),
-        length(bin(abs(bigint(value))))"""
+    bits = "length(bin(abs(bigint(value))))"
+    block = f"{bits}, shiftright(value, greatest(0, {bits} - {exact_bits}))"
     counts = rows.groupBy(F.struct(*keys).alias("group"), F.col(value).alias("value")).count()
     schema = (
         f"group {counts.schema['group'].dataType.simpleString()}, readings bigint, kept bigint,"

@@ -17,7 +17,12 @@ from orbitmart.operators.numbering import number_rows
 from orbitmart.operators.rows import with_placeholders
 from orbitmart.operators.sequences import join_as_of
 from orbitmart.operators.statistics import with_exact_median
-from orbitmart.plans.staging import quarantine, quarantine_table
+from orbitmart.plans.quarantine import (
+    quarantine,
+    quarantine_table,
+    replace_screened,
+    store_screened,
+)
 from orbitmart.plans.telemetry import samples
 from orbitmart.session import concurrently
 from orbitmart.sources.deliveries import delivered_records, rejected_files
@@ -82,21 +87,14 @@ def store_impacts(
         require_none({"impact_key is not a key": key_violations(impacts, "impact_key")})
         return impacts
 
-    refused = refused_rows(dust, fields)
-    impacts, _ = concurrently(
-        load.spark, store_table, lambda: quarantine(load, IMPACTS, refused, strict)
-    )
-    return impacts
+    load.drop(IMPACTS)
+    return store_screened(load, IMPACTS, store_table, refused_rows(dust, fields), strict)
 
 
 def store_correctable_impacts(load: Load, dust: DataFrame) -> None:
     """Start the table that delivered corrections are applied to from the typed feed."""
     typed = with_placeholders(accepted_rows(dust, IMPACT_FIELDS), VERSION)
-    concurrently(
-        load.spark,
-        lambda: load.replace(CORRECTED_IMPACTS, typed),
-        lambda: quarantine(load, CORRECTED_IMPACTS, refused_rows(dust, IMPACT_FIELDS)),
-    )
+    replace_screened(load, CORRECTED_IMPACTS, typed, refused_rows(dust, IMPACT_FIELDS))
 
 
 def apply_corrections(load: Load, files: DataFrame) -> None:
@@ -115,7 +113,7 @@ def apply_corrections(load: Load, files: DataFrame) -> None:
         if quarantine_table(table) in load:
             known_files = load.read(quarantine_table(table)).select("file_id").distinct()
             refused = lookup(refused, known_files, ["file_id"], "left_anti")
-        quarantine(load, table, refused, append=True)
+        quarantine(load, table, refused)
 
     changes = accepted_rows(records, fields, keep=list(VERSION))
     concurrently(

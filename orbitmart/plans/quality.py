@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitmart.functions.parsing import parse
-from orbitmart.functions.text import fold_label
+from orbitmart.functions.text import digest, fold_label
 from orbitmart.operators.checks import key_violations
 from orbitmart.operators.conversion import Field, Need, accepted_rows, bad_values, refused_rows
 from orbitmart.operators.extremes import time_bounds
+from orbitmart.operators.joins import lookup
 from orbitmart.operators.rows import count_by_origin, purge_header_rows, stack
 from orbitmart.plans.impacts import ID, IMPACT_FIELDS, timed_impacts
 from orbitmart.plans.star import START
@@ -58,6 +59,21 @@ def conversion_faults(plan: DataFrame, telemetry: DataFrame, dust: DataFrame) ->
     return stack(faults, "feed").where("value IS NOT NULL")
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The delivered files that repeat an earlier one of their feed, with its ``first_file_id``.
+
+    Staging loads such files again, so they explain doubled rows. Empty files repeat nothing.
+    """
+    prints = checkpoint(
+        files.where("content != ''").select(
+            "file_id", "feed", "received_at", digest("feed", "content").alias("digest")
+        )
+    )
+    first = F.min_by("file_id", F.struct("received_at", "file_id")).alias("first_file_id")
+    matched = lookup(prints, prints.groupBy("digest").agg(first), ["digest"])
+    return matched.where("file_id != first_file_id").select("file_id", "feed", "first_file_id")
+
+
 def feed_time_bounds(plan: DataFrame, telemetry: DataFrame, dust: DataFrame) -> DataFrame:
     """The number, earliest, latest and mid-range of the valid times in each ``relation``."""
     timed = {

@@ -1,32 +1,15 @@
-"""Land the feeds in all-text staging tables, and set aside what a job refuses."""
+"""Land the feeds in all-text staging tables."""
 
 from pyspark.sql import DataFrame
 
-from orbitmart.operators.checks import require_none
 from orbitmart.operators.rows import purge_header_rows
-from orbitmart.session import concurrently
+from orbitmart.plans.quarantine import replace_screened
 from orbitmart.sources.csv_files import read_csv
 from orbitmart.sources.deliveries import delivered_records, rejected_files
 from orbitmart.sources.feeds import TELEMETRY, Feed
 from orbitmart.sources.warehouse import Load
 
 
-def quarantine_table(table: str) -> str:
-    """The table that holds the rows refused on their way into ``table``, each with a ``reason``."""
-    return f"{table}_refused"
-
-
-def quarantine(
-    load: Load, table: str, refused: DataFrame, strict: bool = False, append: bool = False
-) -> None:
-    """Store the refused rows for repair. If ``strict``, a single one fails the whole load."""
-    if strict:
-        require_none({f"refused by {table}": refused})
-        refused = refused.limit(0)
-    write = load.append if append else load.replace
-    write(quarantine_table(table), refused.hint("rebalance"))
-
-
 def stage_csv(load: Load, path: str, feed: Feed) -> DataFrame:
     """Replace a feed's staging table by the CSV files at ``path``. A malformed file fails it."""
     rows = read_csv(load.spark, path, feed)
@@ -37,9 +20,5 @@ def stage_csv(load: Load, path: str, feed: Feed) -> DataFrame:
 
 def stage_deliveries(load: Load, files: DataFrame, feed: Feed, strict: bool = False) -> DataFrame:
     """Replace a feed's staging table by its delivered files, each loaded whole or quarantined."""
-    staged, _ = concurrently(
-        load.spark,
-        lambda: load.replace(feed.staging_table, delivered_records(files, feed)),
-        lambda: quarantine(load, feed.staging_table, rejected_files(files, feed), strict),
-    )
-    return staged
+    records, rejected = delivered_records(files, feed), rejected_files(files, feed)
+    return replace_screened(load, feed.staging_table, records, rejected, strict)

@@ -20,7 +20,7 @@ from orbitmart.operators.dimensions import (
 )
 from orbitmart.operators.numbering import number_rows
 from orbitmart.operators.statistics import approx_distinct
-from orbitmart.plans.staging import quarantine, quarantine_table
+from orbitmart.plans.quarantine import store_screened
 from orbitmart.session import concurrently
 from orbitmart.sources.warehouse import Load, Snapshot
 
@@ -60,19 +60,20 @@ def store_star(load: Load, plan: DataFrame, strict: bool = False) -> None:
     title is too long; events are numbered from 1 in time order. That changes ids, so the tables
     derived from the old events go too.
     """
-    load.drop(EVENTS, quarantine_table(EVENTS), *DIMENSION_TABLES)
+    load.drop(EVENTS, *DIMENSION_TABLES)
     extend_star(load, plan, strict)
 
 
 def extend_star(load: Load, plan: DataFrame, strict: bool = False) -> None:
     """Add a plan's new labels to the dimensions, and then its events to the fact table."""
 
-    def store_tables() -> None:
+    def store_tables() -> DataFrame:
         members = _add_members(load, plan)
         added = _add_events(load, plan, members)
         require_none(_dimension_checks(members) | _event_checks(added, added, members))
+        return added
 
-    concurrently(load.spark, store_tables, lambda: _add_refused(load, plan, strict))
+    store_screened(load, EVENTS, store_tables, refused_rows(plan, EVENT_FIELDS), strict)
 
 
 def store_dimensions(load: Load, plan: DataFrame) -> Members:
@@ -99,12 +100,13 @@ def append_events(load: Load, plan: DataFrame, delivery: str, strict: bool = Fal
         return
     load.set_properties(EVENTS, deliveries=[*deliveries, delivery])
 
-    def store_events() -> None:
+    def store_events() -> DataFrame:
         members = read_dimensions(load)
         added = _add_events(load, plan, members)
         require_none(_dimension_checks(members) | _event_checks(load.read(EVENTS), added, members))
+        return added
 
-    concurrently(load.spark, store_events, lambda: _add_refused(load, plan, strict))
+    store_screened(load, EVENTS, store_events, refused_rows(plan, EVENT_FIELDS), strict)
 
 
 def count_unknown_labels(plan: DataFrame, members: Members) -> DataFrame:
@@ -165,10 +167,6 @@ def _add_events(load: Load, plan: DataFrame, members: Members) -> DataFrame:
     return load.append(EVENTS, number_rows(events, order=events.columns, after=last_id or 0))
 
 
-def _add_refused(load: Load, plan: DataFrame, strict: bool) -> None:
-    quarantine(load, EVENTS, refused_rows(plan, EVENT_FIELDS), strict, append=True)
-
-
 def _dimension_checks(members: Members) -> dict[str, DataFrame]:
     """Like a unique constraint, this lets a dimension hold more than one null label."""
     keys = stack_members(members).selectExpr(

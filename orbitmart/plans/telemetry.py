@@ -13,8 +13,7 @@ from orbitmart.operators.rows import filter_present, purge_header_rows
 from orbitmart.operators.sampling import sample_per_group
 from orbitmart.operators.sequences import resample, summarize_runs, with_previous
 from orbitmart.operators.statistics import sigma_clip
-from orbitmart.plans.staging import quarantine
-from orbitmart.session import concurrently
+from orbitmart.plans.quarantine import replace_screened
 from orbitmart.sources.warehouse import Load
 
 # The mission's main target, as the telemetry spells it.
@@ -60,12 +59,8 @@ def store_series(
 ) -> DataFrame:
     """Store the altitude series as a snapshot, and quarantine the readings it cannot use."""
     judged = _measured(telemetry, target).select("sclk", "target", "alt_t")
-    series, _ = concurrently(
-        load.spark,
-        lambda: load.replace(SERIES, altitude_series(telemetry, target)),
-        lambda: quarantine(load, SERIES, refused_rows(judged, [TIME, ALTITUDE]), strict),
-    )
-    return series
+    refused = refused_rows(judged, [TIME, ALTITUDE])
+    return replace_screened(load, SERIES, altitude_series(telemetry, target), refused, strict)
 
 
 def store_keyed_readings(load: Load, telemetry: DataFrame) -> DataFrame:

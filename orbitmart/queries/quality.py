@@ -46,6 +46,11 @@ def check_casts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.conversion_faults(*staged_feeds(spark, folder))
 
 
+def resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered files that repeat an earlier delivery and so would be staged twice."""
+    return quality.resent_files(read_table(spark, folder, "feed_files"))
+
+
 def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A profile of every text column of the three feeds."""
     profiles = {feed.name: profile_text(read_table(spark, folder, feed.name)) for feed in FEEDS}

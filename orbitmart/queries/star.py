@@ -53,6 +53,12 @@ def filter_by_member(spark: SparkSession, folder: str, label: str = TARGET) -> D
     return number_rows(listed, ["time_stamp", "id"], name="position")
 
 
+def unused_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the stored dimensions that no stored event names, as candidates for retiring."""
+    events = read_table(spark, folder, "stored_events")
+    return dimensions.unused_members(events, stored_members(spark, folder))
+
+
 def merge_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored dimensions after the plan's new labels were added, with the new rows marked."""
     stored = stored_members(spark, folder)

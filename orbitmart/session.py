@@ -30,6 +30,8 @@ PREFERRED_SETTINGS = {
 # These can only be chosen for a new session.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Lets Spark clear the checkpoints of finished batches while a stream keeps running.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the cost of building one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from orbitmart.operators.joins import splittable, with_match, without_match
 from orbitmart.operators.numbering import sort_into_ranges
 from orbitmart.operators.rows import conform
-from orbitmart.session import configure, materialize, scratch_path
+from orbitmart.session import configure, scratch_path
 from orbitmart.sources.folders import Folder, NewFolders
 
 _MANIFESTS = "_manifests"
@@ -146,21 +146,16 @@ class Load(Snapshot):
         if table not in self:
             self.replace(table, combine(changes))
             return
-        # Stored, the changes have a true size, so a few of them spare the table a shuffle.
-        changes = materialize(changes)
-        changed = splittable(changes.select(*keys).distinct())
-        stored = self.read(table)
-        matches = with_match(stored.select(*keys, "_metadata.file_path"), changed, keys)
-        hit = {self._relative(file) for (file,) in matches.select("file_path").distinct().collect()}
-        if not hit:
-            self.append(table, combine(changes))
-            return
-        old = self._scan(table, sorted(hit))
-        merged = combine(
-            with_match(old, changed, keys).unionByName(changes, allowMissingColumns=True)
-        )
-        untouched = set(map(self._relative, stored.inputFiles())) - hit
-        self._rewrite(table, without_match(old, changed, keys).unionByName(merged), untouched)
+        with self._set_down(changes) as changes:
+            changed = splittable(changes.select(*keys).distinct())
+            hit, untouched = self._files_by_match(table, changed)
+            if not hit:
+                self.append(table, combine(changes))
+                return
+            old = self._scan(table, sorted(hit))
+            both = with_match(old, changed, keys).unionByName(changes, allowMissingColumns=True)
+            merged = without_match(old, changed, keys).unionByName(combine(both))
+            self._rewrite(table, merged, keep=untouched)
 
     def compact(self, table: str, order: Sequence[str] = ()) -> DataFrame:
         """Rewrite a table that many small appends have built into files of a healthy size."""
@@ -184,6 +179,25 @@ class Load(Snapshot):
         rows.write.partitionBy(*partition_by).parquet(self._locate(folder))
         return folder
 
+    @contextmanager
+    def _set_down(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Store rows for the length of a block, so that they are computed once and have a size."""
+        temporary = NewFolders(self._folder)
+        path = self._locate(temporary.add(f"_changes/{_LOAD_FOLDER}"))
+        try:
+            rows.write.parquet(path)
+            yield self.spark.read.schema(rows.schema).parquet(path)
+        finally:
+            temporary.discard()
+
+    def _files_by_match(self, table: str, keys: DataFrame) -> tuple[set[str], set[str]]:
+        """A table's files that hold one of the keys, and its other files."""
+        stored = self.read(table)
+        located = stored.select(*keys.columns, "_metadata.file_path")
+        matches = with_match(located, keys, keys.columns).select("file_path").distinct()
+        hit = {self._relative(file) for (file,) in matches.collect()}
+        return hit, set(map(self._relative, stored.inputFiles())) - hit
+
     def _rewrite(self, table: str, rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
         """Put rows in place of all of a table's files but those to ``keep``."""
         self._amend(table, paths=sorted(keep))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orbitmart.functions.text import is_one_of
 from orbitmart.operators.conversion import accepted_rows, refused_rows
 from orbitmart.operators.joins import without_match
 from orbitmart.plans import star
 from orbitmart.plans.impacts import IMPACT_FIELDS
-from orbitmart.plans.staging import quarantine
+from orbitmart.plans.quarantine import quarantine, store_screened
 from orbitmart.search.analysis import Analyzer
 from orbitmart.search.matching import matching_documents, search_terms
 from orbitmart.session import checkpoint, concurrently
@@ -43,7 +44,7 @@ def ingest_files(
             load.spark,
             *(partial(stage, feed) for feed in FEEDS),
             lambda: load.append(RECEIVED_FILES, judged.drop("content")),
-            lambda: quarantine(load, RECEIVED_FILES, rejected, append=True),
+            lambda: quarantine(load, RECEIVED_FILES, rejected),
         )
 
     return start_stream(files, warehouse, "ingest_files", apply, interval)
@@ -59,21 +60,17 @@ def store_distinct_impacts(
 ) -> StreamingQuery:
     """Type dust records and store each distinct one once, however late it is sent again."""
 
-    def store_unseen(load: Load, batch: DataFrame) -> None:
+    def store_unseen(load: Load, batch: DataFrame) -> DataFrame:
         impacts = accepted_rows(batch, IMPACT_FIELDS).distinct()
         if DISTINCT_IMPACTS in load:
             impacts = checkpoint(impacts)
             stored = _on_same_dates(load.read(DISTINCT_IMPACTS), impacts)
             impacts = without_match(impacts, stored, impacts.columns)
-        load.append(DISTINCT_IMPACTS, impacts.sortWithinPartitions("impact_date"))
+        return load.append(DISTINCT_IMPACTS, impacts.sortWithinPartitions("impact_date"))
 
     def apply(load: Load, batch: DataFrame) -> None:
         refused = refused_rows(batch, IMPACT_FIELDS)
-        concurrently(
-            load.spark,
-            lambda: store_unseen(load, batch),
-            lambda: quarantine(load, DISTINCT_IMPACTS, refused, append=True),
-        )
+        store_screened(load, DISTINCT_IMPACTS, partial(store_unseen, load, batch), refused)
 
     return start_stream(dust, warehouse, "store_distinct_impacts", apply, interval)
 
@@ -95,7 +92,6 @@ def raise_alerts(
 
 def _on_same_dates(stored: DataFrame, impacts: DataFrame) -> DataFrame:
     """Only these stored rows can be repeats. The calendar bounds the list of dates."""
-    date = F.col("impact_date")
-    dates = [day for (day,) in impacts.select(date).distinct().collect()]
-    listed = date.isin([day for day in dates if day is not None])
-    return stored.where(listed | date.isNull() if None in dates else listed)
+    dates = {date for (date,) in impacts.select("impact_date").distinct().collect()}
+    listed = is_one_of("impact_date", map(str, dates - {None}))
+    return stored.where(listed | F.isnull("impact_date") if None in dates else listed)

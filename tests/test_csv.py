@@ -6,7 +6,8 @@ import random
 import pytest
 
 from orbitmart.operators.checks import IntegrityError
-from orbitmart.plans.staging import quarantine_table, stage_deliveries
+from orbitmart.plans.quarantine import quarantine_table
+from orbitmart.plans.staging import stage_deliveries
 from orbitmart.sources.csv_files import read_csv, write_csv
 from orbitmart.sources.deliveries import delivered_records, load_report
 from orbitmart.sources.feeds import Feed
