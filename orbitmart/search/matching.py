@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitmart.operators.joins import lookup
+from orbitmart.operators.rows import union_all
 from orbitmart.search.analysis import Analyzer
-from orbitmart.session import checkpoint, materialize
+from orbitmart.session import checkpoint
+
+BROADCAST_SEARCHES = 200_000
 
 
 def search_terms(searches: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -44,21 +47,30 @@ def term_hits(postings: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def matching_documents(documents: DataFrame, terms: DataFrame, analyzer: Analyzer) -> DataFrame:
+def matching_documents(
+    documents: DataFrame,
+    terms: DataFrame,
+    analyzer: Analyzer,
+    broadcast_searches: int = BROADCAST_SEARCHES,
+) -> DataFrame:
     """Each document once per search in mode ``all`` that it satisfies, with ``search_id``.
 
     For text that is not indexed, such as a stream. A document meets a search through one of the
     search's lexemes and is then tested for the others, so it needs neither an id nor a shuffle.
+    More searches than one broadcast should hold are matched in several passes.
     """
-    searches = (
+    searches = checkpoint(
         terms.where("match_mode = 'all'")
         .groupBy("search_id")
         .agg(F.collect_list("lexeme").alias("wanted"), F.max("lexeme").alias("lexeme"))
     )
+    passes = 1 + searches.count() // broadcast_searches
+    slices = (searches.where(f"pmod(hash(search_id), {passes}) = {n}") for n in range(passes))
+    words = documents.withColumn("held", F.array_distinct(analyzer.lexemes("text"))).selectExpr(
+        "*", "explode_outer(held) AS lexeme"
+    )
     return (
-        documents.withColumn("held", F.array_distinct(analyzer.lexemes("text")))
-        .selectExpr("*", "explode_outer(held) AS lexeme")
-        .join(materialize(searches), "lexeme")
+        union_all(words.join(F.broadcast(some), "lexeme") for some in slices)
         .where("size(array_except(wanted, held)) = 0")
         .select("search_id", *documents.drop("text").columns)
     )

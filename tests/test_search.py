@@ -9,6 +9,7 @@ from orbitmart.search import index as index_module
 from orbitmart.search import stemming
 from orbitmart.search.analysis import Analyzer, format_vector
 from orbitmart.search.index import SearchIndex, postings, search_vectors
+from orbitmart.search.matching import matching_documents, search_terms
 from orbitmart.search.stemming import stem
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_rows, plan_of, rows_of
@@ -109,6 +110,19 @@ def test_text_is_analyzed_once_and_without_a_shuffle(spark):
     assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize("broadcast_searches", [1, 100])
+def test_unindexed_documents_match_in_one_pass_or_several(spark, broadcast_searches):
+    searches = spark.createDataFrame(
+        [(1, "rings", "all"), (2, "plume ring", "all"), (3, "the", "all"), (4, "ring", "any")],
+        "search_id int, terms string, match_mode string",
+    )
+    documents = documents_of(spark, ["ring plumes ring", "ring", "the"])
+    hits = matching_documents(
+        documents, search_terms(searches, ENGLISH), ENGLISH, broadcast_searches
+    )
+    assert_rows(hits, [(1, 0), (1, 1), (2, 0)])
+
+
 @pytest.fixture
 def index(spark, warehouse):
     documents = documents_of(spark, ["ring plumes", "the", "plume jets plume", "орбита"])
