@@ -77,8 +77,8 @@ def extend_star(load: Load, plan: DataFrame, strict: bool = False) -> None:
 
 
 def store_dimensions(load: Load, plan: DataFrame) -> Members:
-    """Replace the dimensions alone by the plan's distinct labels, each numbered from 1."""
-    load.drop(*DIMENSION_TABLES)
+    """Replace the dimensions by the plan's labels, numbered from 1. Events keyed by them go."""
+    load.drop(EVENTS, *DIMENSION_TABLES)
     return extend_dimensions(load, plan)
 
 
@@ -109,6 +109,17 @@ def append_events(load: Load, plan: DataFrame, delivery: str, strict: bool = Fal
     store_screened(load, EVENTS, store_events, refused_rows(plan, EVENT_FIELDS), strict)
 
 
+def number_events(events: DataFrame, after: int = 0) -> DataFrame:
+    """Give events an ``id`` in time order, the same on every run.
+
+    Texts break ties through their hashes, because Spark collects a sample of the sort keys.
+    """
+    texts = ["title", "description"]
+    hashes = {f"_{text}_hash": F.md5(text) for text in texts}
+    order = ["time_stamp", *hashes, *events.drop("time_stamp", *texts).columns]
+    return number_rows(events.withColumns(hashes), order, after=after).drop(*hashes)
+
+
 def count_unknown_labels(plan: DataFrame, members: Members) -> DataFrame:
     """The plan with the keys of existing dimensions, and the number of ``unknown_labels``."""
     unknown = (f"int({each.source} IS NOT NULL AND {each.key} IS NULL)" for each in members)
@@ -164,7 +175,7 @@ def _add_events(load: Load, plan: DataFrame, members: Members) -> DataFrame:
     last_id = load.read(EVENTS).agg(F.max("id")).first()[0] if EVENTS in load else None
     accepted = accepted_rows(plan, EVENT_FIELDS, keep=["description", *SOURCES])
     events = encode(accepted, members).select("time_stamp", "title", "description", *KEYS)
-    return load.append(EVENTS, number_rows(events, order=events.columns, after=last_id or 0))
+    return load.append(EVENTS, number_events(events, after=last_id or 0))
 
 
 def _dimension_checks(members: Members) -> dict[str, DataFrame]:

@@ -3,7 +3,7 @@ WITH members AS (
     FROM plan_labels
 )
 SELECT row_number() OVER (
-        ORDER BY time_stamp, title, p.description, e.id, s.id, t.id, m.id, r.id) AS id,
+        ORDER BY time_stamp, md5(title), md5(p.description), e.id, s.id, t.id, m.id, r.id) AS id,
     time_stamp, title, p.description, e.id AS event_type_id, s.id AS spass_type_id,
     t.id AS target_id, m.id AS team_id, r.id AS request_id,
     library_definition AS event_type, spass_type, target, team, request_name AS request

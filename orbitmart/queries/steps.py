@@ -32,7 +32,7 @@ def events_inserted_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """The plan's events in an empty fact table, inserted in another column order without keys."""
     plan = read_table(spark, folder, "master_plan")
     accepted = accepted_rows(plan, star.EVENT_FIELDS, keep=["description"])
-    keyed = number_rows(accepted, order=accepted.columns)
+    keyed = star.number_events(accepted)
     with Warehouse.scratch(spark).load() as load:
         load.replace(star.EVENTS, read_table(spark, folder, "stored_events").limit(0))
         return load.append(star.EVENTS, keyed.select("description", "title", "time_stamp", "id"))

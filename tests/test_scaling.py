@@ -2,15 +2,22 @@
 
 import re
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from orbitmart import session
 from orbitmart.operators.dimensions import Dimension, encode, first_ids
 from orbitmart.operators.joins import lookup
 from orbitmart.plans import flybys
+from orbitmart.plans.impacts import store_impacts
+from orbitmart.plans.star import store_star
+from orbitmart.plans.telemetry import store_keyed_readings
+from orbitmart.plans.timeline import store_timeline
 from orbitmart.queries import impacts, schedule, search, telemetry
-from orbitmart.queries.inputs import main_series
+from orbitmart.queries.inputs import main_series, staged_feeds
+from orbitmart.search.analysis import Analyzer
 from tests.support import plan_of
 
 NO_BROADCASTS_AND_SMALL_TASKS = {
@@ -67,6 +74,22 @@ def test_a_hot_key_is_split_when_the_other_side_cannot_be_broadcast(spark, setti
     assert "skew=true" in plan_of(joined)
 
 
+def test_keyed_tables_are_stored_in_time_order(spark, warehouse, sample_folder):
+    plan, readings, dust = staged_feeds(spark, sample_folder)
+    with warehouse.load() as load:
+        store_star(load, plan)
+        tables = [
+            store_keyed_readings(load, readings),
+            store_impacts(load, dust),
+            store_timeline(load, Analyzer()),
+        ]
+    for table in tables:
+        paths = [unquote(urlparse(file).path) for file in sorted(table.inputFiles())]
+        keys = [key for path in paths for key in pq.ParquetFile(path).read()[0].to_pylist()]
+        assert len(keys) > 100 and keys == sorted(keys)
+    assert set(readings.columns) < set(tables[0].columns)
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", folder=None)
     context.getCheckpointDir = lambda: context.folder
