@@ -18,7 +18,7 @@ from orbitmart.session import checkpoint, concurrently
 from orbitmart.sources.deliveries import delivered_records, file_status
 from orbitmart.sources.feeds import FEEDS, Feed
 from orbitmart.sources.warehouse import Load, Warehouse
-from orbitmart.streaming.runner import start_stream
+from orbitmart.streaming.runner import cached, start_stream
 
 RECEIVED_FILES = "received_files"
 DISTINCT_IMPACTS = "distinct_impacts"
@@ -47,12 +47,12 @@ def ingest_files(
             lambda: quarantine(load, RECEIVED_FILES, rejected),
         )
 
-    return start_stream(files, warehouse, "ingest_files", apply, interval)
+    return start_stream(files, warehouse, "ingest_files", cached(apply), interval)
 
 
 def load_star(plan: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Add each batch's new labels and its events to the star, published together."""
-    return start_stream(plan, warehouse, "load_star", star.extend_star, interval)
+    return start_stream(plan, warehouse, "load_star", cached(star.extend_star), interval)
 
 
 def store_distinct_impacts(

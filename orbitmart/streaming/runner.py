@@ -11,12 +11,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orbitmart.sources.warehouse import Load, Warehouse
 
+ApplyBatch = Callable[[Load, DataFrame], object]
+
+
+def cached(apply: ApplyBatch) -> ApplyBatch:
+    """For a job that reads its batch several times, each of which would go back to the source."""
+
+    def apply_cached(load: Load, batch: DataFrame) -> None:
+        try:
+            apply(load, batch.persist())
+        finally:
+            batch.unpersist()
+
+    return apply_cached
+
 
 def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply: Callable[[Load, DataFrame], None],
+    apply: ApplyBatch,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start a stream that resumes where an earlier one of this name and warehouse stopped.
