@@ -1,21 +1,15 @@
 """Connected components: groups of rows that are linked over any number of steps."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitmart.operators.joins import lookup
-from orbitmart.session import checkpoint
+from orbitmart.operators.joins import salted_join, with_group_values
+from orbitmart.session import materialize
 
-EDGES_PER_TASK = 1_000_000
 
-
-def group_linked(
-    rows: DataFrame, links: Sequence[Column], edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def group_linked(rows: DataFrame, links: Sequence[Column]) -> DataFrame:
     """Each row's ``id``, the smallest id of its group as ``group_id``, and the ``group_size``.
 
     Two rows are linked if they share a non-null value of one of the ``links``. Such rows are never
@@ -23,71 +17,51 @@ def group_linked(
     different representatives becomes an edge.
     """
     values = [f"_value_{place}" for place in range(len(links))]
-    linked = rows = checkpoint(rows.select("id", *links).toDF("id", *values))
+    linked = rows.select("id", *links).toDF("id", *values)
     for value in values:
-        leaders = rows.where(f"{value} IS NOT NULL").groupBy(value)
-        linked = lookup(linked, leaders.agg(F.min("id").alias(f"{value}_leader")), [value])
-    leaders = f"array_compact(array({', '.join(f'{value}_leader' for value in values)}))"
-    linked = checkpoint(
-        linked.selectExpr("id", f"{leaders} AS leaders", f"nvl(array_min({leaders}), id) AS node")
+        led = with_group_values(linked, [value], [F.min("id").alias("_leader")], spread_by="id")
+        linked = materialize(led.withColumn(value, F.col("_leader")).drop("_leader"))
+    leaders = F.array_compact(F.array(*values))
+    linked = linked.select(
+        "id", leaders.alias("leaders"), F.coalesce(F.array_min(leaders), "id").alias("node")
     )
 
-    edges = linked.selectExpr("node AS a", "explode(leaders) AS b")
-    members = linked.join(components(edges, edges_per_task), "node", "left").selectExpr(
-        "id", "nvl(component, node) AS component"
-    )
-    groups = members.groupBy("component").agg(
-        F.min("id").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return lookup(members, groups, ["component"]).drop("component")
+    labels = components(linked.selectExpr("node AS a", "explode(leaders) AS b"))
+    members = salted_join(linked.drop("leaders"), labels, ["node"], spread_by="id")
+    members = materialize(members.selectExpr("id", "nvl(component, node) AS component"))
+    group = [F.min("id").alias("group_id"), F.count("*").alias("group_size")]
+    return with_group_values(members, ["component"], group, spread_by="id").drop("component")
 
 
-def components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """For each ``node`` linked to another by the edges ``a``-``b``, a node of its ``component``.
 
-    The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, 2020): every node
-    merges into the member of its neighbourhood with the smallest hash. Each step removes a fixed
-    share of the nodes on average, even along a chain. Once at most ``edges_per_task`` edges are
-    left, one task labels that remainder.
+    The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, 2020) until no edge
+    is left: every node merges into the member of its neighbourhood with the smallest hash. Each
+    step removes a fixed share of the nodes on average, even along a chain. A node's edges are
+    never gathered in one task, so it may have any number of them.
     """
     edges = _simplified(edges)
     steps = []
-    while edges.count() > edges_per_task:
-        priority = F.struct(F.xxhash64("other", F.lit(len(steps))), "other")
-        merged = checkpoint(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-            .groupBy("node")
-            .agg(F.min_by("other", priority).alias("component"))
+    while not edges.isEmpty():
+        ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        own, others = (F.xxhash64(end, F.lit(len(steps))) for end in ("node", "other"))
+        leader = F.min_by(F.when(own < others, ends.node).otherwise(ends.other), F.least(own, others))
+        ends = materialize(with_group_values(ends, ["node"], [leader.alias("leader")], "other"))
+        steps.append(ends.select("node", "leader").distinct())
+        edges = _simplified(
+            ends.groupBy(F.least("node", "other"), F.greatest("node", "other")).agg(
+                F.min("leader").alias("a"), F.max("leader").alias("b")
+            )
         )
-        steps.append(merged)
-        edges = _simplified(_relabel(_relabel(edges, "a", merged), "b", merged))
 
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
+    labels = edges.toDF("node", "component")
     for merged in reversed(steps):
-        labels = _relabel(merged, "component", checkpoint(labels))
-    return checkpoint(labels.select("node", "component"))
+        labelled = salted_join(merged, labels.toDF("leader", "component"), ["leader"], "node")
+        labels = labelled.selectExpr("node", "nvl(component, leader) AS component")
+    return materialize(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b")
-    return checkpoint(ordered.where("a != b").distinct())
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    labelled = rows.join(labels.select("node", "component").toDF(column, "_label"), column, "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-    ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    ordered = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(ordered.where("a != b").distinct())

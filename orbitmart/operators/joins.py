@@ -9,10 +9,43 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], spread_by: str
+) -> DataFrame:
+    """Add to each row the ``aggregates`` of all rows with its keys, or nulls for a null key.
+
+    Unlike a window, this never gathers a group. Rows are salted by the column ``spread_by``, and
+    each group's one row of aggregates is copied to the salts that occur in it.
+    """
+    salted = _salted(rows, spread_by)
+    summary = salted.groupBy(*keys).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
+    summary = summary.withColumn("_salt", F.explode("_salt"))
+    return salted.join(summary, [*keys, "_salt"], "left").drop("_salt")
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows for each key.
+
+    Rows are salted by the column ``spread_by``, and the table's rows are copied to the salts that
+    occur with their key. This reads the keys of ``rows`` a second time.
+    """
+    salted = _salted(rows, spread_by)
+    salts = salted.groupBy(*on).agg(F.collect_set("_salt").alias("_salt"))
+    copies = salts.join(table, list(on)).withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+
+
 def splittable(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its grouping key.
 

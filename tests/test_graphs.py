@@ -34,15 +34,14 @@ def assert_exact_ranks(result, links):
     assert [row.score for row in found] == pytest.approx(scores, rel=1e-3)
 
 
-@pytest.mark.parametrize("edges_per_task", [20, 10_000])
-def test_components_of_a_chain_a_star_and_a_random_graph(spark, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     chance = random.Random(0)
-    edges = [(node, node + 1) for node in range(-150, 150)]
+    edges = [(node, node + 1) for node in range(-2500, 500)]
     edges += [(1000, node) for node in range(1001, 1200)]
     edges += [tuple(chance.sample(range(2000, 2300), 2)) for _ in range(150)]
     found = {}
     frame = spark.createDataFrame(edges + edges[:9], "a int, b int")
-    for node, component in components(frame, edges_per_task).collect():
+    for node, component in components(frame).collect():
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups_by_hand(edges)))
 
