@@ -126,8 +126,12 @@ class _Layout:
         if tag == "article" and self.chance.random() < 0.2:
             title = f"<header>{title}</header>"
         if self.style != "bare":
+            # An article may speak of cookies or rights too, so words alone must not decide.
+            usual = self.chance.choice(list(FURNITURE.values())).words.split()
+            lookalike = " ".join(self.chance.choices(usual, k=self.chance.randint(1, 6)))
             inset = self._some("advert", "sidebar", "form", "notice", "menu", odds=0.15)
-            body.insert(self.chance.randint(0, len(body)), inset)
+            for part in (f"<{paragraph}>{lookalike}</{paragraph}>", inset):
+                body.insert(self.chance.randint(0, len(body)), part)
             body.append(self._some("sharing", "footer", "comments", odds=0.15))
         name = self.chance.choice(ARTICLE_NAMES)
         return self._element(tag, name, title + self._wrapped("".join(body)), _IS_ARTICLE)
