@@ -46,6 +46,7 @@ def parse(column: str, data_type: str, layouts: Sequence[str] = ()) -> Column:
     - ``decimal(p,s)``, ``double``: a number with an optional exponent. Decimals are rounded
       exactly, halves away from zero, and never pass through a double.
     - ``varchar(n)``: up to ``n`` code points. An excess made only of spaces is cut off.
+    - ``string``: any text.
 
     ``layouts`` are Spark datetime patterns, such as ``dd-MMM-yy``, to try on times in other forms.
     """
@@ -58,6 +59,8 @@ def parse_sql(text: str, data_type: str, layouts: Sequence[str] = ()) -> str:
         tries = ", ".join(f"try_to_timestamp(trim({text}), {sql_text(each)})" for each in layouts)
         return f"coalesce({parse_sql(text, data_type)}, CAST(coalesce({tries}) AS {data_type}))"
     kind, _, size = data_type.removesuffix(")").partition("(")
+    if kind == "string":
+        return text
     if kind == "varchar":
         return f"CASE WHEN length(rtrim({text})) <= {size} THEN left({text}, {size}) END"
     if kind == "date":
@@ -82,7 +85,7 @@ def fault_sql(text: str, data_type: str) -> str:
     kind = data_type.partition("(")[0]
     if kind == "varchar":
         return "'overflow'"
-    if _FORMS[kind] in (NUMBER_FORM, INTEGER_FORM):
+    if _FORMS.get(kind) in (NUMBER_FORM, INTEGER_FORM):
         return f"if({text} RLIKE r'{_FORMS[kind]}', 'overflow', 'malformed')"
     return "'malformed'"
 

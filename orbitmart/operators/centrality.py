@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitmart.operators.joins import splittable
-from orbitmart.operators.ranges import shuffle_width
-from orbitmart.session import checkpoint
+from orbitmart.session import checkpoint, shuffle_width
 
 # Scores of up to this many nodes, about 32 MB, are broadcast so that the links never move.
 BROADCAST_NODES = 500_000

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbitmart.operators.joins import join_lookup
 from orbitmart.operators.rows import stack
 
 _EXAMPLES = 5
@@ -47,12 +48,13 @@ def dangling_keys(facts: DataFrame, parents: Mapping[str, DataFrame], key: str =
     ``parents`` maps each foreign key column to its table. Gives the fact's ``key``,
     ``column_name`` and ``missing_id``. A null foreign key is no violation.
     """
+    matched = facts = facts.select(key, *parents)
     for column, parent in parents.items():
         ids = parent.selectExpr(f"id AS `{column}`", f"true AS `_has_{column}`")
-        facts = facts.join(ids, column, "left")
+        matched = join_lookup(matched, ids, [column], key_source=facts)
     unmatched = (f"if(`_has_{column}`, NULL, `{column}`) AS `{column}`" for column in parents)
     return (
-        facts.selectExpr(key, *unmatched)
+        matched.selectExpr(key, *unmatched)
         .unpivot(key, list(parents), "column_name", "missing_id")
         .where("missing_id IS NOT NULL")
     )

@@ -46,8 +46,9 @@ def components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
         own, others = (F.xxhash64(end, F.lit(len(steps))) for end in ("node", "other"))
-        leader = F.min_by(F.when(own < others, ends.node).otherwise(ends.other), F.least(own, others))
-        ends = materialize(with_group_values(ends, ["node"], [leader.alias("leader")], "other"))
+        stronger = F.when(own < others, ends.node).otherwise(ends.other)
+        leader = F.min_by(stronger, F.least(own, others)).alias("leader")
+        ends = materialize(with_group_values(ends, ["node"], [leader], spread_by="other"))
         steps.append(ends.select("node", "leader").distinct())
         edges = _simplified(
             ends.groupBy(F.least("node", "other"), F.greatest("node", "other")).agg(

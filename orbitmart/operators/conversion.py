@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orbitmart.functions.parsing import fault_sql, parse_sql
 from orbitmart.functions.text import sql_text
+from orbitmart.session import materialize
 
 
 class Need(Enum):
@@ -49,10 +50,31 @@ def accepted_rows(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str]
 
 def refused_rows(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The other rows as written, with a ``reason`` such as ``alt_t: overflow``."""
-    faults = ", ".join(f"'{field.source}: ' || {_fault(field)}" for field in fields)
-    reason = f"array_join(array_distinct(array({faults})), ', ') AS reason"
     refused = _with_values(rows, fields).where(_fails_any(fields))
-    return refused.selectExpr(*_quoted(rows.columns), reason)
+    return refused.selectExpr(*_quoted(rows.columns), _reason(fields))
+
+
+def convert(
+    rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Both the ``accepted_rows`` and the ``refused_rows``, from one pass whose result is stored.
+
+    However often they are read afterwards, no row is scanned or parsed a second time.
+    """
+    written = f"if({_fails_any(fields)}, struct({', '.join(_quoted(rows.columns))}), NULL)"
+    judged = _with_values(rows, fields).selectExpr(
+        *map(_value, fields),
+        *_quoted(keep),
+        f"{_fails_any(fields)} AS _refused",
+        f"{written} AS _written",
+    )
+    judged = materialize(judged)
+    typed = (f"{_value(field)} AS `{field.name}`" for field in fields)
+    refused = judged.where("_refused").selectExpr("_written.*", *map(_value, fields))
+    return (
+        judged.where("NOT _refused").selectExpr(*typed, *_quoted(keep)),
+        refused.selectExpr(*_quoted(rows.columns), _reason(fields)),
+    )
 
 
 def bad_values(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -114,6 +136,11 @@ def _fails_any(fields: Sequence[Field]) -> str:
     return " OR ".join(map(_fails, fields))
 
 
+def _reason(fields: Sequence[Field]) -> str:
+    faults = ", ".join(f"'{field.source}: ' || {_fault(field)}" for field in fields)
+    return f"array_join(array_distinct(array({faults})), ', ') AS reason"
+
+
 def _fault(field: Field) -> str:
     text = _text(field)
     fault = f"if({text} IS NULL, 'missing', {fault_sql(text, field.data_type)})"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitmart.operators.checks import IntegrityError
-from orbitmart.operators.joins import splittable, without_match
+from orbitmart.operators.joins import join_lookup
 from orbitmart.operators.numbering import number_groups
 from orbitmart.operators.rows import stack
 
@@ -39,42 +39,38 @@ def stack_members(members: Members) -> DataFrame:
     return stack({dimension.table: table for dimension, table in members.items()}, "dimension")
 
 
-def new_members(
-    rows: DataFrame, dimensions: Sequence[Dimension], known: Members | None = None
-) -> Members:
-    """The labels of ``rows`` that are not ``known`` yet, numbered after the greatest known id.
+def number_labels(labels: DataFrame, last_ids: Mapping[Dimension, int]) -> Members:
+    """Make members of ``distinct_labels``, numbered on from each dimension's last id.
 
     Labels are numbered in code point order with null last, so the same input gives the same ids.
     """
-    labels = distinct_labels(rows, dimensions)
-    last_ids = {dimension.table: 0 for dimension in dimensions}
-    if known:
-        stored = stack_members(known)
-        labels = without_match(labels, stored, ["dimension", "description"])
-        last_ids |= dict(stored.groupBy("dimension").max("id").collect())
-    numbered = number_groups(labels, "dimension", ["description"], last_ids)
-    return {each: numbered[each.table].select("description", "id") for each in dimensions}
+    after = {dimension.table: last_id for dimension, last_id in last_ids.items()}
+    numbered = number_groups(labels, "dimension", ["description"], after)
+    return {each: numbered[each.table].select("description", "id") for each in last_ids}
 
 
 def first_ids(table: DataFrame) -> DataFrame:
     """A dimension of unknown quality with each label once, under its lowest id."""
-    return splittable(table.groupBy("description").agg(F.min("id").alias("id")))
+    return table.groupBy("description").agg(F.min("id").alias("id"))
 
 
 def encode(rows: DataFrame, members: Members) -> DataFrame:
     """Add each dimension's key, or null for a null or unknown label. Labels must be unique."""
+    keyed = rows
     for dimension, table in members.items():
         ids = table.selectExpr(f"description AS {dimension.source}", f"id AS {dimension.key}")
-        rows = rows.join(ids, dimension.source, "left")
-    return rows
+        keyed = join_lookup(keyed, ids, [dimension.source], key_source=rows)
+    return keyed
 
 
 def decode(facts: DataFrame, members: Members, required: Collection[Dimension] = ()) -> DataFrame:
     """Add each dimension's label. Only the ``required`` ones drop facts that name no member."""
-    for dimension, table in members.items():
-        labels = table.selectExpr(f"id AS {dimension.key}", f"description AS {dimension.label}")
-        facts = facts.join(labels, dimension.key, "inner" if dimension in required else "left")
-    return facts
+    labelled = facts
+    for each, table in members.items():
+        labels = table.selectExpr(f"id AS {each.key}", f"description AS {each.label}", "id AS _id")
+        labelled = join_lookup(labelled, labels, [each.key], key_source=facts)
+        labelled = (labelled.where("_id IS NOT NULL") if each in required else labelled).drop("_id")
+    return labelled
 
 
 def unused_members(facts: DataFrame, members: Members) -> DataFrame:

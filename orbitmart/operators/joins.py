@@ -1,8 +1,7 @@
 """Equi-joins that hold up when one key has a large share of the rows.
 
-None of them forces a broadcast. Spark broadcasts the right side if its size is under
-``spark.sql.autoBroadcastJoinThreshold``; otherwise it shuffles, and adaptive execution splits the
-partitions of hot keys over many tasks.
+Adaptive execution splits hot keys too, but it judges by compressed bytes, and the rows of one key
+compress well. So ``join_lookup``, ``with_group_values`` and ``salted_join`` split them explicitly.
 """
 
 from collections.abc import Sequence
@@ -12,6 +11,35 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orbitmart.session import shuffle_width
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], key_source: DataFrame | None = None
+) -> DataFrame:
+    """Left-join wide ``rows`` to a stored ``table`` that has at most one row for each key.
+
+    A table under ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Of a larger one only the
+    rows of the commonest keys are, a few per shuffle task, so that no other key can fill a task.
+    Rows with those keys, or with a null, are spread by their input partition instead. The
+    keys are counted in ``key_source``, if that has the same ones and is cheaper to read.
+    """
+    on = list(on)
+    if _may_be_broadcast(table):
+        return rows.join(F.broadcast(table), on, "left")
+    values = table.select(*on, F.struct(*table.drop(*on).columns).alias("_values"))
+    counts = (rows if key_source is None else key_source).groupBy(on).agg(F.count("*").alias("_n"))
+    hot_keys = counts.orderBy(F.desc("_n"), *on).limit(4 * shuffle_width(rows))
+    hot = hot_keys.join(values.join(F.broadcast(hot_keys), on, "left_semi"), on, "left")
+    is_cold = " AND ".join(["_n IS NULL", *(f"`{key}` IS NOT NULL" for key in on)])
+    return (
+        rows.join(F.broadcast(hot.withColumnRenamed("_values", "_hot_values")), on, "left")
+        .withColumn("_route", F.expr(f"if({is_cold}, -1, spark_partition_id())"))
+        .join(values.withColumn("_route", F.explode(F.lit([-1]))), [*on, "_route"], "left")
+        .withColumn("_values", F.coalesce("_hot_values", "_values"))
+        .select(*on, *rows.drop(*on).columns, "_values.*")
+    )
+
 
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], spread_by: str
@@ -41,11 +69,6 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-
-
 def splittable(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its grouping key.
 
@@ -70,6 +93,15 @@ def without_match(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> Data
     return _filter_by_match(rows, others, on, "left_anti")
 
 
+def _may_be_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows))))
+
+
 def _filter_by_match(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     keys = others.selectExpr(*(f"`{key}` AS `_other_{key}`" for key in on))
     return rows.join(keys, reduce(and_, (F.expr(f"`{key}` <=> `_other_{key}`") for key in on)), how)

@@ -7,17 +7,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitmart.functions.times import to_micros
-from orbitmart.operators.ranges import shuffle_width, with_ranges
 from orbitmart.session import checkpoint
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
 _PLACES_PER_PARTITION = 1 << 33
 
-# A range may hold this many times its even share of the rows.
-_TOLERATED_SKEW = 2
-_MIN_ROWS_PER_RANGE = 500
-
 
 def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort ascending with nulls last, so that a write gives files of consecutive ranges.
@@ -47,29 +41,6 @@ def number_rows(
     return _number(placed, _range_sizes(placed), name, after)
 
 
-def number_wide_rows(
-    rows: DataFrame, time: str, ties: Sequence[Column | str], name: str = "id"
-) -> DataFrame:
-    """``number_rows`` by a non-null time, for rows that are wide and the same on every scan.
-
-    Two scans of the time alone choose the ranges and count them exactly, so the whole rows are
-    read and shuffled once and never checkpointed. Such ranges can neither split the rows of a
-    single time nor merge when they are tiny; ``number_rows`` takes over in both cases.
-    """
-    ranges = shuffle_width(rows)
-    ranged = with_ranges(rows, to_micros(time), ranges)
-    sizes = _range_sizes(ranged)
-    even_share = sizes.total() / ranges
-    if even_share < _MIN_ROWS_PER_RANGE or max(sizes.values()) > _TOLERATED_SKEW * even_share:
-        return number_rows(rows, [time, *ties], name)
-    ordered = (
-        ranged.repartitionById(ranges, F.col("_range"))
-        .drop("_range")
-        .sortWithinPartitions(time, *map(F.asc_nulls_last, ties))
-    )
-    return _number(_with_places(ordered), sizes, name, after=0)
-
-
 def number_groups(
     rows: DataFrame, group: str, order: Sequence[Column | str], after: dict[str, int]
 ) -> dict[str, DataFrame]:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitmart.functions.times import DAY, SECOND, floor_to, to_micros
-from orbitmart.operators.joins import lookup
+from orbitmart.operators.joins import join_lookup, lookup
 from orbitmart.operators.ranges import with_ranges
-from orbitmart.session import checkpoint
+from orbitmart.session import checkpoint, materialize
 
 # Cell widths in microseconds, from fine to coarse. Each divides the next.
 _WIDTHS = (1, 100, 10_000, *(SECOND * 20**level for level in range(7)))
@@ -25,15 +25,13 @@ def count_overlaps(periods: DataFrame, keys: Sequence[str], name: str) -> DataFr
     itself. Periods without length or with a null key are left out.
     """
     periods = _with_length(periods, keys)
-    edges = checkpoint(_sweep(periods, keys))
+    edges = materialize(_sweep(periods, keys))
     at = "timestamp_micros(at)"
     ends = edges.selectExpr(*keys, f"{at} AS end_time", "started - starting AS _started_earlier")
     starts = edges.selectExpr(*keys, f"{at} AS start_time", "ended AS _ended")
-    return (
-        periods.join(starts, [*keys, "start_time"], "left")
-        .join(ends, [*keys, "end_time"], "left")
-        .select(*periods.columns, F.expr("_started_earlier - _ended - 1").alias(name))
-    )
+    counted = join_lookup(periods, starts, [*keys, "start_time"])
+    counted = join_lookup(counted, ends, [*keys, "end_time"], key_source=periods)
+    return counted.select(*periods.columns, F.expr("_started_earlier - _ended - 1").alias(name))
 
 
 def daily_load(periods: DataFrame, keys: Sequence[str]) -> DataFrame:

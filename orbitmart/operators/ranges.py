@@ -5,10 +5,7 @@ import math
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 
-
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from orbitmart.session import shuffle_width
 
 
 def with_ranges(rows: DataFrame, micros: Column, count: int | None = None) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orbitmart.functions.times import DAY, ceil_to, floor_to, to_micros, to_wall_clock
+from orbitmart.operators.joins import join_lookup
 from orbitmart.operators.ranges import with_ranges
-from orbitmart.session import checkpoint
+from orbitmart.session import checkpoint, materialize
 
 
 def with_previous(points: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -25,6 +26,17 @@ def with_previous(points: DataFrame, keys: Sequence[str], time: str) -> DataFram
     return _with_earlier_point(packed, keys).select(*keys, "_point.*", "previous")
 
 
+def number_in_time(points: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+    """Number each key's points from 1 in time order. A key must not have two points at one time."""
+    ranged = with_ranges(checkpoint(points), to_micros(time))
+    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range"))
+    counts = ranged.groupBy(*keys, "_range").count()
+    earlier = counts.select(*keys, "_range", (so_far - F.col("count")).alias("_earlier"))
+    place = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(time))
+    numbered = ranged.join(earlier, [*keys, "_range"]).withColumn(name, F.col("_earlier") + place)
+    return numbered.drop("_range", "_earlier")
+
+
 def join_as_of(
     rows: DataFrame, time: str, points: DataFrame, point_time: str, tolerance: int
 ) -> DataFrame:
@@ -47,7 +59,7 @@ def join_as_of(
         .where(F.col("_point").isNull() & (age <= tolerance))
         .select("_at", "previous.*")
     )
-    return rows.join(answers, "_at", "left").drop("_at")
+    return join_lookup(rows, materialize(answers), ["_at"]).drop("_at")
 
 
 def spans_per_cell(

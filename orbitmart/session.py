@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from orbitmart.sources.folders import Folder, NewFolders
+
 # Results depend on these: times without an offset are UTC, and arithmetic never wraps silently.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,6 +40,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_temporary_folders: ContextVar[NewFolders | None] = ContextVar("temporary_folders", default=None)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to an existing session and return it."""
@@ -55,6 +61,11 @@ def start(master: str | None = None, settings: dict[str, str] | None = None) ->
     return configure(builder.config(map=settings or {}).getOrCreate())
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
@@ -83,13 +94,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers can prune columns and see the true size."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    if temporary := _temporary_folders.get():
+        path = f"{checkpoint_folder(spark)}/{temporary.add('table-')}"
+    else:
+        path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that ``materialize`` has made inside it."""
+    folders = NewFolders(Folder(spark, checkpoint_folder(spark)))
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        folders.discard()
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = (inheritable_thread_target(spark)(job) for job in jobs)
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
         return [job.result() for job in running]

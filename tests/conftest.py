@@ -6,6 +6,7 @@ import pytest
 from orbitmart import session
 from orbitmart.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables, write_tables
+from tests.event_log import recording
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +43,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "my warehouse"))
 
 
+@pytest.fixture
+def recorded(spark, tmp_path_factory):
+    """A context manager that gives the plans and tasks that Spark runs in its block."""
+    return lambda: recording(spark, tmp_path_factory.mktemp("events"))
+
+
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for its block."""

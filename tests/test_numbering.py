@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from orbitmart.operators.checks import IntegrityError, key_violations, require_none
 from orbitmart.operators.dimensions import Dimension, encode, filter_by_member, first_ids
-from orbitmart.operators.numbering import number_groups, number_rows, number_wide_rows
+from orbitmart.operators.numbering import number_groups, number_rows
 from tests.support import assert_rows, rows_of
 
 SEPARATE_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -36,12 +36,12 @@ def test_copies_of_one_row_are_spread_over_the_ranges(spark, settings):
 
 
 @pytest.mark.parametrize("seconds", ["id * 7919 % 1009 - 500", "if(id % 2 = 0, 77, id)"])
-def test_wide_rows_get_the_same_numbers_with_or_without_a_hot_time(spark, settings, seconds):
+def test_ranges_are_even_with_or_without_a_hot_time(spark, settings, seconds):
     rows = spark.range(0, 8000, numPartitions=32).selectExpr(
         f"timestamp_seconds({seconds}) AS time", "nullif(id % 3, 1) AS tie"
     )
     with settings(SEPARATE_RANGES):
-        numbered = number_wide_rows(rows, "time", ["tie"])
+        numbered = number_rows(rows, ["time", "tie"])
         assert_rows(numbered, numbered_by_hand(rows))
         assert largest_partition(numbered) <= 2000
 
