@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from orbitmart.operators.sampling import uniform_sql
 from orbitmart.session import checkpoint
 
-_SEEDING_POINTS = 2_048
-_SEEDING_TRIES = 24
+_SEEDING_ROUNDS = 4
+_OVERSAMPLING = 10
+_TRIES = 24
 _SEEDING_STEPS = 40
 
 
@@ -76,38 +77,38 @@ def _nearest(features: Sequence[str], centers: np.ndarray) -> str:
 
 
 def _starting_centers(rows: DataFrame, features: Sequence[str], k: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ runs on a weighted sample of a fixed size.
+    """Seed by k-means|| (Bahmani and others, 2012), with hashes in place of random numbers.
 
-    Points are drawn by their number of copies and their distance from the mean (Bachem, Lucic and
-    Krause, 2018), so that a small, remote population is not missed.
+    Each round draws a few candidates from all rows, by their squared distance to the earlier ones.
+    Every row then counts for its nearest candidate, and the candidates are clustered by weight.
     """
-    mean, variance = rows.selectExpr(
-        f"array({', '.join(f'avg({name})' for name in features)})",
-        " + ".join(f"var_pop({name})" for name in features),
-    ).first()
-    if variance is None:
-        return np.empty((0, len(features)))
-    remoteness = f"{_distances(features, np.array([mean]))}[0] / {variance or 1}D"
-    sample = np.array(
-        rows.groupBy(*features)
-        .count()
-        .selectExpr("*", f"count * (1 + {remoteness}) AS importance")
-        .selectExpr("*", f"importance / {uniform_sql(f'{seed}L', *features)} AS priority")
-        .orderBy(F.desc("priority"), *features)
-        .take(_SEEDING_POINTS + 1)
-    )
-    threshold = sample[-1, -1] if len(sample) > _SEEDING_POINTS else 0
-    sample = sample[:_SEEDING_POINTS]
-    points, copies, importance = sample[:, :-3], sample[:, -3], sample[:, -2]
-    weights = copies * np.maximum(1, threshold / importance)
-
+    points = checkpoint(rows.groupBy(*features).count())
+    candidates, odds = np.empty((0, len(features))), "count"
+    for turn in range(_SEEDING_ROUNDS):
+        priority = F.expr(f"{odds} / -ln({uniform_sql(f'{seed}L', str(turn), *features)})")
+        drawn = points.where(priority > 0).orderBy(priority.desc(), *features).select(*features)
+        candidates = np.array([*candidates, *drawn.take(_OVERSAMPLING * k)])
+        if not len(candidates):
+            return candidates
+        odds = f"count * array_min({_distances_to_many(features, candidates)})"
+
+    nearest = F.expr("array_position(distances, array_min(distances))")
+    measured = points.withColumn("distances", F.expr(_distances_to_many(features, candidates)))
+    places, weights = np.array(sorted(measured.groupBy(nearest).sum("count").collect())).T
     random = np.random.default_rng(seed)
-    k = min(k, len(points))
-    tries = (_fit_sample(points, weights, k, random) for _ in range(_SEEDING_TRIES))
+    k = min(k, len(places))
+    tries = (_fit_weighted(candidates[places - 1], weights, k, random) for _ in range(_TRIES))
     return min(tries, key=lambda fit: fit[0])[1]
 
 
-def _fit_sample(
+def _distances_to_many(features: Sequence[str], centers: np.ndarray) -> str:
+    """``_distances`` as a loop, for more centers than Spark could compile."""
+    squares = " + ".join(f"pow({name} - center[{place}], 2)" for place, name in enumerate(features))
+    listed = f"from_json('{centers.tolist()}', 'array<array<double>>')"
+    return f"transform({listed}, center -> {squares})"
+
+
+def _fit_weighted(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
     """One weighted k-means++ run: its sum of squared distances and its centers."""

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from orbitmart.functions.text import tokens
 from orbitmart.session import materialize
 
-MAX_CLASSES = 1_000
-
 # The size of the broadcast part of the model in 8-byte cells, and what a token's own text takes.
 BROADCAST_CELLS = 4_000_000
 _CELLS_PER_TOKEN = 8
@@ -37,9 +35,7 @@ class NaiveBayes:
     @classmethod
     def fit(cls, examples: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> "NaiveBayes":
         """Learn from rows of ``text`` and a non-null bigint ``label``."""
-        sizes = dict(sorted(examples.groupBy("label").count().take(MAX_CLASSES + 1)))
-        if len(sizes) > MAX_CLASSES:
-            raise ValueError(f"The examples have more than {MAX_CLASSES} classes.")
+        sizes = dict(sorted(examples.groupBy("label").count().collect()))
         per_class = ", ".join(f"count_if(label = {label}L)" for label in sizes)
         counts = materialize(
             examples.select("label", F.explode(tokens("text")).alias("token"))

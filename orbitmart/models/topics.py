@@ -4,54 +4,49 @@ import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitmart.search.analysis import Analyzer
-from orbitmart.session import checkpoint
+from orbitmart.session import checkpoint, shuffle_width
 
-# The model is a matrix of topics by lexemes that every task holds, so its width is bounded.
-MAX_VOCABULARY = 20_000
-_MIN_DOCUMENTS = 3
-_MIN_BATCH = 1_000
 _LABEL_WORDS = 8
 
 
 def topic_mixes(
-    documents: DataFrame, analyzer: Analyzer, topics: int = 12, steps: int = 20, seed: int = 0
+    documents: DataFrame,
+    analyzer: Analyzer,
+    topics: int = 12,
+    steps: int = 20,
+    slots: int = 1 << 17,
+    seed: int = 0,
 ) -> DataFrame:
     """One row per document and ``topic``: its ``weight`` and the topic's typical ``top_terms``.
 
-    A document's weights add up to 1 and are even if the model knows none of its words. The model
-    is trained by online variational Bayes on ``steps`` random batches, which together hold at
-    least as many documents as the corpus. Without any shared word there is one unnamed topic.
+    Every lexeme is hashed into one of so many ``slots``, which bounds the model but not the
+    vocabulary, and each of the ``steps`` of variational Bayes sees every document. A document's
+    weights add up to 1 and are even if it has no word. Without any word there is one unnamed topic.
     """
     analyzed = documents.select("id", analyzer.lexemes("text").alias("lexemes"))
-    corpus = checkpoint(analyzed.hint("rebalance", "id"))
-    size = corpus.count()
-    shared_words = (
-        corpus.selectExpr("explode(array_distinct(lexemes)) AS lexeme")
-        .groupBy("lexeme")
-        .count()
-        .where(F.col("count") >= _MIN_DOCUMENTS)
-        .orderBy(F.desc("count"), "lexeme")
-    )
-    vocabulary = [row.lexeme for row in shared_words.take(MAX_VOCABULARY)]
-    if not vocabulary:
+    corpus = checkpoint(analyzed.repartition(shuffle_width(documents), "id"))
+    names = _slot_names(corpus, slots)
+    if not names:
         return corpus.selectExpr("id", "0 AS topic", "1D AS weight", "'' AS top_terms")
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "lexemes", "features")
-    features = counter.transform(corpus)
+    # Slots that no lexeme falls into are left out, because their prior would blur the topics.
+    counter = CountVectorizerModel.from_vocabulary(list(names), "slots", "features")
+    hashed = F.transform("lexemes", lambda lexeme: _slot_of(lexeme, slots))
+    features = checkpoint(counter.transform(corpus.select("id", hashed.alias("slots"))))
     model = LDA(
         k=topics,
         maxIter=steps,
         seed=seed,
-        subsamplingRate=min(1.0, max(1 / steps, _MIN_BATCH / size)),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(features)
 
-    labels = F.lit(_labels(model.topicsMatrix().toArray().T, vocabulary))
+    labels = F.lit(_labels(model.topicsMatrix().toArray().T, list(names.values())))
     return (
         model.transform(features)
         .select("id", vector_to_array("topicDistribution").alias("mix"))
@@ -65,8 +60,19 @@ def topic_mixes(
     )
 
 
-def _labels(word_weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+def _slot_of(lexeme: Column | str, slots: int) -> Column:
+    return F.pmod(F.xxhash64(lexeme), F.lit(slots)).cast("string")
+
+
+def _slot_names(corpus: DataFrame, slots: int) -> dict[str, str]:
+    """Each slot that is used, with its commonest lexeme."""
+    counted = corpus.selectExpr("explode(lexemes) AS lexeme").groupBy("lexeme").count()
+    commonest = F.expr("min_by(lexeme, struct(-count, lexeme))")
+    return dict(sorted(counted.groupBy(_slot_of("lexeme", slots)).agg(commonest).collect()))
+
+
+def _labels(slot_weights: np.ndarray, names: list[str]) -> list[str]:
     """For each topic, the words that are both frequent in it and rare in the others."""
-    typicality = word_weights**2 / word_weights.sum(axis=0)
+    typicality = slot_weights**2 / slot_weights.sum(axis=0)
     strongest = (-typicality).argsort(axis=1)[:, :_LABEL_WORDS]
-    return [" ".join(vocabulary[word] for word in words) for words in strongest]
+    return [" ".join(names[slot] for slot in slots) for slots in strongest]

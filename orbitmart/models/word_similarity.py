@@ -4,34 +4,42 @@ A lexeme is described by its positive pointwise mutual information with its neig
 Goldberg and Dagan, 2015). Feature hashing folds that description into a vector of a fixed width.
 """
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orbitmart.operators.joins import join_lookup
+from orbitmart.operators.numbering import number_rows
 from orbitmart.search.analysis import Analyzer
-from orbitmart.session import checkpoint
+from orbitmart.session import materialize
 
-# Rarer lexemes have no telling contexts. The share also bounds the vocabulary at a million.
-MIN_PAIRS = 40
-MIN_SHARE = 1e-6
 _WIDTH = 2_048
 _SMOOTHING = 0.75
+_DRAWS = 3
 
 
 def related_terms(
-    documents: DataFrame, analyzer: Analyzer, top: int = 5, window: int = 6, block: int = 2_048
+    documents: DataFrame,
+    analyzer: Analyzer,
+    top: int = 5,
+    window: int = 6,
+    tables: int = 24,
+    group: int = 128,
 ) -> DataFrame:
-    """Each ``term`` with its ``top`` most similar: ``rank``, ``related`` and ``similarity``."""
-    return nearest_terms(context_vectors(documents, analyzer, window), top, block)
+    """Each ``term`` with the ``top`` most similar found: ``rank``, ``related`` and ``similarity``.
+
+    A term is compared with ``tables`` times ``group`` others, whatever the vocabulary's size.
+    """
+    return nearest_terms(context_vectors(documents, analyzer, window), top, tables, group)
 
 
 def context_vectors(documents: DataFrame, analyzer: Analyzer, window: int) -> DataFrame:
-    """Each ``term`` with the ``slots`` and ``values`` of its sparse context vector."""
+    """Each ``term`` that has a neighbour, with the ``slots`` and ``values`` of its vector."""
     neighbours = "inline(arrays_zip(lexemes, slice(lexemes, gap + 1, size(lexemes)))) AS (a, b)"
-    pairs = checkpoint(
+    pairs = materialize(
         documents.select(analyzer.lexemes("text").alias("lexemes"))
         .selectExpr("lexemes", f"explode(sequence(1, {window})) AS gap")
         .selectExpr(neighbours)
@@ -40,16 +48,15 @@ def context_vectors(documents: DataFrame, analyzer: Analyzer, window: int) -> Da
         .count()
         .selectExpr("stack(2, a, b, b, a) AS (term, context)", "count")
     )
-    words = pairs.groupBy("term").agg(F.sum("count").alias("total"))
-    everything, smoothed = words.selectExpr("sum(total)", f"sum(pow(total, {_SMOOTHING}))").first()
-    words = checkpoint(words.where(F.col("total") >= max(MIN_PAIRS, MIN_SHARE * (everything or 0))))
-
-    information = f"ln(count * {smoothed or 1}D / (total * pow(context_total, {_SMOOTHING})))"
-    return (
-        pairs.join(F.broadcast(words), "term")
-        .join(F.broadcast(words.toDF("context", "context_total")), "context")
-        .where(f"{information} > 0")
-        .groupBy("term", F.expr(f"int(pmod(xxhash64(context), {_WIDTH})) AS slot"))
+    words = materialize(pairs.groupBy("term").agg(F.sum("count").alias("total")))
+    (smoothed,) = words.selectExpr(f"nvl(sum(pow(total, {_SMOOTHING})), 1)").first()
+    weighed = join_lookup(pairs, words, ["term"])
+    weighed = join_lookup(weighed, words.toDF("context", "context_total"), ["context"], pairs)
+
+    information = f"ln(count * {smoothed}D / (total * pow(context_total, {_SMOOTHING})))"
+    return materialize(
+        weighed.where(f"{information} > 0")
+        .groupBy("term", F.expr(f"smallint(pmod(xxhash64(context), {_WIDTH})) AS slot"))
         .agg(F.expr(f"float(sum(signum(xxhash64(context)) * {information})) AS value"))
         .groupBy("term")
         .agg(F.expr("collect_list(struct(slot, value)) AS entries"))
@@ -57,47 +64,72 @@ def context_vectors(documents: DataFrame, analyzer: Analyzer, window: int) -> Da
     )
 
 
-def nearest_terms(vectors: DataFrame, top: int, block: int) -> DataFrame:
-    """The exact ``top`` neighbours of each vector by cosine, as a blocked matrix product.
+def candidate_groups(vectors: DataFrame, tables: int, group: int) -> DataFrame:
+    """Each ``term`` in one ``group`` per hash table, with the terms that hash most like it.
 
-    A task multiplies two blocks of about ``block`` terms and passes on only the best of each row.
+    A table sorts the terms by a few weighted random draws from their vectors, which similar vectors
+    often share (Bawa, Condie and Ganesan, 2005). A crowded bucket is thus split by the next draws,
+    and then cut into groups of a fixed size, so no term is ever left out.
+    """
+    signed = vectors.select("term", F.posexplode_outer(_signatures(tables)).alias("table", "draws"))
+    order = ["table", "draws", F.xxhash64("term", "table"), "term"]
+    numbered = number_rows(materialize(signed), order)
+    return numbered.selectExpr("term", f"id div {group} AS group").distinct()
+
+
+def nearest_terms(vectors: DataFrame, top: int, tables: int, group: int) -> DataFrame:
+    """The ``top`` neighbours of each vector among its candidates, by their exact cosine.
+
+    A task multiplies a group's vectors and passes on only the best of each row.
     """
-    vectors = checkpoint(vectors)
-    blocks = max(1, math.ceil(vectors.count() / block))
-    own, every = f"int(pmod(xxhash64(term), {blocks}))", f"explode(sequence(0, {blocks - 1}))"
-    asking = vectors.selectExpr("*", f"{own} AS row", f"{every} AS column", "true AS asks")
-    offered = vectors.selectExpr("*", f"{every} AS row", f"{own} AS column", "false AS asks")
     best_first = Window.partitionBy("term").orderBy(F.desc("similarity"), "related")
     return (
-        asking.unionByName(offered)
-        .groupBy("row", "column")
+        vectors.join(candidate_groups(vectors, tables, group), "term")
+        .groupBy("group")
         .applyInArrow(
-            lambda tile: _best_in_tile(tile, top + 1),
+            lambda members: _best_in_group(members, top + 1),
             "term string, related string, similarity double",
         )
         .where("term != related AND similarity > 0")
+        .groupBy("term", "related")
+        .agg(F.max("similarity").alias("similarity"))
         .select("term", F.row_number().over(best_first).alias("rank"), "related", "similarity")
         .where(F.col("rank") <= top)
     )
 
 
-def _best_in_tile(tile: pa.Table, top: int) -> pa.Table:
-    asks = tile["asks"].to_numpy()
-    asking, offered = tile.filter(asks), tile.filter(~asks).sort_by("term")
-    cosines = (_unit_rows(asking) @ _unit_rows(offered).T).round(6)
+def _signatures(tables: int) -> Column:
+    """For each table, a few signed slots in one number, each drawn by its squared value."""
+
+    def draw(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        waits = np.random.default_rng(0).standard_exponential((2 * _WIDTH, tables, _DRAWS), "f")
+        digits = (2 * _WIDTH) ** np.arange(_DRAWS)[::-1]
+
+        def signature(slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+            signed = 2 * slots + (values < 0)
+            return signed[(values[:, None, None] ** 2 / waits[signed]).argmax(axis=0)] @ digits
+
+        for columns in batches:
+            signatures = map(signature, *(column.to_numpy(False) for column in columns))
+            yield pa.array(signatures, pa.list_(pa.int64()))
+
+    return F.arrow_udf(draw, "array<bigint>")("slots", "values")
+
+
+def _best_in_group(members: pa.Table, top: int) -> pa.Table:
+    members = members.sort_by("term")
+    slots, values = members["slots"].combine_chunks(), members["values"].combine_chunks()
+    matrix = np.zeros((len(members), _WIDTH))
+    matrix[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = values.flatten()
+    products = matrix @ matrix.T
+    norms = np.maximum(np.sqrt(products.diagonal()), 1e-12)
+    cosines = (products / np.outer(norms, norms)).round(6)
     best = np.argsort(-cosines, axis=1, kind="stable")[:, :top]
-    rows = np.repeat(np.arange(len(asking)), best.shape[1])
+    rows = np.repeat(np.arange(len(members)), best.shape[1])
     return pa.table(
         {
-            "term": asking["term"].take(rows),
-            "related": offered["term"].take(best.ravel()),
+            "term": members["term"].take(rows),
+            "related": members["term"].take(best.ravel()),
             "similarity": cosines[rows, best.ravel()],
         }
     )
-
-
-def _unit_rows(vectors: pa.Table) -> np.ndarray:
-    slots, values = vectors["slots"].combine_chunks(), vectors["values"].combine_chunks()
-    matrix = np.zeros((len(vectors), _WIDTH))
-    matrix[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = values.flatten()
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)

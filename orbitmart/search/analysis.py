@@ -19,7 +19,6 @@ from orbitmart.functions.text import is_one_of, tokens
 from orbitmart.search.compounds import compound_tokens
 from orbitmart.search.stemming import stem
 
-MAX_STOP_WORDS = 10_000
 _CACHED_WORDS = 1 << 17
 _VECTOR_TYPE = "array<struct<lexeme: string, positions: array<int>>>"
 
@@ -41,9 +40,7 @@ class Analyzer:
     @classmethod
     def english(cls, stop_words: DataFrame, compounds: bool = False) -> "Analyzer":
         """An analyzer that stems, and ignores the ``word`` values of a small table."""
-        listed = stop_words.select("word").orderBy("word").take(MAX_STOP_WORDS + 1)
-        if len(listed) > MAX_STOP_WORDS:
-            raise ValueError(f"A stop list may hold at most {MAX_STOP_WORDS} words.")
+        listed = stop_words.select("word").dropna().collect()
         return cls(frozenset(word for (word,) in listed), stems=True, compounds=compounds)
 
     @classmethod

@@ -6,15 +6,18 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orbitmart.models import clustering
 from orbitmart.models.clustering import k_means
 from orbitmart.models.naive_bayes import NaiveBayes
 from orbitmart.models.regression import fit_linear
 from orbitmart.models.topics import topic_mixes
-from orbitmart.models.word_similarity import related_terms
+from orbitmart.models.word_similarity import candidate_groups, context_vectors, related_terms
+from orbitmart.plans.impacts import MASS_CALIBRATION, estimate_masses
 from orbitmart.plans.star import event_text
 from orbitmart.queries import impacts, search
+from orbitmart.queries.inputs import english, event_documents
 from orbitmart.search.analysis import Analyzer
 from orbitmart.sources.tables import read_table
 from tests.support import assert_rows, at, rows_of, select
@@ -28,7 +31,7 @@ SIGNALS = """
     WHERE list_count(signals) = 4 AND list_min(signals) > 0"""
 
 
-def test_masses_are_the_least_squares_estimates(spark, awkward_folder):
+def test_masses_are_the_least_squares_estimates(spark, awkward_folder, warehouse):
     ids, masses, signals = zip(*select(awkward_folder, SIGNALS))
     masses = [mass if mass and mass > 0 else None for mass in masses]
     design = np.column_stack([np.ones(len(ids)), np.log10(signals)])
@@ -38,6 +41,9 @@ def test_masses_are_the_least_squares_estimates(spark, awkward_folder):
         impacts.estimate_particle_mass(spark, awkward_folder),
         zip(ids, masses, (10 ** (design @ solution)).tolist()),
     )
+    with warehouse.load() as load:
+        estimate_masses(load, read_table(spark, awkward_folder, "cda"))
+    assert sorted(load.read(MASS_CALIBRATION).first()) == pytest.approx(sorted(solution))
 
 
 @pytest.mark.parametrize(("rows", "second"), [(50, "0.1 * a + 3"), (50, "0.3D"), (2, "a * a")])
@@ -46,7 +52,19 @@ def test_a_fit_without_a_unique_solution_has_no_coefficients(spark, rows, second
     assert set(fit_linear(frame, ["a", "b"], "y").values()) == {None}
 
 
-def test_impact_clusters_are_settled_and_ordered(spark, sample_folder):
+def k_means_cost_by_hand(points, seed):
+    """The sum of squared distances after a converged run from a k-means++ start."""
+    chance, centers, odds = np.random.default_rng(seed), points[:0], np.ones(len(points))
+    for _ in range(4):
+        centers = np.vstack([centers, chance.choice(points, p=odds / odds.sum())])
+        odds = ((points[:, None] - centers) ** 2).sum(axis=2).min(axis=1)
+    for _ in range(60):
+        nearest = ((points[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+        centers = np.array([points[nearest == number].mean(axis=0) for number in range(4)])
+    return ((points - centers[nearest]) ** 2).sum()
+
+
+def test_impact_clusters_are_settled_ordered_and_tight(spark, sample_folder):
     rows = np.array([row[1:] for row in impacts.impact_clusters(spark, sample_folder).collect()])
     points, cluster = rows[:, :4], rows[:, 4]
     means = np.array([points[cluster == number].mean(axis=0) for number in range(4)])
@@ -54,6 +72,8 @@ def test_impact_clusters_are_settled_and_ordered(spark, sample_folder):
     assert len(rows) == len(select(sample_folder, SIGNALS))
     assert (nearest == cluster).mean() >= 0.998
     assert list(means[:, 1]) == sorted(means[:, 1])
+    cost = ((points - means[cluster.astype(int)]) ** 2).sum()
+    assert cost <= 1.1 * min(k_means_cost_by_hand(points, seed) for seed in range(10))
 
 
 def test_k_means_finds_a_tiny_remote_cluster_and_a_mass_of_copies(spark):
@@ -144,9 +164,53 @@ def test_topics_separate_planted_themes(themed_documents):
         assert max(mixes[number])[1].startswith(("ice", "ring", "dust")[number % 3])
 
 
-def test_related_terms_share_a_theme_whatever_the_block_size(themed_documents):
-    related = rows_of(related_terms(themed_documents, Analyzer(), top=3))
+def test_topics_use_every_one_of_many_rare_words(spark):
+    texts = [" ".join(f"w{number}x{word}" for word in range(100)) for number in range(250)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    strongest = topic_mixes(documents, Analyzer(), topics=4, steps=3).groupBy("id").max("weight")
+    assert strongest.where("`max(weight)` > 0.25").count() == 250
+
+
+def test_sample_events_with_one_main_topic_share_a_type_more_often(spark, sample_folder):
+    mixes = search.event_topics(spark, sample_folder).groupBy("id")
+    mixes = mixes.agg(F.max_by("topic", "weight").alias("topic"), F.sum("weight").alias("total"))
+    events = read_table(spark, sample_folder, "stored_events").join(mixes, "id", "left").collect()
+    assert [row.total for row in events] == pytest.approx([1] * len(events))
+
+    def pairs(*columns):
+        groups = Counter(tuple(row[column] for column in columns) for row in events)
+        return sum(math.comb(size, 2) for size in groups.values())
+
+    assert pairs("topic", "event_type_id") / pairs("topic") > pairs("event_type_id") / pairs()
+
+
+@pytest.mark.parametrize("group", [8, 128])
+def test_related_terms_share_a_theme_whatever_the_group_size(themed_documents, group):
+    related = rows_of(related_terms(themed_documents, Analyzer(), top=3, group=group))
     assert len(related) == 36 * 3
     assert all(term != other and term[:3] == other[:3] for term, _, other, _ in related)
-    in_blocks = rows_of(related_terms(themed_documents, Analyzer(), top=3, block=2))
-    assert [row[:3] for row in in_blocks] == [row[:3] for row in related]
+
+
+def test_related_sample_terms_are_nearly_those_of_brute_force(spark, sample_folder):
+    documents, analyzer = event_documents(spark, sample_folder), english(spark, sample_folder)
+    vectors = sorted(context_vectors(documents, analyzer, window=6).collect())
+    matrix = np.zeros((len(vectors), 2048), np.float32)
+    for row, (_, slots, values) in zip(matrix, vectors):
+        row[slots] = values / np.linalg.norm(values)
+    cosines, place = matrix @ matrix.T, {row.term: at for at, row in enumerate(vectors)}
+    fifth_best = np.sort(cosines, axis=1)[:, -6]
+
+    found = search.related_terms(spark, sample_folder).collect()
+    exact = [cosines[place[row.term], place[row.related]] for row in found]
+    assert [row.similarity for row in found] == pytest.approx(exact, abs=1e-4)
+    assert {row.term for row in found} == place.keys()
+    recalled = sum(row.similarity >= fifth_best[place[row.term]] - 1e-4 for row in found)
+    assert recalled >= 0.9 * 5 * len(vectors)
+
+
+def test_every_one_of_many_terms_gets_a_bounded_number_of_candidates(spark):
+    texts = [f"common a{number} b{number}" for number in range(11_000)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    groups = candidate_groups(context_vectors(documents, Analyzer(), window=2), tables=3, group=50)
+    assert_rows(groups.groupBy("term").count().groupBy("count").agg(F.count("*")), [(3, 22_001)])
+    assert groups.groupBy("group").count().agg(F.max("count")).first()[0] == 50
