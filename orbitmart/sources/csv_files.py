@@ -7,9 +7,9 @@ files with line breaks inside quotes are read as lines and only the broken recor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orbitmart.functions.text import is_one_of
 from orbitmart.operators.checks import IntegrityError, require_none
-from orbitmart.session import checkpoint, configure
+from orbitmart.operators.joins import join_lookup
+from orbitmart.session import checkpoint, configure, materialize
 from orbitmart.sources.csv_dialect import ANY_RECORD, record_of, split_fields
 from orbitmart.sources.feeds import Feed
 
@@ -38,87 +38,85 @@ def read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
         "_metadata.file_size",
         "_metadata.file_block_start AS block",
         "value AS line",
+        "monotonically_increasing_id() AS place",
+        """if(contains(value, '"'), regexp_count(value, '"') % 2, 0) AS odd""",
     )
-    irregular = _irregular_files(lines, feed)
+    blocks = materialize(_judge_blocks(lines, feed))
+    verdicts = ["min_by(fault || ' in ' || file, if(fault IS NULL, NULL, file))"]
+    verdicts += ["bool_or(regular)", "bool_or(NOT regular)"]
+    fault, has_regular, has_irregular = blocks.selectExpr(verdicts).first()
+    if fault:
+        raise IntegrityError(f"malformed {feed.name} CSV: {fault}")
 
     # A null marker that no single line can hold keeps "" apart from an unquoted empty field.
-    reader = spark.read.schema(feed.schema).options(**_DIALECT, mode="FAILFAST", nullValue="\n")
-    plain = reader.csv(path)
-    if not irregular:
+    plain = spark.read.schema(feed.schema).options(**_DIALECT, nullValue="\n").csv(path)
+    if not has_irregular:
         return plain
-    placed = _place_lines(lines.where(is_one_of("file", irregular)).drop("file_size"))
+    irregular = blocks.where("NOT regular").select("file", "block", "carry")
+    placed = _place_lines(lines.drop("file_size").join(irregular, ["file", "block"]))
     _require_sound_quoting(placed, feed)
     records = _rejoin(placed)
     has_width = F.col("record").rlike(_line_of(record_of(len(feed.columns))))
     require_none({f"ragged {feed.name} CSV": records.where(~has_width)})
-    regular = plain.where(~is_one_of("_metadata.file_path", irregular))
-    return regular.unionByName(split_fields(records.drop("file"), feed.columns))
+    rejoined = split_fields(records.drop("file"), feed.columns)
+    if not has_regular:
+        return rejoined
+    taken = irregular.where("block = 0").selectExpr("file AS _file", "true AS _taken")
+    others = join_lookup(plain.selectExpr("*", "_metadata.file_path AS _file"), taken, ["_file"])
+    return others.where("_taken IS NULL").select(*feed.columns).unionByName(rejoined)
 
 
 def _line_of(record: str) -> str:
     return rf"\A{record}\r?\z"
 
 
-def _irregular_files(lines: DataFrame, feed: Feed) -> list[str]:
-    """The files in which not every line is one whole record, as Spark's own reader needs it."""
+def _judge_blocks(lines: DataFrame, feed: Feed) -> DataFrame:
+    """For each block of a file: the odd lines before it as ``carry``, and the file's verdict.
+
+    A file is ``regular`` if every line is one whole record, as Spark's own reader needs it. It may
+    also have a ``fault`` that no single line shows.
+    """
     is_record = f"line RLIKE r'{_line_of(record_of(len(feed.columns)))}'"
-    blocks = (
-        lines.selectExpr("*", "monotonically_increasing_id() AS place")
-        .groupBy("file", "file_size", "block")
-        .agg(
-            F.expr(rf"every({is_record} AND NOT contains(btrim(line, '\r'), '\r')) AS regular"),
-            F.expr("sum(octet_length(line) + 1) AS bytes"),
-            F.expr(r"max_by(endswith(line, '\r'), place) AS ends_in_cr"),
-        )
+    blocks = lines.groupBy("file", "file_size", "block").agg(
+        F.expr(rf"every({is_record} AND NOT contains(btrim(line, '\r'), '\r')) AS regular"),
+        F.expr("sum(octet_length(line) + 1) AS bytes"),
+        F.expr(r"max_by(endswith(line, '\r'), place) AS ends_in_cr"),
+        F.expr("sum(odd) AS odd"),
     )
+    in_file = "OVER (PARTITION BY file)"
     # Lines do not show whether the last one had its LF, but the size of an uncompressed file does.
-    cut_off = f"""max_by(ends_in_cr, block) AND sum(bytes) = file_size + 1
-        AND NOT file RLIKE r'{_COMPRESSED}' AS cut_off"""
-    files = blocks.groupBy("file", "file_size").agg(
-        F.every("regular").alias("regular"), F.expr(cut_off)
+    fault = f"""CASE
+        WHEN sum(odd) {in_file} % 2 = 1 THEN 'unclosed quote'
+        WHEN max_by(ends_in_cr, block) {in_file} AND sum(bytes) {in_file} = file_size + 1
+            AND NOT file RLIKE r'{_COMPRESSED}' THEN 'lone CR at the end' END"""
+    return blocks.selectExpr(
+        "file",
+        "block",
+        "sum(odd) OVER (PARTITION BY file ORDER BY block) - odd AS carry",
+        f"every(regular) {in_file} AS regular",
+        f"{fault} AS fault",
     )
-    suspects = files.where("cut_off OR NOT regular").collect()
-    if broken := [row.file for row in suspects if row.cut_off]:
-        raise IntegrityError(f"malformed {feed.name} CSV: {broken[0]} ends in a lone CR")
-    return [row.file for row in suspects]
 
 
 def _place_lines(lines: DataFrame) -> DataFrame:
-    """Mark each line that ``is_header``, is ``odd`` in its quotes, and count the ``odd_before`` it.
+    """Mark each line that ``is_header``, and count the lines of its file that are ``odd_before``.
 
-    An odd line opens or closes a quoted line break. The count of such lines before a line
-    therefore tells whether it is part of a longer record, and of which one.
+    A line with an odd number of quotes opens or closes a quoted line break. The count of such lines
+    before a line therefore tells whether it is part of a longer record, and of which one.
     """
-    lines = checkpoint(
-        lines.selectExpr(
-            "*", "monotonically_increasing_id() AS place", "regexp_count(line, '\"') % 2 AS odd"
-        )
-    )
-    blocks_so_far = Window.partitionBy("file").orderBy("block")
     lines_so_far = Window.partitionBy("file", "block").orderBy("place")
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.sum("odd").alias("odd"))
-        .select("file", "block", (F.sum("odd").over(blocks_so_far) - F.col("odd")).alias("carry"))
-    )
     marks = {
         "odd_before": F.col("carry") + F.sum("odd").over(lines_so_far) - F.col("odd"),
         "is_header": (F.col("block") == 0) & (F.row_number().over(lines_so_far) == 1),
     }
-    return checkpoint(lines.join(blocks, ["file", "block"]).withColumns(marks))
+    return checkpoint(lines.withColumns(marks))
 
 
 def _require_sound_quoting(placed: DataFrame, feed: Feed) -> None:
     """Check line by line, before a stray quote can make one record of the rest of a file."""
     closed = """repeat('"', odd_before % 2) || line || repeat('"', (odd_before + odd) % 2)"""
     faulty = placed.where(~F.expr(closed).rlike(_line_of(ANY_RECORD))).select("file", "line")
-    unclosed = placed.groupBy("file").agg(F.sum("odd").alias("odd")).where("odd % 2 = 1")
-    require_none(
-        {
-            f"bad quoting in {feed.name} CSV": faulty,
-            f"unclosed quote in {feed.name} CSV": unclosed.select("file"),
-        }
-    )
+    require_none({f"bad quoting in {feed.name} CSV": faulty})
 
 
 def _rejoin(placed: DataFrame) -> DataFrame:
