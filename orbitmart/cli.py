@@ -1,4 +1,4 @@
-"""The command line: build a warehouse, search it, query it, or run a ready-made query."""
+"""The command line: build, refresh, search or query a warehouse, or run a ready-made query."""
 
 import argparse
 import inspect
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orbitmart import session
 from orbitmart.operators.checks import IntegrityError
 from orbitmart.plans import flybys, telemetry, timeline
-from orbitmart.plans.build import build_warehouse
+from orbitmart.plans.build import build_warehouse, refresh_warehouse
+from orbitmart.plans.sql_names import publish_to_sql
 from orbitmart.queries.catalog import all_queries
 from orbitmart.search.analysis import Analyzer
 from orbitmart.sources.warehouse import MissingTableError, Warehouse
@@ -55,6 +56,11 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Apply a Parquet table of delivered files to a built warehouse."""
+    return refresh_warehouse(Warehouse(spark, options.warehouse), spark.read.parquet(options.files))
+
+
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Search a built timeline through its index."""
     search = spark.sql(
@@ -69,7 +75,7 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over the warehouse's tables and the function low_time."""
     warehouse = Warehouse(spark, options.warehouse)
-    warehouse.register_views()
+    publish_to_sql(warehouse.snapshot())
     if telemetry.SERIES in warehouse.snapshot():
         flybys.define_low_time(warehouse.read(telemetry.SERIES))
     return spark.sql(options.statement)
@@ -102,6 +108,8 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--telemetry-target", default=telemetry.TARGET)
     build.add_argument("--strict", action="store_true", help="store nothing if a row is refused")
 
+    command("refresh", _refresh, "warehouse", "files")
+
     search = command("search", _search, "warehouse", "terms")
     search.add_argument("--mode", choices=["all", "any", "phrase"], default="all")
     search.add_argument("--plan-target", default=timeline.TARGET)

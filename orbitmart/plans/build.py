@@ -1,16 +1,18 @@
-"""The whole load as one job, from the three CSV feeds to the tables of the warehouse."""
+"""The whole load as one job: from the three feeds to the warehouse, and from there on by files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orbitmart.operators.rows import stack
-from orbitmart.plans import flybys, impacts, star, telemetry, timeline
-from orbitmart.plans.staging import stage_csv
+from orbitmart.plans import flybys, impacts, staging, star, telemetry, timeline
+from orbitmart.plans.sql_names import publish_to_sql
 from orbitmart.search.analysis import Analyzer
 from orbitmart.session import concurrently
-from orbitmart.sources.feeds import DUST, PLAN, TELEMETRY
-from orbitmart.sources.warehouse import Snapshot, Warehouse
+from orbitmart.sources.deliveries import delivered_records
+from orbitmart.sources.feeds import DUST, PLAN, TELEMETRY, Feed
+from orbitmart.sources.warehouse import Load, Snapshot, Warehouse
 
 PLAN_RELATIONS = (PLAN.staging_table, *star.DIMENSION_TABLES, star.EVENTS)
 
@@ -27,46 +29,130 @@ def build_warehouse(
 ) -> DataFrame:
     """Build the 13 relations and the search index, and return each relation's row count.
 
-    The feeds are processed side by side and published together, replacing an earlier build. A
-    malformed file stores nothing at all, and with ``strict`` neither does a refused row. The feeds
-    spell the target differently, so each has its own parameter.
+    The feeds are processed side by side and published together, replacing an earlier build, and
+    the session's SQL then knows them by name. A malformed file stores nothing at all, and with
+    ``strict`` neither does a refused row. The feeds spell the target differently, so each has its
+    own parameter.
     """
-    with warehouse.load() as load:
+    paths = {PLAN: plan_csv, TELEMETRY: telemetry_csv, DUST: dust_csv}
 
-        def build_plan() -> None:
-            star.store_star(load, stage_csv(load, plan_csv, PLAN), strict)
-            timeline.store_timeline(load, analyzer, plan_target)
+    def stage(load: Load, feed: Feed) -> DataFrame:
+        return staging.stage_csv(load, paths[feed], feed)
 
-        def build_telemetry() -> None:
-            staged = stage_csv(load, telemetry_csv, TELEMETRY)
-            series = telemetry.store_series(load, staged, telemetry_target, strict)
-            flybys.store_flybys(load, series)
+    return _build(warehouse, stage, analyzer, plan_target, telemetry_target, strict)
 
-        def build_dust() -> None:
-            impacts.store_impacts(load, stage_csv(load, dust_csv, DUST), strict)
 
-        concurrently(warehouse.spark, build_plan, build_telemetry, build_dust)
+def build_from_rows(
+    warehouse: Warehouse,
+    feeds: Mapping[Feed, DataFrame],
+    analyzer: Analyzer,
+    plan_target: str = timeline.TARGET,
+    telemetry_target: str = telemetry.TARGET,
+    strict: bool = False,
+) -> DataFrame:
+    """``build_warehouse`` for feeds that have already been read as text rows."""
+
+    def stage(load: Load, feed: Feed) -> DataFrame:
+        return staging.stage_rows(load, feeds[feed], feed)
+
+    return _build(warehouse, stage, analyzer, plan_target, telemetry_target, strict)
 
-    relations = [
-        *PLAN_RELATIONS,
-        timeline.timeline_table(plan_target),
-        TELEMETRY.staging_table,
-        telemetry.SERIES,
-        flybys.FLYBYS,
-        DUST.staging_table,
-        impacts.IMPACTS,
-    ]
-    return row_counts(warehouse.snapshot(), relations)
+
+def refresh_warehouse(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Bring a built warehouse up to date from delivered files, and report on each ``relation``.
+
+    All feeds are published together. Each file is applied once, so files may come again, in
+    batches or in any order. Ids that were given stay. The report has ``rows_before``,
+    ``rows_after``, the earlier impacts or flybys that changed as ``rows_replaced``, and the sum of
+    the altitudes or particle masses as ``control_total``.
+    """
+    with warehouse.load() as load:
+        before = warehouse.snapshot()
+        counts_before = row_counts(before, relations(before))
+        unstaged = staging.unlogged(load, staging.RECEIVED, files)
+
+        def refresh_plan() -> None:
+            new_files = staging.unapplied_files(load, star.EVENTS, files, PLAN)
+            added = star.extend_star(load, delivered_records(new_files, PLAN))
+            timeline.extend_timelines(load, added)
+
+        concurrently(
+            load.spark,
+            lambda: staging.receive_files(load, unstaged, purge=True),
+            refresh_plan,
+            lambda: flybys.refresh_flybys(load, files),
+            lambda: impacts.apply_corrections(load, files),
+        )
+    publish_to_sql(load)
+    return _refresh_report(before, load, counts_before)
 
 
 def rebuild_plan_layers(warehouse: Warehouse, plan: DataFrame, strict: bool = False) -> DataFrame:
     """Replace the plan's staging table and its star together, and return their row counts."""
     with warehouse.load() as load:
-        star.store_star(load, load.replace(PLAN.staging_table, plan), strict)
-    return row_counts(warehouse.snapshot(), PLAN_RELATIONS)
+        star.store_star(load, staging.stage_rows(load, plan, PLAN), strict)
+    return row_counts(load, PLAN_RELATIONS)
+
+
+def relations(snapshot: Snapshot) -> list[str]:
+    """The tables that a build is for, without their quarantines, logs and indexes."""
+    from_telemetry = [TELEMETRY.staging_table, telemetry.SERIES, flybys.FLYBYS]
+    from_dust = [DUST.staging_table, impacts.IMPACTS]
+    return [*PLAN_RELATIONS, *timeline.timelines(snapshot), *from_telemetry, *from_dust]
 
 
 def row_counts(snapshot: Snapshot, tables: Sequence[str]) -> DataFrame:
     """Each ``relation`` with the ``row_count`` found in storage."""
     counts = {name: snapshot.read(name).selectExpr("count(*) AS row_count") for name in tables}
     return stack(counts, "relation")
+
+
+def _build(
+    warehouse: Warehouse,
+    stage: Callable[[Load, Feed], DataFrame],
+    analyzer: Analyzer,
+    plan_target: str,
+    telemetry_target: str,
+    strict: bool,
+) -> DataFrame:
+    with warehouse.load() as load:
+
+        def build_plan() -> None:
+            star.store_star(load, stage(load, PLAN), strict)
+            timeline.store_timeline(load, analyzer, plan_target)
+
+        def build_telemetry() -> None:
+            series = telemetry.store_series(load, stage(load, TELEMETRY), telemetry_target, strict)
+            flybys.store_flybys(load, series)
+
+        def build_dust() -> None:
+            impacts.store_impacts(load, stage(load, DUST), strict)
+
+        staging.drop_with_records(load, staging.RECEIVED)
+        concurrently(warehouse.spark, build_plan, build_telemetry, build_dust)
+    publish_to_sql(load)
+    return row_counts(load, relations(load))
+
+
+def _refresh_report(before: Snapshot, after: Snapshot, counts_before: DataFrame) -> DataFrame:
+    def replaced(table: str, unchanged_in: list[str]) -> DataFrame:
+        old, new = (side.read(table).select(F.struct(*unchanged_in)) for side in (before, after))
+        gone = old.toDF("row").join(new.toDF("row"), "row", "left_anti")
+        return gone.selectExpr("count(*) AS rows_replaced")
+
+    changes = {
+        impacts.IMPACTS: replaced(impacts.IMPACTS, ["impact_key", *impacts.VERSION]),
+        flybys.FLYBYS: replaced(flybys.FLYBYS, [*flybys.WEEK, "altitude", "time_stamp"]),
+    }
+    measures = dict.fromkeys([telemetry.SERIES, flybys.FLYBYS], "altitude")
+    totals = {
+        table: after.read(table).selectExpr(f"CAST(sum({measure}) AS decimal(38,3)) AS total")
+        for table, measure in (measures | {impacts.IMPACTS: "particle_mass"}).items()
+    }
+    return (
+        counts_before.toDF("relation", "rows_before")
+        .join(row_counts(after, relations(after)).toDF("relation", "rows_after"), "relation")
+        .join(stack(changes, "relation"), "relation", "left")
+        .join(stack(totals, "relation").toDF("relation", "control_total"), "relation", "left")
+        .fillna(0, "rows_replaced")
+    )

@@ -15,7 +15,15 @@ from orbitmart.operators.extremes import counted_lows, group_lows, rows_at_group
 from orbitmart.operators.rows import with_placeholders
 from orbitmart.operators.sequences import number_runs, spans_per_cell
 from orbitmart.plans.star import START
-from orbitmart.plans.telemetry import COUNTS, MASS, PASS_GAP, TARGET, altitude_series, samples
+from orbitmart.plans.telemetry import (
+    COUNTS,
+    MASS,
+    PASS_GAP,
+    TARGET,
+    altitude_series,
+    extend_series,
+    samples,
+)
 from orbitmart.session import checkpoint
 from orbitmart.sources.warehouse import Load
 
@@ -47,21 +55,23 @@ def closest_approaches(series: DataFrame, prefix: str = NAME_PREFIX) -> DataFram
 
 def store_flybys(load: Load, series: DataFrame, prefix: str = NAME_PREFIX) -> DataFrame:
     """Replace the flybys table by the closest approaches of a series."""
-    flybys = load.replace(FLYBYS, closest_approaches(series, prefix))
-    require_none({"flyby id is not a key": key_violations(flybys, "id")})
-    return flybys
+    return _store(load, closest_approaches(series, prefix), prefix)
 
 
-def refresh_flybys(load: Load, late_series: DataFrame, prefix: str = NAME_PREFIX) -> DataFrame:
-    """Fold late samples into the stored flybys, and report each week's ``change``.
+def refresh_flybys(load: Load, files: DataFrame) -> DataFrame:
+    """Add delivered telemetry to the stored series and flybys, and report each week's ``change``.
 
-    A week's first and last sample at its lowest altitude stand in for all earlier telemetry, so
-    that is not read again and repeated samples change nothing. Flybys are renumbered, and their
-    windows must be filled again.
+    Each file is applied once. A week's first and last sample at its lowest altitude stand in for
+    all earlier telemetry, so that is not read again. Flybys are renumbered. One that still reaches
+    its low at the same moment keeps its window; ``fill_windows`` gives the others theirs, and
+    lengthens those whose pass has grown.
     """
-    before = load.read(FLYBYS)
-    known = _bounding_samples(before)
-    after = store_flybys(load, known.unionByName(late_series.select(known.columns)), prefix)
+    before, prefix = load.read(FLYBYS), load.properties(FLYBYS)["prefix"]
+    known_and_late = _bounding_samples(before).unionByName(extend_series(load, files))
+    anchor, window = [*WEEK, "first_time"], ["start_time", "end_time"]
+    flybys = closest_approaches(known_and_late, prefix).drop(*window)
+    flybys = flybys.join(before.select(*anchor, *window), anchor, "left")
+    after = _store(load, flybys.select(before.columns), prefix)
     old = before.selectExpr(*WEEK, "altitude AS old_altitude", "time_stamp AS old_nadir")
     change = """CASE WHEN old_altitude IS NULL THEN 'new' WHEN altitude < old_altitude THEN 'lower'
         WHEN nadir != old_nadir THEN 'moved' ELSE 'same' END AS change"""
@@ -82,7 +92,7 @@ def fill_windows(load: Load, series: DataFrame, max_gap: int = PASS_GAP) -> Data
     )
     placed = flybys.withColumn("cell", floor_to(to_micros("first_time"), max_gap))
     filled = placed.drop("start_time", "end_time").join(windows, "cell", "left")
-    return load.replace(FLYBYS, filled.select(flybys.columns))
+    return _store(load, filled.select(flybys.columns), load.properties(FLYBYS)["prefix"])
 
 
 def nadirs_by_level(series: DataFrame) -> DataFrame:
@@ -178,7 +188,7 @@ def planned_nearby(series: DataFrame, plan: DataFrame, target: str, reach: int =
     """
     flybys = checkpoint(weekly_lows(series).select(*WEEK, "nadir"))
     planned = accepted_rows(plan.where(F.col("target") == target), [START], keep=["team", "title"])
-    nearby = _near_nadirs(planned, flybys, reach)
+    nearby = checkpoint(_near_nadirs(planned, flybys, reach))
     lonely = flybys.join(nearby.select(WEEK).distinct(), WEEK, "left_anti")
     return nearby.unionByName(lonely, allowMissingColumns=True)
 
@@ -197,6 +207,13 @@ def dust_nearby(
     return flybys.join(F.broadcast(counted), WEEK, "left").fillna(0, list(periods))
 
 
+def _store(load: Load, flybys: DataFrame, prefix: str) -> DataFrame:
+    stored = load.replace(FLYBYS, flybys)
+    load.set_properties(FLYBYS, prefix=prefix)
+    require_none({"flyby id is not a key": key_violations(stored, "id")})
+    return stored
+
+
 def _bounding_samples(lows: DataFrame) -> DataFrame:
     return lows.selectExpr(*WEEK, "altitude", "explode(array(first_time, last_time)) AS time_stamp")
 

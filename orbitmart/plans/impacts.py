@@ -10,29 +10,23 @@ from orbitmart.functions.times import MINUTE
 from orbitmart.models.clustering import k_means
 from orbitmart.models.regression import fit_linear, linear_prediction
 from orbitmart.operators.checks import key_violations, require_none
-from orbitmart.operators.conversion import Field, Need, accepted_rows, refused_rows
+from orbitmart.operators.conversion import Field, Need, accepted_rows, convert
 from orbitmart.operators.extremes import top_with_ties
-from orbitmart.operators.joins import lookup
+from orbitmart.operators.joins import join_lookup
 from orbitmart.operators.numbering import number_rows
-from orbitmart.operators.rows import with_placeholders
+from orbitmart.operators.rows import union_all, with_placeholders
 from orbitmart.operators.sequences import join_as_of
 from orbitmart.operators.statistics import with_exact_median
-from orbitmart.plans.quarantine import (
-    quarantine,
-    quarantine_table,
-    replace_screened,
-    store_screened,
-)
+from orbitmart.plans.quarantine import quarantine, store_screened
+from orbitmart.plans.staging import drop_with_records, files_log, unapplied_files
 from orbitmart.plans.telemetry import samples
-from orbitmart.session import concurrently
+from orbitmart.session import concurrently, materialize
 from orbitmart.sources.deliveries import delivered_records, rejected_files
 from orbitmart.sources.feeds import DUST
-from orbitmart.sources.warehouse import Load
+from orbitmart.sources.warehouse import Load, MissingTableError
 
 IMPACTS = "impacts"
-CORRECTED_IMPACTS = "corrected_impacts"
-CORRECTION_RECORDS = "correction_records"
-CORRECTION_FILES = "correction_files"
+KEYS_PER_PARTITION = 1 << 25
 MASS_CALIBRATION = "mass_calibration"
 
 # What the instrument writes for a missing impact class. The trailing space is part of it.
@@ -58,12 +52,14 @@ IMPACT_FIELDS = (
     Field("particle_charge", "decimal(4,1)", "particle_charge"),
     Field("particle_mass", "decimal(4,1)", "particle_mass"),
 )
+IMPACT_COLUMNS = ["impact_key", *(field.name for field in IMPACT_FIELDS)]
 
 # Which delivered record a corrected impact came from. The greatest wins.
 VERSION = {"received_at": "timestamp", "file_id": "bigint", "record_number": "int"}
 
 SIGNALS = ("qp", "qi", "qt", "qc")
 LOG_SIGNALS = [f"log_{signal}" for signal in SIGNALS]
+_INSTANT = Field("instant", "timestamp", TIME.source)
 _FULL_MASS = Field("mass", "double", "particle_mass", Need.NOTHING)
 
 
@@ -73,55 +69,53 @@ def timed_impacts(dust: DataFrame, *fields: Field, keep: Sequence[str] = ()) ->
 
 
 def store_impacts(
-    load: Load, dust: DataFrame, strict: bool = False, fields: Sequence[Field] = IMPACT_FIELDS
+    load: Load,
+    dust: DataFrame,
+    strict: bool = False,
+    fields: Sequence[Field] = IMPACT_FIELDS,
+    keys_per_partition: int = KEYS_PER_PARTITION,
 ) -> DataFrame:
     """Replace the impacts table by the typed feed, keyed by ``impact_key`` in time order.
 
-    The feed's own impact number repeats and has gaps, so it stays an ordinary column.
+    The feed's own impact number repeats and has gaps, so it stays an ordinary column. The table is
+    partitioned by ranges of keys, which keeps it in time order and every partition equally large.
     """
+    typed, refused = convert(dust, [_INSTANT, *fields])
 
     def store_table() -> DataFrame:
-        typed = accepted_rows(dust, [Field("instant", "timestamp", TIME.source), *fields])
         keyed = number_rows(typed, order=typed.columns, name="impact_key").drop("instant")
-        impacts = load.replace(IMPACTS, keyed)
-        require_none({"impact_key is not a key": key_violations(impacts, "impact_key")})
-        return impacts
-
-    load.drop(IMPACTS)
-    return store_screened(load, IMPACTS, store_table, refused_rows(dust, fields), strict)
-
+        laid_out = _laid_out(with_placeholders(keyed, VERSION), keys_per_partition)
+        impacts = load.replace(IMPACTS, laid_out, "key_range")
+        load.set_properties(IMPACTS, keys_per_partition=keys_per_partition)
+        _check_keys(load, impacts, last_key=0)
+        return impacts.select(keyed.columns)
 
-def store_correctable_impacts(load: Load, dust: DataFrame) -> None:
-    """Start the table that delivered corrections are applied to from the typed feed."""
-    typed = with_placeholders(accepted_rows(dust, IMPACT_FIELDS), VERSION)
-    replace_screened(load, CORRECTED_IMPACTS, typed, refused_rows(dust, IMPACT_FIELDS))
+    drop_with_records(load, IMPACTS)
+    return store_screened(load, IMPACTS, store_table, refused, strict)
 
 
-def apply_corrections(load: Load, files: DataFrame) -> None:
-    """Upsert delivered dust records by impact number. The latest replaces all rows of its number.
+def apply_corrections(
+    load: Load, files: DataFrame, fields: Sequence[Field] = IMPACT_FIELDS
+) -> DataFrame:
+    """Upsert delivered dust records into the stored impacts by impact number, and return the table.
 
-    Each stored row remembers its delivery, so files may be applied twice or in any order.
+    The latest record of a number replaces all its rows and takes the smallest of their keys. A new
+    number gets a key after all earlier ones. Each row remembers its delivery, so files may come
+    twice or in any order. Only the partitions that hold a replaced row are rewritten.
     """
-    fields = [replace(field, need=Need.VALUE) if field == ID else field for field in IMPACT_FIELDS]
+    if IMPACTS not in load:
+        raise MissingTableError("There are no stored impacts to correct.")
+    files = unapplied_files(load, IMPACTS, files, DUST)
+    needed = [replace(each, need=Need.VALUE) if each.name == ID.name else each for each in fields]
     records = delivered_records(files, DUST, keep=list(VERSION))
-
-    def latest(rows: DataFrame) -> DataFrame:
-        winner = F.max_by(F.struct("*"), F.struct(*VERSION)).alias("winner")
-        return rows.groupBy("id").agg(winner).select("winner.*")
-
-    def set_aside(table: str, refused: DataFrame) -> None:
-        if quarantine_table(table) in load:
-            known_files = load.read(quarantine_table(table)).select("file_id").distinct()
-            refused = lookup(refused, known_files, ["file_id"], "left_anti")
-        quarantine(load, table, refused)
-
-    changes = accepted_rows(records, fields, keep=list(VERSION))
+    typed, refused = convert(records, [_INSTANT, *needed], keep=list(VERSION))
     concurrently(
         load.spark,
-        lambda: load.merge(CORRECTED_IMPACTS, changes, ["id"], latest),
-        lambda: set_aside(CORRECTION_RECORDS, refused_rows(records, fields)),
-        lambda: set_aside(CORRECTION_FILES, rejected_files(files, DUST)),
+        lambda: _upsert(load, typed),
+        lambda: quarantine(load, IMPACTS, refused),
+        lambda: quarantine(load, files_log(IMPACTS), rejected_files(files, DUST)),
     )
+    return load.read(IMPACTS).select(*IMPACT_COLUMNS, "file_id")
 
 
 def with_altitudes(dust: DataFrame, telemetry: DataFrame, tolerance: int = MINUTE) -> DataFrame:
@@ -200,6 +194,57 @@ def populations(dust: DataFrame, count: int = 4) -> DataFrame:
     return k_means(points, LOG_SIGNALS, count, order_by="log_qi")
 
 
+def _upsert(load: Load, records: DataFrame) -> None:
+    keys_per_partition, last_key = map(load.properties(IMPACTS).get, ("keys_per_partition", "last"))
+    version = F.struct(*VERSION)
+    latest = records.groupBy("id").agg(F.max_by(F.struct("*"), version).alias("record"))
+    latest = materialize(latest.select("record.*"))
+
+    # Only the ids, keys and versions are read, and only from row groups in the ids' range.
+    span = F.col("id").between(*map(F.lit, latest.agg(F.min("id"), F.max("id")).first()))
+    stored = load.read(IMPACTS).where(span).select("id", "impact_key", "key_range", *VERSION)
+    found = (
+        join_lookup(stored, latest.selectExpr("id", "true AS named"), ["id"])
+        .where("named")
+        .groupBy("id")
+        .agg(
+            F.min("impact_key").alias("impact_key"),
+            F.max(version).alias("stored_version"),
+            F.collect_set("key_range").alias("key_ranges"),
+        )
+    )
+    is_newer = F.col("stored_version").isNull() | (version > F.col("stored_version"))
+    winners = materialize(latest.join(found, "id", "left").where(is_newer).drop("stored_version"))
+    touched = {value for (value,) in winners.select(F.explode("key_ranges")).distinct().collect()}
+
+    unknown = winners.where("impact_key IS NULL").select(records.columns)
+    beaten = winners.selectExpr("id", "true AS beaten")
+    unbeaten = join_lookup(load.read(IMPACTS, touched), beaten, ["id"]).where("beaten IS NULL")
+    parts = (
+        unbeaten,
+        winners.where("impact_key IS NOT NULL"),
+        number_rows(unknown, ["instant", "id"], name="impact_key", after=last_key),
+    )
+    rows = union_all(part.select(*IMPACT_COLUMNS, *VERSION) for part in parts)
+    written = load.append(IMPACTS, _laid_out(rows, keys_per_partition), replacing=touched)
+    _check_keys(load, written, last_key)
+
+
+def _laid_out(impacts: DataFrame, keys_per_partition: int) -> DataFrame:
+    ranged = impacts.selectExpr("*", f"int(impact_key div {keys_per_partition}) AS key_range")
+    return ranged.sortWithinPartitions("key_range", "impact_key")
+
+
+def _check_keys(load: Load, written: DataFrame, last_key: int) -> None:
+    """Require the written keys to be unique, and note the greatest key that was ever given."""
+    _, (greatest,) = concurrently(
+        load.spark,
+        lambda: require_none({"impact_key is not a key": key_violations(written, "impact_key")}),
+        written.agg(F.max("impact_key")).first,
+    )
+    load.set_properties(IMPACTS, last=max(last_key, greatest or 0))
+
+
 def _with_log_signals(dust: DataFrame, *fields: Field) -> DataFrame:
     signals = [Field(name, "double", f"{name}_amplitude", Need.VALUE) for name in SIGNALS]
     return (

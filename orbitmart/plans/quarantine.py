@@ -16,8 +16,7 @@ def quarantine_table(table: str) -> str:
 
 def quarantine(load: Load, table: str, refused: DataFrame) -> None:
     """Add rows to a table's quarantine. They are few and scattered, so they are gathered first."""
-    load.append(quarantine_table(table), refused.hint("rebalance"))
-    load.set_properties(quarantine_table(table), derived_from=table)
+    load.append(quarantine_table(table), refused.hint("rebalance"), add_columns=True)
 
 
 def store_screened(
@@ -33,7 +32,7 @@ def store_screened(
     """
     if strict:
         require_none({f"refused by {table}": refused.selectExpr("reason", "* EXCEPT (reason)")})
-        refused = refused.limit(0)
+        refused = refused.where("false")
     stored, _ = concurrently(load.spark, store, lambda: quarantine(load, table, refused))
     return stored
 
@@ -42,5 +41,5 @@ def replace_screened(
     load: Load, table: str, accepted: DataFrame, refused: DataFrame, strict: bool = False
 ) -> DataFrame:
     """Replace a table by the accepted rows and its quarantine by the refused ones."""
-    load.drop(table)
+    load.drop(quarantine_table(table))
     return store_screened(load, table, lambda: load.replace(table, accepted), refused, strict)

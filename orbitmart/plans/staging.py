@@ -1,24 +1,81 @@
-"""Land the feeds in all-text staging tables."""
+"""Land the feeds in all-text staging tables, and keep track of the delivered files."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orbitmart.operators.rows import purge_header_rows
-from orbitmart.plans.quarantine import replace_screened
+from orbitmart.plans.quarantine import quarantine, quarantine_table, replace_screened
+from orbitmart.session import concurrently
 from orbitmart.sources.csv_files import read_csv
-from orbitmart.sources.deliveries import delivered_records, rejected_files
-from orbitmart.sources.feeds import TELEMETRY, Feed
+from orbitmart.sources.deliveries import delivered_records, file_status, rejected_files
+from orbitmart.sources.feeds import FEEDS, TELEMETRY, Feed
 from orbitmart.sources.warehouse import Load
 
+RECEIVED = "received_files"
+
+
+def stage_rows(load: Load, rows: DataFrame, feed: Feed) -> DataFrame:
+    """Replace a feed's staging table. Telemetry loses its repeated header lines and blank rows."""
+    return load.replace(feed.staging_table, _purged(rows, feed))
+
 
 def stage_csv(load: Load, path: str, feed: Feed) -> DataFrame:
     """Replace a feed's staging table by the CSV files at ``path``. A malformed file fails it."""
-    rows = read_csv(load.spark, path, feed)
-    if feed == TELEMETRY:
-        rows = purge_header_rows(rows, "sclk")
-    return load.replace(feed.staging_table, rows)
+    return stage_rows(load, read_csv(load.spark, path, feed), feed)
 
 
 def stage_deliveries(load: Load, files: DataFrame, feed: Feed, strict: bool = False) -> DataFrame:
     """Replace a feed's staging table by its delivered files, each loaded whole or quarantined."""
     records, rejected = delivered_records(files, feed), rejected_files(files, feed)
     return replace_screened(load, feed.staging_table, records, rejected, strict)
+
+
+def receive_files(load: Load, files: DataFrame, purge: bool = False) -> None:
+    """Append each well-formed file's records to its feed's staging table, noting the file.
+
+    Every file is logged with its status, and the others are quarantined whole. With ``purge``,
+    telemetry is cleaned as by ``stage_rows``.
+    """
+
+    def stage(feed: Feed) -> None:
+        records = delivered_records(files, feed, keep=["file_id", "received_at"])
+        records = _purged(records, feed) if purge else records
+        load.append(feed.staging_table, records, add_columns=True)
+
+    judged = files.withColumn("status", file_status())
+    rejected = judged.where("status != 'ok'").withColumnRenamed("status", "reason")
+    concurrently(
+        load.spark,
+        *(partial(stage, feed) for feed in FEEDS),
+        lambda: load.append(RECEIVED, judged.drop("content")),
+        lambda: quarantine(load, RECEIVED, rejected),
+    )
+
+
+def files_log(table: str) -> str:
+    """The table that lists each ``file_id`` that has been applied to ``table``."""
+    return f"{table}_files"
+
+
+def unlogged(load: Load, log: str, files: DataFrame) -> DataFrame:
+    """The files that a log does not list."""
+    return files.join(load.read(log), "file_id", "left_anti") if log in load else files
+
+
+def unapplied_files(load: Load, table: str, files: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's files that are new to a table. They count as applied once the load is published."""
+    new = unlogged(load, files_log(table), files.where(F.col("feed") == feed.name))
+    load.append(files_log(table), new.select("file_id"))
+    return new
+
+
+def drop_with_records(load: Load, table: str) -> None:
+    """Forget a table, what it has refused and which files it has seen, before it is rebuilt."""
+    log = files_log(table)
+    load.drop(table, quarantine_table(table), log, quarantine_table(log))
+
+
+def _purged(rows: DataFrame, feed: Feed) -> DataFrame:
+    return purge_header_rows(rows, "sclk") if feed == TELEMETRY else rows

@@ -2,26 +2,29 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orbitmart.functions.text import concat_skip_nulls, digest
 from orbitmart.operators.checks import dangling_keys, key_violations, require_none
 from orbitmart.operators.components import group_linked
-from orbitmart.operators.conversion import Field, Need, accepted_rows, refused_rows
+from orbitmart.operators.conversion import Field, Need, accepted_rows, convert
 from orbitmart.operators.dimensions import (
     Dimension,
     Members,
     decode,
+    distinct_labels,
     encode,
     first_ids,
-    new_members,
+    number_labels,
     stack_members,
 )
+from orbitmart.operators.joins import with_match, without_match
 from orbitmart.operators.numbering import number_rows
 from orbitmart.operators.statistics import approx_distinct
 from orbitmart.plans.quarantine import store_screened
-from orbitmart.session import concurrently
+from orbitmart.plans.staging import drop_with_records
+from orbitmart.session import concurrently, materialize
 from orbitmart.sources.warehouse import Load, Snapshot
 
 EVENTS = "plan_events"
@@ -60,33 +63,37 @@ def store_star(load: Load, plan: DataFrame, strict: bool = False) -> None:
     title is too long; events are numbered from 1 in time order. That changes ids, so the tables
     derived from the old events go too.
     """
-    load.drop(EVENTS, *DIMENSION_TABLES)
+    _drop_star(load)
     extend_star(load, plan, strict)
 
 
-def extend_star(load: Load, plan: DataFrame, strict: bool = False) -> None:
-    """Add a plan's new labels to the dimensions, and then its events to the fact table."""
+def extend_star(load: Load, plan: DataFrame, strict: bool = False) -> DataFrame:
+    """Add a plan's new labels to the dimensions and its events to the facts; return those events.
 
-    def store_tables() -> DataFrame:
-        members = _add_members(load, plan)
-        added = _add_events(load, plan, members)
+    No earlier event is read, and of the earlier members only those that the plan names are used.
+    """
+    members, (accepted, refused) = concurrently(
+        load.spark, lambda: _add_members(load, plan), lambda: convert_plan(plan)
+    )
+
+    def store_events() -> DataFrame:
+        added = insert_events(load, encode(accepted, members))
         require_none(_dimension_checks(members) | _event_checks(added, added, members))
         return added
 
-    store_screened(load, EVENTS, store_tables, refused_rows(plan, EVENT_FIELDS), strict)
+    return store_screened(load, EVENTS, store_events, refused, strict)
 
 
 def store_dimensions(load: Load, plan: DataFrame) -> Members:
     """Replace the dimensions by the plan's labels, numbered from 1. Events keyed by them go."""
-    load.drop(EVENTS, *DIMENSION_TABLES)
+    _drop_star(load)
     return extend_dimensions(load, plan)
 
 
 def extend_dimensions(load: Load, plan: DataFrame) -> Members:
     """Add the labels that the dimensions lack. An id that was given once never changes."""
-    members = _add_members(load, plan)
-    require_none(_dimension_checks(members))
-    return members
+    require_none(_dimension_checks(_add_members(load, plan)))
+    return read_dimensions(load)
 
 
 def append_events(load: Load, plan: DataFrame, delivery: str, strict: bool = False) -> None:
@@ -99,14 +106,26 @@ def append_events(load: Load, plan: DataFrame, delivery: str, strict: bool = Fal
     if delivery in deliveries:
         return
     load.set_properties(EVENTS, deliveries=[*deliveries, delivery])
+    accepted, refused = convert_plan(plan)
 
     def store_events() -> DataFrame:
         members = read_dimensions(load)
-        added = _add_events(load, plan, members)
+        added = insert_events(load, encode(accepted, members))
         require_none(_dimension_checks(members) | _event_checks(load.read(EVENTS), added, members))
         return added
 
-    store_screened(load, EVENTS, store_events, refused_rows(plan, EVENT_FIELDS), strict)
+    store_screened(load, EVENTS, store_events, refused, strict)
+
+
+def convert_plan(plan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The plan rows that can be events, typed and with their labels, and the refused ones."""
+    return convert(plan, EVENT_FIELDS, keep=["description", *SOURCES])
+
+
+def insert_events(load: Load, events: DataFrame) -> DataFrame:
+    """Insert events that have their five keys by column name, generating the omitted ``id``."""
+    facts = events.select("time_stamp", "title", "description", *KEYS)
+    return _append_keyed(load, EVENTS, number_events(facts, after=_last_id(load, EVENTS)))
 
 
 def number_events(events: DataFrame, after: int = 0) -> DataFrame:
@@ -165,17 +184,46 @@ def estimate_dimension_sizes(plan: DataFrame) -> DataFrame:
     return approx_distinct(dated, SOURCES, "year")
 
 
+def _drop_star(load: Load) -> None:
+    if EVENTS in load:
+        load.drop(*load.properties(EVENTS).get("keyed_tables", []))
+    drop_with_records(load, EVENTS)
+    load.drop(*DIMENSION_TABLES)
+
+
 def _add_members(load: Load, plan: DataFrame) -> Members:
-    new = new_members(plan, DIMENSIONS, read_dimensions(load))
-    concurrently(load.spark, *(partial(load.append, each.table, new[each]) for each in DIMENSIONS))
-    return read_dimensions(load)
+    """Store the plan's new labels, and return the members that the plan names, old and new."""
+    labels, known = distinct_labels(plan, DIMENSIONS), None
+    if stored := read_dimensions(load):
+        # With their size known, a batch's labels are broadcast and the dimensions only scanned.
+        labels = materialize(labels)
+        known = materialize(with_match(stack_members(stored), labels, labels.columns))
+        labels = without_match(labels, known, labels.columns)
+    new = number_labels(labels, {each: _last_id(load, each.table) for each in DIMENSIONS})
+    appends = (partial(_append_keyed, load, each.table, new[each]) for each in DIMENSIONS)
+    added = dict(zip(DIMENSIONS, concurrently(load.spark, *appends)))
+    if known is None:
+        return added
+    return {
+        each: rows.unionByName(known.where(known.dimension == each.table).drop("dimension"))
+        for each, rows in added.items()
+    }
+
+
+def _last_id(load: Load, table: str) -> int:
+    """A table's greatest id. Only a table that some other job wrote is scanned for it, and once."""
+    if table not in load:
+        return 0
+    if "last_id" not in load.properties(table):
+        load.set_properties(table, last_id=load.read(table).agg(F.max("id")).first()[0] or 0)
+    return load.properties(table)["last_id"]
 
 
-def _add_events(load: Load, plan: DataFrame, members: Members) -> DataFrame:
-    last_id = load.read(EVENTS).agg(F.max("id")).first()[0] if EVENTS in load else None
-    accepted = accepted_rows(plan, EVENT_FIELDS, keep=["description", *SOURCES])
-    events = encode(accepted, members).select("time_stamp", "title", "description", *KEYS)
-    return load.append(EVENTS, number_events(events, after=last_id or 0))
+def _append_keyed(load: Load, table: str, rows: DataFrame) -> DataFrame:
+    last_id, written = _last_id(load, table), Observation()
+    added = load.append(table, rows.observe(written, F.count("*").alias("rows")))
+    load.set_properties(table, last_id=last_id + written.get["rows"])
+    return added
 
 
 def _dimension_checks(members: Members) -> dict[str, DataFrame]:

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from orbitmart.functions.times import MINUTE, SECOND, to_micros, week_of
 from orbitmart.operators.checks import key_violations, require_none
-from orbitmart.operators.conversion import Field, Need, accepted_rows, refused_rows
-from orbitmart.operators.numbering import number_wide_rows
+from orbitmart.operators.conversion import Field, Need, accepted_rows, convert
+from orbitmart.operators.numbering import number_rows
 from orbitmart.operators.rows import filter_present, purge_header_rows
 from orbitmart.operators.sampling import sample_per_group
 from orbitmart.operators.sequences import resample, summarize_runs, with_previous
 from orbitmart.operators.statistics import sigma_clip
-from orbitmart.plans.quarantine import replace_screened
+from orbitmart.plans.quarantine import store_screened
+from orbitmart.plans.staging import drop_with_records, unapplied_files
+from orbitmart.sources.deliveries import delivered_records
+from orbitmart.sources.feeds import TELEMETRY
 from orbitmart.sources.warehouse import Load
 
 # The mission's main target, as the telemetry spells it.
@@ -50,24 +53,31 @@ def altitude_series(
     and text columns to ``keep`` follow.
     """
     typed = accepted_rows(_measured(telemetry, target), [TIME, ALTITUDE, *fields], keep)
-    weekly = typed.withColumns(week_of("time_stamp", iso_year))
-    return weekly.selectExpr("time_stamp", "year", "week", "* EXCEPT (time_stamp, year, week)")
+    return _by_week(typed, iso_year)
 
 
 def store_series(
     load: Load, telemetry: DataFrame, target: str = TARGET, strict: bool = False
 ) -> DataFrame:
-    """Store the altitude series as a snapshot, and quarantine the readings it cannot use."""
-    judged = _measured(telemetry, target).select("sclk", "target", "alt_t")
-    refused = refused_rows(judged, [TIME, ALTITUDE])
-    return replace_screened(load, SERIES, altitude_series(telemetry, target), refused, strict)
+    """Store the altitude series as a snapshot, and quarantine whole the readings it cannot use."""
+    drop_with_records(load, SERIES)
+    series = _append_series(load, telemetry, target, strict)
+    load.set_properties(SERIES, target=target)
+    return series
+
+
+def extend_series(load: Load, files: DataFrame) -> DataFrame:
+    """Append the samples of the delivered files that are new to the series, and return them."""
+    target = load.properties(SERIES)["target"]
+    records = delivered_records(unapplied_files(load, SERIES, files, TELEMETRY), TELEMETRY)
+    return _append_series(load, records, target, strict=False)
 
 
 def store_keyed_readings(load: Load, telemetry: DataFrame) -> DataFrame:
     """Store every reading that has a valid time, with an ``id`` in the order of time and target."""
     timed = accepted_rows(telemetry, [TIME], keep=telemetry.columns)
     # The hash orders readings of one time and target, so that each gets the same id on every run.
-    numbered = number_wide_rows(timed, "time_stamp", ["target", F.xxhash64(*telemetry.columns)])
+    numbered = number_rows(timed, ["time_stamp", "target", F.xxhash64(*telemetry.columns)])
     readings = load.replace(KEYED_READINGS, numbered)
     require_none({"reading id is not a key": key_violations(readings, "id")})
     return readings
@@ -161,5 +171,16 @@ def density_falloff(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def _append_series(load: Load, telemetry: DataFrame, target: str, strict: bool) -> DataFrame:
+    typed, refused = convert(_measured(telemetry, target), [TIME, ALTITUDE])
+    series = _by_week(typed, iso_year=False)
+    return store_screened(load, SERIES, lambda: load.append(SERIES, series), refused, strict)
+
+
+def _by_week(typed: DataFrame, iso_year: bool) -> DataFrame:
+    weekly = typed.withColumns(week_of("time_stamp", iso_year))
+    return weekly.selectExpr("time_stamp", "year", "week", "* EXCEPT (time_stamp, year, week)")
+
+
 def _measured(telemetry: DataFrame, target: str) -> DataFrame:
     return filter_present(purge_header_rows(telemetry, "sclk"), "target", target, "alt_t")

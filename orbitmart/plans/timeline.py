@@ -7,14 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitmart.models.naive_bayes import NaiveBayes
+from orbitmart.operators.conversion import accepted_rows
 from orbitmart.operators.dimensions import Members, decode, filter_by_member
 from orbitmart.operators.numbering import sort_into_ranges
-from orbitmart.plans.star import EVENT_TYPES, EVENTS, TARGETS, TEAMS, event_text
+from orbitmart.plans.star import (
+    EVENT_FIELDS,
+    EVENT_TYPES,
+    EVENTS,
+    TARGETS,
+    TEAMS,
+    event_text,
+    number_events,
+)
 from orbitmart.search.analysis import Analyzer
 from orbitmart.search.index import SearchIndex
 from orbitmart.search.matching import matching_documents, phrase_hits, search_terms, term_hits
 from orbitmart.session import materialize
-from orbitmart.sources.warehouse import Load, Snapshot
+from orbitmart.sources.warehouse import Load, MissingTableError, Snapshot
 
 # The mission's main target, as the plan spells it.
 TARGET = "Enceladus"
@@ -22,48 +31,74 @@ TARGET = "Enceladus"
 PROPOSED_TYPES = "proposed_event_types"
 PROPOSAL_ACCURACY = "proposed_event_types_accuracy"
 
+_COLUMNS = ["id", "title", "description", "time_stamp"]
+_COLUMNS += ["date(time_stamp) AS date", "event_type AS event"]
+
 
 def timeline_table(target: str = TARGET) -> str:
+    """The name that a target's timeline gets unless it is given another."""
     return re.sub(r"\W", "_", f"{target.lower()}_events")
 
 
-def timeline_index(target: str = TARGET) -> SearchIndex:
-    return SearchIndex(f"{timeline_table(target)}_index")
+def timeline_index(table: str) -> SearchIndex:
+    return SearchIndex(f"{table}_index")
+
+
+def timelines(snapshot: Snapshot) -> dict[str, str]:
+    """The stored timelines' tables and their targets."""
+    targets = {name: snapshot.properties(name).get("timeline_of") for name in snapshot.names()}
+    return {table: target for table, target in targets.items() if target is not None}
 
 
-def store_timeline(load: Load, analyzer: Analyzer, target: str = TARGET) -> DataFrame:
+def store_timeline(
+    load: Load, analyzer: Analyzer, target: str = TARGET, table: str | None = None
+) -> DataFrame:
     """Store one target's events from the star in time order, with search vectors and their index.
 
-    Events without a type are left out.
+    Events without a type are left out. The timeline replaces only an earlier one of the same
+    target: if its name is taken by any other table, pass another as ``table``.
     """
-    events = filter_by_member(load.read(EVENTS), TARGETS.key, load.read(TARGETS.table), target)
-    typed = decode(events, {EVENT_TYPES: load.read(EVENT_TYPES.table)}, required=[EVENT_TYPES])
-    listed = typed.selectExpr(
-        "id",
-        "title",
-        "description",
-        "time_stamp",
-        "date(time_stamp) AS date",
-        "event_type AS event",
-    )
-    ordered = sort_into_ranges(listed, ["time_stamp", "id"])
-    table, index = timeline_table(target), timeline_index(target)
-    timeline = load.replace(table, ordered.withColumn("search", analyzer.vector(event_text())))
-    index.build(load, timeline, analyzer)
-    for name in (table, index.table, index.ids_table):
-        load.set_properties(name, derived_from=EVENTS)
+    table = _free_name(load, target, table)
+    events = sort_into_ranges(_listed(load, load.read(EVENTS), target), ["time_stamp", "id"])
+    timeline, index = _store(load, table, events, analyzer, target), timeline_index(table)
+    keyed = {*load.properties(EVENTS).get("keyed_tables", []), table, index.table, index.ids_table}
+    load.set_properties(EVENTS, keyed_tables=sorted(keyed))
     return timeline
 
 
+def store_timeline_from_plan(
+    load: Load, plan: DataFrame, analyzer: Analyzer, target: str = TARGET, table: str | None = None
+) -> DataFrame:
+    """``store_timeline`` without a star. Only the target's rows are read, and they get own ids."""
+    table = _free_name(load, target, table)
+    own = plan.where((F.col(TARGETS.source) == target) & F.col(EVENT_TYPES.source).isNotNull())
+    typed = accepted_rows(own, EVENT_FIELDS, keep=["description", EVENT_TYPES.source])
+    events = number_events(typed.withColumnRenamed(EVENT_TYPES.source, EVENT_TYPES.label))
+    return _store(load, table, events.selectExpr(_COLUMNS), analyzer, target)
+
+
+def extend_timelines(load: Load, new_events: DataFrame) -> None:
+    """Add events that have just joined the star to the star's timelines and their indexes."""
+    for table, target in timelines(load).items():
+        if table in load.properties(EVENTS).get("keyed_tables", []):
+            index = timeline_index(table)
+            events = sort_into_ranges(_listed(load, new_events, target), ["time_stamp", "id"])
+            search = index.analyzer(load).vector(event_text())
+            index.add(load, load.append(table, events.withColumn("search", search)))
+
+
 def search_timeline(snapshot: Snapshot, searches: DataFrame, target: str = TARGET) -> DataFrame:
     """The timeline's events that each search finds through the index, in any of the three modes."""
-    index = timeline_index(target)
+    table = {target: table for table, target in timelines(snapshot).items()}.get(target)
+    if table is None:
+        raise MissingTableError(f"There is no timeline of {target}.")
+    index = timeline_index(table)
     terms = materialize(search_terms(searches, index.analyzer(snapshot)))
     postings = index.read_for(snapshot, terms)
     hits = term_hits(postings, terms).unionByName(
         phrase_hits(postings, terms), allowMissingColumns=True
     )
-    events = snapshot.read(timeline_table(target)).drop("search")
+    events = snapshot.read(table).drop("search")
     return hits.join(events, "id").select("search_id", *events.columns)
 
 
@@ -111,3 +146,26 @@ def store_proposed_types(
     )
     load.replace(PROPOSAL_ACCURACY, accuracy)
     return proposals
+
+
+def _listed(snapshot: Snapshot, events: DataFrame, target: str) -> DataFrame:
+    own = filter_by_member(events, TARGETS.key, snapshot.read(TARGETS.table), target)
+    types = {EVENT_TYPES: snapshot.read(EVENT_TYPES.table)}
+    return decode(own, types, required=types).selectExpr(_COLUMNS)
+
+
+def _free_name(snapshot: Snapshot, target: str, table: str | None) -> str:
+    table = table or timeline_table(target)
+    index = timeline_index(table)
+    wanted = {name.lower() for name in (table, index.table, index.ids_table)}
+    taken = wanted.intersection(map(str.lower, [EVENTS, *snapshot.names()]))
+    if taken and timelines(snapshot).get(table) != target:
+        raise ValueError(f"The timeline of {target} needs another name: {min(taken)} is taken.")
+    return table
+
+
+def _store(load: Load, table: str, events: DataFrame, analyzer: Analyzer, target: str) -> DataFrame:
+    timeline = load.replace(table, events.withColumn("search", analyzer.vector(event_text())))
+    load.set_properties(table, timeline_of=target)
+    timeline_index(table).build(load, timeline, analyzer)
+    return timeline

@@ -7,8 +7,6 @@ from orbitmart.plans import flybys, telemetry, timeline
 from orbitmart.plans.flybys import WEEK
 from orbitmart.plans.impacts import timed_impacts
 from orbitmart.queries.inputs import main_series
-from orbitmart.sources.deliveries import delivered_records
-from orbitmart.sources.feeds import TELEMETRY
 from orbitmart.sources.tables import read_table
 from orbitmart.sources.warehouse import Warehouse
 
@@ -59,10 +57,9 @@ def refresh_flybys(spark: SparkSession, folder: str) -> DataFrame:
     """The stored flybys after late telemetry files were applied, and how each week changed."""
     warehouse = Warehouse.scratch(spark)
     with warehouse.load() as load:
-        flybys.store_flybys(load, main_series(spark, folder))
-    late = delivered_records(read_table(spark, folder, "feed_files"), TELEMETRY)
+        flybys.store_flybys(load, telemetry.store_series(load, read_table(spark, folder, "inms")))
     with warehouse.load() as load:
-        return flybys.refresh_flybys(load, telemetry.altitude_series(late))
+        return flybys.refresh_flybys(load, read_table(spark, folder, "feed_files"))
 
 
 def fill_flyby_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,10 +17,10 @@ def upsert_impacts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored impacts after delivered records were applied, with each winner's file."""
     warehouse = Warehouse.scratch(spark)
     with warehouse.load() as load:
-        impacts.store_correctable_impacts(load, read_table(spark, folder, "cda"))
+        impacts.store_impacts(load, read_table(spark, folder, "cda"))
     with warehouse.load() as load:
-        impacts.apply_corrections(load, read_table(spark, folder, "feed_files"))
-    return warehouse.read(impacts.CORRECTED_IMPACTS).drop("received_at", "record_number")
+        corrected = impacts.apply_corrections(load, read_table(spark, folder, "feed_files"))
+    return corrected.drop("impact_key")
 
 
 def impact_altitudes(spark: SparkSession, folder: str) -> DataFrame:

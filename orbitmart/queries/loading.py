@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitmart.operators.rows import count_by_origin, stack
-from orbitmart.plans.build import rebuild_plan_layers
+from orbitmart.plans.build import build_from_rows, rebuild_plan_layers, refresh_warehouse, relations
+from orbitmart.plans.sql_names import column_counts, publish_to_sql, sql_name
 from orbitmart.plans.staging import stage_deliveries
 from orbitmart.plans.telemetry import SERIES, altitude_series
+from orbitmart.queries.inputs import english, staged_feeds
 from orbitmart.sources.deliveries import delivered_records, load_report
-from orbitmart.sources.feeds import DUST, PLAN, TELEMETRY
+from orbitmart.sources.feeds import DUST, FEEDS, PLAN, TELEMETRY
 from orbitmart.sources.tables import read_table, table_path
 from orbitmart.sources.warehouse import Warehouse
 
@@ -64,3 +66,21 @@ def materialized_view(spark: SparkSession, folder: str) -> DataFrame:
     return count_by_origin(
         {"stale_rows": stale.select("year", "week"), "fresh_rows": fresh.select("year", "week")}
     )
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """How each relation of a built warehouse changes when the delivered files are applied."""
+    return refresh_warehouse(_built(spark, folder), read_table(spark, folder, "feed_files"))
+
+
+def warehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns and counts of a built warehouse's relations, as read by their SQL names."""
+    snapshot = _built(spark, folder).snapshot()
+    tables = publish_to_sql(snapshot)
+    return column_counts({sql_name(table): tables[table] for table in relations(snapshot)})
+
+
+def _built(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse, feeds = Warehouse.scratch(spark), dict(zip(FEEDS, staged_feeds(spark, folder)))
+    build_from_rows(warehouse, feeds, english(spark, folder))
+    return warehouse

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitmart.plans import schedule
+from orbitmart.plans import history, schedule
 from orbitmart.sources.deliveries import delivered_records
 from orbitmart.sources.feeds import PLAN
 from orbitmart.sources.tables import read_table
+from orbitmart.sources.warehouse import Warehouse
 
 
 def schedule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +37,10 @@ def plan_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
     return schedule.revisions(read_table(spark, folder, "master_plan"), records).select(
         "file_id", "start_time_utc", "request_name", "title", "counterparts", "status"
     )
+
+
+def plan_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each planned activity, with the period in which it was current."""
+    plan, files = read_table(spark, folder, "master_plan"), read_table(spark, folder, "feed_files")
+    with Warehouse.scratch(spark).load() as load:
+        return history.store_history(load, plan, files)

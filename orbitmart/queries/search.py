@@ -25,9 +25,9 @@ def searchable_timeline(
     spark: SparkSession, folder: str, target: str = timeline.TARGET
 ) -> DataFrame:
     """One target's planned events with date, type and search vector, as stored and indexed."""
+    plan = read_table(spark, folder, "master_plan")
     with Warehouse.scratch(spark).load() as load:
-        star.store_star(load, read_table(spark, folder, "master_plan"))
-        events = timeline.store_timeline(load, english(spark, folder), target)
+        events = timeline.store_timeline_from_plan(load, plan, english(spark, folder), target)
     return events.withColumn("search", format_vector("search"))
 
 
@@ -158,7 +158,7 @@ def event_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def related_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """For each lexeme, the five that are used most like it."""
+    """For each lexeme that ever has a neighbour, the five found to be used most like it."""
     return word_similarity.related_terms(event_documents(spark, folder), english(spark, folder))
 
 

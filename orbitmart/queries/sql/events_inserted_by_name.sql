@@ -1,5 +1 @@
-SELECT * FROM known_events WHERE false
-UNION ALL BY NAME
-SELECT description, title, time_stamp, row_number()
-    OVER (ORDER BY time_stamp, md5(title), md5(description)) AS id
-FROM accepted_plan
+SELECT * EXCLUDE (event_type, spass_type, target, team, request) FROM star_events

@@ -1 +1 @@
-SELECT sclk, target, alt_t FROM inms WHERE sclk IS NOT NULL AND sclk <> 'sclk'
+SELECT * FROM inms WHERE sclk IS NOT NULL AND sclk <> 'sclk'

@@ -1 +1 @@
-SELECT id, if(title <> '', title, 'Event ' || id) AS title FROM stored_events
+SELECT * REPLACE (if(title <> '', title, 'Event ' || id) AS title) FROM known_events

@@ -1,6 +1,8 @@
 WITH listed AS (
-    SELECT id, title, description, time_stamp, time_stamp::DATE AS date, event_type AS event
-    FROM star_events WHERE target = 'Enceladus' AND event_type IS NOT NULL
+    SELECT row_number()
+            OVER (ORDER BY time_stamp, md5(title), md5(description), library_definition) AS id,
+        title, description, time_stamp, time_stamp::DATE AS date, library_definition AS event
+    FROM accepted_plan WHERE target = 'Enceladus' AND library_definition IS NOT NULL
 ), entries AS (
     SELECT id, lexeme, lexeme || ':' || string_agg(place, ',' ORDER BY place) AS entry
     FROM (

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orbitmart.functions.parsing import parse
 from orbitmart.functions.times import week_of
@@ -9,9 +10,10 @@ from orbitmart.operators import dimensions, extremes, rows
 from orbitmart.operators.conversion import accepted_rows
 from orbitmart.operators.numbering import number_rows
 from orbitmart.plans import flybys, impacts, star, telemetry
+from orbitmart.plans.sql_names import publish_to_sql
 from orbitmart.queries.inputs import event_documents, main_series, stored_members
 from orbitmart.sources.feeds import DUST
-from orbitmart.sources.tables import read_table
+from orbitmart.sources.tables import SCHEMAS, read_table
 from orbitmart.sources.warehouse import Warehouse
 
 
@@ -29,22 +31,20 @@ def stored_query_result(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def events_inserted_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    """The plan's events in an empty fact table, inserted in another column order without keys."""
+    """The plan's events in a declared fact table, inserted by column name with generated ids."""
     plan = read_table(spark, folder, "master_plan")
-    accepted = accepted_rows(plan, star.EVENT_FIELDS, keep=["description"])
-    keyed = star.number_events(accepted)
+    accepted = accepted_rows(plan, star.EVENT_FIELDS, keep=["description", *star.SOURCES])
     with Warehouse.scratch(spark).load() as load:
-        load.replace(star.EVENTS, read_table(spark, folder, "stored_events").limit(0))
-        return load.append(star.EVENTS, keyed.select("description", "title", "time_stamp", "id"))
+        members = star.store_dimensions(load, plan)
+        load.declare(star.EVENTS, StructType.fromDDL(SCHEMAS["stored_events"]))
+        return star.insert_events(load, dimensions.encode(accepted, members))
 
 
-def series_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored altitude series, read by its name through SQL."""
-    warehouse = Warehouse.scratch(spark)
-    with warehouse.load() as load:
-        load.replace(telemetry.SERIES, main_series(spark, folder))
-    warehouse.register_views()
-    return spark.table(telemetry.SERIES)
+def impacts_by_qualified_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored impacts, read through SQL as ``cda.impacts``."""
+    with Warehouse.scratch(spark).load() as load:
+        impacts.store_impacts(load, read_table(spark, folder, "cda"))
+    return publish_to_sql(load)[impacts.IMPACTS]
 
 
 def renamed_dust_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +61,7 @@ def measured_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_without_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The telemetry without its repeated header lines and blank rows."""
-    readings = read_table(spark, folder, "inms").select("sclk", "target", "alt_t")
-    return rows.purge_header_rows(readings, "sclk")
+    return rows.purge_header_rows(read_table(spark, folder, "inms"), "sclk")
 
 
 def impact_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,10 +79,10 @@ def unnamed_flybys(spark: SparkSession, folder: str) -> DataFrame:
 
 def retitled_events(spark: SparkSession, folder: str) -> DataFrame:
     """Stored events after an update that gives the untitled ones a title made from their id."""
-    events = read_table(spark, folder, "stored_events").select("id", "title")
+    events = read_table(spark, folder, "stored_events")
+    title = F.expr("nvl(nullif(title, ''), 'Event ' || id)")
     with Warehouse.scratch(spark).load() as load:
-        load.replace(star.EVENTS, events)
-        return load.update(star.EVENTS, title=F.expr("nvl(nullif(title, ''), 'Event ' || id)"))
+        return load.replace(star.EVENTS, events.withColumn("title", title))
 
 
 def events_with_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,8 +99,8 @@ def distinct_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The plan's requests as a dimension, numbered in code point order with null last."""
-    plan = read_table(spark, folder, "master_plan")
-    return dimensions.new_members(plan, [star.REQUESTS])[star.REQUESTS]
+    labels = dimensions.distinct_labels(read_table(spark, folder, "master_plan"), [star.REQUESTS])
+    return dimensions.number_labels(labels, {star.REQUESTS: 0})[star.REQUESTS]
 
 
 def weekly_minima(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitmart.operators.dimensions import decode
 from orbitmart.operators.rows import count_by_origin, stack
-from orbitmart.plans import star
+from orbitmart.plans import staging, star
 from orbitmart.queries.inputs import english
 from orbitmart.sources.feeds import FEEDS
 from orbitmart.sources.tables import read_table, stream_table
 from orbitmart.sources.warehouse import Warehouse
 from orbitmart.streaming import ingest, monitors
+from orbitmart.streaming.partitions import PERIOD
 
 
 def stream_file_ingest(
@@ -19,7 +20,7 @@ def stream_file_ingest(
     warehouse = warehouse or Warehouse.scratch(spark)
     ingest.ingest_files(stream_table(spark, folder, "feed_files"), warehouse).awaitTermination()
     tables = warehouse.snapshot()
-    files = tables.read(ingest.RECEIVED_FILES)
+    files = tables.read(staging.RECEIVED)
     counted = {
         "files_loaded": files.where("status = 'ok'"),
         "files_rejected": files.where("status != 'ok'"),
@@ -50,7 +51,7 @@ def stream_closest_approaches(
     warehouse = warehouse or Warehouse.scratch(spark)
     telemetry = stream_table(spark, folder, "inms")
     monitors.track_closest_approaches(telemetry, warehouse).awaitTermination()
-    return warehouse.read(monitors.WEEKLY_LOWS).select(
+    return warehouse.read(monitors.weekly_lows_table()).select(
         "year", "week", "altitude", "nadir", "sample_count", "tied_count"
     )
 
@@ -61,7 +62,7 @@ def stream_impact_dedupe(
     """Each distinct typed impact of the streamed dust feed."""
     warehouse = warehouse or Warehouse.scratch(spark)
     ingest.store_distinct_impacts(stream_table(spark, folder, "cda"), warehouse).awaitTermination()
-    return warehouse.read(ingest.DISTINCT_IMPACTS)
+    return warehouse.read(ingest.DISTINCT_IMPACTS).drop("hash", PERIOD)
 
 
 def stream_impact_bursts(
@@ -70,7 +71,7 @@ def stream_impact_bursts(
     """The bursts of three or more impacts of one class in the streamed dust feed."""
     warehouse = warehouse or Warehouse.scratch(spark)
     monitors.detect_bursts(stream_table(spark, folder, "cda"), warehouse).awaitTermination()
-    return warehouse.read(monitors.IMPACT_BURSTS)
+    return warehouse.read(monitors.IMPACT_BURSTS).drop(PERIOD)
 
 
 def stream_dust_with_altitude(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orbitmart.functions.text import is_one_of
 from orbitmart.search.analysis import Analyzer
-from orbitmart.session import concurrently
+from orbitmart.session import concurrently, shuffle_width
 from orbitmart.sources.warehouse import Load, Snapshot
 
 # Up to this many lexemes are handed to the scan as constants. More would touch every bucket anyway.
@@ -44,11 +44,17 @@ class SearchIndex:
     def ids_table(self) -> str:
         return f"{self.table}_ids"
 
-    def build(self, load: Load, vectors: DataFrame, analyzer: Analyzer, buckets: int = 16) -> None:
-        """Index the ``search`` vectors that ``analyzer`` made, replacing an earlier index."""
+    def build(
+        self, load: Load, vectors: DataFrame, analyzer: Analyzer, buckets: int | None = None
+    ) -> None:
+        """Index the ``search`` vectors that ``analyzer`` made, replacing an earlier index.
+
+        By default there is a bucket for each shuffle partition, so they grow with the data.
+        """
+        buckets = buckets or shuffle_width(vectors)
         concurrently(
             load.spark,
-            lambda: load.replace(self.table, _laid_out(vectors, buckets), ["bucket"]),
+            lambda: load.replace(self.table, _laid_out(vectors, buckets), "bucket"),
             lambda: load.replace(self.ids_table, vectors.select("id")),
         )
         load.set_properties(self.table, buckets=buckets, analyzer=analyzer.to_settings())
@@ -56,12 +62,15 @@ class SearchIndex:
     def extend(self, load: Load, documents: DataFrame) -> None:
         """Add the documents whose ids are not indexed yet. Stored postings are not touched."""
         unseen = documents.join(load.read(self.ids_table), "id", "left_anti")
-        vectors = search_vectors(unseen, self.analyzer(load))
+        self.add(load, search_vectors(unseen, self.analyzer(load)))
+
+    def add(self, load: Load, vectors: DataFrame) -> None:
+        """Add the ``search`` vectors of documents that are known to be new."""
         buckets = load.properties(self.table)["buckets"]
         concurrently(
             load.spark,
             lambda: load.append(self.table, _laid_out(vectors, buckets)),
-            lambda: load.append(self.ids_table, unseen.select("id")),
+            lambda: load.append(self.ids_table, vectors.select("id")),
         )
 
     def analyzer(self, snapshot: Snapshot) -> Analyzer:

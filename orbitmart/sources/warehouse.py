@@ -8,16 +8,13 @@ job that stops before it has changed nothing and can simply be run again.
 
 import json
 import threading
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
+from weakref import WeakValueDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orbitmart.operators.joins import splittable, with_match, without_match
-from orbitmart.operators.numbering import sort_into_ranges
 from orbitmart.operators.rows import conform
 from orbitmart.session import configure, scratch_path
 from orbitmart.sources.folders import Folder, NewFolders
@@ -25,11 +22,7 @@ from orbitmart.sources.folders import Folder, NewFolders
 _MANIFESTS = "_manifests"
 # Named like a partition, so that Spark reads partitioned folders of several loads as one table.
 _LOAD_FOLDER = "load=v"
-_PUBLISHING = threading.Lock()
-
-
-class ConflictError(RuntimeError):
-    """Another load changed the same table first. Nothing was stored; run the job again."""
+_TURNS: WeakValueDictionary = WeakValueDictionary()
 
 
 class MissingTableError(LookupError):
@@ -43,7 +36,8 @@ class Snapshot:
         self.spark = spark
         self._folder = folder
         self._tables = dict(manifest["tables"])
-        self._batches = dict(manifest["batches"])
+        # How far each stream has come. It is published together with the stream's changes.
+        self.streams = dict(manifest["streams"])
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -51,17 +45,21 @@ class Snapshot:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, table: str) -> DataFrame:
-        return self._scan(table, self._entry(table)["paths"])
+    def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """A table, or only some of its partitions, in which case the others are not even listed."""
+        paths = self._entry(table)["paths"]
+        if partitions is not None:
+            paths = [path for path in paths if _partition_of(path) in partitions]
+        return self._scan(table, paths)
+
+    def folders(self, table: str) -> list[str]:
+        """The locations that hold a table's files."""
+        return [self._locate(path) for path in self._entry(table)["paths"]]
 
     def properties(self, table: str) -> dict:
         """What the job that wrote the table has noted about it."""
         return self._entry(table)["properties"]
 
-    def has_applied(self, source: str, batch: int) -> bool:
-        """Whether this batch of a source is already part of the tables."""
-        return self._batches.get(source, -1) >= batch
-
     def _entry(self, table: str) -> dict:
         if table not in self:
             raise MissingTableError(f"There is no table {table} in {self._folder.location}.")
@@ -71,7 +69,7 @@ class Snapshot:
         entry = self._tables[table]
         schema = StructType.fromJson(entry["schema"])
         reader = self.spark.read.schema(schema)
-        if not entry["partition_by"]:
+        if not (entry["partition_by"] and paths):
             return reader.parquet(*map(self._locate, paths))
         reader = reader.option("basePath", self._locate(table))
         return reader.parquet(*map(self._locate, paths)).select(schema.names)
@@ -88,151 +86,78 @@ class Load(Snapshot):
 
     def __init__(self, spark: SparkSession, folder: Folder, manifest: dict):
         super().__init__(spark, folder, manifest)
-        self._started_from = manifest
         self._written = NewFolders(folder)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Create or replace a table, and return it as stored."""
-        folder = self._write(table, rows, partition_by)
-        return self._define(table, rows.schema, folder, partition_by)
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Create or replace a table, and return it as stored. Partitions are non-null integers."""
+        paths = self._write(table, rows, partition_by)
+        return self._define(table, rows.schema, paths, partition_by)
 
-    def drop(self, *tables: str) -> None:
-        """Forget tables, and those whose property ``derived_from`` names them. Files stay."""
-        for table, entry in list(self._tables.items()):
-            if table in tables or entry["properties"].get("derived_from") in tables:
-                del self._tables[table]
+    def declare(self, table: str, schema: StructType) -> DataFrame:
+        """Create or replace a table that has no rows yet."""
+        return self._define(table, schema, [], None)
 
     def adopt(self, table: str, path: str, schema: StructType) -> DataFrame:
         """Start a table from existing Parquet files, which are neither copied nor ever changed."""
-        return self._define(table, schema, Folder(self.spark, path).location, ())
+        return self._define(table, schema, [Folder(self.spark, path).location], None)
 
-    def append(self, table: str, rows: DataFrame, add_columns: bool = False) -> DataFrame:
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        replacing: Collection[int] = (),
+        add_columns: bool = False,
+    ) -> DataFrame:
         """Add rows to a table, or create it, and return the added rows as stored.
 
-        Columns are matched by name and cast to the table's types; omitted ones are null. Unknown
-        ones are an error, unless ``add_columns`` lets them join the table as null in older rows.
+        The rows take the place of the stored partitions in ``replacing``. Columns are matched by
+        name and cast to the table's types; omitted ones are null. Unknown ones are an error, unless
+        ``add_columns`` lets them join the table as null in older rows.
         """
         if table not in self:
-            return self.replace(table, rows)
+            return self.replace(table, rows, partition_by)
         entry = self._tables[table]
-        schema = StructType.fromJson(entry["schema"])
+        schema, kept = StructType.fromJson(entry["schema"]), entry["paths"]
         if add_columns:
             added = [field for field in rows.schema if field.name not in schema.names]
             schema = StructType([*schema, *added])
-        folder = self._write(table, conform(rows, schema), entry["partition_by"])
-        self._amend(table, schema=schema.jsonValue(), paths=[*entry["paths"], folder])
-        return self._scan(table, [folder])
+        if replacing:
+            kept = [path for path in kept if _partition_of(path) not in replacing]
+        paths = self._write(table, conform(rows, schema), entry["partition_by"])
+        self._tables[table] = entry | {"schema": schema.jsonValue(), "paths": kept + paths}
+        return self._scan(table, paths)
 
-    def update(self, table: str, **values: Column) -> DataFrame:
-        """Recompute columns on every row from that row's other values."""
-        return self._rewrite(table, self.read(table).withColumns(values))
-
-    def delete(self, table: str, condition: Column) -> DataFrame:
-        """Drop the rows for which the condition is true. Those for which it is null stay."""
-        return self._rewrite(table, self.read(table).where(~F.coalesce(condition, F.lit(False))))
-
-    def merge(
-        self,
-        table: str,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        """Upsert by key, null matching null. Only the files that hold a changed key are rewritten.
-
-        ``combine`` receives the changes together with the stored rows of the same keys, and
-        returns the rows to store for those keys.
-        """
-        if table not in self:
-            self.replace(table, combine(changes))
-            return
-        with self._set_down(changes) as changes:
-            changed = splittable(changes.select(*keys).distinct())
-            hit, untouched = self._files_by_match(table, changed)
-            if not hit:
-                self.append(table, combine(changes))
-                return
-            old = self._scan(table, sorted(hit))
-            both = with_match(old, changed, keys).unionByName(changes, allowMissingColumns=True)
-            merged = without_match(old, changed, keys).unionByName(combine(both))
-            self._rewrite(table, merged, keep=untouched)
-
-    def compact(self, table: str, order: Sequence[str] = ()) -> DataFrame:
-        """Rewrite a table that many small appends have built into files of a healthy size."""
-        rows = self.read(table)
-        layout = [*self._entry(table)["partition_by"], *order]
-        arranged = sort_into_ranges(rows, layout) if layout else rows.hint("rebalance")
-        return self._rewrite(table, arranged)
+    def drop(self, *tables: str) -> None:
+        """Forget those of the tables that exist. Their files stay."""
+        for table in tables:
+            self._tables.pop(table, None)
 
     def set_properties(self, table: str, **properties) -> None:
         """Note plain values with a table. They stay until the table is replaced."""
-        self._amend(table, properties=self.properties(table) | properties)
+        noted = self.properties(table) | properties
+        self._tables[table] = self._tables[table] | {"properties": noted}
 
-    def mark_applied(self, source: str, batch: int) -> None:
-        """Record, together with the changes, which batch of which source they came from."""
-        self._batches[source] = batch
-
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         if not table.isidentifier() or table.startswith("_"):
             raise ValueError(f"{table!r} is not a plain table name.")
         folder = self._written.add(f"{table}/{_LOAD_FOLDER}")
-        rows.write.partitionBy(*partition_by).parquet(self._locate(folder))
-        return folder
-
-    @contextmanager
-    def _set_down(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Store rows for the length of a block, so that they are computed once and have a size."""
-        temporary = NewFolders(self._folder)
-        path = self._locate(temporary.add(f"_changes/{_LOAD_FOLDER}"))
-        try:
-            rows.write.parquet(path)
-            yield self.spark.read.schema(rows.schema).parquet(path)
-        finally:
-            temporary.discard()
-
-    def _files_by_match(self, table: str, keys: DataFrame) -> tuple[set[str], set[str]]:
-        """A table's files that hold one of the keys, and its other files."""
-        stored = self.read(table)
-        located = stored.select(*keys.columns, "_metadata.file_path")
-        matches = with_match(located, keys, keys.columns).select("file_path").distinct()
-        hit = {self._relative(file) for (file,) in matches.collect()}
-        return hit, set(map(self._relative, stored.inputFiles())) - hit
-
-    def _rewrite(self, table: str, rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
-        """Put rows in place of all of a table's files but those to ``keep``."""
-        self._amend(table, paths=sorted(keep))
-        return self.append(table, rows)
-
-    def _amend(self, table: str, **changes) -> None:
-        self._tables[table] = self._entry(table) | changes
-
-    def _relative(self, url: str) -> str:
-        """The manifest's name for a file. Spark reports files as escaped URLs in two spellings."""
-        return unquote(url).replace(":///", ":/", 1).removeprefix(f"{self._folder.location}/")
+        rows.write.parquet(self._locate(folder), partitionBy=partition_by)
+        if not partition_by:
+            return [folder]
+        return [f"{folder}/{name}" for name in sorted(self._folder.names(folder)) if "=" in name]
 
     def _define(
-        self, table: str, schema: StructType, path: str, partition_by: Sequence[str]
+        self, table: str, schema: StructType, paths: list[str], partition_by: str | None
     ) -> DataFrame:
         self._tables[table] = {
             "schema": schema.jsonValue(),
-            "partition_by": list(partition_by),
-            "paths": [path],
+            "partition_by": partition_by,
+            "paths": paths,
             "properties": {},
         }
         return self.read(table)
 
-    def _applied_to(self, latest: dict) -> dict:
-        """The latest manifest with this load's changes, unless another load got there first."""
-        manifest = {}
-        for section, after in (("tables", self._tables), ("batches", self._batches)):
-            before, current = self._started_from[section], latest[section]
-            changed = {name for name in before | after if before.get(name) != after.get(name)}
-            if clashes := [name for name in changed if current.get(name) != before.get(name)]:
-                raise ConflictError(f"Another load has changed {', '.join(sorted(clashes))}.")
-            merged = current | {name: after.get(name) for name in changed}
-            manifest[section] = {name: entry for name, entry in merged.items() if entry is not None}
-        return manifest
-
 
 class Warehouse:
     """A folder of named tables. One application at a time may write to it; any number may read."""
@@ -241,6 +166,7 @@ class Warehouse:
         self.spark = configure(spark)
         self._folder = Folder(spark, location)
         self.location = self._folder.location
+        self._turn = _TURNS.setdefault(self.location, threading.RLock())
         published = [name for name in self._folder.names(_MANIFESTS) if name.endswith(".json")]
         self._version = max((int(name.removesuffix(".json")) for name in published), default=0)
 
@@ -257,25 +183,22 @@ class Warehouse:
         """A table as it is now. Later loads do not change the returned DataFrame."""
         return self.snapshot().read(table)
 
-    def register_views(self, *tables: str) -> None:
-        """Make the given tables, or all, readable by name in ``spark.sql``."""
-        snapshot = self.snapshot()
-        for table in tables or snapshot.names():
-            snapshot.read(table).createOrReplaceTempView(table)
-
     @contextmanager
     def load(self) -> Iterator[Load]:
-        """Collect changes and publish them on leaving the block. An exception stores nothing."""
-        load = Load(self.spark, self._folder, self._latest()[1])
-        try:
-            yield load
-        except Exception:
-            load._written.discard()
-            raise
-        with _PUBLISHING:
-            version, latest = self._latest()
-            manifest = json.dumps(load._applied_to(latest))
-            self._folder.create_text(_manifest_name(version + 1), manifest)
+        """Collect changes and publish them on leaving the block. An exception stores nothing.
+
+        The loads of an application, such as the batches of several streams, take turns.
+        """
+        with self._turn:
+            version, manifest = self._latest()
+            load = Load(self.spark, self._folder, manifest)
+            try:
+                yield load
+            except Exception:
+                load._written.discard()
+                raise
+            manifest = {"tables": load._tables, "streams": load.streams}
+            self._folder.create_text(_manifest_name(version + 1), json.dumps(manifest))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and of loads that never finished.
@@ -299,9 +222,13 @@ class Warehouse:
             version += 1
         self._version = version
         if version == 0:
-            return 0, {"tables": {}, "batches": {}}
+            return 0, {"tables": {}, "streams": {}}
         return version, json.loads(self._folder.read_text(_manifest_name(version)))
 
 
 def _manifest_name(version: int) -> str:
     return f"{_MANIFESTS}/{version:010d}.json"
+
+
+def _partition_of(path: str) -> int:
+    return int(path.rpartition("=")[2])

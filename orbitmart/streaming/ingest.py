@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orbitmart.functions.text import is_one_of
-from orbitmart.operators.conversion import accepted_rows, refused_rows
+from orbitmart.functions.times import to_micros
+from orbitmart.operators.conversion import convert
 from orbitmart.operators.joins import without_match
 from orbitmart.plans import star
 from orbitmart.plans.impacts import IMPACT_FIELDS
-from orbitmart.plans.quarantine import quarantine, store_screened
+from orbitmart.plans.quarantine import store_screened
+from orbitmart.plans.staging import receive_files
 from orbitmart.search.analysis import Analyzer
 from orbitmart.search.matching import matching_documents, search_terms
-from orbitmart.session import checkpoint, concurrently
-from orbitmart.sources.deliveries import delivered_records, file_status
-from orbitmart.sources.feeds import FEEDS, Feed
+from orbitmart.session import materialize
 from orbitmart.sources.warehouse import Load, Warehouse
+from orbitmart.streaming.partitions import PERIOD, PERIOD_DAYS, partitions_of, period_of
 from orbitmart.streaming.runner import cached, start_stream
 
-RECEIVED_FILES = "received_files"
 DISTINCT_IMPACTS = "distinct_impacts"
 ALERTS = "search_alerts"
 
@@ -28,26 +27,8 @@ ALERTS = "search_alerts"
 def ingest_files(
     files: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each well-formed file's records to its feed's staging table, noting the file.
-
-    Every file is logged with its status, and the others are quarantined whole.
-    """
-
-    def apply(load: Load, batch: DataFrame) -> None:
-        def stage(feed: Feed) -> None:
-            records = delivered_records(batch, feed, keep=["file_id", "received_at"])
-            load.append(feed.staging_table, records, add_columns=True)
-
-        judged = batch.withColumn("status", file_status())
-        rejected = judged.where("status != 'ok'").withColumnRenamed("status", "reason")
-        concurrently(
-            load.spark,
-            *(partial(stage, feed) for feed in FEEDS),
-            lambda: load.append(RECEIVED_FILES, judged.drop("content")),
-            lambda: quarantine(load, RECEIVED_FILES, rejected),
-        )
-
-    return start_stream(files, warehouse, "ingest_files", cached(apply), interval)
+    """Stage the records of each well-formed file, log every file and quarantine the others."""
+    return start_stream(files, warehouse, "ingest_files", cached(receive_files), interval)
 
 
 def load_star(plan: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -56,23 +37,29 @@ def load_star(plan: DataFrame, warehouse: Warehouse, interval: str | None = None
 
 
 def store_distinct_impacts(
-    dust: DataFrame, warehouse: Warehouse, interval: str | None = None
+    dust: DataFrame, warehouse: Warehouse, days: int = PERIOD_DAYS, interval: str | None = None
 ) -> StreamingQuery:
-    """Type dust records and store each distinct one once, however late it is sent again."""
+    """Type dust records and store each distinct one once, however late it is sent again.
+
+    The table is partitioned into periods of so many ``days``. A batch is compared only with the
+    stored rows of its own periods that have one of its row hashes.
+    """
 
-    def store_unseen(load: Load, batch: DataFrame) -> DataFrame:
-        impacts = accepted_rows(batch, IMPACT_FIELDS).distinct()
+    def store_unseen(load: Load, typed: DataFrame) -> DataFrame:
+        marks = {"hash": F.xxhash64("*"), PERIOD: period_of(to_micros("time_stamp"), days)}
+        impacts = typed.distinct().withColumns(marks)
         if DISTINCT_IMPACTS in load:
-            impacts = checkpoint(impacts)
-            stored = _on_same_dates(load.read(DISTINCT_IMPACTS), impacts)
-            impacts = without_match(impacts, stored, impacts.columns)
-        return load.append(DISTINCT_IMPACTS, impacts.sortWithinPartitions("impact_date"))
+            impacts = materialize(impacts)
+            stored = load.read(DISTINCT_IMPACTS, partitions_of(impacts))
+            suspects = stored.join(impacts.select("hash"), "hash", "left_semi")
+            impacts = without_match(impacts, suspects, typed.columns)
+        return load.append(DISTINCT_IMPACTS, impacts.hint("rebalance", PERIOD), PERIOD)
 
     def apply(load: Load, batch: DataFrame) -> None:
-        refused = refused_rows(batch, IMPACT_FIELDS)
-        store_screened(load, DISTINCT_IMPACTS, partial(store_unseen, load, batch), refused)
+        typed, refused = convert(batch, IMPACT_FIELDS)
+        store_screened(load, DISTINCT_IMPACTS, partial(store_unseen, load, typed), refused)
 
-    return start_stream(dust, warehouse, "store_distinct_impacts", apply, interval)
+    return start_stream(dust, warehouse, "store_distinct_impacts", apply, interval, days=days)
 
 
 def raise_alerts(
@@ -88,10 +75,3 @@ def raise_alerts(
     return start_stream(
         alerts, warehouse, "raise_alerts", lambda load, batch: load.append(ALERTS, batch), interval
     )
-
-
-def _on_same_dates(stored: DataFrame, impacts: DataFrame) -> DataFrame:
-    """Only these stored rows can be repeats. The calendar bounds the list of dates."""
-    dates = {date for (date,) in impacts.select("impact_date").distinct().collect()}
-    listed = is_one_of("impact_date", map(str, dates - {None}))
-    return stored.where(listed | F.isnull("impact_date") if None in dates else listed)

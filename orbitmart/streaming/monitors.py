@@ -1,10 +1,13 @@
 """Streams that maintain summaries: closest approaches, dust bursts and dust against altitude.
 
-Each batch is reduced to a summary first and then merged with the stored rows of the same keys.
-The merges are associative and commutative, so neither order nor batch boundaries matter.
+Each batch is reduced to a summary first and then folded into the stored partitions that it touches.
+The folds are associative and commutative, so neither order nor batch boundaries matter.
 """
 
+import hashlib
+import re
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,28 +20,34 @@ from orbitmart.operators.sequences import number_runs, spans_per_cell
 from orbitmart.plans.flybys import WEEK
 from orbitmart.plans.impacts import COUNTER, timed_impacts
 from orbitmart.plans.telemetry import TARGET, altitude_series, samples
-from orbitmart.session import checkpoint
 from orbitmart.sources.warehouse import Load, Warehouse
+from orbitmart.streaming.partitions import NO_PERIOD, PERIOD, PERIOD_DAYS, fold_in, period_of
 from orbitmart.streaming.runner import start_stream
 
-WEEKLY_LOWS = "weekly_lows"
 IMPACT_RUNS = "impact_runs"
 IMPACT_BURSTS = "impact_bursts"
-IMPACTS_PER_MINUTE = "impacts_per_minute"
+MINUTE_TOTALS = "minute_totals"
 MATCHED_MINUTES = "matched_minutes"
 
 
+def weekly_lows_table(target: str = TARGET) -> str:
+    """A name of its own for each target, also for those that differ only in case or spacing."""
+    letters = re.sub("[^a-z0-9]", "", target.lower())
+    return f"weekly_lows_{letters}_{hashlib.sha256(target.encode()).hexdigest()[:8]}"
+
+
 def track_closest_approaches(
     telemetry: DataFrame, warehouse: Warehouse, target: str = TARGET, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each week's lowest altitude, its nadir, and the counts of samples and ties current."""
+    table = weekly_lows_table(target)
 
     def apply(load: Load, batch: DataFrame) -> None:
         lows = counted_lows(batch, WEEK, "altitude", "time_stamp")
-        load.merge(WEEKLY_LOWS, lows, WEEK, lambda rows: merge_lows(rows, WEEK, "altitude"))
+        fold_in(load, table, lows, partial(merge_lows, keys=WEEK, measure="altitude"), "year")
 
     series = altitude_series(telemetry, target)
-    return start_stream(series, warehouse, "track_closest_approaches", apply, interval)
+    return start_stream(series, warehouse, table, apply, interval, target=target)
 
 
 def detect_bursts(
@@ -46,64 +55,79 @@ def detect_bursts(
     warehouse: Warehouse,
     max_gap: int = 10 * MINUTE,
     min_impacts: int = 3,
+    days: int = PERIOD_DAYS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the runs of at least ``min_impacts`` impacts of one class that lie ``max_gap`` apart.
 
-    Shorter runs are stored too, because a late impact can lengthen one or join two.
+    Shorter runs are stored too, because a late impact can lengthen one or join two. Runs are found
+    per class and period of so many ``days``. The few that reach the edge of their period share one
+    partition, where they are stitched together, so a batch reads only that and its own periods.
     """
+    start, end = to_micros("start_time"), to_micros("end_time")
 
     def join_runs(spans: DataFrame) -> DataFrame:
-        runs = number_runs(spans, ["counter"], max_gap).groupBy("counter", "run")
+        runs = number_runs(spans, ["counter", PERIOD], max_gap).groupBy("counter", PERIOD, "run")
         return runs.agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
             F.sum("impacts").alias("impacts"),
         ).drop("run")
 
+    def join_within_periods(spans: DataFrame) -> DataFrame:
+        runs = join_runs(spans.withColumn(PERIOD, period_of(start, days)))
+        is_inner = period_of(start - max_gap, days) == period_of(end + max_gap, days)
+        return runs.withColumn(PERIOD, F.when(is_inner, F.col(PERIOD)).otherwise(NO_PERIOD))
+
     def apply(load: Load, batch: DataFrame) -> None:
+        impacts = batch.withColumn(PERIOD, period_of(to_micros("time_stamp"), days))
         count = F.count("*").alias("impacts")
-        spans = spans_per_cell(batch, ["counter"], "time_stamp", max_gap, count).drop("cell")
-        load.merge(IMPACT_RUNS, spans, ["counter"], join_runs)
-        load.replace(IMPACT_BURSTS, load.read(IMPACT_RUNS).where(F.col("impacts") >= min_impacts))
+        spans = spans_per_cell(impacts, ["counter", PERIOD], "time_stamp", max_gap, count)
+        spans = spans.drop("cell")
+        touched = fold_in(load, IMPACT_RUNS, spans, join_within_periods, also=[NO_PERIOD])
+        bursts = join_runs(load.read(IMPACT_RUNS, touched)).where(F.col("impacts") >= min_impacts)
+        load.append(IMPACT_BURSTS, bursts.hint("rebalance", PERIOD), PERIOD, touched or ())
 
-    impacts = timed_impacts(dust, replace(COUNTER, need=Need.NOTHING))
-    return start_stream(impacts, warehouse, "detect_bursts", apply, interval)
+    timed = timed_impacts(dust, replace(COUNTER, need=Need.NOTHING))
+    settings = {"max_gap": max_gap, "min_impacts": min_impacts, "days": days}
+    return start_stream(timed, warehouse, "detect_bursts", apply, interval, **settings)
 
 
 def match_dust_with_altitude(
-    telemetry: DataFrame, dust: DataFrame, warehouse: Warehouse, interval: str | None = None
+    telemetry: DataFrame,
+    dust: DataFrame,
+    warehouse: Warehouse,
+    days: int = PERIOD_DAYS,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep, per target and minute with samples, the lowest altitude and that minute's impacts.
 
     Impacts are counted for every minute, so either feed may run any distance ahead of the other.
+    Both tables are partitioned into periods of so many ``days``.
     """
-    minute = ["minute_start"]
-    start = to_wall_clock(floor_to(to_micros("time_stamp"), MINUTE)).alias("minute_start")
+    minute = [PERIOD, "minute_start"]
 
-    def add_impacts(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(minute).agg(F.sum("impacts").alias("impacts"))
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("target", *minute).agg(
+            F.sum("sample_count").alias("sample_count"),
+            F.min("lowest_altitude").alias("lowest_altitude"),
+        )
 
     def apply(load: Load, batch: DataFrame) -> None:
+        touched = fold_in(load, MINUTE_TOTALS, add_up(batch), add_up)
+        totals = load.read(MINUTE_TOTALS, touched)
         # Impacts are the rows without a target.
-        summary = checkpoint(
-            batch.groupBy("target", *minute).agg(
-                F.count("*").alias("sample_count"), F.min("altitude").alias("lowest_altitude")
-            )
-        )
-        new_impacts = summary.where("target IS NULL").selectExpr(*minute, "sample_count AS impacts")
-        load.merge(IMPACTS_PER_MINUTE, new_impacts, minute, add_impacts)
-
-        def match(rows: DataFrame) -> DataFrame:
-            sampled = rows.where("target IS NOT NULL").groupBy("target", *minute)
-            sampled = sampled.agg(
-                F.sum("sample_count").alias("sample_count"),
-                F.min("lowest_altitude").alias("lowest_altitude"),
-            )
-            return sampled.join(load.read(IMPACTS_PER_MINUTE), minute, "left").fillna(0, "impacts")
-
-        load.merge(MATCHED_MINUTES, summary, minute, match)
-
-    both = samples(telemetry).select("target", start, "altitude")
-    both = both.unionByName(timed_impacts(dust).select(start), allowMissingColumns=True)
-    return start_stream(both, warehouse, "match_dust_with_altitude", apply, interval)
+        impacts = totals.where("target IS NULL").selectExpr(*minute, "sample_count AS impacts")
+        matched = totals.where("target IS NOT NULL").join(impacts, minute, "left")
+        matched = matched.fillna(0, "impacts").hint("rebalance", PERIOD)
+        load.append(MATCHED_MINUTES, matched, PERIOD, touched or ())
+
+    both = samples(telemetry).unionByName(timed_impacts(dust), allowMissingColumns=True)
+    both = both.select(
+        "target",
+        period_of(to_micros("time_stamp"), days).alias(PERIOD),
+        to_wall_clock(floor_to(to_micros("time_stamp"), MINUTE)).alias("minute_start"),
+        F.lit(1).alias("sample_count"),
+        F.col("altitude").alias("lowest_altitude"),
+    )
+    return start_stream(both, warehouse, "match_dust_with_altitude", apply, interval, days=days)

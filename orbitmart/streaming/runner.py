@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orbitmart.operators.checks import IntegrityError
+from orbitmart.session import temporary_tables
 from orbitmart.sources.warehouse import Load, Warehouse
 
 ApplyBatch = Callable[[Load, DataFrame], object]
@@ -32,20 +34,31 @@ def start_stream(
     name: str,
     apply: ApplyBatch,
     interval: str | None = None,
+    **settings,
 ) -> StreamingQuery:
     """Start a stream that resumes where an earlier one of this name and warehouse stopped.
 
     It ends once all available rows are applied, or with an ``interval`` such as ``"1 minute"``
     keeps polling. A batch's number is published together with its changes, so a batch that Spark
     delivers again after a stop is recognized and skipped.
+
+    Numbers mean nothing under another checkpoint, and stored state nothing under other
+    ``settings``, so in both cases the stream fails instead of losing or doubling rows.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if warehouse.snapshot().has_applied(name, number):
-            return
-        with warehouse.load() as load:
-            apply(load, batch)
-            load.mark_applied(name, number)
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        identity = {"query": query, **settings}
+        progress = warehouse.snapshot().streams.get(name, {"identity": identity, "batch": -1})
+        if progress["identity"] != identity:
+            raise IntegrityError(
+                f"The tables of {name} belong to another checkpoint or other settings:"
+                f" {progress['identity']}, not {identity}."
+            )
+        if number > progress["batch"]:
+            with temporary_tables(warehouse.spark), warehouse.load() as load:
+                apply(load, batch)
+                load.streams[name] = {"identity": identity, "batch": number}
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -10,6 +10,8 @@ from orbitmart.sources.tables import SCHEMAS, table_path
 
 at = datetime.fromisoformat
 
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint"}
+
 
 def duckdb_over(folder):
     """An in-memory connection with a view for each input table."""
@@ -59,12 +61,18 @@ def plan_of(frame):
 def assert_matches_sql(frame, folder, sql):
     """Compare a DataFrame with a complete DuckDB statement, and return the rows."""
     result = duckdb_over(folder).execute(sql)
-    assert frame.columns == [column[0] for column in result.description]
+    columns = [(name, kind.removesuffix("_ntz")) for name, kind in frame.dtypes]
+    assert columns == [(name, _spark_type(str(kind))) for name, kind, *_ in result.description]
     rows = result.fetchall()
     assert_rows(frame, rows)
     return rows
 
 
+def _spark_type(duckdb_type):
+    """The statements give instants as wall-clock times, so those two count as one type."""
+    return _SPARK_TYPES.get(duckdb_type, duckdb_type.lower())
+
+
 def _agree(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-30)

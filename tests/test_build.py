@@ -9,6 +9,8 @@ from orbitmart import cli
 from orbitmart.operators.checks import IntegrityError
 from orbitmart.plans import flybys, star, telemetry
 from orbitmart.plans.build import build_warehouse
+from orbitmart.plans.sql_names import publish_to_sql
+from orbitmart.queries import steps
 from orbitmart.search.analysis import Analyzer
 from orbitmart.sources.feeds import DUST, PLAN, TELEMETRY
 from orbitmart.sources.warehouse import Warehouse
@@ -151,11 +153,41 @@ def test_refused_rows_are_quarantined_and_gone_after_a_rebuild(built, warehouse,
         **{"plan_events": 5, "enceladus_events": 2},
         **{"flyby_altitudes": 10, "flybys": 6, "impacts": 2},
     }
-    for _, table, reason in REFUSED.values():
-        assert_rows(warehouse.read(table).select("reason"), [(reason,)])
+    for record, table, reason in REFUSED.values():
+        as_written = [field or None for field in record.split(",")]
+        assert_rows(warehouse.read(table), [(*as_written, reason)])
+    assert spark.table("import.inms").count() == 13
 
     build_warehouse(warehouse, *write_feeds(tmp_path), ANALYZER)
     assert contents(warehouse) == contents(built)
+    assert spark.table("import.inms").count() == 12
+
+
+def test_a_later_session_joins_the_tables_by_their_qualified_names(spark, built):
+    later = spark.newSession()
+    publish_to_sql(Warehouse(later, built.location).snapshot())
+    statement = """
+        SELECT impact_key, raw.counter_number, flybys.name
+        FROM cda.impacts JOIN import.cda raw ON raw.event_id = impacts.id
+        JOIN flybys ON flybys.id = impact_key"""
+    assert_rows(later.sql(statement), [(1, " 7 ", "E-0"), (2, "** ", "E-1")])
+
+
+def test_single_steps_keep_whole_rows(spark, built, tmp_path):
+    folder = str(tmp_path)
+    built.read("import_master_plan").write.parquet(f"{folder}/master_plan.parquet")
+    inserted = steps.events_inserted_by_name(spark, folder)
+    assert rows_of(inserted)[0] == (1, at("2005-02-17 03:00"), "Thermal scan", None, 2, 1, 2, 1, 1)
+
+    inserted.replace("Thermal scan", "").write.parquet(f"{folder}/stored_events.parquet")
+    retitled = rows_of(steps.retitled_events(spark, folder))
+    assert retitled[0] == (1, at("2005-02-17 03:00"), "Event 1", None, 2, 1, 2, 1, 1)
+    assert retitled[1:] == rows_of(inserted)[1:]
+
+    reading = tuple(map(str, range(76)))
+    readings = spark.createDataFrame([TELEMETRY.columns, reading, [None] * 76], TELEMETRY.schema)
+    readings.write.parquet(f"{folder}/inms.parquet")
+    assert_rows(steps.readings_without_headers(spark, folder), [reading])
 
 
 @pytest.mark.parametrize("feed", REFUSED, ids=lambda feed: feed.name)

@@ -4,11 +4,18 @@ import pytest
 
 from orbitmart.operators.checks import IntegrityError
 from orbitmart.operators.dimensions import stack_members
-from orbitmart.plans import flybys, impacts, star, telemetry, timeline
+from orbitmart.plans import flybys, history, impacts, star, telemetry, timeline
 from orbitmart.queries import expected
 from orbitmart.search.analysis import Analyzer
-from orbitmart.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from orbitmart.sources.feeds import DUST, TELEMETRY
+from orbitmart.sources.tables import SCHEMAS, read_table
+from tests.awkward_tables import csv_record
+from tests.support import assert_matches_sql, assert_rows, at, rows_of, select
+
+
+def delivery(spark, feed, content):
+    row = (1, feed.name, "late.csv", at("2016-01-01"), content)
+    return spark.createDataFrame([row], SCHEMAS["feed_files"])
 
 
 def test_a_second_plan_extends_the_star_once_and_moves_nothing(spark, warehouse, awkward_folder):
@@ -57,25 +64,70 @@ def test_an_append_fails_on_a_fact_table_whose_ids_repeat(spark, warehouse, awkw
 def test_corrections_may_arrive_twice_and_in_any_order(spark, warehouse, awkward_folder):
     files = read_table(spark, awkward_folder, "feed_files")
     with warehouse.load() as load:
-        impacts.store_correctable_impacts(load, read_table(spark, awkward_folder, "cda"))
+        impacts.store_impacts(load, read_table(spark, awkward_folder, "cda"), keys_per_partition=99)
     quarantined = []
     for batch in ("file_id >= 60", "file_id < 60", "file_id BETWEEN 30 AND 90"):
         with warehouse.load() as load:
-            impacts.apply_corrections(load, files.where(batch))
+            table = impacts.apply_corrections(load, files.where(batch)).drop("impact_key")
         quarantined.append([load.read(name).count() for name in load.names() if "refused" in name])
 
-    table = warehouse.read(impacts.CORRECTED_IMPACTS).drop("received_at", "record_number")
     assert_matches_sql(table, awkward_folder, expected.sql_for("upsert_impacts"))
     assert quarantined[0] < quarantined[1] == quarantined[2]
 
 
+def test_a_correction_rewrites_only_its_own_partition(spark, warehouse):
+    dust = [(str(number), f"2005-01-0{number} 00:00:00", *[None] * 13) for number in range(1, 9)]
+    files = delivery(spark, DUST, "header\n4,,,,,,,,,,,,7,,\n99,,,,,,,,,,,,8,,")
+    with warehouse.load() as load:
+        impacts.store_impacts(load, spark.createDataFrame(dust, DUST.schema), keys_per_partition=3)
+        first, second, third = load.folders(impacts.IMPACTS)
+        table = impacts.apply_corrections(load, files)
+    assert {first, second, third} & set(load.folders(impacts.IMPACTS)) == {first, third}
+    assert table.count() == 9
+    changed = table.where("file_id = 1").select("impact_key", "id", "counter")
+    assert_rows(changed, [(4, 4, 7), (9, 99, 8)])
+
+
 def test_refreshed_flybys_equal_a_rebuild_and_ignore_a_repeat(spark, warehouse, awkward_folder):
-    series = telemetry.altitude_series(read_table(spark, awkward_folder, "inms"))
-    is_late = "xxhash64(time_stamp) % 4 != 0"
+    readings = read_table(spark, awkward_folder, "inms")
+    is_late = "xxhash64(sclk) % 4 != 0"
+    records = map(csv_record, [TELEMETRY.columns, *readings.where(is_late).collect()])
+    files = delivery(spark, TELEMETRY, "\n".join(records))
     with warehouse.load() as load:
-        flybys.store_flybys(load, series.where(f"NOT ({is_late})"))
-        first = flybys.refresh_flybys(load, series.where(is_late))
-        again = flybys.refresh_flybys(load, series.where(is_late))
+        flybys.store_flybys(load, telemetry.store_series(load, readings.where(f"NOT ({is_late})")))
+        first = flybys.refresh_flybys(load, files)
+        again = flybys.refresh_flybys(load, files)
     assert {row.change for row in first.collect()} != {"same"}
     assert {row.change for row in again.collect()} == {"same"}
-    assert_rows(warehouse.read(flybys.FLYBYS), rows_of(flybys.closest_approaches(series)))
+    rebuilt = flybys.closest_approaches(telemetry.altitude_series(readings))
+    assert_rows(warehouse.read(flybys.FLYBYS), rows_of(rebuilt))
+
+
+def test_a_timeline_cannot_take_the_name_of_another_table(spark, warehouse, awkward_folder):
+    with warehouse.load() as load:
+        star.store_star(load, read_table(spark, awkward_folder, "master_plan"))
+        timeline.store_timeline(load, Analyzer(), "Enceladus")
+        for target, table in [("ENCELADUS", None), ("Plan", None), ("Titan", "Teams")]:
+            with pytest.raises(ValueError, match="taken"):
+                timeline.store_timeline(load, Analyzer(), target, table)
+        timeline.store_timeline(load, Analyzer(), "ENCELADUS", "loud_events")
+    assert timeline.timelines(load) == {"enceladus_events": "Enceladus", "loud_events": "ENCELADUS"}
+
+
+def test_the_plan_history_takes_files_in_any_order_and_can_be_read_as_of_a_moment(
+    spark, warehouse, awkward_folder
+):
+    plan = read_table(spark, awkward_folder, "master_plan")
+    files = read_table(spark, awkward_folder, "feed_files")
+    with warehouse.load() as load:
+        history.store_history(load, plan, files.where("file_id >= 50"))
+        versions = history.extend_history(load, files.where("file_id < 70"))
+    assert_matches_sql(versions, awkward_folder, expected.sql_for("plan_history"))
+    refused = "SELECT count(*) FROM plan_records WHERE request_name IS NULL OR time_stamp IS NULL"
+    assert [(load.read("plan_history_refused").count(),)] == select(awkward_folder, refused)
+
+    (moment,) = versions.selectExpr("percentile_approx(valid_from, 0.5)").first()
+    with warehouse.load() as earlier:
+        then = history.store_history(earlier, plan, files.where(files.received_at <= moment))
+    current = rows_of(then.where("valid_to IS NULL").drop("valid_to"))
+    assert_rows(history.plan_as_of(load, moment).drop("valid_to"), current)

@@ -6,25 +6,34 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orbitmart import session
-from orbitmart.operators.dimensions import Dimension, encode, first_ids
-from orbitmart.operators.joins import lookup
+from orbitmart.operators.checks import dangling_keys
+from orbitmart.operators.dimensions import decode, encode
+from orbitmart.operators.joins import lookup, salted_join, with_group_values
 from orbitmart.plans import flybys
 from orbitmart.plans.impacts import store_impacts
-from orbitmart.plans.star import store_star
-from orbitmart.plans.telemetry import store_keyed_readings
+from orbitmart.plans.star import REQUESTS, store_star
+from orbitmart.plans.telemetry import store_best_readings, store_keyed_readings, store_series
 from orbitmart.plans.timeline import store_timeline
 from orbitmart.queries import impacts, schedule, search, telemetry
 from orbitmart.queries.inputs import main_series, staged_feeds
 from orbitmart.search.analysis import Analyzer
-from tests.support import plan_of
+from tests.event_log import below
+from tests.support import plan_of, rows_of
 
 NO_BROADCASTS_AND_SMALL_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
 }
+PLAIN_SHUFFLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "24",
+}
 
 
 def test_the_flagship_reads_three_columns_once_and_pushes_the_target_down(spark, sample_folder):
@@ -50,30 +59,69 @@ def test_the_flagship_reads_three_columns_once_and_pushes_the_target_down(spark,
     ],
     ids=lambda query: query.__name__,
 )
-def test_no_pairs_no_global_window_and_one_scan_of_the_telemetry(spark, sample_folder, query):
-    result = query(spark, sample_folder)
-    result.collect()
-    plan = plan_of(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert not re.search(r"Window .*\n(?:.*\n){1,3}.*Exchange SinglePartition", plan)
-    assert len(re.findall(r"FileScan parquet \[sclk", plan)) <= 1
+def test_no_pairs_no_global_window_and_one_scan_of_the_telemetry(
+    spark, sample_folder, query, recorded
+):
+    with recorded() as ran:
+        query(spark, sample_folder).collect()
+    assert not ran.nodes("CartesianProduct") and not ran.nodes("BroadcastNestedLoopJoin")
+    for window in ran.nodes("Window"):
+        assert "SinglePartition" not in next(below(window, "Exchange"))["simpleString"]
+    scans = sum("inms.parquet" in location for location in ran.scanned_locations())
+    assert scans == (query.__module__ != search.__name__ and query is not schedule.team_busy_time)
+
+
+def test_each_feed_is_converted_in_one_pass(spark, warehouse, sample_folder, recorded):
+    plan, readings, dust = staged_feeds(spark, sample_folder)
+    with recorded() as ran, warehouse.load() as load:
+        store_star(load, plan)
+        store_series(load, readings)
+        store_impacts(load, dust)
+    scans = [node["metadata"] for node in ran.nodes("Scan parquet")]
+    read = [scan["ReadSchema"] for scan in scans if sample_folder in scan["Location"]]
+    for time in ("start_time_utc", "sclk", "impact_event_time"):
+        assert sum(time in columns for columns in read) == 1
+
+
+def test_a_timeline_alone_reads_only_its_target(spark, sample_folder, recorded):
+    with recorded() as ran:
+        search.searchable_timeline(spark, sample_folder)
+    scans = [node["metadata"] for node in ran.nodes("Scan parquet")]
+    (filters,) = [scan["PushedFilters"] for scan in scans if "master_plan" in scan["Location"]]
+    assert "EqualTo(target,Enceladus)" in filters
 
 
-@pytest.mark.parametrize("through", ["lookup", "encode"])
-def test_a_hot_key_is_split_when_the_other_side_cannot_be_broadcast(spark, settings, through):
+def test_adaptive_execution_can_split_a_lookup(spark, settings):
     rows = spark.range(0, 200_000, numPartitions=16).selectExpr(
         "if(id % 4 > 0, 'hot', string(id % 5000)) AS team", "xxhash64(id) AS payload"
     )
-    teams = rows.selectExpr("team AS description", "payload AS id")
-    if through == "lookup":
-        joined = lookup(rows, rows.groupBy("team").count(), ["team"])
-    else:
-        joined = encode(rows, {Dimension("teams", "team", "team_id", "team"): first_ids(teams)})
+    joined = lookup(rows, rows.groupBy("team").count(), ["team"])
     with settings(NO_BROADCASTS_AND_SMALL_TASKS):
         assert joined.toArrow().num_rows == 200_000
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("through", ["encode", "decode", "check", "salted", "grouped"])
+def test_no_task_gets_a_heavy_request_or_the_nulls_whole(spark, settings, recorded, through):
+    facts = spark.range(0, 120_000, numPartitions=16).selectExpr(
+        "id",
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS request_id",
+        "string(request_id) AS name",
+    )
+    requests = spark.range(119_000).selectExpr("string(id) AS description", "id")
+    joins = {
+        "encode": lambda: encode(facts.selectExpr("name AS request_name"), {REQUESTS: requests}),
+        "decode": lambda: decode(facts, {REQUESTS: requests}),
+        "check": lambda: dangling_keys(facts, {"request_id": requests.where("id != 7")}),
+        "salted": lambda: salted_join(facts, requests.toDF("name", "found"), ["name"], "id"),
+        "grouped": lambda: with_group_values(facts, ["name"], [F.count("*")], "id"),
+    }
+    with settings(PLAIN_SHUFFLES), recorded() as ran:
+        filled = joins[through]().toArrow().columns[-1].drop_null()
+    assert len(filled) == {"check": 40_334, "grouped": 80_000}.get(through, 79_667)
+    assert 5_000 < max(map(max, ran.shuffled_rows.values())) < 35_000
+
+
 def test_keyed_tables_are_stored_in_time_order(spark, warehouse, sample_folder):
     plan, readings, dust = staged_feeds(spark, sample_folder)
     with warehouse.load() as load:
@@ -90,6 +138,13 @@ def test_keyed_tables_are_stored_in_time_order(spark, warehouse, sample_folder):
     assert set(readings.columns) < set(tables[0].columns)
 
 
+def test_the_best_readings_are_stored_whole(spark, warehouse, awkward_folder):
+    _, readings, _ = staged_feeds(spark, awkward_folder)
+    with warehouse.load() as load:
+        stored = store_best_readings(load, readings).select(readings.columns)
+    assert len(stored.columns) == 76 and set() < set(rows_of(stored)) < set(rows_of(readings))
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", folder=None)
     context.getCheckpointDir = lambda: context.folder

@@ -1,6 +1,10 @@
 """Each stream gets its input in shuffled deliveries, and is stopped at the worst moments."""
 
+import re
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +14,7 @@ from orbitmart.sources.folders import Folder
 from orbitmart.sources.tables import stream_table
 from orbitmart.streaming import monitors
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of, select
 
 STREAMED_TABLES = {
     streams.stream_file_ingest: ["feed_files"],
@@ -23,6 +27,22 @@ STREAMED_TABLES = {
 }
 PARTS = 3
 
+# The quarantine that a stream fills, and how many rows belong there.
+REFUSED = {
+    streams.stream_file_ingest: (
+        "received_files_refused",
+        "SELECT count(*) FROM judged_files WHERE status <> 'ok'",
+    ),
+    streams.stream_star_load: (
+        "plan_events_refused",
+        "SELECT count(*) - (SELECT count(*) FROM accepted_plan) FROM master_plan",
+    ),
+    streams.stream_impact_dedupe: (
+        "distinct_impacts_refused",
+        "SELECT count(*) - (SELECT count(*) FROM typed_dust WHERE file_id IS NULL) FROM cda",
+    ),
+}
+
 
 def stop_before_publishing(folder, name, text):
     raise OSError("stopped for the test")
@@ -68,6 +88,83 @@ def test_batches_and_stops_change_nothing(
         assert set(rows_of(results[0])) < set(rows_of(final))
         final, sql = final.drop("id"), f"SELECT * EXCLUDE (id) FROM ({sql})"
     assert_matches_sql(final, awkward_folder, sql)
+    if query in REFUSED:
+        table, count = REFUSED[query]
+        explained = warehouse.read(table).selectExpr("count(reason)")
+        assert_rows(explained, select(awkward_folder, count))
+
+
+def deliver(folder, part, tables):
+    for name, rows in tables.items():
+        (folder / f"{name}.parquet").mkdir(exist_ok=True)
+        pq.write_table(rows, folder / f"{name}.parquet/part-{part}.parquet")
+
+
+def readings_and_dust(*times):
+    """Three readings of the main target and three impacts at each of the times."""
+    tables = awkward_tables(seed=1)
+    rows = [
+        {"sclk": time, "target": "ENCELADUS", "alt_t": "5", "impact_event_time": time}
+        for time in times * 3
+    ]
+    return {name: pa.Table.from_pylist(rows, tables[name].schema) for name in ("inms", "cda")}
+
+
+@pytest.mark.parametrize("query", list(STREAMED_TABLES)[2:6], ids=lambda query: query.__name__)
+def test_a_small_batch_leaves_other_periods_unread_and_unwritten(
+    spark, query, warehouse, tmp_path, recorded
+):
+    def partitions():
+        tables = warehouse.snapshot()
+        folders = (folder for table in tables.names() for folder in tables.folders(table))
+        return set(re.findall(partition, " ".join(folders)))
+
+    partition = r"load=\w+/(?:period|year)=-?\d+"
+    deliver(tmp_path, 0, readings_and_dust("2005-03-09 09:00:00", "2010-03-09 09:00:00"))
+    query(spark, str(tmp_path), warehouse)
+    before = partitions()
+    of_2005 = {name for name in before if name.endswith(("year=2005", "period=12832"))}
+    deliver(tmp_path, 1, readings_and_dust("2010-03-09 09:00:00", "2010-03-09 09:00:30"))
+    with recorded() as ran:
+        query(spark, str(tmp_path), warehouse)
+    assert of_2005 and of_2005 < partitions() != before
+    assert set(re.findall(partition, " ".join(ran.scanned_locations()))) & before
+    assert not set(re.findall(partition, " ".join(ran.scanned_locations()))) & of_2005
+
+
+def test_a_later_plan_batch_reads_no_earlier_event(spark, warehouse, tmp_path, recorded):
+    plan = awkward_tables(seed=1)["master_plan"]
+    deliver(tmp_path, 0, {"master_plan": plan[20:]})
+    streams.stream_star_load(spark, str(tmp_path), warehouse)
+    (events,) = warehouse.snapshot().folders("plan_events")
+    deliver(tmp_path, 1, {"master_plan": plan[:20]})
+    with recorded() as ran:
+        streams.stream_star_load(spark, str(tmp_path), warehouse)
+    assert ran.scanned_locations() and Path(events).name not in " ".join(ran.scanned_locations())
+    assert not ran.nodes("SortMergeJoin")
+
+
+def test_a_new_checkpoint_fails_instead_of_skipping_batches(spark, warehouse, tmp_path):
+    deliver(tmp_path, 0, readings_and_dust("2005-03-09 09:00:00"))
+    stored = rows_of(streams.stream_closest_approaches(spark, str(tmp_path), warehouse))
+    root = Path(warehouse.location.removeprefix("file:"))
+    (root / "_streams").rename(root / "_lost")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        streams.stream_closest_approaches(spark, str(tmp_path), warehouse)
+    assert warehouse.read(monitors.weekly_lows_table()).first().sample_count == stored[0][4] == 3
+
+
+def test_each_target_is_tracked_on_its_own(spark, warehouse, awkward_folder):
+    lows = """
+        SELECT year, week, min(altitude), count(*) FROM samples WHERE target = '{}' GROUP BY ALL"""
+    targets, readings = ["ENCELADUS", "ENCELADUS "], stream_table(spark, awkward_folder, "inms")
+    for running in [monitors.track_closest_approaches(readings, warehouse, t) for t in targets]:
+        running.awaitTermination()
+    for target in targets:
+        stored = warehouse.read(monitors.weekly_lows_table(target))
+        assert not stored.isEmpty()
+        weeks = stored.select("year", "week", "altitude", "sample_count")
+        assert_rows(weeks, select(awkward_folder, lows.format(target)))
 
 
 def test_a_polling_stream_takes_one_delivery_per_batch(spark, warehouse, awkward_folder, tmp_path):
@@ -80,6 +177,6 @@ def test_a_polling_stream_takes_one_delivery_per_batch(spark, warehouse, awkward
         running.processAllAvailable()
     finally:
         running.stop()
-    assert warehouse.snapshot().has_applied("detect_bursts", PARTS - 1)
-    bursts = warehouse.read(monitors.IMPACT_BURSTS)
+    assert warehouse.snapshot().streams["detect_bursts"]["batch"] == PARTS - 1
+    bursts = warehouse.read(monitors.IMPACT_BURSTS).drop("period")
     assert_matches_sql(bursts, awkward_folder, expected.sql_for("stream_impact_bursts"))

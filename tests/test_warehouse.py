@@ -1,9 +1,12 @@
+from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
-from orbitmart.sources.warehouse import ConflictError, MissingTableError, Warehouse
+from orbitmart.plans.sql_names import publish_to_sql
+from orbitmart.session import concurrently, materialize, temporary_tables
+from orbitmart.sources.warehouse import MissingTableError, Warehouse
 from tests.support import assert_rows
 
 
@@ -15,10 +18,6 @@ def counts(spark):
     return frame
 
 
-def add_up(rows):
-    return rows.groupBy("name").agg(F.sum("count").alias("count"))
-
-
 def data_files(warehouse):
     return set(Path(warehouse.location.removeprefix("file:")).rglob("*.parquet"))
 
@@ -28,7 +27,7 @@ def test_tables_are_published_together_and_found_by_a_new_reader(spark, warehous
         load.replace("one", counts(("a", 1)))
         load.replace("two", counts())
         assert warehouse.snapshot().names() == []
-    Warehouse(spark, warehouse.location).register_views()
+    publish_to_sql(Warehouse(spark, warehouse.location).snapshot())
     assert_rows(spark.sql("SELECT * FROM one UNION ALL SELECT * FROM two"), [("a", 1)])
 
 
@@ -79,59 +78,45 @@ def test_a_dropped_table_is_gone(warehouse, counts):
     assert len(warehouse.unused_folders()) == 1
 
 
-def test_update_and_delete(warehouse, counts):
+def test_only_the_named_partitions_are_read_and_replaced(warehouse, counts):
     with warehouse.load() as load:
-        load.replace("one", counts(("a", 1), ("b", 2), (None, 3)))
-        load.update("one", count=F.col("count") * 10)
-        load.delete("one", F.col("name") == "a")
-    assert_rows(warehouse.read("one"), [("b", 20), (None, 30)])
-
-
-def test_merge_rewrites_only_the_files_with_changed_keys(warehouse, counts):
+        load.replace("one", counts(("a", 1), ("b", -2), ("c", 3)), partition_by="count")
+        load.set_properties("one", unit="km")
+        untouched = load.read("one", [1]).inputFiles()
     with warehouse.load() as load:
-        untouched = load.append("one", counts(("a", 1))).inputFiles()
-        touched = load.append("one", counts(("b", 1), ("c", 1), (None, 1))).inputFiles()
-    for changes in (counts(("b", 5), (None, 5), ("d", 5)), counts(("e", 1)), counts()):
-        with warehouse.load() as load:
-            load.merge("one", changes, ["name"], add_up)
-    table = warehouse.read("one")
-    assert_rows(table, [("a", 1), ("b", 6), ("c", 1), (None, 6), ("d", 5), ("e", 1)])
-    assert set(untouched) <= set(table.inputFiles())
-    assert not set(touched) & set(table.inputFiles())
+        load.append("one", counts(("d", -2), ("e", 4)), replacing={-2, 3})
+    assert_rows(warehouse.read("one"), [("a", 1), ("d", -2), ("e", 4)])
+    assert_rows(load.read("one", [3, 4]), [("e", 4)])
+    assert_rows(load.read("one", []), [])
+    assert load.read("one", [1]).inputFiles() == untouched
+    assert warehouse.snapshot().properties("one") == {"unit": "km"}
 
 
 def test_adopted_files_are_never_changed(spark, warehouse, counts, tmp_path):
     outside = str(tmp_path / "given table")
     counts(("a", 1)).write.parquet(outside)
-    counts(("b", 1)).write.parquet(outside, mode="append")
     with warehouse.load() as load:
         load.adopt("one", outside, counts().schema)
-        load.merge("one", counts(("a", 1)), ["name"], add_up)
-    assert_rows(warehouse.read("one"), [("a", 2), ("b", 1)])
-    assert_rows(spark.read.parquet(outside), [("a", 1), ("b", 1)])
+        load.append("one", counts(("b", 1)))
+    assert_rows(warehouse.read("one"), [("a", 1), ("b", 1)])
+    assert_rows(spark.read.parquet(outside), [("a", 1)])
 
 
-@pytest.mark.parametrize("partition_by", [[], ["name"]])
-def test_compaction_keeps_rows_and_properties(warehouse, counts, partition_by):
-    with warehouse.load() as load:
-        load.replace("one", counts(("a", 0)), partition_by)
-        load.set_properties("one", unit="km")
-        load.append("one", counts(("a", 1)))
-        load.compact("one")
-    assert_rows(warehouse.read("one"), [("a", 0), ("a", 1)])
-    assert len(warehouse.read("one").inputFiles()) == 1
-    assert warehouse.snapshot().properties("one") == {"unit": "km"}
+def test_loads_take_turns_so_that_none_is_lost(spark, warehouse, counts):
+    def append(number):
+        with Warehouse(spark, warehouse.location).load() as load:
+            load.append("one", counts(("a", number)))
+
+    concurrently(spark, *(partial(append, number) for number in range(3)))
+    assert_rows(warehouse.read("one"), [("a", 0), ("a", 1), ("a", 2)])
 
 
-def test_overlapping_loads_conflict_only_on_the_same_table(warehouse, counts):
-    with warehouse.load() as slow, warehouse.load() as fast:
-        slow.replace("one", counts(("slow", 1)))
-        fast.replace("two", counts(("fast", 1)))
-    assert warehouse.snapshot().names() == ["one", "two"]
-    with pytest.raises(ConflictError), warehouse.load() as slow, warehouse.load() as fast:
-        slow.append("one", counts(("slow", 2)))
-        fast.append("one", counts(("fast", 2)))
-    assert_rows(warehouse.read("one"), [("slow", 1), ("fast", 2)])
+def test_temporary_tables_go_with_their_block_and_others_stay(spark, counts):
+    lasting = materialize(counts(("a", 1)))
+    with temporary_tables(spark):
+        (passing,) = concurrently(spark, lambda: materialize(lasting))
+    exists = [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (lasting, passing)]
+    assert exists == [True, False]
 
 
 def test_a_table_name_cannot_leave_the_warehouse(warehouse, counts):
