@@ -52,7 +52,7 @@ def with_fields(rows: DataFrame, struct: Column, fields: Sequence[str]) -> DataF
 def with_results(
     rows: DataFrame, text_column: str, function: Callable[[list[str]], dict], fields: str
 ) -> DataFrame:
-    """Add the ``fields`` that ``function`` computes for batches of texts. Only texts leave Spark."""
+    """Add the ``fields`` that ``function`` computes for batches of texts."""
     prefer_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
 

@@ -56,7 +56,7 @@ class HashArrays:
         files, folder = self._file_system()
         files.create_dir(folder)
         draft = f"{folder}/{uuid.uuid4().hex}.draft"
-        with files.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as out:
+        with files.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as out:
             out.write(batch)
         files.move(draft, f"{folder}/{shard}.arrow")
 

@@ -12,7 +12,9 @@ INLINE_TAGS = frozenset(
     .split()
 )
 # Elements that have no content and no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Elements whose content is never shown as text.
 HIDDEN_TAGS = frozenset("audio canvas datalist object select svg template video".split())
 # The open elements that a start tag ends, beside a paragraph, which any block ends.

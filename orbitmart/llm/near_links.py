@@ -138,7 +138,8 @@ def _candidates(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarra
     _, labels = np.unique(tile["label"].to_numpy(), return_inverse=True)
     pairs = in_row[:, None] & in_column & (~stray | (labels[:, None] < labels))
     left, right = np.nonzero(pairs)
-    possible = reaches(threshold, np.minimum(shared[left], shared[right]), total[left], total[right])
+    most_overlap = np.minimum(shared[left], shared[right])
+    possible = reaches(threshold, most_overlap, total[left], total[right])
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     for earlier in bands.T[: tile["band"][0].as_py()]:
         possible &= earlier[left] != earlier[right]

@@ -64,4 +64,5 @@ def test_stored_hashes_are_found_and_others_are_not(tmp_path, size, shards, bits
         table.write(shard, mix(own), [own % 7, own << 30])
     asked = np.arange(2 * size + 9) % (2 * size + 4)
     rows, index = table.look_up(mix(asked))
-    assert (rows[index] == np.column_stack([asked % 7, asked << 30]) * (asked <= size)[:, None]).all()
+    stored = asked * (asked <= size)
+    assert (rows[index] == np.column_stack([stored % 7, stored << 30])).all()

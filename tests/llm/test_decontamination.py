@@ -16,15 +16,15 @@ def benchmark_of(spark, rows):
 
 
 def test_copies_and_consistent_variants_are_caught_and_lookalikes_are_not(spark):
-    ann, li = "Mary Ann", "Li"
+    ann, li, lb = "Mary Ann", "Li", "lbs"
     passages = {
         "verbatim": QUESTION,
         "shouted": QUESTION.upper().replace(" ", " \n"),
-        "variant": TEMPLATE.format(ann, "1,250.5", "lbs", "twenty-one", "lbs", li, ann, "lbs", ann, li),
+        "variant": TEMPLATE.format(ann, "1,250.5", lb, "twenty-one", lb, li, ann, lb, ann, li),
         "edited": edited(prose("item", 50), 0, 1),
         "excerpt": " ".join(prose("item", 50).split()[10:23]),
         "short item": "Name the largest moon there",
-        "inconsistent": TEMPLATE.format("Ana", 5, "miles", 2, "hours", "Bo", "Cy", "cups", "Di", "Ed"),
+        "inconsistent": TEMPLATE.format(ann, 5, lb, 2, "hours", li, "Cy", "cups", "Di", "Ed"),
         "one name": TEMPLATE.format(*[li, 5, "cups", 2, "days", li, li, "cups", li, li]),
         "phrase": " ".join(prose("item", 50).split()[10:22]),
         "too short": "why not",
@@ -32,7 +32,7 @@ def test_copies_and_consistent_variants_are_caught_and_lookalikes_are_not(spark)
     }
     items = [(7, QUESTION), (4, QUESTION), (5, prose("item", 50)), (6, passages["short item"])]
     items += [(8, "why not"), (9, ", ".join(map(str, range(100, 140))))]
-    texts = [f"{prose(name, 30, 'fr')} {text} {prose(name, 30, 'de')}" for name, text in passages.items()]
+    texts = [f"{prose(text, 30)} {text} {prose(text, 30, 'de')}" for text in passages.values()]
     result = by_id(find_contamination(documents(spark, texts), benchmark_of(spark, items)))
     found = {
         name: (result[doc_id].item_id, result[doc_id].n_items, result[doc_id].reparameterised)

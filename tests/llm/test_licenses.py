@@ -21,12 +21,13 @@ NOTICES = {
 def test_variants_of_a_licence_match_and_changed_terms_do_not(spark):
     rewrapped = textwrap.fill(TEXTS["MIT"], 50).replace("sublicense", "sub-licence")
     bsd = TEXTS["BSD-3-Clause"].replace("HOLDER OR", "OWNER OR").replace(" and ", " & ")
+    bsd = re.sub("[123][.]", "*", bsd)
     apache = textwrap.indent(TEXTS["Apache-2.0"].replace("http:", "https:"), " * ")
     # The copyright holders are made up for this test.
     cases = [
         (f"The MIT License (MIT)\n\nCopyright (c) 2019 Ada Example\n\n{rewrapped}", ["MIT"]),
         (rewrapped.upper().replace('"', "”").replace("\n", "\r\n"), ["MIT"]),
-        (f"© 2001 Example Ltd. All rights reserved.\n{re.sub(r'[123][.]', '*', bsd)}", ["BSD-3-Clause"]),
+        (f"© 2001 Example Ltd. All rights reserved.\n{bsd}", ["BSD-3-Clause"]),
         (f"/*\n * Copyright 2020 Example Ltd.\n{apache}\n */", ["Apache-2.0"]),
         (f"{prose(1, 30)}\n\n{TEXTS['MPL-2.0']}\n\n{prose(2, 30)}", ["MPL-2.0"]),
         ("// SPDX-License-Identifier: ISC\nreleased under the MIT licence", ["ISC", "MIT"]),
@@ -41,7 +42,8 @@ def test_variants_of_a_licence_match_and_changed_terms_do_not(spark):
 
 
 def test_an_own_catalogue(spark, settings):
-    rows = [("House", "Do as you like."), ("House", "DO AS YOU LIKE"), ("Blank", "--"), (None, None)]
+    rows = [("House", "Do as you like."), ("House", "DO AS YOU LIKE")]
+    rows += [("Blank", "--"), (None, None)]
     catalogue = spark.createDataFrame(rows, "license string, text string")
     frame = documents(spark, ["Do as\nyou like!", "", "All rights reserved."])
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):

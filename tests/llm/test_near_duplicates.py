@@ -27,7 +27,8 @@ def classes_by_hand(texts):
             holders[shingle].append(text)
 
     def weight(shingle, count):
-        return (1 + math.log(count)) * (1 + math.log((1 + len(counts)) / (1 + len(holders[shingle]))))
+        rarity = (1 + len(counts)) / (1 + len(holders[shingle]))
+        return (1 + math.log(count)) * (1 + math.log(rarity))
 
     vectors = {text: Counter({s: weight(s, n) for s, n in counts[text].items()}) for text in counts}
     groups = {text: {i for i in texts if texts[i] == text} for text in counts}

@@ -39,7 +39,8 @@ def count_gapless_sequences(rows, capacity):
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizer_definition(file):
     definition = Path(default_tokenizer()).with_name(file).read_text()
-    chance, encode, tokenizer = random.Random(0), encoder(definition), Tokenizer.from_str(definition)
+    chance = random.Random(0)
+    encode, tokenizer = encoder(definition), Tokenizer.from_str(definition)
     pieces = [*" \n\t\r \x85\x1c\x00'é漢😀1٣", "'s", "'LL", "the", "  ", "<|endoftext|>"]
     texts = ["".join(chance.choices(pieces, k=30)) for _ in range(500)] + [" " * 1_100_000 + "a"]
     for text in texts:
@@ -82,7 +83,8 @@ def test_the_sample_corpus_is_packed_nearly_full(spark, sample_folder, sample_te
         ids = token_bytes(text)
         ends = range(len(ids) // 4, 0, -2048)[::-1]
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            expected.append((doc_id, piece, start, end - start, zlib.crc32(ids[4 * start : 4 * end])))
+            checksum = zlib.crc32(ids[4 * start : 4 * end])
+            expected.append((doc_id, piece, start, end - start, checksum))
     assert sorted(row[:5] for row in rows) == expected
     fewest = math.ceil(sum(row.length for row in rows) / 2048)
     assert count_gapless_sequences(rows, 2048) <= 1.005 * fewest

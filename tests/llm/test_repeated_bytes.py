@@ -53,7 +53,7 @@ def test_removal_matches_brute_force_across_blocks(spark, width, hot_anchor):
         texts[doc_id] = "".join(chance.sample(parts, chance.randint(0, 4)))
     frame = documents(spark, list(texts.items()))
     result = remove_repeated_bytes(frame, width, block_bytes=8000, hot_anchor=hot_anchor)
-    found = {row.doc_id: (row.kept_bytes, list(map(tuple, row.removed))) for row in result.collect()}
+    found = {row.doc_id: (row.kept_bytes, row.removed) for row in result.collect()}
     assert found == by_hand(texts, width)
 
 
