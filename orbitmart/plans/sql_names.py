@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from orbitmart.functions.text import sql_text
 from orbitmart.operators.rows import stack
-from orbitmart.plans.flybys import FLYBY_COLUMNS, FLYBYS
 from orbitmart.plans.impacts import IMPACT_COLUMNS, IMPACTS
 from orbitmart.session import scratch_path
 from orbitmart.sources.feeds import FEEDS
@@ -20,7 +19,7 @@ QUALIFIED_NAMES[IMPACTS] = "cda.impacts"
 
 # These tables have further columns that only the jobs need.
 _SHOWN_COLUMNS = {feed.staging_table: list(feed.columns) for feed in FEEDS}
-_SHOWN_COLUMNS |= {IMPACTS: IMPACT_COLUMNS, FLYBYS: FLYBY_COLUMNS}
+_SHOWN_COLUMNS[IMPACTS] = IMPACT_COLUMNS
 _PUBLISHING = threading.Lock()
 
 

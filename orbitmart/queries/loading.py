@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitmart.operators.rows import count_by_origin, stack
 from orbitmart.plans.build import build_from_rows, rebuild_plan_layers, refresh_warehouse, relations
+from orbitmart.plans.flybys import FLYBY_COLUMNS, FLYBYS
 from orbitmart.plans.sql_names import column_counts, publish_to_sql, sql_name
 from orbitmart.plans.staging import stage_deliveries
 from orbitmart.plans.telemetry import SERIES, altitude_series
@@ -77,6 +78,7 @@ def warehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The columns and counts of a built warehouse's relations, as read by their SQL names."""
     snapshot = _built(spark, folder).snapshot()
     tables = publish_to_sql(snapshot)
+    tables[FLYBYS] = tables[FLYBYS].select(FLYBY_COLUMNS)
     return column_counts({sql_name(table): tables[table] for table in relations(snapshot)})
 
 

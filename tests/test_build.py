@@ -144,7 +144,7 @@ def test_impacts_are_typed_and_keyed_in_time_order(built):
     )
 
 
-def test_refused_rows_are_quarantined_and_gone_after_a_rebuild(built, warehouse, tmp_path):
+def test_refused_rows_are_quarantined_and_gone_after_a_rebuild(spark, built, warehouse, tmp_path):
     extra = {feed: record for feed, (record, _, _) in REFUSED.items()}
     counts = build_warehouse(warehouse, *write_feeds(tmp_path, extra), ANALYZER)
     assert dict(counts.collect()) == {

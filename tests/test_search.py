@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from orbitmart.queries.expected import complete
+from orbitmart.queries.search import compound_text_vector, text_vector
 from orbitmart.search import index as index_module
 from orbitmart.search import stemming
 from orbitmart.search.analysis import Analyzer, format_vector
@@ -99,6 +100,14 @@ def test_compounds_stay_searchable_whole(spark):
     assert vectors_as_text(spark, analyzer, vectors) == list(vectors.values())
 
 
+def test_sample_events_differ_from_their_plain_vectors_only_by_compounds(spark, sample_folder):
+    plain = {row.id: row for row in text_vector(spark, sample_folder).collect()}
+    rows = compound_text_vector(spark, sample_folder).collect()
+    with_compounds = {row.id for row in rows if set(row.search) & set("-+./@")}
+    assert len(rows) == len(plain) > len(with_compounds) > 100
+    assert {row.id for row in rows if row != plain[row.id]} == with_compounds
+
+
 def test_compound_tokens_take_linear_time(spark):
     texts = [piece * 50_000 for piece in ("a.", "a-", "a/", "a_", "1.", "a@")]
     assert all(vectors_as_text(spark, Analyzer(compounds=True), texts))
