@@ -3,10 +3,11 @@
 The longest n-grams are counted from the sequences, and each order is derived from the one above
 in one shuffle. N-grams are sharded by their own hash, so no frequent context gathers in one task,
 and nothing is pruned. An n-gram's row holds its count and, as a context, the total count of its
-continuations and how many of those occur once, twice and more often. Below the top order, counts
-are numbers of distinct predecessors.
+continuations, the part of that from repeated ones, and how many occur twice and more often. Below
+the top order, counts are numbers of distinct predecessors.
 
-Several models can be counted at once: a symbol belongs to model ``symbol % n_models``.
+A sequence is ``order - 1`` start marks, its symbols, and a symbol that only ever ends sequences.
+Several models can be counted at once, with the symbols ``symbol * n_models + model``.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,6 +24,8 @@ from orbitmart.llm.frames import store
 from orbitmart.llm.hash_arrays import HashArrays, symbol_hashes
 from orbitmart.llm.tallies import MESSAGES, Tally, reduce_by_shard
 
+START = 0
+
 # For counts of 0, 1, 2 and more, where there are too few n-grams to estimate discounts.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
@@ -52,18 +55,22 @@ class KneserNey:
         hashes = symbol_hashes(symbols)
         needed = np.zeros(len(symbols), bool)
         needed[targets] = needed[targets - 1] = True
-        index = np.zeros(len(symbols), np.int64)
+        ends, own_places = np.flatnonzero(needed), np.cumsum(needed)[targets] - 1
+        discounts = self.discounts[model]
         probabilities = np.full(len(targets), 1 / alphabet)
-        contexts, context = self.empty_contexts[model : model + 1], 0
-        for size, (table, discounts) in enumerate(zip(self.tables, self.discounts[model]), start=1):
-            ends = targets if size == self.order else np.flatnonzero(needed)
-            rows, index[ends] = table.look_up(window_hashes(hashes, size)[ends - size + 1])
-            own = rows[:, 0] - discounts.take(rows[:, 0], mode="clip")
-            # An unseen context passes everything on to the shorter one.
-            unseen = contexts[:, 0] == 0
-            totals, spared = contexts[:, 0] + unseen, contexts[:, 1:4] @ discounts[1:] + unseen
-            probabilities = (own[index[targets]] + spared[context] * probabilities) / totals[context]
-            contexts, context = rows[:, 1:], index[targets - 1]
+        spared, totals = _backoff(self.empty_contexts[model], discounts[0])
+        for size, table in enumerate(self.tables, start=1):
+            if size == self.order:
+                ends, own_places = targets, np.arange(len(targets))
+            rows, index = table.look_up(window_hashes(hashes, size)[ends - (size - 1)])
+            weights = [rows[:, 0] - discounts[size - 1].take(rows[:, 0], mode="clip")]
+            if size < self.order:
+                weights += _backoff(rows.T[1:5], discounts[size])
+            # Gathering whole rows costs one cache miss per symbol instead of three.
+            own, *as_context = np.column_stack(weights).take(index, axis=0).T
+            probabilities = (own[own_places] + spared * probabilities) / totals
+            if as_context:
+                spared, totals = (column[own_places - 1] for column in as_context)
         return probabilities
 
 
@@ -85,28 +92,43 @@ def count_ngrams(
 
     messages = rows.mapInArrow(longest, MESSAGES)
     for size in range(order, 0, -1):
-        finish = partial(_store_and_shorten, tables=tables[:size], n_models=n_models)
+        finish = partial(_store_and_shorten, tables=tables, n_models=n_models)
         messages = reduce_by_shard(messages, shards, size, tables[size - 1].width - 1, finish)
     store(messages)
 
     census = _census(rows.sparkSession, tables, n_models)
     discounts = [[_discounts(*counts[1:5]) for counts in model] for model in census]
     total, once, twice = census[:, 0, :3].T
-    empty_contexts = np.column_stack([total, once, twice, census[:, 0, 3:].sum(axis=1)])
+    empty_contexts = np.column_stack([total, total - once, twice, census[:, 0, 3:].sum(axis=1)])
     return KneserNey(tables, np.array(discounts), empty_contexts)
 
 
 def _store_and_shorten(
     shard: int, tally: Tally, hashes: np.ndarray, tables: list[HashArrays], n_models: int
 ) -> Iterator[pa.RecordBatch]:
-    tables[-1].write(shard, hashes, [*tally.counts, tally.keys[-1] % n_models])
-    if len(tables) > 1:
-        seen = tally.counts[0] > 0
-        keys, counts = [column[seen] for column in tally.keys], tally.counts[0][seen]
-        nothing = np.zeros(len(counts), bool)
-        yield Tally(keys[1:], [~nothing, *[nothing] * 4]).messages(tables[-2])
-        as_context = [nothing, counts, counts == 1, counts == 2, counts > 2]
-        yield Tally(keys[:-1], as_context).messages(tables[-2])
+    """Store a shard's n-grams, and tell their suffixes and their contexts about them."""
+    size = len(tally.keys)
+    tables[size - 1].write(shard, hashes, [*tally.counts, tally.keys[-1] % n_models])
+    if size == 1:
+        return
+    counts, nothing = tally.counts[0], np.zeros(len(hashes), bool)
+    to_suffix, to_context = nothing, counts
+    if size == len(tables):
+        # Each occurrence of a suffix is the context of the next symbol, so it can be totalled
+        # there. Then only the few n-grams that repeat or open a sequence need a second entry.
+        to_suffix, to_context = counts, counts * (tally.keys[-2] // n_models == START)
+    repeated = counts * (counts > 1)
+    suffixes = Tally(tally.keys[1:], [counts > 0, to_suffix, nothing, nothing, nothing])
+    yield suffixes.messages(tables[size - 2])
+    contexts = Tally(tally.keys[:-1], [nothing, to_context, repeated, counts == 2, counts > 2])
+    yield contexts.where(to_context + repeated > 0).messages(tables[size - 2])
+
+
+def _backoff(contexts: np.ndarray, discounts: np.ndarray) -> list[np.ndarray]:
+    """What contexts spare for the next shorter ones, out of what total. Unseen ones spare all."""
+    total, repeated, twice, more = contexts
+    spared = discounts[1] * (total - repeated) + discounts[2] * twice + discounts[3] * more
+    return [spared + (total == 0), np.maximum(total, 1)]
 
 
 def _census(spark: SparkSession, tables: list[HashArrays], n_models: int) -> np.ndarray:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from orbitmart.llm.arrays import distinct, window_hashes
 from orbitmart.llm.frames import named, prefer_small_batches, store, text_of, with_results
 from orbitmart.llm.hash_arrays import symbol_hashes
-from orbitmart.llm.kneser_ney import KneserNey, count_ngrams
+from orbitmart.llm.kneser_ney import START, KneserNey, count_ngrams
 from orbitmart.llm.words import character_table, code_points, in_chunks, strings, text_bounds
 from orbitmart.session import scratch_path
 
 UNDETERMINED = "und"
 
-_START, _SPACE = 0, 1
+_SPACE, _END = START + 1, START + 2
 _ALPHABET = 1 << 16
 _CHUNK_CHARACTERS = 1 << 21
 _SHARD_BYTES = 8 << 20
@@ -78,8 +78,8 @@ class LanguageModels:
         ends, lengths = np.arange(order - 1, len(ngrams), order), np.diff(bounds)
         bits = np.zeros((len(texts), n_languages))
         for model in range(n_languages):
-            chances = self.ngrams.probabilities(ngrams * n_languages + model, ends, _ALPHABET, model)
-            surprise = -np.log2(chances)
+            own = ngrams * n_languages + model
+            surprise = -np.log2(self.ngrams.probabilities(own, ends, _ALPHABET, model))
             bits[lengths > 0, model] = np.add.reduceat(surprise[index], bounds[:-1][lengths > 0])
         return bits, lengths
 
@@ -113,7 +113,8 @@ def train_language_models(
             for language in batch["language"].unique().to_pylist():
                 texts = batch["text"].filter(batch["language"].to_numpy(False) == language)
                 for chunk in in_chunks(strings(texts), _CHUNK_CHARACTERS // 4):
-                    symbols, targets, _ = _letters(chunk, order)
+                    symbols, _, _ = _letters(chunk, order)
+                    targets = np.flatnonzero(symbols != START)
                     yield symbols * len(languages) + languages.index(language), targets
 
     shards = 1 + sum(sizes.values()) // _SHARD_BYTES
@@ -138,15 +139,16 @@ def identify_languages(
 
 
 def _letters(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text as start marks, then its words with a space after each; the targets and bounds."""
+    """The texts as sequences of words that each end in a space; the places to score, by text."""
     codes = code_points(texts).astype(np.intp)
     table = character_table(codes, lambda each: ord(each.lower()[0]) if each.isalpha() else _SPACE)
     symbols = table.take(codes)
     is_letter = symbols != _SPACE
     kept = np.flatnonzero(is_letter | np.append(False, is_letter[:-1]))
     bounds = np.searchsorted(kept, text_bounds(texts))
-    symbols = np.insert(symbols[kept], np.repeat(bounds[:-1], order - 1), _START)
-    return symbols, np.flatnonzero(symbols != _START), bounds
+    places = np.column_stack([*[bounds[:-1]] * (order - 1), bounds[1:]]).ravel()
+    symbols = np.insert(symbols[kept], places, [*[START] * (order - 1), _END] * len(texts))
+    return symbols, np.flatnonzero((symbols != START) & (symbols != _END)), bounds
 
 
 def _balanced_sample(labelled: DataFrame, size: int) -> DataFrame:
@@ -166,7 +168,9 @@ def _balanced_sample(labelled: DataFrame, size: int) -> DataFrame:
     return chosen.select("language", "text", spare.alias("spare")).distinct()
 
 
-def _calibrated(models: LanguageModels, spare: DataFrame, false_rejections: float) -> LanguageModels:
+def _calibrated(
+    models: LanguageModels, spare: DataFrame, false_rejections: float
+) -> LanguageModels:
     """Whole texts are hardly ever mistaken, so each also lends a word and a phrase as examples."""
 
     def measure(texts: list[str]) -> dict:

@@ -7,27 +7,25 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orbitmart.llm.arrays import owners
 from orbitmart.llm.frames import prefer_small_batches, store, text_of, with_results
 from orbitmart.llm.hash_arrays import HashArrays, row_hashes
-from orbitmart.llm.kneser_ney import KneserNey, count_ngrams
+from orbitmart.llm.kneser_ney import START, KneserNey, count_ngrams
 from orbitmart.llm.tallies import MESSAGES, Tally, reduce_by_shard
 from orbitmart.llm.words import between_ascii_spaces, split_words, strings
 from orbitmart.session import scratch_path
 
 SHARD_BYTES = 6 << 20
 
-# An unknown word is symbol 0, and the end of a text is a word whose hash is 0.
-_START, _FIRST_WORD = 1, 2
+# The end of a text is a word with this hash.
 _END_HASH = 0
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
 
 
 @dataclass(frozen=True)
 class WordModel:
-    """A vocabulary of symbols and counts, and the Kneser-Ney model over those symbols.
+    """A vocabulary of numbers and counts, and the Kneser-Ney model over those numbers.
 
     Tokens are the runs between ASCII white space with A-Z in lower case, and then one end token.
     """
@@ -108,16 +106,16 @@ def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes.view(np.int64), words.bounds[1:], _END_HASH), words.counts + 1
 
 
-def _padded(symbols: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols with a full context of start marks before each text, and their new places."""
-    targets = np.arange(len(symbols)) + (owners(lengths) + 1) * (order - 1)
-    padded = np.full(len(symbols) + len(lengths) * (order - 1), _START)
-    padded[targets] = symbols
-    return padded, targets
+def _padded(numbers: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers, 0 if unknown, as symbols behind each text's start marks; and their places."""
+    targets = np.arange(len(numbers)) + (owners(lengths) + 1) * (order - 1)
+    symbols = np.full(len(numbers) + len(lengths) * (order - 1), START)
+    symbols[targets] = numbers + (START + 1)
+    return symbols, targets
 
 
 def _count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
-    """Store each word's symbol and count. Frequent words get small symbols, which compress well."""
+    """Store each word's number and count. Frequent words get small numbers, which compress well."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,8 +124,8 @@ def _count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
 
     def number(shard: int, words: Tally, hashes: np.ndarray):
         order = np.argsort(-words.counts[0], kind="stable")
-        symbols = _FIRST_WORD + shard + vocabulary.shards * np.arange(len(order))
-        vocabulary.write(shard, hashes[order], [symbols, words.counts[0][order]])
+        numbers = 1 + shard + vocabulary.shards * np.arange(len(order))
+        vocabulary.write(shard, hashes[order], [numbers, words.counts[0][order]])
         return ()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

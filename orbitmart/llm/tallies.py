@@ -29,6 +29,9 @@ class Tally:
     keys: list[np.ndarray]
     counts: list[np.ndarray]
 
+    def where(self, wanted: np.ndarray) -> "Tally":
+        return Tally([each[wanted] for each in self.keys], [each[wanted] for each in self.counts])
+
     def summed(self, sort_keys: np.ndarray) -> tuple["Tally", np.ndarray]:
         """Add up the entries of equal sort keys; also gives the distinct sort keys, ascending."""
         order = hash_order(sort_keys)
@@ -75,7 +78,9 @@ def reduce_by_shard(
 ) -> DataFrame:
     """Call ``finish`` once for every shard, with its sums and their hashes, for new messages."""
 
-    def reduce(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce(
+        key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         decompressor = zstandard.ZstdDecompressor()
         columns = list(np.zeros((n_keys + n_counts, 0), np.int64))
         total, waiting, n_waiting = Tally(columns[:n_keys], columns[n_keys:]), [], 0

@@ -102,14 +102,19 @@ def sequence_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _word_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    sums = np.add.reduceat(values * _powers(GOLDEN, len(values)), starts)
-    sums *= _powers(pow(GOLDEN, -1, 1 << 64), len(values))[starts]
+    """Each word as a polynomial: summed at its place in the text, then moved to place 0."""
+    coarse, fine = _powers(GOLDEN, len(values))
+    terms = np.outer(coarse, fine).ravel()[: len(values)]
+    terms *= values
+    sums = np.diff(np.cumsum(terms, out=terms).take(ends), prepend=np.uint64(0))
+    coarse, fine = _powers(pow(GOLDEN, -1, 1 << 64), len(values))
+    sums *= coarse.take(starts >> 10) * fine.take(starts & 1023)
     for word in np.flatnonzero(ends - starts > _LONG_WORD):
         sums[word] = xxhash.xxh3_64_intdigest(values[starts[word] : ends[word]].tobytes())
     return mix(sums)
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers in steps of 1,024 and of 1, whose products are at least ``count`` successive ones."""
     fine = np.cumprod(np.full(1024, base, np.uint64))
-    coarse = np.cumprod(np.full(count // 1024 + 1, fine[-1]))
-    return np.outer(coarse, fine).ravel()[:count]
+    return np.cumprod(np.full(count // 1024 + 1, fine[-1])), fine

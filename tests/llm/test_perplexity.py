@@ -45,7 +45,8 @@ class ByHand:
         for size, (counts, discounts, totals, spared) in enumerate(self.levels, start=1):
             count, context = counts[gram[-size:]], gram[-size:-1]
             if totals[context]:
-                result = (count - discounts[min(count, 3)] + spared[context] * result) / totals[context]
+                own = count - discounts[min(count, 3)]
+                result = (own + spared[context] * result) / totals[context]
         return result
 
     def score(self, text):
@@ -56,7 +57,8 @@ class ByHand:
 def test_sharded_models_of_any_order_match_the_textbook(spark, sample_texts, order):
     texts = [*list(sample_texts.values())[:80], "", "A a É é a a end start"]
     model = train_word_model(documents(spark, texts[20:]), order, shard_bytes=30_000)
-    result, by_hand = by_id(score_documents(documents(spark, texts), model)), ByHand(texts[20:], order)
+    result = by_id(score_documents(documents(spark, texts), model))
+    by_hand = ByHand(texts[20:], order)
     assert model.vocabulary.shards > 3
     scores = [result[doc_id].score for doc_id in range(len(texts))]
     assert scores == pytest.approx(list(map(by_hand.score, texts)), rel=1e-9)
@@ -64,8 +66,8 @@ def test_sharded_models_of_any_order_match_the_textbook(spark, sample_texts, ord
 
 def test_the_probabilities_after_any_context_add_up_to_one(spark, sample_texts):
     model = train_word_model(documents(spark, list(sample_texts.values())[:30]))
-    alphabet = [0, *range(2, model.n_distinct + 2)]
-    for context in [(1, 1), (2, 3), (3, 2), (0, 2), (0, 0), (500, 501)]:
+    alphabet = range(1, model.n_distinct + 2)
+    for context in [(0, 0), (0, 2), (2, 3), (3, 2), (1, 2), (1, 1), (500, 501)]:
         symbols = np.array([(*context, word) for word in alphabet]).ravel()
         chances = model.ngrams.probabilities(symbols, np.arange(2, len(symbols), 3), len(alphabet))
         assert chances.sum() == pytest.approx(1)
