@@ -7,7 +7,8 @@ address with each. Blocks depend only on the rows, so a recomputed task asks the
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +20,14 @@ from pyspark.sql.types import StructType
 
 from orbitmart.llm.arrays import distinct, from_binary, run_bounds, to_binary
 from orbitmart.llm.frames import named, prefer_small_batches, rank_of
+from orbitmart.llm.hash_arrays import HashArrays
 from orbitmart.session import materialize
 
 BLOCK_BYTES = 4 << 20
 
 _ROW_BYTES = 64
 _MESSAGES = "shard int, block int, hashes binary, values binary"
+_REPLIES = "shard int, block int, values binary"
 # The high bits of a hash choose its shard, so only the low 48 travel.
 _SENT_HASH = np.dtype((np.uint16, 3))
 
@@ -94,13 +97,13 @@ class Blocks:
             StructType([*added, self.rows.schema["other"]]),
             side,
         )
-        names = [name for name in added.names if name != "text"]
-        carried = [
-            (text if name == self.text_column else F.col(f"other.column_{place}")).alias(name)
+        columns = {
+            name.lower(): F.col(f"other.column_{place}").alias(name)
             for place, name in enumerate(self.columns)
-            if name.lower() not in names
-        ]
-        return results.select(*carried, *names)
+        }
+        columns[self.text_column.lower()] = text.alias(self.text_column)
+        columns |= {name: F.col(name) for name in added.names if name != "text"}
+        return results.select(*columns.values())
 
     def totals(self, question: Question, side: DataFrame | None = None) -> DataFrame:
         """Answer each hash with the sum of its values over all blocks."""
@@ -110,17 +113,47 @@ class Blocks:
         """Answer each hash with 1 in the first block that gave its least value, and else with 0."""
         return self._ask(question, None, _is_least)
 
+    def look_up(
+        self, question: Callable[..., Iterable], tables: list[HashArrays], side: DataFrame | None
+    ) -> DataFrame:
+        """Fetch the rows of the hashes that ``question`` gives for each of the stored tables.
+
+        A task maps one shard at a time, for about as many hashes as one block has. ``Fetched``
+        reads the answers.
+        """
+
+        def send(rows, *side_rows):
+            messages = []
+            for number, (table, hashes) in enumerate(zip(tables, question(rows, *side_rows))):
+                hashes = hashes[distinct(hashes)[0]]
+                addresses, bounds = _addressed(rows, table.shard_of(hashes))
+                lane = rows["block"][0].as_py() // table.shards
+                for name, value in (("table", number), ("lane", lane)):
+                    addresses[name] = np.full(len(bounds) - 1, value, np.int32)
+                messages.append(pa.table(addresses | {"hashes": to_binary(hashes, bounds)}))
+            return pa.concat_tables(messages)
+
+        def answer(messages):
+            table = copy(tables[messages["table"][0].as_py()])
+            hashes, bounds = from_binary(messages["hashes"], np.uint64)
+            found, index = table.look_up(hashes)
+            replies = messages.select(["shard", "block"])
+            replies = replies.append_column("values", to_binary(found[index], bounds))
+            return replies.append_column("table", pa.repeat(table.name, len(replies)))
+
+        schema = "shard int, block int, table int, lane int, hashes binary"
+        groups = self.apply(send, schema, side).groupBy("table", "shard", "lane")
+        return groups.applyInArrow(answer, f"{_REPLIES}, table string")
+
     def _ask(self, question: Question, side: DataFrame | None, reply: Callable) -> DataFrame:
         shards = self.count
 
         def send(rows, *side_rows):
             hashes, values = question(rows, *side_rows)
-            shard = ((hashes >> 32) * shards >> 32).astype(np.int32)
-            bounds = run_bounds(shard)
+            addresses, bounds = _addressed(rows, (hashes >> 32) * shards >> 32)
             return pa.table(
                 {
-                    "shard": shard[bounds[:-1]],
-                    "block": pa.repeat(rows["block"][0], len(bounds) - 1),
+                    **addresses,
                     "hashes": to_binary(hashes.view(np.uint16).reshape(-1, 4)[:, :3], bounds),
                     "values": to_binary(values.astype(np.int64), bounds),
                 }
@@ -136,7 +169,19 @@ class Blocks:
             return addresses.append_column("values", to_binary(replies, bounds))
 
         messages = self.apply(send, _MESSAGES, side)
-        return messages.groupBy("shard").applyInArrow(answer, "shard int, block int, values binary")
+        return messages.groupBy("shard").applyInArrow(answer, _REPLIES)
+
+
+@dataclass(frozen=True)
+class Fetched:
+    """Stands in for a stored table, for the one lookup that a block has had answered."""
+
+    table: HashArrays
+    side_rows: pa.Table
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = self.side_rows.filter(pc.equal(self.side_rows["table"], self.table.name))
+        return answers(own).reshape(-1, self.table.width), distinct(hashes)[1]
 
 
 def answers(side_rows: pa.Table) -> np.ndarray:
@@ -152,6 +197,13 @@ def spans_by_text(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> p
     return pa.ListArray.from_arrays(cuts.astype(np.int32), spans)
 
 
+def _addressed(rows: pa.Table, shards: np.ndarray) -> tuple[dict, np.ndarray]:
+    """The ``shard`` and the sending ``block`` of each run of equal shards, and the runs' bounds."""
+    bounds = run_bounds(shards)
+    senders = pa.repeat(rows["block"][0], len(bounds) - 1)
+    return {"shard": shards[bounds[:-1]].astype(np.int32), "block": senders}, bounds
+
+
 def _renewed(rows: DataFrame) -> DataFrame:
     """The same columns under new identities, so that Spark can tell two uses of a table apart."""
     return rows.toDF(*rows.columns)

@@ -35,6 +35,10 @@ class HashArrays:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_mapped": {}}
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> 32) * self.shards >> 32
 

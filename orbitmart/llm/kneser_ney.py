@@ -45,6 +45,12 @@ class KneserNey:
     def order(self) -> int:
         return len(self.tables)
 
+    def keys(self, symbols: np.ndarray, targets: np.ndarray) -> Iterator[np.ndarray]:
+        """For each table, the hashes of the n-grams that end at a target or form its context."""
+        hashes, ends = symbol_hashes(symbols), np.flatnonzero(_with_contexts(symbols, targets))
+        for size in range(1, self.order + 1):
+            yield window_hashes(hashes, size)[(ends if size < self.order else targets) - (size - 1)]
+
     def probabilities(
         self, symbols: np.ndarray, targets: np.ndarray, alphabet: int, model: int = 0
     ) -> np.ndarray:
@@ -52,17 +58,14 @@ class KneserNey:
 
         The shortest context is interpolated with an even choice among ``alphabet`` symbols.
         """
-        hashes = symbol_hashes(symbols)
-        needed = np.zeros(len(symbols), bool)
-        needed[targets] = needed[targets - 1] = True
-        ends, own_places = np.flatnonzero(needed), np.cumsum(needed)[targets] - 1
+        own_places = np.cumsum(_with_contexts(symbols, targets))[targets] - 1
         discounts = self.discounts[model]
         probabilities = np.full(len(targets), 1 / alphabet)
         spared, totals = _backoff(self.empty_contexts[model], discounts[0])
-        for size, table in enumerate(self.tables, start=1):
+        for size, keys in enumerate(self.keys(symbols, targets), start=1):
             if size == self.order:
-                ends, own_places = targets, np.arange(len(targets))
-            rows, index = table.look_up(window_hashes(hashes, size)[ends - (size - 1)])
+                own_places = slice(None)
+            rows, index = self.tables[size - 1].look_up(keys)
             weights = [rows[:, 0] - discounts[size - 1].take(rows[:, 0], mode="clip")]
             if size < self.order:
                 weights += _backoff(rows.T[1:5], discounts[size])
@@ -93,7 +96,7 @@ def count_ngrams(
     messages = rows.mapInArrow(longest, MESSAGES)
     for size in range(order, 0, -1):
         finish = partial(_store_and_shorten, tables=tables, n_models=n_models)
-        messages = reduce_by_shard(messages, shards, size, tables[size - 1].width - 1, finish)
+        messages = reduce_by_shard(messages, tables[size - 1], size, finish)
     store(messages)
 
     census = _census(rows.sparkSession, tables, n_models)
@@ -124,6 +127,12 @@ def _store_and_shorten(
     yield contexts.where(to_context + repeated > 0).messages(tables[size - 2])
 
 
+def _with_contexts(symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    marked = np.zeros(len(symbols), bool)
+    marked[targets] = marked[targets - 1] = True
+    return marked
+
+
 def _backoff(contexts: np.ndarray, discounts: np.ndarray) -> list[np.ndarray]:
     """What contexts spare for the next shorter ones, out of what total. Unseen ones spare all."""
     total, repeated, twice, more = contexts

@@ -2,13 +2,15 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orbitmart.llm.arrays import owners
+from orbitmart.llm.blocks import Blocks, Fetched
 from orbitmart.llm.frames import prefer_small_batches, store, text_of, with_results
 from orbitmart.llm.hash_arrays import HashArrays, row_hashes
 from orbitmart.llm.kneser_ney import START, KneserNey, count_ngrams
@@ -17,6 +19,7 @@ from orbitmart.llm.words import between_ascii_spaces, split_words, strings
 from orbitmart.session import scratch_path
 
 SHARD_BYTES = 6 << 20
+MAPPED_BYTES = 8 << 30
 
 # The end of a text is a word with this hash.
 _END_HASH = 0
@@ -35,6 +38,11 @@ class WordModel:
     n_tokens: int
     n_distinct: int
 
+    @property
+    def most_bytes(self) -> int:
+        """The size of the arrays if no n-gram of several words were ever repeated."""
+        return 32 * self.n_distinct + 8 * self.n_tokens * (self.ngrams.order - 1)
+
     def score(self, texts: list[str]) -> dict[str, np.ndarray]:
         """The columns that ``score_documents`` adds."""
         tokens, lengths = _tokens(texts)
@@ -82,22 +90,53 @@ def train_word_model(
     n_tokens, n_distinct = _count_words(texts, vocabulary)
 
     def sequences(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            tokens, lengths = _tokens(strings(batch["text"]))
-            rows, index = vocabulary.look_up(row_hashes([tokens]))
-            yield _padded(rows[:, 0][index], lengths, order)
+        return (_sequence(strings(batch["text"]), vocabulary, order) for batch in batches)
 
     ngrams = count_ngrams(texts, sequences, order, shards, folder)
     return WordModel(vocabulary, ngrams, n_tokens, n_distinct)
 
 
-def score_documents(documents: DataFrame, model: WordModel, text_column: str = "text") -> DataFrame:
-    """Add each whole text's log10 probability ``score`` and its ``perplexity``, with no shuffle.
+def score_documents(
+    documents: DataFrame,
+    model: WordModel,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    mapped_bytes: int = MAPPED_BYTES,
+) -> DataFrame:
+    """Add each whole text's log10 probability ``score`` and its ``perplexity``.
 
     Also adds ``n_tokens``, the ``n_known`` of them that the model has seen, and as ``base_score``
     the log10 probability under add-one word frequencies. A null or empty text is just an end token.
+
+    A model of at most ``mapped_bytes`` fits a machine's page cache, so every worker maps all of it
+    and nothing is shuffled. For a larger one the n-grams travel to workers that map one shard each.
+    The scores are the same.
     """
-    return with_results(documents, text_column, model.score, _SCORES)
+    if model.most_bytes <= mapped_bytes:
+        return with_results(documents, text_column, model.score, _SCORES)
+
+    def word_keys(rows: pa.Table):
+        return [row_hashes([_tokens(strings(rows["text"]))[0]])]
+
+    def ngram_keys(rows: pa.Table, replies: pa.Table):
+        vocabulary, order = Fetched(model.vocabulary, replies), model.ngrams.order
+        return model.ngrams.keys(*_sequence(strings(rows["text"]), vocabulary, order))
+
+    def score(rows: pa.Table, replies: pa.Table) -> dict:
+        tables = [Fetched(table, replies) for table in (model.vocabulary, *model.ngrams.tables)]
+        own = replace(model, vocabulary=tables[0], ngrams=replace(model.ngrams, tables=tables[1:]))
+        return {"text": rows["text"], **own.score(strings(rows["text"]))}
+
+    blocks = Blocks.of(documents, id_column, text_column)
+    words = blocks.look_up(word_keys, [model.vocabulary], side=None)
+    ngrams = blocks.look_up(ngram_keys, model.ngrams.tables, side=words)
+    return blocks.rewrite(score, f"text string, {_SCORES}", words.union(ngrams), F.col("text"))
+
+
+def _sequence(texts: list[str], vocabulary: HashArrays | Fetched, order: int):
+    tokens, lengths = _tokens(texts)
+    rows, index = vocabulary.look_up(row_hashes([tokens]))
+    return _padded(rows[:, 0][index], lengths, order)
 
 
 def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +173,6 @@ def _count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
                 rows, _ = vocabulary.tally(shard)
                 yield pa.record_batch({"tokens": [rows[:, 1].sum()], "words": [len(rows)]})
 
-    store(reduce_by_shard(texts.mapInArrow(count, MESSAGES), vocabulary.shards, 1, 1, number))
+    store(reduce_by_shard(texts.mapInArrow(count, MESSAGES), vocabulary, 1, number))
     shards = texts.sparkSession.range(vocabulary.shards)
     return tuple(shards.mapInArrow(measure, "tokens bigint, words bigint").groupBy().sum().first())

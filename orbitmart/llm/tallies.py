@@ -2,22 +2,29 @@
 
 There is about one n-gram for every word of a corpus, and as Spark rows they would take several
 times the corpus's space. So each task first adds up what it holds and sends one compressed batch
-to each shard. A hot key therefore costs one entry per batch.
+to each shard. A hot key therefore costs one entry per batch. Where there are so many shards that
+those batches would be tiny, they travel through relays that each serve a range of shards.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orbitmart.llm.arrays import hash_order, run_bounds
 from orbitmart.llm.hash_arrays import HashArrays, row_hashes
 
 MESSAGES = "shard int, widths binary, planes binary"
 
+# No task sends to more addresses than this.
+FAN_OUT = 1024
+
 # A shard adds up what it has received whenever this many entries are waiting.
 _WAITING_ENTRIES = 1 << 21
 
@@ -44,10 +51,10 @@ class Tally:
         ]
         return Tally([column[chosen] for column in self.keys], sums), sort_keys[last]
 
-    def messages(self, table: HashArrays) -> pa.RecordBatch:
-        """The summed entries, as one row of ``MESSAGES`` for each shard of ``table``."""
+    def messages(self, table: HashArrays, span: int | None = None) -> pa.RecordBatch:
+        """The summed entries, as one row of ``MESSAGES`` for each ``span`` of a table's shards."""
         tally, hashes = self.summed(row_hashes(self.keys))
-        shards = table.shard_of(hashes)
+        shards = table.shard_of(hashes) // (span or _spans(table)[0])
         # In order of one byte of the keys, that byte compresses to almost nothing.
         order = hash_order(shards << 40 | tally.keys[0].astype(np.uint8).astype(np.uint64) << 32)
         columns = [np.asarray(each, np.int64).view(np.uint64) for each in tally.keys + tally.counts]
@@ -69,17 +76,40 @@ class Tally:
         )
 
 
+Finish = Callable[[int, Tally, np.ndarray], Iterable[pa.RecordBatch]]
+
+
 def reduce_by_shard(
-    messages: DataFrame,
-    shards: int,
-    n_keys: int,
-    n_counts: int,
-    finish: Callable[[int, Tally, np.ndarray], Iterable[pa.RecordBatch]],
+    messages: DataFrame, table: HashArrays, n_keys: int, finish: Finish
 ) -> DataFrame:
-    """Call ``finish`` once for every shard, with its sums and their hashes, for new messages."""
+    """Call ``finish`` once for every shard, with its sums and their hashes, for new messages.
 
+    The tallies have a count for every column of the table but one.
+    """
+
+    def relay(_: int, tally: Tally, hashes: np.ndarray, span: int):
+        return [tally.messages(table, span)]
+
+    for span, next_span in pairwise(_spans(table)):
+        lanes = messages.withColumn("lane", F.pmod(F.xxhash64("planes"), F.lit(span)))
+        forward = _reducer(n_keys, table.width - 1, partial(relay, span=next_span))
+        messages = lanes.groupBy("shard", "lane").applyInArrow(forward, MESSAGES)
+    every_shard = messages.sparkSession.range(table.shards).selectExpr("int(id) AS shard")
+    grouped = messages.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
+    return grouped.applyInArrow(_reducer(n_keys, table.width - 1, finish), MESSAGES)
+
+
+def _spans(table: HashArrays) -> list[int]:
+    """How many shards share an address at each step of the way, down to one."""
+    spans = [1]
+    while spans[0] * FAN_OUT < table.shards:
+        spans.insert(0, spans[0] * FAN_OUT)
+    return spans
+
+
+def _reducer(n_keys: int, n_counts: int, finish: Finish) -> Callable:
     def reduce(
-        key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         decompressor = zstandard.ZstdDecompressor()
         columns = list(np.zeros((n_keys + n_counts, 0), np.int64))
@@ -93,9 +123,7 @@ def reduce_by_shard(
                     (total, _), waiting, n_waiting = _add(total, waiting), [], 0
         yield from finish(key[0].as_py(), *_add(total, waiting))
 
-    every_shard = messages.sparkSession.range(shards).selectExpr("int(id) AS shard")
-    grouped = messages.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
-    return grouped.applyInArrow(reduce, MESSAGES)
+    return reduce
 
 
 def _compress(compressor, planes: list[np.ndarray], start: int, end: int) -> bytes:

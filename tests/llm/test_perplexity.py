@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from orbitmart.llm import tallies
 from orbitmart.llm.perplexity import score_documents, train_word_model
 from orbitmart.llm.queries import perplexity_scores
 from tests.llm.corpora import assert_carries_other_columns, by_id, documents, odd_documents
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of, rows_of
 
 
 def tokens(text):
@@ -64,6 +65,20 @@ def test_sharded_models_of_any_order_match_the_textbook(spark, sample_texts, ord
     assert scores == pytest.approx(list(map(by_hand.score, texts)), rel=1e-9)
 
 
+def test_a_model_too_large_for_one_hop_or_one_machine_gives_the_same_scores(
+    spark, sample_texts, monkeypatch
+):
+    monkeypatch.setattr(tallies, "FAN_OUT", 2)
+    texts = list(sample_texts.values())
+    model = train_word_model(documents(spark, texts[:60]), shard_bytes=25_000)
+    scored = odd_documents(spark).unionByName(documents(spark, texts * 2), allowMissingColumns=True)
+    by_shards = score_documents(scored, model, mapped_bytes=0)
+    assert model.vocabulary.shards > 4 and "CoGroups" in plan_of(by_shards)
+    assert_rows(by_shards, rows_of(score_documents(scored, model)))
+    expected = list(map(ByHand(texts[:60], 3).score, texts[:90]))
+    assert model.score(texts[:90])["score"] == pytest.approx(expected, rel=1e-9)
+
+
 def test_the_probabilities_after_any_context_add_up_to_one(spark, sample_texts):
     model = train_word_model(documents(spark, list(sample_texts.values())[:30]))
     alphabet = range(1, model.n_distinct + 2)
