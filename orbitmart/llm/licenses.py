@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orbitmart.llm.frames import digest, named, text_of
 from orbitmart.llm.license_texts import RESERVED, wordings
+from orbitmart.operators.joins import salted_join
 
 # Spellings that licence texts use interchangeably, as they read without spaces and punctuation.
 EQUIVALENT_SPELLINGS = {
@@ -59,18 +60,19 @@ def scan_licenses(
     ``catalogue`` has the columns ``license`` and ``text``, and defaults to ``known_licenses``.
     Null and empty texts state no licence. Rows equal in id and text are reported once.
     """
-    if catalogue is None:
-        # The built-in catalogue has a fixed size; Spark decides how to join any other.
-        known = F.broadcast(_digests(known_licenses(documents.sparkSession)))
-    else:
-        known = _digests(catalogue)
     canonical = documents.select(
         named(id_column).alias("id"),
         F.xxhash64(text_of(text_column)).alias("version"),
         F.explode(F.array(_canonical_lines(text_of(text_column)))).alias("lines"),
     )
     units = canonical.select("id", "version", F.inline(_units(F.col("lines"))))
-    found = units.join(known, "digest", "left").where("license IS NOT NULL OR scope = 'text'")
+    if catalogue is None:
+        # Unlike a given catalogue, the built-in one has a fixed size.
+        known = _digests(known_licenses(documents.sparkSession))
+        found = units.join(F.broadcast(known), "digest", "left")
+    else:
+        found = salted_join(units, _digests(catalogue).distinct(), ["digest"], spread_by="id")
+    found = found.where("license IS NOT NULL OR scope = 'text'")
     match = F.when(F.col("license").isNotNull(), F.struct("length", "license", "scope", "number"))
     scanned = found.groupBy("id", "version").agg(
         F.sort_array(F.collect_set(match), asc=False).alias("matches")
