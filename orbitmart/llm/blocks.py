@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from orbitmart.llm.arrays import distinct, from_binary, run_bounds, to_binary
@@ -91,12 +92,14 @@ class Blocks:
         self, function: Callable[..., dict], fields: str, side: DataFrame, text: Column
     ) -> DataFrame:
         """The documents with the ``fields`` that ``function`` computes, and a new ``text``."""
-        added = StructType.fromDDL(fields)
-        results = self.apply(
-            lambda rows, side_rows: pa.table({**function(rows, side_rows), "other": rows["other"]}),
-            StructType([*added, self.rows.schema["other"]]),
-            side,
-        )
+        added, other = StructType.fromDDL(fields), self.rows.schema["other"]
+        # Timestamps arrive in the session's time zone, but must be returned in UTC.
+        other_type = to_arrow_type(other.dataType)
+
+        def carrying(rows, side_rows):
+            return pa.table({**function(rows, side_rows), "other": rows["other"].cast(other_type)})
+
+        results = self.apply(carrying, StructType([*added, other]), side)
         columns = {
             name.lower(): F.col(f"other.column_{place}").alias(name)
             for place, name in enumerate(self.columns)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orbitmart.llm.words import strings
-from orbitmart.session import materialize
+from orbitmart.session import materialize, scratch_path
+from orbitmart.sources.folders import Folder
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -63,6 +64,14 @@ def with_results(
     return with_fields(rows, compute(named(text_column).cast("string")), schema.names)
 
 
+def model_folder(spark: SparkSession, folder: str | None) -> str:
+    """The full name of a folder that does not exist yet; by default one in the shared folder."""
+    chosen = Folder(spark, folder or scratch_path(spark, "model"))
+    if chosen.exists("."):
+        raise FileExistsError(chosen.location)
+    return chosen.location
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files that led up to them."""
     settings = rows.sparkSession.conf

@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitmart.llm.arrays import distinct, window_hashes
-from orbitmart.llm.frames import named, prefer_small_batches, store, text_of, with_results
+from orbitmart.llm.frames import (
+    model_folder,
+    named,
+    prefer_small_batches,
+    store,
+    text_of,
+    with_results,
+)
 from orbitmart.llm.hash_arrays import symbol_hashes
 from orbitmart.llm.kneser_ney import START, KneserNey, count_ngrams
 from orbitmart.llm.words import character_table, code_points, in_chunks, strings, text_bounds
-from orbitmart.session import scratch_path
 
 UNDETERMINED = "und"
 
@@ -118,7 +124,7 @@ def train_language_models(
                     yield symbols * len(languages) + languages.index(language), targets
 
     shards = 1 + sum(sizes.values()) // _SHARD_BYTES
-    folder = folder or scratch_path(spark, "language-models")
+    folder = model_folder(spark, folder)
     ngrams = count_ngrams(counted, sequences, order, shards, folder, len(languages))
     models = LanguageModels(languages, ngrams, np.zeros(len(languages)))
     spare = sample.where(F.col("spare") & F.col("language").isin(languages))

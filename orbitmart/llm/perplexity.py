@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from orbitmart.llm.arrays import owners
 from orbitmart.llm.blocks import Blocks, Fetched
-from orbitmart.llm.frames import prefer_small_batches, store, text_of, with_results
+from orbitmart.llm.frames import model_folder, prefer_small_batches, store, text_of, with_results
 from orbitmart.llm.hash_arrays import HashArrays, row_hashes
 from orbitmart.llm.kneser_ney import START, KneserNey, count_ngrams
 from orbitmart.llm.tallies import MESSAGES, Tally, reduce_by_shard
 from orbitmart.llm.words import between_ascii_spaces, split_words, strings
-from orbitmart.session import scratch_path
 
 SHARD_BYTES = 6 << 20
 MAPPED_BYTES = 8 << 30
@@ -76,13 +75,13 @@ def train_word_model(
 ) -> WordModel:
     """Count all n-grams of all texts, with no pruning, and store them for workers to map.
 
-    The arrays go to ``folder``, by default a new one under the checkpoint folder, with one shard
+    The arrays go to the new ``folder``, by default under the checkpoint folder, with one shard
     for every ``shard_bytes`` of text. A null or empty text is just an end token, a repeated row is
     counted each time, and a model of no rows gives every token the probability 1.
     """
     spark = documents.sparkSession
     prefer_small_batches(spark)
-    folder = folder or scratch_path(spark, "word-model")
+    folder = model_folder(spark, folder)
     texts = documents.select(text_of(text_column).alias("text"))
     (size,) = texts.selectExpr("nvl(sum(octet_length(text) + 1L), 1)").first()
     shards = math.ceil(size / shard_bytes)
