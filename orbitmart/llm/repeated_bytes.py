@@ -37,7 +37,6 @@ from orbitmart.llm.words import window_starts
 
 # Windows that are hashed or sorted at a time, so that the arrays stay in the processor's cache.
 _CACHED_WINDOWS = 1 << 16
-_COMBINED_WINDOWS = 1 << 18
 
 # A segment without bytes is a run of windows that is already known to repeat.
 _SEGMENTS = "anchor bigint, rank bigint, block int, start bigint, end bigint, bytes binary"
@@ -116,10 +115,8 @@ def _segments(rows: pa.Table, replies: pa.Table, width: int, hot: int) -> pa.Tab
     data, bounds = from_binary(rows["text"], np.uint8)
     anchors, _, starts, windows = _anchor_runs(data, bounds, width)
     counts = answers(replies)[distinct(anchors)[1]]
-    text = memoryview(data)
 
-    def table(starts, ends, anchors=None, known=False):
-        content = [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    def table(starts, ends, content=None, anchors=None):
         return pa.table(
             {
                 "anchor": pa.nulls(len(starts), pa.int64()) if anchors is None else anchors,
@@ -127,29 +124,49 @@ def _segments(rows: pa.Table, replies: pa.Table, width: int, hot: int) -> pa.Tab
                 "block": pa.repeat(rows["block"][0], len(starts)),
                 "start": starts,
                 "end": ends,
-                "bytes": pa.array([None] * len(starts) if known else content, pa.binary()),
+                "bytes": pa.nulls(len(starts), pa.binary()) if content is None else content,
             }
         )
 
+    def with_bytes(starts, ends, anchors=None):
+        return table(starts, ends, to_binary(*_excerpts(data, starts, ends)), anchors)
+
     shared = (counts > 1) & (counts <= hot)
     ends = starts + windows + width - 1
-    tables = [table(starts[shared], ends[shared], anchors[shared].view(np.int64))]
+    tables = [with_bytes(starts[shared], ends[shared], anchors[shared].view(np.int64))]
     crowded = np.flatnonzero(counts > hot)
     crowded = crowded[np.argsort(anchors[crowded], kind="stable")]
-    for part in slices(windows[crowded], _COMBINED_WINDOWS):
-        suffixes = ranges(starts[crowded[part]], windows[crowded[part]])
-        earliest, repeats = _split_by_seniority(data, suffixes, width)
-        tables += [table(earliest, earliest + width), table(*repeats, known=True)]
+    for part in slices(windows[crowded], _CACHED_WINDOWS):
+        runs = np.sort(crowded[part])
+        excerpts = _excerpts(data, starts[runs], ends[runs])
+        (holders, offsets), (sources, *repeats) = _split_by_seniority(*excerpts, width)
+        originals = starts[runs[holders]] + offsets
+        tables.append(with_bytes(originals, originals + width))
+        tables.append(table(*(starts[runs[sources]] + edge for edge in repeats)))
     return pa.concat_tables(tables)
 
 
-def _split_by_seniority(data: np.ndarray, starts: np.ndarray, width: int):
-    """The windows that are the first of their content in ``data``, and spans of the others."""
-    suffixes, ties = sort_suffixes(data, starts, width)
+def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    """Spans of ``data``, which may overlap, laid end to end; and their bounds."""
+    joined = pa.LargeListViewArray.from_arrays(starts, ends - starts, data).flatten()
+    return joined.to_numpy(), bounds_of(ends - starts)
+
+
+def _split_by_seniority(data: np.ndarray, bounds: np.ndarray, width: int):
+    """Sort the windows of segments that lie earliest first, and tell originals from repeats.
+
+    Gives the segment and offset of each original, and the segment, start and end of repeated spans.
+    """
+    suffixes, ties = sort_suffixes(data, window_starts(bounds, width)[0], width)
     earliest = np.minimum.reduceat(suffixes, ties[:-1])
     later = suffixes[suffixes != np.repeat(earliest, np.diff(ties))]
     first, after_last = merge_spans(later, later + 1)
-    return earliest, (first, after_last + width - 1)
+
+    def located(starts: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, ...]:
+        segments = np.searchsorted(bounds, starts, "right") - 1
+        return segments, *(places - bounds[segments] for places in (starts, *others))
+
+    return located(np.sort(earliest)), located(first, after_last + width - 1)
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -159,10 +176,8 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
         seniority = [(name, "ascending") for name in ("rank", "block", "start")]
         segments = segments.filter(~known).sort_by(seniority)
         data, bounds = from_binary(segments["bytes"], np.uint8)
-        _, (starts, ends) = _split_by_seniority(data, window_starts(bounds, width)[0], width)
-        source = np.searchsorted(bounds, starts, "right") - 1
-        shift = segments["start"].to_numpy()[source] - bounds[source]
-        blocks = segments["block"].to_numpy()[source]
+        _, (sources, starts, ends) = _split_by_seniority(data, bounds, width)
+        blocks, shift = (segments[name].to_numpy()[sources] for name in ("block", "start"))
         yield pa.record_batch({"block": blocks, "start": starts + shift, "end": ends + shift})
 
 
