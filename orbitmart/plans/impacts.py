@@ -195,8 +195,8 @@ def populations(dust: DataFrame, count: int = 4) -> DataFrame:
 
 
 def _upsert(load: Load, records: DataFrame) -> None:
-    keys_per_partition, last_key = map(load.properties(IMPACTS).get, ("keys_per_partition", "last"))
-    version = F.struct(*VERSION)
+    noted, version = load.properties(IMPACTS), F.struct(*VERSION)
+    keys_per_partition, last_key = noted["keys_per_partition"], noted["last_key"]
     latest = records.groupBy("id").agg(F.max_by(F.struct("*"), version).alias("record"))
     latest = materialize(latest.select("record.*"))
 
@@ -225,7 +225,8 @@ def _upsert(load: Load, records: DataFrame) -> None:
         winners.where("impact_key IS NOT NULL"),
         number_rows(unknown, ["instant", "id"], name="impact_key", after=last_key),
     )
-    rows = union_all(part.select(*IMPACT_COLUMNS, *VERSION) for part in parts)
+    columns = unbeaten.drop("beaten", "key_range").columns
+    rows = union_all(part.select(columns) for part in parts)
     written = load.append(IMPACTS, _laid_out(rows, keys_per_partition), replacing=touched)
     _check_keys(load, written, last_key)
 
@@ -242,7 +243,7 @@ def _check_keys(load: Load, written: DataFrame, last_key: int) -> None:
         lambda: require_none({"impact_key is not a key": key_violations(written, "impact_key")}),
         written.agg(F.max("impact_key")).first,
     )
-    load.set_properties(IMPACTS, last=max(last_key, greatest or 0))
+    load.set_properties(IMPACTS, last_key=max(last_key, greatest or 0))
 
 
 def _with_log_signals(dust: DataFrame, *fields: Field) -> DataFrame:

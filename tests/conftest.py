@@ -10,12 +10,13 @@ from tests.event_log import recording
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     spark = session.start("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
