@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitmart.llm.arrays import bounds_of, distinct, merge_spans, sliding, window_hashes
+from orbitmart.llm.arrays import bounds_of, distinct, merge_spans, mix, sliding, window_hashes
 from orbitmart.llm.blocks import BLOCK_BYTES, Blocks, answers, spans_by_text
 from orbitmart.llm.words import (
     Words,
@@ -74,7 +74,8 @@ class Units:
         chosen = np.flatnonzero(digests == sliding(np.maximum, least, WINNOW))
         next_word = np.append(words.starts, line_feeds[-1])[chosen + width]
         line_end = line_feeds[np.searchsorted(line_feeds, words.ends[chosen + width - 1])]
-        return digests[chosen], words.starts[chosen], np.minimum(next_word, line_end)
+        # The chosen digests are the small ones; mixed again, they spread evenly over the shards.
+        return mix(digests[chosen]), words.starts[chosen], np.minimum(next_word, line_end)
 
 
 def remove_repeated_units(

@@ -85,6 +85,19 @@ def test_a_row_that_fills_the_table_is_spread_over_the_blocks(spark):
     assert remove_repeated_units(frame, block_bytes=30_000).where("text != ''").count() == 1
 
 
+def test_digests_spread_evenly_over_the_shards():
+    digests, _, _ = Units().find([prose("spread", 20_000)])
+    assert (digests >> 63).mean() == pytest.approx(0.5, abs=0.05)
+
+
+def test_nested_and_timed_columns_are_carried_in_any_time_zone(spark, settings):
+    extras = ["map('a', 1) AS m", "timestamp_seconds(5) AS t", "NULL AS v", "array(1.5BD) AS a"]
+    frame = documents(spark, ["one", "two"]).selectExpr("*", *extras)
+    with settings({"spark.sql.session.timeZone": "Europe/Paris"}):
+        carried = remove_repeated_units(frame).select(frame.columns)
+        assert sorted(carried.collect()) == sorted(frame.collect())
+
+
 def test_odd_rows(spark):
     rows = assert_carries_other_columns(remove_repeated_units(odd_documents(spark)), ["removed"])
     assert sorted(row.text for row in rows if row.doc_id == 6) == ["", prose("repeated", 80)]
