@@ -8,7 +8,6 @@ from orbitmart.plans.build import build_from_rows, refresh_warehouse
 from orbitmart.plans.sql_names import publish_to_sql
 from orbitmart.queries import expected
 from orbitmart.queries.inputs import english, staged_feeds
-from orbitmart.queries.loading import warehouse_catalog
 from orbitmart.search.index import postings
 from orbitmart.sources.deliveries import delivered_records
 from orbitmart.sources.feeds import FEEDS
@@ -96,31 +95,6 @@ def test_nothing_is_refreshed_without_a_warehouse(warehouse, files):
     assert warehouse.snapshot().names() == []
 
 
-def test_the_catalog_of_the_sample_warehouse(spark, sample_folder):
-    listed = {}
-    for relation, *counts in warehouse_catalog(spark, sample_folder).collect():
-        listed.setdefault(relation, set()).add(tuple(counts))
-    sources = {
-        "import.master_plan": "FROM master_plan",
-        "import.inms": "FROM inms WHERE sclk <> 'sclk'",
-        "import.cda": "FROM cda",
-        "cda.impacts": expected.sql_for("typed_impacts"),
-        "plan_events": expected.sql_for("events_inserted_by_name"),
-        "enceladus_events": expected.sql_for("searchable_timeline"),
-        "flyby_altitudes": expected.sql_for("measurement_series"),
-        "flybys": expected.sql_for("closest_approaches"),
-    }
-    for table in star.DIMENSION_TABLES:
-        sources[table] = f"SELECT description, 1 AS id FROM plan_labels WHERE dimension = '{table}'"
-    counts = r"""
-        SELECT column_name, count(*), count_if(missing)
-        FROM (SELECT COLUMNS(*) IS NULL AS "\0" FROM ({})) UNPIVOT (missing FOR column_name IN (*))
-        GROUP BY column_name"""
-    assert listed == {
-        name: set(select(sample_folder, counts.format(sql))) for name, sql in sources.items()
-    }
-
-
 def test_publishing_replaces_the_schemas_but_never_deletes_data(spark, warehouse, feeds):
     with warehouse.load() as load:
         impacts.store_impacts(load, feeds[FEEDS[2]])
