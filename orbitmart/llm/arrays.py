@@ -8,15 +8,19 @@ import pyarrow as pa
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+# This many stay in the processor's cache through all steps of mixing.
+_CACHED_HASHES = 1 << 15
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one to one into evenly spread unsigned 64-bit hashes. Zero stays zero."""
     hashes = values.astype(np.uint64)
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        hashes ^= hashes >> shift
-        hashes *= multiplier
-    hashes ^= hashes >> 31
+    for start in range(0, len(hashes), _CACHED_HASHES):
+        part = hashes[start : start + _CACHED_HASHES]
+        for shift, multiplier in zip((30, 27), _MULTIPLIERS):
+            part ^= part >> shift
+            part *= multiplier
+        part ^= part >> 31
     return hashes
 
 
@@ -69,30 +73,59 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """A stable argsort that is fast when the high bits nearly decide the order.
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order and their places before. Equal ones keep their order.
 
-    NumPy sorts values several times faster than indexes, so the index rides in the low bits.
+    NumPy sorts values several times faster than indexes, so the index rides in the low bits. That
+    is fast as long as the high bits nearly decide the order.
     """
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    tagged = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
     tagged.sort()
-    order = (tagged & low).view(np.int64)
-    ordered = hashes[order]
+    tagged &= low
+    order = tagged.view(np.int64)
+    ordered = hashes.take(order)
     if (ordered[1:] < ordered[:-1]).any():
-        return order[np.argsort(ordered, kind="stable")]
-    return order
+        mended = np.argsort(ordered, kind="stable")
+        return ordered.take(mended), order.take(mended)
+    return ordered, order
 
 
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first place of each distinct hash in ascending order, and each hash's index in that."""
-    order = hash_order(hashes)
-    bounds = run_bounds(hashes[order])
+    ordered, order = sort_hashes(hashes)
+    bounds = run_bounds(ordered)
     index = np.empty(len(hashes), np.int64)
     index[order] = owners(np.diff(bounds))
     return order[bounds[:-1]], index
 
 
+def factorize(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct hash, and each hash's index in that, without sorting.
+
+    Hashes compete for the slots of a small table, and those unlike their slot's winner try again.
+    That is much faster than ``distinct`` where most hashes are repeats.
+    """
+    index, waiting = np.empty(len(hashes), np.int64), np.arange(len(hashes))
+    chosen, n_chosen = [waiting[:0]], 0
+    while len(waiting):
+        bits = max(1, len(waiting).bit_length() - 2)
+        slots = (hashes >> 64 - bits).view(np.int64)
+        table = np.full(1 << bits, -1, np.int32)
+        table[slots] = np.arange(len(slots), dtype=np.int32)
+        filled = np.flatnonzero(table >= 0)
+        winners = table.take(filled)
+        table[filled] = np.arange(len(filled), dtype=np.int32)
+        numbers = table.take(slots)
+        index[waiting] = numbers + n_chosen
+        chosen.append(waiting.take(winners))
+        n_chosen += len(winners)
+        unlike = np.flatnonzero(hashes.take(winners).take(numbers) != hashes)
+        waiting, hashes = waiting.take(unlike), mix(hashes.take(unlike))
+    return np.concatenate(chosen), index
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans, as ascending spans that neither overlap nor touch."""
     if not len(starts):

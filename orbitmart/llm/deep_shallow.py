@@ -8,7 +8,7 @@ all open groups at once, so the loops run over rounds and not over suffixes.
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from orbitmart.llm.arrays import bounds_of, hash_order, owners, ranges
+from orbitmart.llm.arrays import bounds_of, owners, ranges, run_bounds, sort_hashes
 
 KEY_BYTES = 8
 
@@ -28,8 +28,9 @@ def sort_suffixes(
         return starts, np.zeros(1, np.int64)
     keys = sliding_window_view(data, KEY_BYTES).view(">u8")[:, 0].astype(np.uint64)
     shallow = min(_SHALLOW_BYTES, (depth - 1) // KEY_BYTES * KEY_BYTES)
-    suffixes = starts[hash_order(keys[starts] & _BUCKET_MASK)]
-    first, sizes = _multikey_quicksort(keys, suffixes, shallow)
+    buckets, order = sort_hashes(keys[starts] & _BUCKET_MASK)
+    suffixes = starts[order]
+    first, sizes = _multikey_quicksort(keys, suffixes, run_bounds(buckets), shallow)
 
     slots = ranges(first, sizes)
     members = suffixes[slots]
@@ -43,11 +44,9 @@ def sort_suffixes(
     return suffixes, np.flatnonzero(differs)
 
 
-def _multikey_quicksort(keys: np.ndarray, suffixes: np.ndarray, shallow: int):
+def _multikey_quicksort(keys: np.ndarray, suffixes: np.ndarray, buckets: np.ndarray, shallow: int):
     """Order bucketed ``suffixes`` in place; return the first slot and size of each tied group."""
-    buckets = keys[suffixes] & _BUCKET_MASK
-    first = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
-    sizes, depths = np.diff(first, append=len(suffixes)), np.zeros(len(first), np.int64)
+    first, sizes, depths = buckets[:-1], np.diff(buckets), np.zeros(len(buckets) - 1, np.int64)
     tied, chance = [], np.random.default_rng(0)
     while len(first):
         deep = np.flatnonzero((sizes > 1) & (depths == shallow))

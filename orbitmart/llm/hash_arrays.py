@@ -3,12 +3,13 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 
-from orbitmart.llm.arrays import GOLDEN, bounds_of, distinct, hash_order, mix, run_bounds
+from orbitmart.llm.arrays import GOLDEN, bounds_of, factorize, mix, run_bounds
 
 # Well under the number of mappings that Linux allows a process.
 _MAX_MAPPED_SHARDS = 8192
@@ -20,7 +21,8 @@ class HashArrays:
 
     A hash's leading bits are implied by its shard and its bucket there, so only the next
     ``fingerprint_bits`` are stored. With 32, one absent hash in half a billion is taken for
-    another; with 64, none is. Equal rows are stored once for each shard.
+    another; with 64, none is. Equal rows are stored once for each shard. A table is
+    ``repetitive`` if a lookup asks for few hashes many times each, as it does for single words.
 
     In a mounted folder the files are mapped, and an executor's workers share their pages. Any
     other store is read a shard at a time, which is slower and gives the same answers.
@@ -30,6 +32,7 @@ class HashArrays:
     shards: int
     width: int
     fingerprint_bits: int = 32
+    repetitive: bool = False
     _mapped: dict = field(default_factory=dict, repr=False, compare=False)
 
     def __getstate__(self) -> dict:
@@ -45,9 +48,9 @@ class HashArrays:
     def write(self, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
         """Store a shard's distinct hashes. It appears whole, so a task may safely be repeated."""
         bucket_bits = max(1, len(hashes).bit_length() - 3)
-        order = hash_order(hashes * self.shards)
+        order = np.argsort(hashes * self.shards, kind="stable")
         buckets, fingerprints = self._split(hashes[order], bucket_bits)
-        first, codes = distinct(row_hashes(columns))
+        first, codes = factorize(row_hashes(columns))
         arrays = {
             "buckets": _narrow(bounds_of(np.bincount(buckets, minlength=1 << bucket_bits))),
             "fingerprints": fingerprints,
@@ -65,30 +68,45 @@ class HashArrays:
         files.move(draft, f"{folder}/{shard}.arrow")
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the distinct hashes, zeros for absent ones, and each hash's index in them."""
-        first, index = distinct(hashes)
-        hashes = hashes[first]
-        shards, found = self.shard_of(hashes), np.zeros((len(hashes), self.width), np.int64)
-        cuts = run_bounds(shards).tolist()
-        for start, end in zip(cuts, cuts[1:]):
-            bounds, stored, codes, rows = self._read(int(shards[start]))
-            if not len(stored):
-                continue
-            buckets, wanted = self._split(hashes[start:end], len(bounds).bit_length() - 1)
-            place, limit = bounds.take(buckets).astype(np.int64), bounds[1:].take(buckets)
-            last = np.maximum(limit, place + 1) - 1
-            for power in reversed(range(int((last - place).max()).bit_length())):
-                probe = np.minimum(place + (1 << power), last)
-                place += (probe - place) * (stored.take(probe, mode="clip") <= wanted)
-            hits = np.flatnonzero((stored.take(place, mode="clip") == wanted) & (place < limit))
-            found[start + hits] = rows.take(codes.take(place[hits]), axis=0)
-        return found, index
+        """Some rows, and for each hash the index of its own there. An absent hash has zeros."""
+        asked, index = factorize(hashes) if self.repetitive else (slice(None), slice(None))
+        hashes = hashes[asked]
+        shards = _narrow(self.shard_of(hashes))
+        order = np.argsort(shards, kind="stable")
+        found, n_found = [np.zeros((1, self.width), np.int64)], 1
+        places = np.zeros(len(hashes), np.int64)
+        for start, end in pairwise(run_bounds(shards.take(order)).tolist()):
+            asking = order[start:end]
+            bounds, stored, codes, rows = self._read(int(shards[asking[0]]))
+            hits, entries = self._search(bounds, stored, hashes.take(asking))
+            codes, renumbered = codes.take(entries).astype(np.int64), np.zeros(len(rows), np.int32)
+            renumbered[codes] = 1
+            used = np.flatnonzero(renumbered > 0)
+            renumbered[used] = np.arange(n_found, n_found + len(used))
+            places[asking.take(hits)] = renumbered.take(codes)
+            found.append(rows.take(used, axis=0).astype(np.int64))
+            n_found += len(used)
+        return np.concatenate(found), places[index]
 
     def tally(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct rows, and the number of hashes that have each."""
         _, _, codes, rows = self._read(shard)
         return rows.astype(np.int64), np.bincount(codes, minlength=len(rows))
 
+    def _search(self, bounds: np.ndarray, stored: np.ndarray, hashes: np.ndarray):
+        """Which hashes a shard holds and where, by one binary search in each hash's bucket."""
+        if not len(stored):
+            return np.zeros((2, 0), np.int64)
+        buckets, wanted = self._split(hashes, len(bounds).bit_length() - 1)
+        place = bounds.take(buckets).astype(np.int32)
+        last = bounds[1:].take(buckets).astype(np.int32) - 1
+        filled = place <= last
+        for power in reversed(range(int((last - place).max()).bit_length())):
+            probe = np.minimum(place + (1 << power), last)
+            place += (probe - place) * (stored.take(probe) <= wanted)
+        hits = np.flatnonzero((stored.take(place, mode="clip") == wanted) & filled)
+        return hits, place.take(hits)
+
     def _split(self, hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
         within_shard = hashes * self.shards
         fingerprints = within_shard << bucket_bits >> 64 - self.fingerprint_bits

@@ -66,14 +66,14 @@ class KneserNey:
             if size == self.order:
                 own_places = slice(None)
             rows, index = self.tables[size - 1].look_up(keys)
-            weights = [rows[:, 0] - discounts[size - 1].take(rows[:, 0], mode="clip")]
+            own = rows[:, 0] - discounts[size - 1].take(rows[:, 0], mode="clip")
+            probabilities *= spared
+            probabilities += own.take(index[own_places])
+            probabilities /= totals
             if size < self.order:
-                weights += _backoff(rows.T[1:5], discounts[size])
-            # Gathering whole rows costs one cache miss per symbol instead of three.
-            own, *as_context = np.column_stack(weights).take(index, axis=0).T
-            probabilities = (own[own_places] + spared * probabilities) / totals
-            if as_context:
-                spared, totals = (column[own_places - 1] for column in as_context)
+                contexts = index.take(own_places - 1)
+                weights = _backoff(rows.T[1:5], discounts[size])
+                spared, totals = (column.take(contexts) for column in weights)
         return probabilities
 
 
@@ -84,8 +84,8 @@ def count_ngrams(
     if order < 1:
         raise ValueError("The order of a model is at least 1.")
     tables = [
-        HashArrays(f"{folder}/order-{size}", shards, width=2 if size == order else 6)
-        for size in range(1, order + 1)
+        HashArrays(f"{folder}/order-{size}", shards, width, repetitive=size == 1)
+        for size, width in enumerate([6] * (order - 1) + [2], start=1)
     ]
 
     def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

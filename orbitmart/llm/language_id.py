@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitmart.llm.arrays import distinct, window_hashes
+from orbitmart.llm.arrays import factorize, window_hashes
 from orbitmart.llm.frames import (
     model_folder,
     named,
@@ -79,7 +79,7 @@ class LanguageModels:
         """Each distinct n-gram is scored once for each language."""
         order, n_languages = self.ngrams.order, len(self.languages)
         symbols, targets, bounds = _letters(texts, order)
-        first, index = distinct(window_hashes(symbol_hashes(symbols), order)[targets - order + 1])
+        first, index = factorize(window_hashes(symbol_hashes(symbols), order)[targets - order + 1])
         ngrams = symbols[targets[first, None] + np.arange(1 - order, 1)].ravel()
         ends, lengths = np.arange(order - 1, len(ngrams), order), np.diff(bounds)
         bits = np.zeros((len(texts), n_languages))

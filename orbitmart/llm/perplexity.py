@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitmart.llm.arrays import owners
+from orbitmart.llm.arrays import bounds_of, factorize, owners
 from orbitmart.llm.blocks import Blocks, Fetched
 from orbitmart.llm.frames import model_folder, prefer_small_batches, store, text_of, with_results
 from orbitmart.llm.hash_arrays import HashArrays, row_hashes
@@ -48,9 +48,9 @@ class WordModel:
         rows, index = self.vocabulary.look_up(row_hashes([tokens]))
         alphabet, counts = self.n_distinct + 1, rows[:, 1]
         sequence = _padded(rows[:, 0][index], lengths, self.ngrams.order)
-        holders = owners(lengths)
+        starts = bounds_of(lengths)[:-1]
         n_known, base_score, score = (
-            np.bincount(holders, values)
+            np.add.reduceat(values, starts, dtype=np.float64)
             for values in (
                 (counts > 0)[index],
                 np.log10((counts + 1) / (self.n_tokens + alphabet))[index],
@@ -85,7 +85,7 @@ def train_word_model(
     texts = documents.select(text_of(text_column).alias("text"))
     (size,) = texts.selectExpr("nvl(sum(octet_length(text) + 1L), 1)").first()
     shards = math.ceil(size / shard_bytes)
-    vocabulary = HashArrays(f"{folder}/vocabulary", shards, width=2, fingerprint_bits=64)
+    vocabulary = HashArrays(f"{folder}/vocabulary", shards, 2, fingerprint_bits=64, repetitive=True)
     n_tokens, n_distinct = _count_words(texts, vocabulary)
 
     def sequences(batches: Iterator[pa.RecordBatch]):
@@ -147,7 +147,8 @@ def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _padded(numbers: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers, 0 if unknown, as symbols behind each text's start marks; and their places."""
     targets = np.arange(len(numbers)) + (owners(lengths) + 1) * (order - 1)
-    symbols = np.full(len(numbers) + len(lengths) * (order - 1), START)
+    narrowest = np.int32 if numbers.max() < 1 << 30 else np.int64
+    symbols = np.full(len(numbers) + len(lengths) * (order - 1), START, narrowest)
     symbols[targets] = numbers + (START + 1)
     return symbols, targets
 
@@ -158,7 +159,8 @@ def _count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, _ = _tokens(strings(batch["text"]))
-            yield Tally([tokens], [np.ones(len(tokens), bool)]).messages(vocabulary)
+            first, index = factorize(tokens)
+            yield Tally([tokens[first]], [np.bincount(index)]).messages(vocabulary)
 
     def number(shard: int, words: Tally, hashes: np.ndarray):
         order = np.argsort(-words.counts[0], kind="stable")

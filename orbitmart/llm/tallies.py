@@ -17,13 +17,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitmart.llm.arrays import hash_order, run_bounds
+from orbitmart.llm.arrays import bounds_of, run_bounds, sort_hashes
 from orbitmart.llm.hash_arrays import HashArrays, row_hashes
 
 MESSAGES = "shard int, widths binary, planes binary"
 
 # No task sends to more addresses than this.
 FAN_OUT = 1024
+# What a sort key has left for the hash, after ten bits of address and a byte of the keys.
+_HASH_BITS = 46
 
 # A shard adds up what it has received whenever this many entries are waiting.
 _WAITING_ENTRIES = 1 << 21
@@ -31,7 +33,7 @@ _WAITING_ENTRIES = 1 << 21
 
 @dataclass(frozen=True)
 class Tally:
-    """Equally long columns of 64-bit integers: ``keys``, and ``counts`` that add up."""
+    """Equally long columns of integers: ``keys``, and ``counts`` that add up."""
 
     keys: list[np.ndarray]
     counts: list[np.ndarray]
@@ -41,29 +43,37 @@ class Tally:
 
     def summed(self, sort_keys: np.ndarray) -> tuple["Tally", np.ndarray]:
         """Add up the entries of equal sort keys; also gives the distinct sort keys, ascending."""
-        order = hash_order(sort_keys)
-        sort_keys = sort_keys[order]
-        last = run_bounds(sort_keys)[1:] - 1
-        chosen = order[last]
-        sums = [
-            np.diff(np.cumsum(column[order])[last], prepend=0) if column.any() else column[last]
-            for column in self.counts
-        ]
-        return Tally([column[chosen] for column in self.keys], sums), sort_keys[last]
+        sort_keys, order = sort_hashes(sort_keys)
+        bounds = run_bounds(sort_keys)
+
+        def add_up(column: np.ndarray) -> np.ndarray:
+            if not column.any():
+                return np.zeros(len(bounds) - 1, np.int64)
+            if (column == 1).all():
+                return np.diff(bounds)
+            return np.diff(bounds_of(column.take(order)).take(bounds))
+
+        chosen = order.take(bounds[:-1])
+        keys = [column.take(chosen) for column in self.keys]
+        return Tally(keys, list(map(add_up, self.counts))), sort_keys.take(bounds[:-1])
 
     def messages(self, table: HashArrays, span: int | None = None) -> pa.RecordBatch:
         """The summed entries, as one row of ``MESSAGES`` for each ``span`` of a table's shards."""
-        tally, hashes = self.summed(row_hashes(self.keys))
-        shards = table.shard_of(hashes) // (span or _spans(table)[0])
+        hashes = row_hashes(self.keys)
         # In order of one byte of the keys, that byte compresses to almost nothing.
-        order = hash_order(shards << 40 | tally.keys[0].astype(np.uint8).astype(np.uint64) << 32)
-        columns = [np.asarray(each, np.int64).view(np.uint64) for each in tally.keys + tally.counts]
+        sort_keys = table.shard_of(hashes) // (span or _spans(table)[0]) << 8
+        sort_keys |= self.keys[0].astype(np.uint8)
+        sort_keys <<= _HASH_BITS
+        sort_keys |= hashes & (1 << _HASH_BITS) - 1
+        tally, sort_keys = self.summed(sort_keys)
+        shards = sort_keys >> _HASH_BITS + 8
+
+        columns = [each.view(f"u{each.itemsize}") for each in tally.keys + tally.counts]
         widths = bytes((int(each.max(initial=0)).bit_length() + 7) // 8 for each in columns)
         planes = [
-            np.ascontiguousarray(plane)
+            np.ascontiguousarray(column.view(np.uint8)[byte :: column.itemsize])
             for column, width in zip(columns, widths)
-            if width
-            for plane in column[order].view(np.uint8).reshape(-1, 8).T[:width]
+            for byte in range(width)
         ]
         cuts, compressor = run_bounds(shards).tolist(), zstandard.ZstdCompressor(level=1)
         packed = [_compress(compressor, planes, start, end) for start, end in zip(cuts, cuts[1:])]
@@ -138,9 +148,10 @@ def _compress(compressor, planes: list[np.ndarray], start: int, end: int) -> byt
 def _add(total: Tally, waiting: list[tuple[bytes, np.ndarray]]) -> tuple[Tally, np.ndarray]:
     known, start = total.keys + total.counts, len(total.keys[0])
     size = start + sum(planes.shape[1] for _, planes in waiting)
-    columns = np.zeros((len(known), size), np.int64)
+    is_narrow = not start and all(max(widths) < 4 for widths, _ in waiting)
+    columns = np.zeros((len(known), size), np.int32 if is_narrow else np.int64)
     columns[:, :start] = known
-    as_bytes = columns.view(np.uint8).reshape(len(known), size, 8)
+    as_bytes = columns.view(np.uint8).reshape(len(known), size, columns.itemsize)
     for widths, planes in waiting:
         end, first_plane = start + planes.shape[1], 0
         for column, width in enumerate(widths):

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from orbitmart.llm.arrays import GOLDEN, hash_order, mix, owners, run_bounds, window_hashes
+from orbitmart.llm.arrays import GOLDEN, mix, owners, run_bounds, sort_hashes, window_hashes
 from orbitmart.llm.words import sequence_hashes, split_words, window_starts
 
 # Shingles that are sampled at a time, so that the random variates stay in the processor's cache.
@@ -29,8 +29,8 @@ class Shingles:
         hashes = np.append(
             window_hashes(words.hashes, width)[starts], sequence_hashes(few.hashes, few.bounds)
         )
-        order = hash_order(hashes)
-        hashes, holders = hashes[order], np.append(owners(per_text), short)[order]
+        hashes, order = sort_hashes(hashes)
+        holders = np.append(owners(per_text), short)[order]
         runs = run_bounds(hashes, holders)
         return cls(hashes[runs[:-1]], holders[runs[:-1]], np.diff(runs))
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orbitmart.llm.arrays import hash_order, merge_spans, mix, sliding, window_hashes
+from orbitmart.llm.arrays import factorize, merge_spans, mix, sliding, sort_hashes, window_hashes
 from orbitmart.llm.hash_arrays import HashArrays, row_hashes, symbol_hashes
 from orbitmart.llm.words import between_ascii_spaces, split_words
 
@@ -16,8 +16,11 @@ generated = settings(deadline=None, database=None)
 
 @generated
 @given(st.lists(st.integers(0, 5) | st.integers(0, 2**64 - 1)))
-def test_hash_order_is_a_stable_sort(values):
-    order = hash_order(np.array(values, np.uint64))
+def test_hashes_are_sorted_stably_and_factorized(values):
+    hashes = np.array(values, np.uint64)
+    (ordered, order), (first, index) = sort_hashes(hashes), factorize(hashes)
+    assert ordered.tolist() == sorted(values)
+    assert hashes[first][index].tolist() == values and len(first) == len(set(values))
     assert order.tolist() == sorted(range(len(values)), key=values.__getitem__)
 
 
