@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitmart.operators.sampling import uniform_sql
@@ -83,29 +84,34 @@ def _starting_centers(rows: DataFrame, features: Sequence[str], k: int, seed: in
     Every row then counts for its nearest candidate, and the candidates are clustered by weight.
     """
     points = checkpoint(rows.groupBy(*features).count())
-    candidates, odds = np.empty((0, len(features))), "count"
+    candidates, odds = np.empty((0, len(features))), F.col("count")
     for turn in range(_SEEDING_ROUNDS):
-        priority = F.expr(f"{odds} / -ln({uniform_sql(f'{seed}L', str(turn), *features)})")
-        drawn = points.where(priority > 0).orderBy(priority.desc(), *features).select(*features)
-        candidates = np.array([*candidates, *drawn.take(_OVERSAMPLING * k)])
+        priority = odds / -F.ln(F.expr(uniform_sql(f"{seed}L", str(turn), *features)))
+        ranked = points.select(priority.alias("_priority"), *features)
+        drawn = ranked.orderBy(F.desc("_priority"), *features).take(_OVERSAMPLING * k)
+        candidates = np.array([*candidates, *(row[1:] for row in drawn if row[0] > 0)])
         if not len(candidates):
             return candidates
-        odds = f"count * array_min({_distances_to_many(features, candidates)})"
+        odds = F.col("count") * _closest(features, candidates)["distance"]
 
-    nearest = F.expr("array_position(distances, array_min(distances))")
-    measured = points.withColumn("distances", F.expr(_distances_to_many(features, candidates)))
-    places, weights = np.array(sorted(measured.groupBy(nearest).sum("count").collect())).T
+    assigned = points.select(_closest(features, candidates)["place"].alias("place"), "count")
+    places, weights = np.array(sorted(assigned.groupBy("place").sum("count").collect())).T
     random = np.random.default_rng(seed)
     k = min(k, len(places))
-    tries = (_fit_weighted(candidates[places - 1], weights, k, random) for _ in range(_TRIES))
+    tries = (_fit_weighted(candidates[places], weights, k, random) for _ in range(_TRIES))
     return min(tries, key=lambda fit: fit[0])[1]
 
 
-def _distances_to_many(features: Sequence[str], centers: np.ndarray) -> str:
-    """``_distances`` as a loop, for more centers than Spark could compile."""
-    squares = " + ".join(f"pow({name} - center[{place}], 2)" for place, name in enumerate(features))
-    listed = f"from_json('{centers.tolist()}', 'array<array<double>>')"
-    return f"transform({listed}, center -> {squares})"
+def _closest(features: Sequence[str], centers: np.ndarray) -> Column:
+    """The ``place`` and squared ``distance`` of the nearest of more centers than SQL could hold."""
+
+    @F.arrow_udf("struct<place: bigint, distance: double>")
+    def closest(*columns: pa.Array) -> pa.Array:
+        squares = sum((each.to_numpy()[:, None] - at) ** 2 for each, at in zip(columns, centers.T))
+        fields = [squares.argmin(axis=1), squares.min(axis=1)]
+        return pa.StructArray.from_arrays(fields, ["place", "distance"])
+
+    return closest(*features)
 
 
 def _fit_weighted(

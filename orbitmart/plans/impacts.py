@@ -1,9 +1,9 @@
 """Jobs on the dust analyzer's feed: the typed impacts table, its corrections and statistics."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orbitmart.functions.times import MINUTE
@@ -84,11 +84,8 @@ def store_impacts(
 
     def store_table() -> DataFrame:
         keyed = number_rows(typed, order=typed.columns, name="impact_key").drop("instant")
-        laid_out = _laid_out(with_placeholders(keyed, VERSION), keys_per_partition)
-        impacts = load.replace(IMPACTS, laid_out, "key_range")
-        load.set_properties(IMPACTS, keys_per_partition=keys_per_partition)
-        _check_keys(load, impacts, last_key=0)
-        return impacts.select(keyed.columns)
+        impacts = with_placeholders(keyed, VERSION)
+        return _append_checked(load, impacts, keys_per_partition).select(keyed.columns)
 
     drop_with_records(load, IMPACTS)
     return store_screened(load, IMPACTS, store_table, refused, strict)
@@ -195,13 +192,12 @@ def populations(dust: DataFrame, count: int = 4) -> DataFrame:
 
 
 def _upsert(load: Load, records: DataFrame) -> None:
-    noted, version = load.properties(IMPACTS), F.struct(*VERSION)
-    keys_per_partition, last_key = noted["keys_per_partition"], noted["last_key"]
+    noted, version, ids = load.properties(IMPACTS), F.struct(*VERSION), Observation()
     latest = records.groupBy("id").agg(F.max_by(F.struct("*"), version).alias("record"))
-    latest = materialize(latest.select("record.*"))
+    latest = materialize(latest.observe(ids, F.min("id"), F.max("id")).select("record.*"))
 
     # Only the ids, keys and versions are read, and only from row groups in the ids' range.
-    span = F.col("id").between(*map(F.lit, latest.agg(F.min("id"), F.max("id")).first()))
+    span = F.col("id").between(*map(F.lit, ids.get.values()))
     stored = load.read(IMPACTS).where(span).select("id", "impact_key", "key_range", *VERSION)
     found = (
         join_lookup(stored, latest.selectExpr("id", "true AS named"), ["id"])
@@ -215,35 +211,36 @@ def _upsert(load: Load, records: DataFrame) -> None:
     )
     is_newer = F.col("stored_version").isNull() | (version > F.col("stored_version"))
     winners = materialize(latest.join(found, "id", "left").where(is_newer).drop("stored_version"))
-    touched = {value for (value,) in winners.select(F.explode("key_ranges")).distinct().collect()}
-
     unknown = winners.where("impact_key IS NULL").select(records.columns)
+    touched, inserted = concurrently(
+        load.spark,
+        lambda: {row[0] for row in winners.select(F.explode("key_ranges")).distinct().collect()},
+        lambda: number_rows(unknown, ["instant", "id"], "impact_key", after=noted["last_key"]),
+    )
+
     beaten = winners.selectExpr("id", "true AS beaten")
     unbeaten = join_lookup(load.read(IMPACTS, touched), beaten, ["id"]).where("beaten IS NULL")
-    parts = (
-        unbeaten,
-        winners.where("impact_key IS NOT NULL"),
-        number_rows(unknown, ["instant", "id"], name="impact_key", after=last_key),
-    )
     columns = unbeaten.drop("beaten", "key_range").columns
+    parts = (unbeaten, winners.where("impact_key IS NOT NULL"), inserted)
     rows = union_all(part.select(columns) for part in parts)
-    written = load.append(IMPACTS, _laid_out(rows, keys_per_partition), replacing=touched)
-    _check_keys(load, written, last_key)
+    _append_checked(load, rows, noted["keys_per_partition"], replacing=touched)
 
 
-def _laid_out(impacts: DataFrame, keys_per_partition: int) -> DataFrame:
+def _append_checked(
+    load: Load, impacts: DataFrame, keys_per_partition: int, replacing: Collection[int] = ()
+) -> DataFrame:
+    """Write impacts while their keys are checked, and note the greatest key that was ever given."""
     ranged = impacts.selectExpr("*", f"int(impact_key div {keys_per_partition}) AS key_range")
-    return ranged.sortWithinPartitions("key_range", "impact_key")
-
-
-def _check_keys(load: Load, written: DataFrame, last_key: int) -> None:
-    """Require the written keys to be unique, and note the greatest key that was ever given."""
-    _, (greatest,) = concurrently(
+    ordered = ranged.sortWithinPartitions("key_range", "impact_key")
+    written, (greatest,), _ = concurrently(
         load.spark,
-        lambda: require_none({"impact_key is not a key": key_violations(written, "impact_key")}),
-        written.agg(F.max("impact_key")).first,
+        lambda: load.append(IMPACTS, ordered, "key_range", replacing),
+        lambda: impacts.agg(F.max("impact_key")).first(),
+        lambda: require_none({"impact_key is not a key": key_violations(impacts, "impact_key")}),
     )
-    load.set_properties(IMPACTS, last_key=max(last_key, greatest or 0))
+    last_key = max(load.properties(IMPACTS).get("last_key", 0), greatest or 0)
+    load.set_properties(IMPACTS, keys_per_partition=keys_per_partition, last_key=last_key)
+    return written
 
 
 def _with_log_signals(dust: DataFrame, *fields: Field) -> DataFrame:

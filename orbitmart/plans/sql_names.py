@@ -2,14 +2,16 @@
 
 import os
 import threading
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orbitmart.functions.text import sql_text
 from orbitmart.operators.rows import stack
 from orbitmart.plans.impacts import IMPACT_COLUMNS, IMPACTS
-from orbitmart.session import scratch_path
+from orbitmart.session import concurrently, scratch_path
 from orbitmart.sources.feeds import FEEDS
 from orbitmart.sources.warehouse import Snapshot
 
@@ -35,17 +37,22 @@ def publish_to_sql(snapshot: Snapshot) -> dict[str, DataFrame]:
     later session can publish a stored warehouse at once.
     """
     spark = snapshot.spark
+
+    def publish(table: str) -> DataFrame:
+        rows = snapshot.read(table)
+        if table in QUALIFIED_NAMES:
+            location = _pattern(snapshot.folders(table) or [scratch_path(spark, "empty")])
+            schema = StructType([rows.schema[column] for column in _SHOWN_COLUMNS[table]])
+            spark.catalog.createTable(sql_name(table), location, "parquet", schema)
+        else:
+            rows.createOrReplaceTempView(table)
+        return spark.table(sql_name(table))
+
     with _PUBLISHING:
         for schema in SCHEMAS:
             _clear_schema(spark, schema)
-        for table in snapshot.names():
-            rows = snapshot.read(table).selectExpr(_SHOWN_COLUMNS.get(table, "*"))
-            if table in QUALIFIED_NAMES:
-                location = _pattern(snapshot.folders(table) or [scratch_path(spark, "empty")])
-                spark.catalog.createTable(sql_name(table), location, "parquet", rows.schema)
-            else:
-                rows.createOrReplaceTempView(table)
-        return {table: spark.table(sql_name(table)) for table in snapshot.names()}
+        tables = snapshot.names()
+        return dict(zip(tables, concurrently(spark, *(partial(publish, name) for name in tables))))
 
 
 def column_counts(relations: dict[str, DataFrame]) -> DataFrame:

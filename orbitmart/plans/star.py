@@ -77,8 +77,13 @@ def extend_star(load: Load, plan: DataFrame, strict: bool = False) -> DataFrame:
     )
 
     def store_events() -> DataFrame:
-        added = insert_events(load, encode(accepted, members))
-        require_none(_dimension_checks(members) | _event_checks(added, added, members))
+        events = _with_ids(load, encode(accepted, members))
+        added, *_ = concurrently(
+            load.spark,
+            lambda: _append_keyed(load, EVENTS, events),
+            lambda: require_none(_dimension_checks(members)),
+            lambda: require_none(_event_checks(events, events, members)),
+        )
         return added
 
     return store_screened(load, EVENTS, store_events, refused, strict)
@@ -124,8 +129,7 @@ def convert_plan(plan: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def insert_events(load: Load, events: DataFrame) -> DataFrame:
     """Insert events that have their five keys by column name, generating the omitted ``id``."""
-    facts = events.select("time_stamp", "title", "description", *KEYS)
-    return _append_keyed(load, EVENTS, number_events(facts, after=_last_id(load, EVENTS)))
+    return _append_keyed(load, EVENTS, _with_ids(load, events))
 
 
 def number_events(events: DataFrame, after: int = 0) -> DataFrame:
@@ -210,6 +214,11 @@ def _add_members(load: Load, plan: DataFrame) -> Members:
     }
 
 
+def _with_ids(load: Load, events: DataFrame) -> DataFrame:
+    facts = events.select("time_stamp", "title", "description", *KEYS)
+    return number_events(facts, after=_last_id(load, EVENTS))
+
+
 def _last_id(load: Load, table: str) -> int:
     """A table's greatest id. Only a table that some other job wrote is scanned for it, and once."""
     if table not in load:

@@ -29,6 +29,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # The JVM only interprets longer methods, which wide feeds can make Spark generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Spark renders every version of every plan for its listeners; the short form costs far less.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # These can only be chosen for a new session.
@@ -36,6 +38,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark clear the checkpoints of finished batches while a stream keeps running.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build generates several hundred classes, and stream batches and iterations reuse theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the cost of building one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

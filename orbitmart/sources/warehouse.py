@@ -36,6 +36,7 @@ class Snapshot:
         self.spark = spark
         self._folder = folder
         self._tables = dict(manifest["tables"])
+        self._scans: dict[tuple, DataFrame] = {}
         # How far each stream has come. It is published together with the stream's changes.
         self.streams = dict(manifest["streams"])
 
@@ -66,6 +67,13 @@ class Snapshot:
         return self._tables[table]
 
     def _scan(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """Written folders never change, so each set of them is listed only once."""
+        key = (json.dumps(self._tables[table]["schema"]), *paths)
+        if key not in self._scans:
+            self._scans[key] = self._list(table, paths)
+        return self._scans[key]
+
+    def _list(self, table: str, paths: Sequence[str]) -> DataFrame:
         entry = self._tables[table]
         schema = StructType.fromJson(entry["schema"])
         reader = self.spark.read.schema(schema)
