@@ -23,7 +23,7 @@ VECTOR_COLUMNS = (
     "node binary, total double, shared double, commonness double, n_shared bigint,"
     " bands array<bigint>, shingles binary, weights binary"
 )
-TILE_VECTORS = 512
+TILE_VECTORS = 128
 
 # A vector with more shingles than this counts as several when tiles are sized.
 _SHINGLES_PER_VECTOR = 1024
