@@ -35,12 +35,12 @@ class Features:
     def of(cls, pages: Sequence[Sequence[Block]]) -> "Features":
         blocks = [block for page in pages for block in page]
         words = split_words([block.text for block in blocks])
-        marks = [mark for block in blocks for mark in block.marks]
+        marks = [mark for block in blocks for mark in (*block.marks, block.route)]
         buckets = {mark: zlib.crc32(mark.encode()) % _MARK_BUCKETS for mark in set(marks)}
         lengths = np.minimum(np.log2(words.counts + 1), _LENGTH_BUCKETS - 1)
         links = np.ceil(np.array([block.link_share for block in blocks]) * (_LINK_BUCKETS - 1))
         each, word_owners = np.arange(len(blocks)), owners(words.counts)
-        n_marks = np.array([len(block.marks) for block in blocks], np.int64)
+        n_marks = np.array([len(block.marks) + 1 for block in blocks], np.int64)
 
         kinds = [words.hashes % _WORD_BUCKETS, [buckets[mark] for mark in marks], lengths, links]
         firsts = bounds_of([_WORD_BUCKETS, _MARK_BUCKETS, _LENGTH_BUCKETS])

@@ -30,6 +30,7 @@ IMPLIED_ENDS = {
 
 # The nearest marks of a path say enough about a block, however deeply it is nested.
 _PATH_MARKS = 64
+_ROUTE_STEPS = 3
 _MARKUP = re.compile(
     r"""<(?:
         (script|style|title|textarea|noscript|iframe)(?=[\s/>])(?:[^<>]*/>|.*?(?:</\1\s*>|\Z))
@@ -48,12 +49,14 @@ class Block(NamedTuple):
     """A leaf's text, the marks of its tag path, and the share of its text that lies in links.
 
     Marks are the enclosing tags, the words of their classes, ids and roles (``.sidebar``), and
-    the innermost tag (``>p``).
+    the innermost tag (``>p``). ``route`` leads there from the leaf before: ``-1+1`` is one element
+    up and one down, to a sibling. It tells containers apart that have the same tags.
     """
 
     text: str
     marks: tuple[str, ...]
     link_share: float
+    route: str
 
 
 class _Element(NamedTuple):
@@ -69,24 +72,29 @@ def split_blocks(page: str) -> list[Block]:
 
     Missing and stray end tags are tolerated, and the time is linear in the page's length.
     """
-    blocks, run, link_length = [], [], 0
+    blocks, run, link_length, ups, downs = [], [], 0, 0, 0
     stack, n_open = [_Element("", "", (), False, False)], Counter()
 
     def end_block(element: _Element) -> None:
-        nonlocal link_length
+        nonlocal link_length, ups, downs
         raw = "".join(run)
         if text := " ".join(raw.split()):
             marks = (*element.marks, ">" + element.block_tag)
-            blocks.append(Block(text, marks, link_length / len(raw)))
+            route = f"-{min(ups, _ROUTE_STEPS)}+{min(downs, _ROUTE_STEPS)}"
+            blocks.append(Block(text, marks, link_length / len(raw), route))
+            ups = downs = 0
         run.clear()
         link_length = 0
 
     def close(tag: str) -> None:
+        nonlocal ups, downs
         while True:
             element = stack.pop()
             n_open[element.tag] -= 1
-            if run and element.tag not in INLINE_TAGS and not element.hidden:
-                end_block(element)
+            if element.tag not in INLINE_TAGS:
+                if run and not element.hidden:
+                    end_block(element)
+                ups, downs = (ups, downs - 1) if downs else (ups + 1, 0)
             if element.tag == tag:
                 return
 
@@ -113,6 +121,7 @@ def split_blocks(page: str) -> list[Block]:
             if tag not in VOID_TAGS and not attributes.endswith(('"/', "'/", " /")):
                 stack.append(_open(stack[-1], tag, attributes))
                 n_open[tag] += 1
+                downs += tag not in INLINE_TAGS
             if attributes == "/" and tag not in VOID_TAGS:
                 close(tag)
     end_block(stack[-1])

@@ -66,6 +66,7 @@ def test_blocks_know_their_path_and_links():
     first, second = split_blocks("<nav id='mainMenu'><li><b><a>ab</a>cd<li>e</nav>")
     assert first.marks == second.marks == ("nav", ".main", ".menu", "li", ">li")
     assert (first.link_share, second.link_share) == (0.5, 0)
+    assert (first.route, second.route) == ("-0+2", "-1+1")
 
 
 def test_gradients_match_finite_differences():
