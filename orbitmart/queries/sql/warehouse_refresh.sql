@@ -31,7 +31,8 @@ WITH facts AS (
         id IN (SELECT id FROM corrected_dust WHERE file_id IS NOT NULL), NULL
         FROM typed_dust WHERE file_id IS NULL
 )
-SELECT relation, count(*) FILTER (was_there) AS rows_before, count(*) FILTER (is_there) AS rows_after,
+SELECT relation, count(*) FILTER (was_there) AS rows_before,
+    count(*) FILTER (is_there) AS rows_after,
     count(*) FILTER (replaced) AS rows_replaced,
     (sum(measure) FILTER (is_there))::DECIMAL(38, 3) AS control_total
 FROM unnest([
