@@ -23,11 +23,16 @@ class Similarity:
     """When two texts are linked, and how the search for such pairs is sized.
 
     A text is a vector of its shingles of ``shingle_words`` words, ignoring case and punctuation.
-    A shingle weighs ``(1 + ln tf) * (1 + ln((1 + N) / (1 + df)))``, counted exactly over all ``N``
+    A shingle weighs ``(1 + ln tf) * (1 + ln((k + N) / (k + df)))``, counted exactly over all ``N``
     distinct texts. Texts are linked if their weighted Jaccard index is at least ``threshold`` and
     they agree in one of ``bands`` bands of ``band_samples`` samples. With the defaults, a pair
     exactly at the threshold does so with a probability of 0.9999.
 
+    The prior ``k`` is ``1 + smoothing * N``. Near copies make their own shingles common while their
+    edits stay rare, so without it they look less alike the more of them there are. The default
+    links texts with a plain Jaccard index of 0.9 even in a group that is a third of the corpus,
+    whatever ``N`` is, and still lets a rare shingle weigh four times as much as boilerplate.
+
     ``block_bytes`` and ``tile_vectors`` bound the memory of a task and do not affect the result.
     """
 
@@ -35,6 +40,7 @@ class Similarity:
     shingle_words: int = 5
     bands: int = 24
     band_samples: int = 5
+    smoothing: float = 0.05
     block_bytes: int = BLOCK_BYTES
     tile_vectors: int = TILE_VECTORS
 
@@ -142,7 +148,8 @@ def _weigh(rows: pa.Table, side: pa.Table, n_texts: int, similarity: Similarity)
     texts = _home_texts(rows, side)
     shingles = Shingles.of(list(texts.values()), similarity.shingle_words)
     frequencies = np.repeat(answers(side), np.diff(run_bounds(shingles.hashes)))
-    weights, common = tf_idf(shingles.counts, frequencies, n_texts), frequencies > 1
+    weights = tf_idf(shingles.counts, frequencies, n_texts, similarity.smoothing)
+    common = frequencies > 1
     n_shingles, n_shared, total, shared, commonness = (
         np.bincount(shingles.texts, values, len(texts))
         for values in (None, common, weights, weights * common, np.log(frequencies))

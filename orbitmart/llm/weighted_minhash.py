@@ -35,9 +35,12 @@ class Shingles:
         return cls(hashes[runs[:-1]], holders[runs[:-1]], np.diff(runs))
 
 
-def tf_idf(counts: np.ndarray, frequencies: np.ndarray, n_texts: int) -> np.ndarray:
+def tf_idf(
+    counts: np.ndarray, frequencies: np.ndarray, n_texts: int, smoothing: float
+) -> np.ndarray:
     """Logarithmic term frequency times smoothed inverse document frequency, at least 1."""
-    rarity = 1 + np.log((1 + n_texts) / (1 + frequencies))
+    prior = 1 + smoothing * n_texts
+    rarity = 1 + np.log((prior + n_texts) / (prior + frequencies))
     return ((1 + np.log(counts)) * rarity).astype(np.float32)
 
 

@@ -17,7 +17,7 @@ from tests.llm.corpora import CLASHING, documents, edited, odd_documents, prose
 from tests.support import assert_rows
 
 
-def classes_by_hand(texts):
+def classes_by_hand(texts, smoothing=0.05):
     counts, holders = {}, defaultdict(list)
     for text in set(texts.values()):
         words = re.findall(r"[^\W_]+", text.lower())
@@ -27,7 +27,8 @@ def classes_by_hand(texts):
             holders[shingle].append(text)
 
     def weight(shingle, count):
-        rarity = (1 + len(counts)) / (1 + len(holders[shingle]))
+        prior = 1 + smoothing * len(counts)
+        rarity = (prior + len(counts)) / (prior + len(holders[shingle]))
         return (1 + math.log(count)) * (1 + math.log(rarity))
 
     vectors = {text: Counter({s: weight(s, n) for s, n in counts[text].items()}) for text in counts}
@@ -48,7 +49,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_index(spread):
     assert agreement == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.025)
 
 
-def test_clouds_and_chains_of_copies_match_brute_force_in_small_tiles(spark):
+@pytest.mark.parametrize("smoothing", [0, 0.05])
+def test_clouds_and_chains_of_copies_match_brute_force_in_small_tiles(spark, smoothing):
     chance, base = random.Random(0), prose("cloud", 250)
     texts = [edited(base, seed, chance.randint(0, 4)) for seed in range(70)]
     texts += [edited(edited(base, seed % 9, 3), 100 + seed // 9, 2) for seed in range(45)]
@@ -58,13 +60,26 @@ def test_clouds_and_chains_of_copies_match_brute_force_in_small_tiles(spark):
     texts += [prose(seed, 40) + " " + prose("boilerplate", 200) for seed in range(20)]
     texts += ["Two words", "two, WORDS!", "words two", "--", "++", "--"]
     ids = dict(zip(chance.sample(range(1000), len(texts)), texts))
-    similarity = Similarity(block_bytes=40_000, tile_vectors=8)
+    similarity = Similarity(smoothing=smoothing, block_bytes=40_000, tile_vectors=8)
     result = near_duplicate_classes(documents(spark, list(ids.items())), similarity)
-    expected = classes_by_hand(ids)
+    expected = classes_by_hand(ids, smoothing)
     assert {1, 2, 26} <= {size for _, _, size, _ in expected}
     assert_rows(result, expected)
 
 
+def test_near_copies_that_are_a_third_of_the_corpus_form_one_class(spark):
+    copies = [edited(prose("popular", 200), seed, 1) for seed in range(1000)]
+    others = [prose(seed, 30) for seed in range(2000)]
+    kept = drop_near_duplicates(documents(spark, copies + others))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(1000, 3000)]
+
+
+def test_boilerplate_that_every_text_has_links_none(spark):
+    # Unweighted, any two of these have a Jaccard index of 0.83.
+    texts = [f"{prose(seed, 20)} {prose('boilerplate', 200)}" for seed in range(100)]
+    assert drop_near_duplicates(documents(spark, texts)).count() == len(texts)
+
+
 def test_the_sample_corpus_matches_brute_force(spark, sample_folder, sample_texts):
     assert_rows(near_dedup(spark, sample_folder), classes_by_hand(sample_texts))
 
