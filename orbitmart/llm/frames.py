@@ -42,6 +42,11 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once. Spark would otherwise repeat it for each element of a loop."""
+    return F.transform(F.array(value), body)[0]
+
+
 def with_fields(rows: DataFrame, struct: Column, fields: Sequence[str]) -> DataFrame:
     """Evaluate a struct once per row and add its fields, replacing columns of the same names."""
     holder = fields[0]

@@ -5,7 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitmart.llm.frames import digest, named, text_of
+from orbitmart.llm.frames import digest, let, named, text_of
 from orbitmart.llm.license_texts import RESERVED, wordings
 from orbitmart.operators.joins import salted_join
 
@@ -48,14 +48,16 @@ def scan_licenses(
     catalogue: DataFrame | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
+    run_paragraphs: int = 5,
 ) -> DataFrame:
     """Each document's id, the sorted ``licenses`` that it states, and the ``matches`` behind them.
 
     Case, spacing, punctuation, clause numbers, copyright statements and equivalent spellings are
-    normalised away. The entire text is then looked up by digest, and so is each entire paragraph
-    and line, since notices usually stand inside other text. Wording that differs in anything else
-    matches nothing. ``license`` is the one with the longest match, or null; a bare reservation of
-    rights counts only where no licence is granted.
+    normalised away. The entire text is then looked up by digest. Since licences often stand inside
+    other text, so is each entire line and each run of up to ``run_paragraphs`` paragraphs, which
+    by default is as many as the longest built-in licence has. Wording that differs in anything
+    else matches nothing. ``license`` is the one with the longest match, or null; a bare reservation
+    of rights counts only where no licence is granted.
 
     ``catalogue`` has the columns ``license`` and ``text``, and defaults to ``known_licenses``.
     Null and empty texts state no licence. Rows equal in id and text are reported once.
@@ -65,7 +67,7 @@ def scan_licenses(
         F.xxhash64(text_of(text_column)).alias("version"),
         F.explode(F.array(_canonical_lines(text_of(text_column)))).alias("lines"),
     )
-    units = canonical.select("id", "version", F.inline(_units(F.col("lines"))))
+    units = canonical.select("id", "version", F.inline(_units(F.col("lines"), run_paragraphs)))
     if catalogue is None:
         # Unlike a given catalogue, the built-in one has a fixed size.
         known = _digests(known_licenses(documents.sparkSession))
@@ -105,24 +107,33 @@ def _unbroken(lines: Column) -> Column:
     return F.array_join(F.split(lines, "\n"), "")
 
 
-def _units(lines: Column) -> Column:
-    """The digests of the text, its paragraphs and its lines, numbered from 1 within each scope."""
+def _units(lines: Column, run_paragraphs: int) -> Column:
+    """The digests of the text, its runs of paragraphs and its lines.
 
-    def digests(scope: str, parts: Column) -> Column:
-        return F.transform(
-            parts,
-            lambda part, place: F.struct(
-                F.lit(scope).alias("scope"),
-                (place + 1).alias("number"),
-                digest(part).alias("digest"),
-            ),
-        )
+    They are numbered from 1 within each scope, a run by its first paragraph.
+    """
+
+    def unit(scope: str, wording: Column, place: Column) -> Column:
+        number = (place + 1).alias("number")
+        return F.struct(F.lit(scope).alias("scope"), number, digest(wording).alias("digest"))
+
+    def runs(paragraphs: Column) -> Column:
+        def starting_at(_: Column, place: Column) -> Column:
+            def run(width: Column) -> Column:
+                wording = F.array_join(F.slice(paragraphs, place + 1, width), "")
+                return unit("paragraph", wording, place)
+
+            longest = F.least(F.lit(run_paragraphs), F.size(paragraphs) - place)
+            return F.transform(F.sequence(F.lit(1), longest), run)
+
+        return F.flatten(F.transform(paragraphs, starting_at))
 
-    paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n+")).otherwise(F.array())
+    paragraphs = F.split(F.btrim(lines, F.lit("\n")), "\n\n+")
+    paragraphs = F.when(lines.contains("\n\n"), paragraphs).otherwise(F.array())
     return F.concat(
-        digests("text", F.array(_unbroken(lines))),
-        digests("paragraph", F.transform(paragraphs, _unbroken)),
-        digests("line", F.split(lines, "\n")),
+        F.array(unit("text", _unbroken(lines), F.lit(0))),
+        let(F.transform(paragraphs, _unbroken), runs),
+        F.transform(F.split(lines, "\n"), lambda line, place: unit("line", line, place)),
     )
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitmart.llm.frames import text_of, with_fields
+from orbitmart.llm.frames import let, text_of, with_fields
 
 REPEAT_WINDOW = 8
 
@@ -104,11 +104,6 @@ def keep_good_quality(
     return documents.where(_verdict(text_of(text_column), rules, stop_words)["kept"])
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. Spark would otherwise repeat it for each element of a loop."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _verdict(text: Column, rules: Sequence[Rule], stop_words: Sequence[str]) -> Column:
     def judge(counts: Column) -> Column:
         names = [F.when(rule.broken(counts), rule.name) for rule in rules]
@@ -123,8 +118,8 @@ def _verdict(text: Column, rules: Sequence[Rule], stop_words: Sequence[str]) ->
         F.regexp_extract_all(text, F.lit(_WORD_CHARACTER + "+"), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER)).alias("lines"),
     )
-    counts = _let(parts, lambda each: _counts(text, each["words"], each["lines"], stop_words))
-    return _let(counts, judge)
+    counts = let(parts, lambda each: _counts(text, each["words"], each["lines"], stop_words))
+    return let(counts, judge)
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str]) -> Column:
@@ -178,9 +173,9 @@ def _repeat_words(words: Column) -> Column:
             hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start"))
         )
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(
-            _let(_let(F.sort_array(windows), repeated_starts), covered)
+            let(let(F.sort_array(windows), repeated_starts), covered)
         )
 
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
     hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(hashes, measure)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(hashes, measure)).otherwise(0)

@@ -41,6 +41,25 @@ def test_variants_of_a_licence_match_and_changed_terms_do_not(spark):
     assert [(match.scope, match.number) for match in result[4].matches] == [("paragraph", 2)]
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_other_text(spark):
+    def surrounded(text):
+        header = f"/*\n{textwrap.indent(text, ' * ')}\n */\nint main() {{ return 0; }}"
+        return [header, f"{prose(1, 30)}\n\n## Terms\n\n{text}\n\n{prose(2, 30)}"]
+
+    changed = TEXTS["BSD-3-Clause"].replace("must retain", "need not retain")
+    cases = [(text, [name]) for name in TEXTS for text in surrounded(TEXTS[name])]
+    cases += [(text, []) for text in surrounded(changed)]
+    result = by_id(scan_licenses(documents(spark, [text for text, _ in cases])))
+    assert [result[doc_id].licenses for doc_id in range(len(cases))] == [each for _, each in cases]
+    places = [[(match.scope, match.number) for match in result[each].matches] for each in (0, 1)]
+    assert places == [[("paragraph", 1)], [("paragraph", 3)]]
+
+
+def test_a_licence_after_very_many_paragraphs_is_found(spark):
+    text = "\n\n".join([*(f"note {number}" for number in range(50_000)), TEXTS["ISC"]])
+    assert scan_licenses(documents(spark, [text])).first().licenses == ["ISC"]
+
+
 def test_an_own_catalogue(spark, settings):
     rows = [("House", "Do as you like."), ("House", "DO AS YOU LIKE")]
     rows += [("Blank", "--"), (None, None)]
