@@ -42,6 +42,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-comments" or "tag-cookies" tell what an element holds, not what it is.
+_MODIFIER = re.compile(r"(?<![A-Za-z])(?:has|with|without|no|tag|category)(?:[-_]|(?=[A-Z]))\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -133,7 +135,8 @@ def _open(parent: _Element, tag: str, attributes: str) -> _Element:
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name = name.lower()
         if name in ("class", "id", "role"):
-            names += ["." + part.lower() for part in _NAME_PART.findall(value)]
+            parts = _NAME_PART.findall(_MODIFIER.sub("", value))
+            names += ["." + part.lower() for part in parts]
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             hidden = True
     if tag in INLINE_TAGS:
@@ -141,5 +144,11 @@ def _open(parent: _Element, tag: str, attributes: str) -> _Element:
     if tag in ("html", "body"):
         return _Element(tag, tag, parent.marks, False, False)
     own = "article header" if tag == "header" and "article" in parent.marks else tag
-    marks = tuple(dict.fromkeys((*parent.marks, own, *names)))[-_PATH_MARKS:]
+    # Some site generators wrap the whole page in a form, which is then no furniture.
+    if tag == "form" and not parent.marks:
+        own = "outer form"
+    path = dict.fromkeys((*parent.marks, own, *names))
+    if tag in ("article", "main"):
+        path.pop("form", None)
+    marks = tuple(path)[-_PATH_MARKS:]
     return _Element(tag, tag, marks, parent.linked, hidden)

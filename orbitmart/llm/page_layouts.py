@@ -97,6 +97,7 @@ class _Layout:
     def __init__(self, words: Sequence[str], chance: random.Random):
         self.words, self.chance = words, chance
         self.style = chance.choices(["elements", "names", "bare"], [4, 4, 2])[0]
+        self.in_cells = self.style == "names" and chance.random() < 0.2
 
     def page(self) -> str:
         above = self._some("notice", "header", "menu", "menu", "form", "advert", "sidebar")
@@ -105,7 +106,9 @@ class _Layout:
         middle = self._some("menu", "advert", odds=0.15) + self._article() + beside
         if self.style != "bare" and self.chance.random() < 0.4:
             middle = self._element(self._tag("main"), self.chance.choice(ARTICLE_NAMES), middle)
-        return self._wrapped(above + self._wrapped(middle) + below)
+        page = self._wrapped(above + self._wrapped(middle) + below)
+        in_one_form = self.style != "bare" and self.chance.random() < 0.15
+        return f"<form>{page}</form>" if in_one_form else page
 
     def _article(self) -> str:
         paragraph = "div" if self.chance.random() < 0.15 else "p"
@@ -175,6 +178,8 @@ class _Layout:
             name = ""
         elif self.chance.random() < 0.3:
             name = f"{self.chance.choice(ARTICLE_NAMES + NEUTRAL_NAMES)}-{name}"
+        if self.in_cells:
+            return f'<table><tr><td class="{name} {truth}">{content}</table>'
         return f'<{tag} class="{name} {truth}">{content}</{tag}>'
 
     def _wrapped(self, content: str) -> str:

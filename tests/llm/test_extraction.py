@@ -31,6 +31,18 @@ LAYOUTS = [
     <div class="comment-list"><div class="comment">{REMARK}</div></div>
     <div id="sidebar"><p>{prose("sidebar", 40)}</p></div></div><div id="footer">Imprint</div>""",
     f"<div>{MENU}</div><div>{BODY.replace('@', '')}</div><div><a href='/p'>Privacy terms</a></div>",
+    f"""<form method="post"><nav>{MENU}</nav><article>{BODY.replace("@", "")}</article>
+    <footer>{prose("footer", 20)}</footer></form>""",
+    f"""<form method="post"><div id="menu">{MENU}</div><div id="content">{BODY.replace("@", "")}
+    </div><div class="comments">{REMARK}</div><div id="footer">Imprint</div></form>""",
+    f"""<nav>{MENU}</nav><div class="layout--with-sidebar noAds">
+    <article class="post has-comments tag-cookies category-social">{BODY.replace("@", "")}</article>
+    <div class="comments">{REMARK}</div><div class="sidebar">{prose("sidebar", 40)}</div></div>""",
+    f"""<table><tr><td class="nav">{MENU}<td class="content">{BODY.replace("@", "")}
+    <td class="ads">{prose("advert", 25)}<tr><td class="footer">{prose("footer", 12)}</table>""",
+    f"""<nav>{MENU}</nav><article>
+    {BODY.replace("@", f"<form><p>{prose('form', 25)}</p><button>Send</button></form>")}
+    <div class="comments">{REMARK}</div></article>""",
 ]
 
 
