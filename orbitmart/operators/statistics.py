@@ -9,9 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orbitmart.operators.joins import salted_join, with_group_values
 from orbitmart.operators.rows import union_all
 from orbitmart.session import checkpoint, materialize
 
+_MEDIAN_PARTS = 64
+# Where ``count`` values that end at ``_rank`` lie among the ``_size`` values of their group.
+_BELOW_MIDDLE = "(_rank < (_size + 1) div 2)"
+_ABOVE_MIDDLE = "(_rank - count > _size div 2)"
+
 
 def with_exact_median(
     rows: DataFrame,
@@ -23,7 +29,8 @@ def with_exact_median(
     """Aggregate ``measures`` by non-null keys, and add the exact ``median`` of a double column.
 
     A quantile sketch brackets the median within a guaranteed rank error. A second scan only counts
-    the values outside the bracket and ranks the few inside, about ``6 / accuracy`` of the group.
+    the values outside the bracket. Those inside, about ``6 / accuracy`` of the group, are narrowed
+    down until at most ``accuracy`` distinct ones are left, and only these are ranked in one task.
     """
     margin = min(3 / accuracy, 0.5)
     # Small groups are sketched exactly, but their two middle values can be far apart in rank.
@@ -41,22 +48,45 @@ def with_exact_median(
         f"_sketch[if(_size > {accuracy}, 1, 0)] AS _low",
         f"_sketch[if(_size > {accuracy}, 2, 3)] AS _high",
     )
-    counted = (
+    counted = materialize(
         rows.join(brackets, list(keys))
         .where(f"{value} <= _high")
         .groupBy(*keys, "_size", F.expr(f"if({value} < _low, NULL, {value}) AS _value"))
         .count()
     )
-    ascending = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_value"))
-    medians = (
-        counted.withColumn("_rank", F.sum("count").over(ascending))
-        .where("_rank >= (_size + 1) div 2 AND _rank - count <= _size div 2")
-        .groupBy(*keys)
-        .agg(F.avg("_value").alias("median"))
-    )
+    while not counted.groupBy(*keys).count().where(f"count > {max(accuracy, 8)}").isEmpty():
+        counted = materialize(_narrowed(counted, keys))
+    middle = _ranked(counted, keys, "_value").where(f"NOT {_BELOW_MIDDLE} AND NOT {_ABOVE_MIDDLE}")
+    medians = middle.groupBy(*keys).agg(F.avg("_value").alias("median"))
     return groups.drop("_size", "_sketch").join(medians, list(keys), "left")
 
 
+def _ranked(counted: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    ascending = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(order))
+    return counted.withColumn("_rank", F.sum("count").over(ascending))
+
+
+def _narrowed(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each group's distinct values into parts, and keep those that hold its middle.
+
+    A null ``_value`` stands for all values below the remaining ones.
+    """
+    fractions = [part / _MEDIAN_PARTS for part in range(1, _MEDIAN_PARTS)]
+    cuts = F.percentile_approx("_value", fractions).alias("_cuts")
+    part = "size(filter(_cuts, cut -> cut < _value)) AS _part"
+    parted = materialize(
+        with_group_values(counted, keys, [cuts], "_value").select(*counted.columns, F.expr(part))
+    )
+    sizes = parted.groupBy(*keys, "_size", "_part").agg(F.sum("count").alias("count"))
+    kept = _ranked(sizes, keys, "_part").where(f"NOT {_ABOVE_MIDDLE}")
+    kept = kept.select(*keys, "_part", F.expr(_BELOW_MIDDLE).alias("_below"))
+    return (
+        salted_join(parted, kept, [*keys, "_part"], spread_by="_value", how="inner")
+        .groupBy(*keys, "_size", F.expr("if(_below, NULL, _value) AS _value"))
+        .agg(F.sum("count").alias("count"))
+    )
+
+
 def approx_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percentiles: Sequence[int], error: float
 ) -> DataFrame:
