@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from orbitmart.llm.arrays import bounds_of, run_bounds, to_binary
 from orbitmart.llm.blocks import BLOCK_BYTES, Blocks, answers
 from orbitmart.llm.frames import digest, named, rank_of, store, text_of
-from orbitmart.llm.near_links import TILE_VECTORS, VECTOR_COLUMNS, verified_links
+from orbitmart.llm.near_links import TILE_VECTORS, VECTOR_COLUMNS, with_components
 from orbitmart.llm.weighted_minhash import Shingles, band_hashes, reaches, tf_idf, weighted_samples
-from orbitmart.operators.components import components
 from orbitmart.operators.joins import salted_join, with_group_values
 
 
@@ -110,10 +109,7 @@ def _classes(
         )
     )
     vectors = store(_vectors(blocks, nodes.select("block", "node"), similarity))
-    links = store(verified_links(vectors, similarity.threshold, similarity.tile_vectors))
-    members = nodes.join(components(links), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
+    members = with_components(nodes, vectors, similarity.threshold, similarity.tile_vectors)
     summary = [
         F.min(F.struct("rank", "node", "id")).alias("keeper"),
         F.sum("copies").alias("class_size"),

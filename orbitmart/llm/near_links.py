@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orbitmart.llm.arrays import bounds_of, from_binary, ranges
 from orbitmart.llm.frames import store
 from orbitmart.llm.weighted_minhash import overlaps, reaches
+from orbitmart.operators.components import components
 from orbitmart.operators.joins import salted_join, with_group_values
 
 # A vector holds only the shingles that other texts have too; ``total`` weighs all of them.
@@ -30,19 +31,36 @@ _SHINGLES_PER_VECTOR = 1024
 _TILE = ["bucket", "band", "row", "column"]
 
 
-def verified_links(vectors: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
-    """Edges ``a``-``b`` that connect the same nodes as all verified candidate pairs would."""
+def with_components(
+    nodes: DataFrame, vectors: DataFrame, threshold: float, tile_vectors: int
+) -> DataFrame:
+    """Add to each ``node`` a ``component``, shared by all that verified candidate pairs connect.
+
+    Only labels enter the graph, and the other nodes follow their label. So the number of steps
+    that the graph takes to contract does not grow with the number of copies around a hub.
+    """
     labels = store(_hub_labels(vectors, threshold))
+    hubs = labels.selectExpr("label AS node").distinct()
+    between_hubs = labels.join(hubs, "node", "left_semi").toDF("a", "b")
+    links = store(between_hubs.union(_tile_links(vectors, labels, threshold, tile_vectors)))
+    labelled = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    found = salted_join(labelled, components(links).toDF("label", "component"), ["label"], "node")
+    return store(found.withColumn("component", F.coalesce("component", "label")).drop("label"))
+
+
+def _tile_links(
+    vectors: DataFrame, labels: DataFrame, threshold: float, tile_vectors: int
+) -> DataFrame:
+    """Edges ``a``-``b`` between the labels of the similar candidates that no hub has joined."""
     members = _tiled(vectors, labels, tile_vectors)
     needed = members.groupBy(*_TILE).applyInArrow(
         lambda tile: _with_candidates(tile, threshold), members.schema
     )
-    between_labels = (
+    return (
         needed.join(vectors.select("node", "shingles", "weights"), "node")
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: _spanning_links(tile, threshold), "a binary, b binary")
     )
-    return labels.toDF("a", "b").union(between_labels)
 
 
 def _hub_labels(vectors: DataFrame, threshold: float) -> DataFrame:
