@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitmart.llm.arrays import bounds_of, distinct, merge_spans, mix, sliding, window_hashes
+from orbitmart.llm.arrays import distinct, merge_spans, mix, sliding, window_hashes
 from orbitmart.llm.blocks import BLOCK_BYTES, Blocks, answers, spans_by_text
 from orbitmart.llm.words import (
     Words,
@@ -29,8 +29,8 @@ _RESULTS = "text string, n_removed bigint, removed array<struct<start: bigint, e
 class Units:
     """What is compared. Units are normalised to their words, ignoring case and punctuation.
 
-    A unit is a line, or with ``paragraphs`` the lines up to one without a word. Those with fewer
-    than ``min_chars`` letters and digits recur by chance and are never removed.
+    A unit is a line, or with ``paragraphs`` the lines up to one without a word. Every one that has
+    a word counts, however short, since headers and footers often have only one or two.
 
     A passage pasted into the middle of a line shares no whole line with its source. So stretches
     of ``passage_words - 7`` words, chosen by their content, are units too. A repeat of at least
@@ -39,7 +39,6 @@ class Units:
     """
 
     paragraphs: bool = False
-    min_chars: int = 20
     passage_words: int | None = 50
 
     def __post_init__(self):
@@ -62,8 +61,8 @@ class Units:
             blank = np.diff(bounds) == 0
             edge = np.append(blank, True) | np.append(True, blank) | np.isin(bounds, words.bounds)
             cuts, bounds = cuts[edge], bounds[edge]
-        long = np.diff(bounds_of(words.ends - words.starts)[bounds]) >= max(self.min_chars, 1)
-        return sequence_hashes(words.hashes, bounds)[long], cuts[:-1][long], cuts[1:][long]
+        worded = np.diff(bounds) > 0
+        return sequence_hashes(words.hashes, bounds)[worded], cuts[:-1][worded], cuts[1:][worded]
 
     def _passages(self, words: Words, line_feeds: np.ndarray):
         width = self.passage_words - WINNOW + 1

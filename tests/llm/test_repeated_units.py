@@ -17,7 +17,7 @@ def lines_by_hand(texts):
         result[doc_id] = ""
         for line in re.findall(r"[^\n]*\n?", texts[doc_id]):
             words = tuple(re.findall(r"[^\W_]+", line.lower()))
-            if words not in seen or len("".join(words)) < 20:
+            if words not in seen or not words:
                 result[doc_id] += line
             seen.add(words)
     return result
@@ -32,14 +32,25 @@ def test_lines_match_brute_force(spark, sample_texts, block_bytes):
 
 def test_units_are_normalised_and_offsets_count_characters(spark):
     line = "Él dijo: the quick brown fox jumps."
-    rows = [(9, f"𝒳 één\n  {line.upper()}!\r\nOk.\n{line}"), (3, f"Ok.\n{line}"), (None, line)]
+    rows = [(9, f"𝒳 één\n  {line.upper()}!\r\nNo.\nOk.\n{line}")]
+    rows += [(3, f"Ok.\n{line}"), (None, line)]
     result = by_id(remove_repeated_units(documents(spark, rows)))
     assert (result[3].text, result[3].removed) == (f"Ok.\n{line}", [])
-    assert result[9].text == "𝒳 één\nOk.\n"
-    assert list(map(tuple, result[9].removed)) == [(6, 46), (50, 85)]
+    assert result[9].text == "𝒳 één\nNo.\n"
+    assert list(map(tuple, result[9].removed)) == [(6, 46), (50, 89)]
     assert (result[None].text, result[None].n_removed) == ("", 35)
 
 
+@pytest.mark.parametrize("paragraphs", [False, True])
+def test_short_headers_and_footers_stay_only_in_their_first_document(spark, paragraphs):
+    bodies = [prose(doc_id, 12) for doc_id in range(40)]
+    texts = [f"Home\n\n{body}\n* * *\nAll rights reserved." for body in bodies]
+    units = Units(paragraphs=paragraphs)
+    result = by_id(remove_repeated_units(documents(spark, texts), units, block_bytes=2000))
+    expected = [texts[0], *(f"\n{body}\n* * *\n" for body in bodies[1:])]
+    assert [result[doc_id].text for doc_id in range(40)] == expected
+
+
 def test_paragraphs_match_however_they_are_wrapped(spark):
     one, two, three = (prose(seed, 6) for seed in range(3))
     texts = [f"{one}\n{two}\n\n{three}", f"{one} {two}\n \n{three}\n{one}"]
