@@ -4,6 +4,7 @@ A lexeme is described by its positive pointwise mutual information with its neig
 Goldberg and Dagan, 2015). Feature hashing folds that description into a vector of a fixed width.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ from orbitmart.session import materialize
 _WIDTH = 2_048
 _SMOOTHING = 0.75
 _DRAWS = 3
+_TABLES_PER_ROOT = 6
 
 
 def related_terms(
@@ -31,9 +33,13 @@ def related_terms(
 ) -> DataFrame:
     """Each ``term`` with the ``top`` most similar found: ``rank``, ``related`` and ``similarity``.
 
-    A term is compared with ``tables`` times ``group`` others, whatever the vocabulary's size.
+    A term is compared with ``group`` others in each of at least ``tables`` hash tables. The more
+    groups a table has, the more often it parts two neighbours, so the number of tables grows with
+    the square root of the number of groups. The search is approximate; the similarities are exact.
     """
-    return nearest_terms(context_vectors(documents, analyzer, window), top, tables, group)
+    vectors = context_vectors(documents, analyzer, window)
+    needed = math.ceil(_TABLES_PER_ROOT * math.sqrt(vectors.count() / group))
+    return nearest_terms(vectors, top, max(tables, needed), group)
 
 
 def context_vectors(documents: DataFrame, analyzer: Analyzer, window: int) -> DataFrame:

@@ -208,6 +208,21 @@ def test_related_sample_terms_are_nearly_those_of_brute_force(spark, sample_fold
     assert recalled >= 0.9 * 5 * len(vectors)
 
 
+def test_related_terms_keep_their_recall_in_a_larger_vocabulary(spark, sample_folder):
+    folder = sample_folder.removesuffix("sf0.01") + "sf0.1"
+    vectors = context_vectors(event_documents(spark, folder), english(spark, folder), window=6)
+    vectors = sorted(vectors.collect())
+    matrix = np.zeros((len(vectors), 2048), np.float32)
+    for row, (_, slots, values) in zip(matrix, vectors):
+        row[slots] = values / np.linalg.norm(values)
+    fifth_best = np.sort(matrix[::10] @ matrix.T, axis=1)[:, -6]
+    bar = {row.term: cosine - 1e-4 for row, cosine in zip(vectors[::10], fifth_best)}
+
+    found = search.related_terms(spark, folder).collect()
+    recalled = sum(row.similarity >= bar[row.term] for row in found if row.term in bar)
+    assert len(vectors) > 9_000 and recalled >= 0.97 * 5 * len(bar)
+
+
 def test_every_one_of_many_terms_gets_a_bounded_number_of_candidates(spark):
     texts = [f"common a{number} b{number}" for number in range(11_000)]
     documents = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
