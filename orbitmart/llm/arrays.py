@@ -38,6 +38,16 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(sums + width)
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each half-open span that is not empty, at a cost independent of its length."""
+    if not len(starts):
+        return hashes[:0]
+    powers = np.cumprod(np.full(len(hashes), GOLDEN, np.uint64))
+    inverses = np.cumprod(np.full(len(hashes), pow(GOLDEN, -1, 1 << 64), np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * inverses))
+    return mix((sums[ends] - sums[starts]) * powers[ends - 1] + (ends - starts).astype(np.uint64))
+
+
 def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """``np.minimum`` or ``np.maximum`` of every ``width`` consecutive values."""
     covered = 1

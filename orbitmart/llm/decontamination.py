@@ -23,7 +23,8 @@ class Matching:
 
     Windows of ``window`` tokens are compared, ignoring case and punctuation; a shorter item is one
     window, and one of under four words matches nothing. Matching windows must cover ``min_words``
-    of the item's words, or all of a shorter item.
+    of the item's words, or all of a shorter item. A template window that is dense in numbers, names
+    and units is widened until it holds four other words.
 
     Template windows at one alignment count only if at least ``min_consistency`` of their slots are
     filled consistently: a value that recurs in the item recurs in the document, and different names
@@ -153,8 +154,10 @@ def _sieved_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
     filled = items.groupBy(word).agg(
         F.expr("bit_or(shiftleft(1L, int(window & 63))) AS bits"),
         F.expr("bit_or(shiftleft(1L, width)) AS widths"),
+        F.expr("max(last_word - first_word + 1) AS length"),
     )
-    words, bits, width_bits = (column.to_numpy() for column in filled.toArrow().columns)
+    words, bits, width_bits, lengths = (column.to_numpy() for column in filled.toArrow().columns)
+    longest = int(lengths.max(initial=0))
     widths = [width for width in range(63) if np.bitwise_or.reduce(width_bits) >> width & 1]
     shared = texts.sparkSession.sparkContext.broadcast((words, bits.view(np.uint64)))
 
@@ -166,7 +169,7 @@ def _sieved_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
             return sieve.take((hashes >> _SIEVE_WORD_SHIFT).view(np.int64)) >> (hashes & 63) & 1
 
         for batch in batches:
-            for text, columns in find_windows(strings(batch["text"]), widths, wanted):
+            for text, columns in find_windows(strings(batch["text"]), widths, wanted, longest):
                 yield pa.record_batch({"key": batch["key"].take(text), **columns})
 
     return texts.mapInArrow(windows, f"key bigint, {WINDOW_COLUMNS}").selectExpr(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from orbitmart.llm.arrays import bounds_of, mix, ranges, window_hashes
+from orbitmart.llm.arrays import bounds_of, mix, ranges, span_hashes, window_hashes
 from orbitmart.llm.quality_rules import STOP_WORDS
 from orbitmart.llm.words import Words, character_table, code_points, split_words
 
@@ -54,12 +54,18 @@ class _Form:
 
 
 def find_windows(
-    texts: list[str], widths: Iterable[int], wanted: Callable[[np.ndarray], np.ndarray] | None
+    texts: list[str],
+    widths: Iterable[int],
+    wanted: Callable[[np.ndarray], np.ndarray] | None,
+    longest: float = np.inf,
 ) -> Iterator[tuple[np.ndarray, dict]]:
     """Batches of windows, each as the numbers of their texts and their ``WINDOW_COLUMNS``.
 
     Gives the windows of all ``widths`` whose hashes are ``wanted``. Without that test it gives all
     windows of the greatest width, and each shorter text as one window.
+
+    A window with too few words outside slots is widened until it has enough; its ``width`` stays
+    the one it began with. ``longest`` says that no wanted window has more tokens than that.
     """
     words, widths = split_words(texts), list(widths)
     for form in (_literal(words), _template(words, code_points(texts))):
@@ -67,28 +73,56 @@ def find_windows(
         for width in widths:
             hashes = window_hashes(form.symbols, width)
             starts = np.flatnonzero(wanted(hashes)) if wanted else np.arange(len(hashes))
+            spans = [(hashes[starts], starts, starts + width)]
+            if len(slot_places) and width == max(widths):
+                spans.append(_widened(form, width, wanted, longest))
+            hashes, starts, ends = map(np.concatenate, zip(*spans))
+
             text = np.searchsorted(form.bounds, starts, "right") - 1
             first_slot = np.searchsorted(slot_places, starts)
-            n_slots = np.searchsorted(slot_places, starts + width) - first_slot
-            usable = (form.min_slots <= n_slots) & (n_slots <= width - MIN_LITERAL_WORDS)
-            usable &= starts + width <= form.bounds[text + 1]
+            n_slots = np.searchsorted(slot_places, ends) - first_slot
+            usable = (form.min_slots <= n_slots) & (n_slots <= ends - starts - MIN_LITERAL_WORDS)
+            usable &= ends <= form.bounds[text + 1]
             if not wanted:
                 usable &= width == np.minimum(np.diff(form.bounds), max(widths))[text]
-            starts, text, n_slots = starts[usable], text[usable], n_slots[usable]
+            starts, ends, text, n_slots = (each[usable] for each in (starts, ends, text, n_slots))
 
             slots = _slots(words, form, slot_places[ranges(first_slot[usable], n_slots)])
             columns = {
-                "window": hashes[starts].view(np.int64),
+                "window": hashes[usable].view(np.int64),
                 "width": np.full(len(starts), width, np.int32),
                 "place": starts - form.bounds[text],
                 "first_word": form.word_bounds[starts] - words.bounds[text],
-                "last_word": form.word_bounds[starts + width] - 1 - words.bounds[text],
+                "last_word": form.word_bounds[ends] - 1 - words.bounds[text],
                 "n_words": words.counts[text],
                 "slots": pa.ListArray.from_arrays(bounds_of(n_slots).astype(np.int32), slots),
             }
             yield text, columns
 
 
+def _widened(form: _Form, width: int, wanted: Callable | None, longest: float):
+    """The hash, start and end of each slot-dense window, widened once forwards and once backwards.
+
+    Both ways together cover all of a text that has enough literal words, wherever they stand.
+    """
+    literals, before = np.flatnonzero(form.kinds == 0), bounds_of(form.kinds == 0)
+    held = before[width:] - before[:-width]
+    dense = np.flatnonzero(held < MIN_LITERAL_WORDS)
+    if not wanted:
+        # The windows at its ends cover a long run of slots; those inside would only repeat it.
+        outermost = np.isin(dense, form.bounds) | np.isin(dense + width, form.bounds)
+        dense = dense[(held[dense] > 0) | outermost]
+    last, first = before[dense] + MIN_LITERAL_WORDS - 1, before[dense + width] - MIN_LITERAL_WORDS
+    forwards, backwards = last < len(literals), first >= 0
+    starts = np.append(dense[forwards], literals[first[backwards]])
+    ends = np.append(literals[last[forwards]] + 1, dense[backwards] + width)
+    hashes = span_hashes(form.symbols, starts, ends)
+    kept = ends - starts <= longest
+    if wanted:
+        kept &= wanted(hashes).astype(bool)
+    return hashes[kept], starts[kept], ends[kept]
+
+
 def _literal(words: Words) -> _Form:
     count = len(words.hashes)
     return _Form(words.hashes, np.zeros(count, np.int8), np.arange(count + 1), words.bounds, 0)
@@ -117,6 +151,7 @@ def _template(words: Words, codes: np.ndarray) -> _Form:
     begins = np.ones(len(kinds) + 1, bool)
     apart = words.starts[1:] - words.ends[:-1] > 1
     begins[1:-1] = (kinds[1:] == 0) | (kinds[1:] != kinds[:-1]) | apart
+    begins[words.bounds] = True
     word_bounds = np.flatnonzero(begins)
     kinds, symbols = kinds[begins[:-1]], words.hashes[begins[:-1]]
     slots = np.flatnonzero(kinds)

@@ -50,6 +50,27 @@ def test_copies_and_consistent_variants_are_caught_and_lookalikes_are_not(spark)
     assert result[0].matched_words == result[2].matched_words == len(QUESTION.split())
 
 
+def test_variants_of_questions_dense_in_slots_are_matched_in_full(spark):
+    def questions(one, other, unit, first):
+        numbers = ", ".join(map(str, range(first, first + 80)))
+        return [
+            f"{one} runs {first} {unit} in {first + 25} minutes. {other} runs {first + 3} {unit}"
+            f" in {first + 40} minutes. Who is faster?",
+            f"Find the median of {numbers}",
+            f"{numbers}: which is the largest prime below {first + 50}",
+            f"{first - 1} pupils sort {numbers} by size for {first - 2}",
+        ]
+
+    items, variants = questions("Tom", "Ann", "km", 5), questions("Bob", "Eve", "miles", 700)
+    lookalikes = [variants[0].replace("runs", "swims"), variants[1].replace("median", "sum")]
+    texts = [f"{prose(text, 30)} {text} {prose(text, 30, 'de')}" for text in variants + lookalikes]
+    benchmark = benchmark_of(spark, list(enumerate(items)))
+    rows = sorted(find_contamination(documents(spark, texts), benchmark).collect())
+    expected = [(item_id, len(item.split()), True) for item_id, item in enumerate(items)]
+    expected += [(None, 0, False)] * len(lookalikes)
+    assert [(row.item_id, row.matched_words, row.reparameterised) for row in rows] == expected
+
+
 def test_exactly_the_sample_documents_with_an_item_are_flagged(spark, sample_folder, sample_texts):
     items = read_corpus_table(spark, sample_folder, "benchmark").collect()
     expected = {
