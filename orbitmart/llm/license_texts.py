@@ -1,10 +1,13 @@
 """The public wording of common licences and notices, under their SPDX identifiers.
 
-Long licences are listed by the notice that they ask authors to attach. To find their full texts
-too, pass a table of those to ``scan_licenses``.
+Long licences are listed here by the notice that they ask authors to attach, and in full in the
+folder ``long_licenses``, one file for each identifier. The AGPL and the Creative Commons 4.0
+licences have no file there, so only their notices are known.
 """
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -121,6 +124,20 @@ TEXTS = {
     "AGPL-3.0-or-later": GNU_NOTICE.format(kind="Affero General", version=3),
 }
 
+# Copies of a long licence often stop before or after its closing line, or before an appendix.
+_END_OF_TERMS = re.compile(
+    r"^ *(?:END OF TERMS AND CONDITIONS|(?=ADDENDUM:|(?:Exhibit|EXHIBIT) [AB] -))", re.MULTILINE
+)
+
+
+def long_wordings() -> Iterator[tuple[str, str]]:
+    """Each long licence as ``(license, text)``, in full and without what follows its terms."""
+    for file in sorted((files(__package__) / "long_licenses").iterdir(), key=str):
+        text = file.read_text(encoding="utf-8")
+        ends = {end for match in _END_OF_TERMS.finditer(text) for end in match.span()}
+        for end in sorted({*ends, len(text)}):
+            yield file.name.removesuffix(".txt"), text[:end]
+
 
 def wordings() -> Iterator[tuple[str, str]]:
     """Every known ``(license, text)``: notices by name, and texts with and without a title."""
@@ -138,3 +155,4 @@ def wordings() -> Iterator[tuple[str, str]]:
             titles += [name, f"The {name}", f"The {name} ({license_id})"]
         for title, reservation in product(titles, ["", "All rights reserved."]):
             yield license_id, f"{title}\n{reservation}\n{text}"
+    yield from long_wordings()

@@ -1,12 +1,13 @@
 """Licence detection by looking up digests of canonical text, with built-in functions only."""
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitmart.llm.frames import digest, let, named, text_of
-from orbitmart.llm.license_texts import RESERVED, wordings
+from orbitmart.llm.license_texts import RESERVED, long_wordings, wordings
 from orbitmart.operators.joins import salted_join
 
 # Spellings that licence texts use interchangeably, as they read without spaces and punctuation.
@@ -34,13 +35,13 @@ _LINE_OPENING = (
     rf"\A[^\p{{L}}\p{{N}}©(]*+(?:{_COPYRIGHT}(?s:.*?)(?=all rights reserved|\z)|\(?\d[.)]\h)"
 )
 _NOT_WORDING = r"[^a-z\p{L}\p{N}&]+"
+# A long licence is looked for wherever a paragraph begins with this many letters of its title.
+_TITLE_LETTERS = 12
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: a few thousand wordings as ``license`` and ``text``."""
-    rows = json.dumps([{"license": name, "text": text} for name, text in wordings()])
-    catalogue = F.from_json(F.lit(rows), "array<struct<license: string, text: string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(catalogue))
+    return _catalogue(spark, wordings())
 
 
 def scan_licenses(
@@ -55,7 +56,8 @@ def scan_licenses(
     Case, spacing, punctuation, clause numbers, copyright statements and equivalent spellings are
     normalised away. The entire text is then looked up by digest. Since licences often stand inside
     other text, so is each entire line and each run of up to ``run_paragraphs`` paragraphs, which
-    by default is as many as the longest built-in licence has. Wording that differs in anything
+    by default is as many as the short built-in licences need. A paragraph that opens like a long
+    built-in licence also starts a run of that licence's length. Wording that differs in anything
     else matches nothing. ``license`` is the one with the longest match, or null; a bare reservation
     of rights counts only where no licence is granted.
 
@@ -67,7 +69,8 @@ def scan_licenses(
         F.xxhash64(text_of(text_column)).alias("version"),
         F.explode(F.array(_canonical_lines(text_of(text_column)))).alias("lines"),
     )
-    units = canonical.select("id", "version", F.inline(_units(F.col("lines"), run_paragraphs)))
+    digests = _units(F.col("lines"), run_paragraphs, _lengths_by_title(documents.sparkSession))
+    units = canonical.select("id", "version", F.inline(digests))
     if catalogue is None:
         # Unlike a given catalogue, the built-in one has a fixed size.
         known = _digests(known_licenses(documents.sparkSession))
@@ -90,6 +93,20 @@ def scan_licenses(
     )
 
 
+def _catalogue(spark: SparkSession, texts: Iterable[tuple[str, str]]) -> DataFrame:
+    rows = json.dumps([{"license": name, "text": text} for name, text in texts])
+    catalogue = F.from_json(F.lit(rows), "array<struct<license: string, text: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(catalogue))
+
+
+def _lengths_by_title(spark: SparkSession) -> Column:
+    """A map from the first letters of the long built-in licences to their canonical lengths."""
+    wording, lengths = _unbroken(_canonical_lines(F.col("text"))), {}
+    for (text,) in _catalogue(spark, long_wordings()).select(wording).collect():
+        lengths.setdefault(text[:_TITLE_LETTERS], []).append(len(text))
+    return F.map_from_arrays(F.lit(list(lengths)), F.lit(list(lengths.values())))
+
+
 def _canonical_lines(text: Column) -> Column:
     """The letters and digits of each line in canonical spelling, with the line feeds kept."""
 
@@ -107,7 +124,7 @@ def _unbroken(lines: Column) -> Column:
     return F.array_join(F.split(lines, "\n"), "")
 
 
-def _units(lines: Column, run_paragraphs: int) -> Column:
+def _units(lines: Column, run_paragraphs: int, lengths_by_title: Column) -> Column:
     """The digests of the text, its runs of paragraphs and its lines.
 
     They are numbered from 1 within each scope, a run by its first paragraph.
@@ -118,13 +135,20 @@ def _units(lines: Column, run_paragraphs: int) -> Column:
         return F.struct(F.lit(scope).alias("scope"), number, digest(wording).alias("digest"))
 
     def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, place: Column) -> Column:
+        def starting_at(first: Column, place: Column) -> Column:
             def run(width: Column) -> Column:
                 wording = F.array_join(F.slice(paragraphs, place + 1, width), "")
                 return unit("paragraph", wording, place)
 
+            def long_run(length: Column) -> Column:
+                # No paragraph is empty, so as many paragraphs as letters are always enough.
+                wording = F.array_join(F.slice(paragraphs, place + 1, length), "")
+                return unit("paragraph", F.left(wording, length), place)
+
             longest = F.least(F.lit(run_paragraphs), F.size(paragraphs) - place)
-            return F.transform(F.sequence(F.lit(1), longest), run)
+            short_runs = F.transform(F.sequence(F.lit(1), longest), run)
+            lengths = F.try_element_at(lengths_by_title, F.substring(first, 1, _TITLE_LETTERS))
+            return F.concat(short_runs, F.transform(F.coalesce(lengths, F.array()), long_run))
 
         return F.flatten(F.transform(paragraphs, starting_at))
 

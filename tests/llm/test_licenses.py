@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+from importlib.resources import files
 
 from orbitmart.llm.license_texts import RESERVED, TEXTS
 from orbitmart.llm.licenses import scan_licenses
@@ -55,6 +56,24 @@ def test_a_licence_of_several_paragraphs_is_found_inside_other_text(spark):
     assert places == [[("paragraph", 1)], [("paragraph", 3)]]
 
 
+def test_long_licences_are_found_with_or_without_appendix_and_inside_other_text(spark):
+    folder = files("orbitmart.llm") / "long_licenses"
+    texts = {file.name.removesuffix(".txt"): file.read_text() for file in folder.iterdir()}
+    terms = texts["Apache-2.0"].partition("APPENDIX")[0]
+    cases = [
+        *texts.items(),
+        ("Apache-2.0", terms),
+        ("GPL-2.0-only", texts["GPL-2.0-only"].partition("END OF TERMS")[0]),
+        ("MPL-2.0", texts["MPL-2.0"].partition("Exhibit A - ")[0]),
+        ("LGPL-3.0-only", texts["LGPL-3.0-only"].upper().replace("\n\n", "\r\n")),
+        # This changed clause is made up for the test.
+        (None, terms.replace("irrevocable", "revocable")),
+    ]
+    cases += [(name, f"{prose(1, 30)}\n\n{text}\n\n{prose(2, 30)}") for name, text in cases]
+    result = by_id(scan_licenses(documents(spark, [text for _, text in cases])))
+    assert [result[doc_id].license for doc_id in range(len(cases))] == [name for name, _ in cases]
+
+
 def test_a_licence_after_very_many_paragraphs_is_found(spark):
     text = "\n\n".join([*(f"note {number}" for number in range(50_000)), TEXTS["ISC"]])
     assert scan_licenses(documents(spark, [text])).first().licenses == ["ISC"]
