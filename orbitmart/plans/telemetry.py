@@ -13,6 +13,7 @@ from orbitmart.operators.rows import filter_present, purge_header_rows
 from orbitmart.operators.sampling import sample_per_group
 from orbitmart.operators.sequences import resample, summarize_runs, with_previous
 from orbitmart.operators.statistics import sigma_clip
+from orbitmart.operators.versions import best_versions
 from orbitmart.plans.quarantine import store_screened
 from orbitmart.plans.staging import drop_with_records, unapplied_files
 from orbitmart.sources.deliveries import delivered_records
@@ -87,14 +88,8 @@ def store_best_readings(load: Load, telemetry: DataFrame) -> DataFrame:
     """Store one row per time, target and mass channel: the most reliable, with its ``copies``."""
     identity = ["time_stamp", "target", "mass_per_charge"]
     timed = accepted_rows(telemetry, [TIME, RELIABILITY], keep=telemetry.columns)
-    rest = ", ".join(column for column in timed.columns if column not in identity)
-    preference = ["reliability", "alt_t", "c1counts"]
-    nulls_last = ", ".join(f"isnull({column}), {column}" for column in preference)
-    best = timed.groupBy(*identity).agg(
-        F.expr(f"min_by(struct({rest}), struct({nulls_last})) AS kept"),
-        F.count("*").alias("copies"),
-    )
-    return load.replace(BEST_READINGS, best.select(*identity, "kept.*", "copies"))
+    best = best_versions(timed, identity, preference=["reliability", "alt_t", "c1counts"])
+    return load.replace(BEST_READINGS, best)
 
 
 def passes(telemetry: DataFrame, max_gap: int = PASS_GAP) -> DataFrame:

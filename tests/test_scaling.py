@@ -145,6 +145,29 @@ def test_the_best_readings_are_stored_whole(spark, warehouse, awkward_folder):
     assert len(stored.columns) == 76 and set() < set(rows_of(stored)) < set(rows_of(readings))
 
 
+@pytest.mark.parametrize("resent", [0, 1_000_000])
+def test_no_task_holds_a_large_split_or_a_much_resent_reading_whole(
+    spark, warehouse, settings, recorded, resent
+):
+    # Readings made up for the test, all in one split. The first is sent again with other grades.
+    readings = spark.range(0, 1_200_000, numPartitions=1).selectExpr(
+        "'2008-03-12T19:06:12' AS sclk",
+        "string(NULL) AS target",
+        f"string(greatest(id - {resent}, 0)) AS mass_per_charge",
+        "CASE WHEN id = 654321 THEN '9' WHEN id % 2 = 0 THEN '10' END AS data_reliability",
+        "string(id) AS alt_t",
+        "repeat('7', 200) AS c1counts",
+    )
+    with settings({"spark.sql.shuffle.partitions": "2"}), recorded() as ran:
+        with warehouse.load() as load:
+            stored = store_best_readings(load, readings)
+    assert max(ran.peak_memory) < 250 << 20
+    assert max(map(max, ran.shuffled_rows.values())) < 250_000
+    assert rows_of(stored.agg(F.count("*"), F.sum("copies"))) == [(1_200_000 - resent, 1_200_000)]
+    first = stored.where("mass_per_charge = '0'").select("alt_t", "copies")
+    assert rows_of(first) == [("654321" if resent else "0", resent + 1)]
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", folder=None)
     context.getCheckpointDir = lambda: context.folder
