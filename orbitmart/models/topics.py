@@ -1,12 +1,11 @@
 """Themes of a corpus, by latent Dirichlet allocation."""
 
 import numpy as np
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orbitmart.models.dirichlet import fit_topics, infer_mixes
 from orbitmart.search.analysis import Analyzer
 from orbitmart.session import checkpoint, shuffle_width
 
@@ -24,8 +23,9 @@ def topic_mixes(
     """One row per document and ``topic``: its ``weight`` and the topic's typical ``top_terms``.
 
     Every lexeme is hashed into one of so many ``slots``, which bounds the model but not the
-    vocabulary, and each of the ``steps`` of variational Bayes sees every document. A document's
-    weights add up to 1 and are even if it has no word. Without any word there is one unnamed topic.
+    vocabulary. Each of the ``steps`` of variational Bayes draws, with replacement, as many
+    documents as there are. A document's weights add up to 1 and are even if it has no word.
+    Without any word there is one unnamed topic.
     """
     analyzed = documents.select("id", analyzer.lexemes("text").alias("lexemes"))
     corpus = checkpoint(analyzed.repartition(shuffle_width(documents), "id"))
@@ -36,27 +36,16 @@ def topic_mixes(
     # Slots that no lexeme falls into are left out, because their prior would blur the topics.
     counter = CountVectorizerModel.from_vocabulary(list(names), "slots", "features")
     hashed = F.transform("lexemes", lambda lexeme: _slot_of(lexeme, slots))
-    features = checkpoint(counter.transform(corpus.select("id", hashed.alias("slots"))))
-    model = LDA(
-        k=topics,
-        maxIter=steps,
-        seed=seed,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(features)
+    counted = counter.transform(corpus.select("id", hashed.alias("slots")))
+    sparse = counted.select("id", F.unwrap_udt("features").alias("bag"))
+    bags = checkpoint(sparse.select("id", "bag.indices", "bag.values"))
+    slot_weights = fit_topics(bags, len(names), topics, steps, seed)
 
-    labels = F.lit(_labels(model.topicsMatrix().toArray().T, list(names.values())))
+    labels = F.lit(_labels(slot_weights, list(names.values())))
     return (
-        model.transform(features)
-        .select("id", vector_to_array("topicDistribution").alias("mix"))
-        .selectExpr("id", "array_max(mix) > 0 AS known", "posexplode_outer(mix) AS (topic, weight)")
-        .select(
-            "id",
-            "topic",
-            F.expr(f"if(known, weight, 1 / {topics}) AS weight"),
-            labels[F.col("topic")].alias("top_terms"),
-        )
+        infer_mixes(bags, slot_weights)
+        .selectExpr("id", "posexplode_outer(mix) AS (topic, weight)")
+        .withColumn("top_terms", labels[F.col("topic")])
     )
 
 

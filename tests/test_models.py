@@ -5,10 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from orbitmart.models import clustering
+from orbitmart.models import clustering, dirichlet
 from orbitmart.models.clustering import k_means
 from orbitmart.models.naive_bayes import NaiveBayes
 from orbitmart.models.regression import fit_linear
@@ -19,6 +22,7 @@ from orbitmart.plans.star import event_text
 from orbitmart.queries import impacts, search
 from orbitmart.queries.inputs import english, event_documents
 from orbitmart.search.analysis import Analyzer
+from orbitmart.session import checkpoint
 from orbitmart.sources.tables import read_table
 from tests.support import assert_rows, at, rows_of, select
 
@@ -171,6 +175,39 @@ def test_topics_use_every_one_of_many_rare_words(spark):
     assert strongest.where("`max(weight)` > 0.25").count() == 250
 
 
+@pytest.mark.parametrize(("documents", "seed"), [(400, 0), (400, -7), (2, 1)])
+def test_topics_and_mixes_are_those_of_mllib(spark, documents, seed):
+    chance = random.Random(0)
+    lengths = [0, 90, *(chance.randint(1, 30) for _ in range(documents - 2))]
+    texts = [Counter(chance.choices(range(100), k=length)) for length in lengths]
+    rows = [(number, Vectors.sparse(100, dict(text))) for number, text in enumerate(texts)]
+    parts = spark.sparkContext.defaultParallelism + 3
+    vectors = checkpoint(spark.createDataFrame(rows, ["id", "features"]).repartition(parts, "id"))
+    lda = LDA(k=4, maxIter=6, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
+    model = lda.setOptimizeDocConcentration(False).fit(vectors)
+
+    bags = vectors.select("id", F.unwrap_udt("features").alias("bag")).select("id", "bag.*")
+    weights = dirichlet.fit_topics(bags, words=100, topics=4, steps=6, seed=seed)
+    assert weights == pytest.approx(model.topicsMatrix().toArray().T, rel=1e-6)
+    mixes = dict(dirichlet.infer_mixes(bags, weights).collect())
+    assert len(mixes) == documents and mixes[0] == [0.25] * 4
+    for row in model.transform(vectors).where("id > 0").collect():
+        assert mixes[row.id] == pytest.approx(list(row.topicDistribution), abs=1e-6)
+
+
+def test_topic_steps_run_on_batches_of_documents(themed_documents, recorded):
+    with recorded() as ran:
+        topic_mixes(themed_documents, Analyzer(), topics=3, steps=2).collect()
+    assert len(ran.nodes("MapInArrow")) == 2 + 1
+
+
+def test_long_documents_are_settled_in_smaller_batches_and_none_is_lost():
+    batch = pa.record_batch({"id": range(300), "indices": [np.arange(4000)] * 300})
+    pieces = list(dirichlet._bounded(iter([batch]), topics=12))
+    assert max(map(len, pieces)) < 100
+    assert pa.Table.from_batches(pieces).equals(pa.table(batch))
+
+
 def test_sample_events_with_one_main_topic_share_a_type_more_often(spark, sample_folder):
     mixes = search.event_topics(spark, sample_folder).groupBy("id")
     mixes = mixes.agg(F.max_by("topic", "weight").alias("topic"), F.sum("weight").alias("total"))
