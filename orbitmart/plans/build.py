@@ -9,7 +9,7 @@ from orbitmart.operators.rows import stack
 from orbitmart.plans import flybys, impacts, staging, star, telemetry, timeline
 from orbitmart.plans.sql_names import publish_to_sql
 from orbitmart.search.analysis import Analyzer
-from orbitmart.session import concurrently
+from orbitmart.session import concurrently, with_footer_counts
 from orbitmart.sources.deliveries import delivered_records
 from orbitmart.sources.feeds import DUST, PLAN, TELEMETRY, Feed
 from orbitmart.sources.warehouse import Load, Snapshot, Warehouse
@@ -102,9 +102,18 @@ def relations(snapshot: Snapshot) -> list[str]:
 
 
 def row_counts(snapshot: Snapshot, tables: Sequence[str]) -> DataFrame:
-    """Each ``relation`` with the ``row_count`` found in storage."""
-    counts = {name: snapshot.read(name).selectExpr("count(*) AS row_count") for name in tables}
-    return stack(counts, "relation")
+    """Each ``relation`` with the ``row_count`` found in the footers of its stored files."""
+    # With this option, the folders' names are not taken for partitions.
+    footers = with_footer_counts(snapshot.spark).read.option("recursiveFileLookup", True)
+
+    def counted(table: str) -> DataFrame:
+        files = footers.schema(snapshot.read(table).schema).parquet(*snapshot.folders(table))
+        # For an empty table the footers add up to null, though Spark takes a count for never null.
+        return files.selectExpr("nvl(nullif(count(*), 0), 0) AS row_count")
+
+    # A union belongs to the session of its first part, which has to be the caller's.
+    no_rows = snapshot.spark.sql("SELECT '' AS relation, 0L AS row_count LIMIT 0")
+    return no_rows.union(stack({table: counted(table) for table in tables}, "relation"))
 
 
 def _build(

@@ -229,16 +229,19 @@ def _upsert(load: Load, records: DataFrame) -> None:
 def _append_checked(
     load: Load, impacts: DataFrame, keys_per_partition: int, replacing: Collection[int] = ()
 ) -> DataFrame:
-    """Write impacts while their keys are checked, and note the greatest key that was ever given."""
-    ranged = impacts.selectExpr("*", f"int(impact_key div {keys_per_partition}) AS key_range")
-    ordered = ranged.sortWithinPartitions("key_range", "impact_key")
-    written, (greatest,), _ = concurrently(
-        load.spark,
-        lambda: load.append(IMPACTS, ordered, "key_range", replacing),
-        lambda: impacts.agg(F.max("impact_key")).first(),
-        lambda: require_none({"impact_key is not a key": key_violations(impacts, "impact_key")}),
+    """Write impacts, check their keys, and note the greatest key that was ever given.
+
+    ``impacts`` is computed once: the check reads only the key column of the unpublished files.
+    """
+    keys = Observation()
+    ordered = (
+        impacts.observe(keys, F.max("impact_key").alias("greatest"))
+        .selectExpr("*", f"int(impact_key div {keys_per_partition}) AS key_range")
+        .sortWithinPartitions("key_range", "impact_key")
     )
-    last_key = max(load.properties(IMPACTS).get("last_key", 0), greatest or 0)
+    written = load.append(IMPACTS, ordered, "key_range", replacing)
+    require_none({"impact_key is not a key": key_violations(written, "impact_key")})
+    last_key = max(load.properties(IMPACTS).get("last_key", 0), keys.get["greatest"] or 0)
     load.set_properties(IMPACTS, keys_per_partition=keys_per_partition, last_key=last_key)
     return written
 

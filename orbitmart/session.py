@@ -65,6 +65,17 @@ def start(master: str | None = None, settings: dict[str, str] | None = None) ->
     return configure(builder.config(map=settings or {}).getOrCreate())
 
 
+def with_footer_counts(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose Parquet tables answer a count from their files' footers.
+
+    Only Spark's newer reader can. It lacks other features, so the session itself is left alone.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.sources.useV1SourceList", "")
+    copy.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return copy
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,7 @@ Files are always read in splits. Spark's ``multiLine`` mode would give a whole f
 files with line breaks inside quotes are read as lines and only the broken records are rejoined.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbitmart.operators.checks import IntegrityError, require_none
@@ -54,11 +54,7 @@ def read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
         return plain
     irregular = blocks.where("NOT regular").select("file", "block", "carry")
     placed = _place_lines(lines.drop("file_size").join(irregular, ["file", "block"]))
-    _require_sound_quoting(placed, feed)
-    records = _rejoin(placed)
-    has_width = F.col("record").rlike(_line_of(record_of(len(feed.columns))))
-    require_none({f"ragged {feed.name} CSV": records.where(~has_width)})
-    rejoined = split_fields(records.drop("file"), feed.columns)
+    rejoined = split_fields(_checked_records(placed, feed).drop("file"), feed.columns)
     if not has_regular:
         return rejoined
     taken = irregular.where("block = 0").selectExpr("file AS _file", "true AS _taken")
@@ -112,22 +108,44 @@ def _place_lines(lines: DataFrame) -> DataFrame:
     return checkpoint(lines.withColumns(marks))
 
 
+def _checked_records(placed: DataFrame, feed: Feed) -> DataFrame:
+    """The records of the placed lines. Raises if one has bad quoting or the wrong width.
+
+    One pass finds the faults that a single line shows. Longer records are rejoined once, and whole
+    ones are not shuffled again.
+    """
+    full_width = _line_of(record_of(len(feed.columns)))
+    stands_alone = F.expr("odd = 0 AND odd_before % 2 = 0")
+    is_sound = F.when(stands_alone, F.col("line").rlike(full_width)).otherwise(_is_well_quoted())
+    faulty = checkpoint(placed.where(~is_sound))
+    _require_sound_quoting(faulty, feed)
+    longer = checkpoint(_rejoin(placed.where(~stands_alone)))
+    ragged = _as_records(faulty).unionByName(longer).where(~F.col("record").rlike(full_width))
+    require_none({f"ragged {feed.name} CSV": ragged})
+    return _as_records(placed.where(stands_alone)).unionByName(longer)
+
+
+def _is_well_quoted() -> Column:
+    closed = """repeat('"', odd_before % 2) || line || repeat('"', (odd_before + odd) % 2)"""
+    return F.expr(closed).rlike(_line_of(ANY_RECORD))
+
+
 def _require_sound_quoting(placed: DataFrame, feed: Feed) -> None:
     """Check line by line, before a stray quote can make one record of the rest of a file."""
-    closed = """repeat('"', odd_before % 2) || line || repeat('"', (odd_before + odd) % 2)"""
-    faulty = placed.where(~F.expr(closed).rlike(_line_of(ANY_RECORD))).select("file", "line")
+    faulty = placed.where(~_is_well_quoted()).select("file", "line")
     require_none({f"bad quoting in {feed.name} CSV": faulty})
 
 
-def _rejoin(placed: DataFrame) -> DataFrame:
-    """Each ``file`` with each ``record`` after its header. Whole records are not shuffled again."""
-    stands_alone = F.expr("odd = 0 AND odd_before % 2 = 0")
+def _rejoin(parts: DataFrame) -> DataFrame:
+    """The records that span several lines, from those lines."""
     joined_lines = r"array_join(sort_array(collect_list(struct(block, place, line))).line, '\n')"
-    longer = (
-        placed.where(~stands_alone)
-        .groupBy("file", F.expr("odd_before div 2"))
-        .agg(F.expr(joined_lines).alias("line"), F.bool_or("is_header").alias("is_header"))
+    joined = parts.groupBy("file", F.expr("odd_before div 2")).agg(
+        F.expr(joined_lines).alias("line"), F.bool_or("is_header").alias("is_header")
     )
-    single = placed.where(stands_alone).select("file", "line", "is_header")
-    records = single.unionByName(longer.select(single.columns)).where("NOT is_header")
+    return _as_records(joined)
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    """Each ``file`` with each ``record`` after its header."""
+    records = lines.where("NOT is_header")
     return records.selectExpr("file", r"trim(TRAILING '\r' FROM line) AS record")

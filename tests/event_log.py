@@ -8,11 +8,12 @@ from dataclasses import dataclass, field
 
 @dataclass
 class Executions:
-    """Each statement's final physical plan, and the shuffle rows and peak bytes of the tasks."""
+    """Each statement's final physical plan, and the rows and peak bytes of the tasks."""
 
     plans: dict[int, dict] = field(default_factory=dict)
     shuffled_rows: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
     peak_memory: list[int] = field(default_factory=list)
+    rows_read: int = 0
 
     def nodes(self, name):
         """The plan nodes whose name begins like this. A reused exchange counts only once."""
@@ -56,3 +57,4 @@ def recording(spark, folder):
             read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
             executions.shuffled_rows[event["Stage ID"]].append(read)
             executions.peak_memory.append(event["Task Metrics"]["Peak Execution Memory"])
+            executions.rows_read += event["Task Metrics"]["Input Metrics"]["Records Read"]
