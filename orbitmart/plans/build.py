@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitmart.operators.rows import stack
 from orbitmart.plans import flybys, impacts, staging, star, telemetry, timeline
 from orbitmart.plans.sql_names import publish_to_sql
 from orbitmart.search.analysis import Analyzer
-from orbitmart.session import concurrently, with_footer_counts
+from orbitmart.session import checkpoint, concurrently, with_footer_counts
 from orbitmart.sources.deliveries import delivered_records
 from orbitmart.sources.feeds import DUST, PLAN, TELEMETRY, Feed
 from orbitmart.sources.warehouse import Load, Snapshot, Warehouse
@@ -73,7 +73,8 @@ def refresh_warehouse(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
         def refresh_plan() -> None:
             new_files = staging.unapplied_files(load, star.EVENTS, files, PLAN)
-            added = star.extend_star(load, delivered_records(new_files, PLAN))
+            # The labels and the events both read the records, which are dear to parse.
+            added = star.extend_star(load, checkpoint(delivered_records(new_files, PLAN)))
             timeline.extend_timelines(load, added)
 
         concurrently(
@@ -144,24 +145,50 @@ def _build(
 
 
 def _refresh_report(before: Snapshot, after: Snapshot, counts_before: DataFrame) -> DataFrame:
-    def replaced(table: str, unchanged_in: list[str]) -> DataFrame:
-        old, new = (side.read(table).select(F.struct(*unchanged_in)) for side in (before, after))
-        gone = old.toDF("row").join(new.toDF("row"), "row", "left_anti")
-        return gone.selectExpr("count(*) AS rows_replaced")
-
-    changes = {
-        impacts.IMPACTS: replaced(impacts.IMPACTS, ["impact_key", *impacts.VERSION]),
-        flybys.FLYBYS: replaced(flybys.FLYBYS, [*flybys.WEEK, "altitude", "time_stamp"]),
-    }
-    measures = dict.fromkeys([telemetry.SERIES, flybys.FLYBYS], "altitude")
-    totals = {
-        table: after.read(table).selectExpr(f"CAST(sum({measure}) AS decimal(38,3)) AS total")
-        for table, measure in (measures | {impacts.IMPACTS: "particle_mass"}).items()
+    # A file is applied once, so the impacts that came from it are either all old or all new.
+    delivery = F.when(F.col("record_number").isNotNull(), F.struct("received_at", "file_id"))
+    corrected = before.read(impacts.IMPACTS).where("record_number IS NOT NULL")
+    low = F.struct(*flybys.WEEK, "altitude", "time_stamp")
+    old_flybys, new_flybys = before.read(flybys.FLYBYS), after.read(flybys.FLYBYS)
+    series, new_impacts = after.read(telemetry.SERIES), after.read(impacts.IMPACTS)
+    measured = {
+        impacts.IMPACTS: _figures_by_version(corrected, new_impacts, delivery, "particle_mass"),
+        flybys.FLYBYS: _figures_by_version(old_flybys, new_flybys, low, "altitude"),
+        telemetry.SERIES: series.selectExpr(
+            "1L AS rows_after", "NULL AS rows_kept", "altitude AS total"
+        ),
     }
+    others = [table for table in relations(after) if table not in measured]
+    counts_after = row_counts(after, others)
+    return (
+        stack(measured, "relation")
+        .unionByName(counts_before.toDF("relation", "rows_before"), allowMissingColumns=True)
+        .unionByName(counts_after.toDF("relation", "rows_after"), allowMissingColumns=True)
+        .groupBy("relation")
+        .agg(
+            F.expr("nvl(sum(rows_before), 0) AS rows_before"),
+            F.expr("nvl(sum(rows_after), 0) AS rows_after"),
+            F.expr("nvl(sum(rows_before) - sum(rows_kept), 0) AS rows_replaced"),
+            F.expr("CAST(sum(total) AS decimal(38,3)) AS control_total"),
+        )
+    )
+
+
+def _figures_by_version(old: DataFrame, new: DataFrame, version: Column, measure: str) -> DataFrame:
+    """Each version's ``rows_after``, its earlier ``rows_kept`` and its ``total``, from one scan.
+
+    A row without a version has never changed. It counts as kept, and need not be in ``old``.
+    """
+    earlier = old.select(version.alias("version"), F.lit(None).alias(measure))
+    sides = stack({"old": earlier, "new": new.select(version.alias("version"), measure)}, "side")
     return (
-        counts_before.toDF("relation", "rows_before")
-        .join(row_counts(after, relations(after)).toDF("relation", "rows_after"), "relation")
-        .join(stack(changes, "relation"), "relation", "left")
-        .join(stack(totals, "relation").toDF("relation", "control_total"), "relation", "left")
-        .fillna(0, "rows_replaced")
+        sides.groupBy("version")
+        .agg(
+            F.expr("count_if(side = 'old') AS old"),
+            F.expr("count_if(side = 'new') AS new"),
+            F.sum(measure).alias("total"),
+        )
+        .selectExpr(
+            "new AS rows_after", "if(version IS NULL, new, least(old, new)) AS rows_kept", "total"
+        )
     )

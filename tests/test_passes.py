@@ -4,9 +4,10 @@ import pytest
 
 from orbitmart.operators.checks import IntegrityError
 from orbitmart.plans import impacts
-from orbitmart.plans.build import row_counts
+from orbitmart.plans.build import build_from_rows, refresh_warehouse, row_counts
+from orbitmart.search.analysis import Analyzer
 from orbitmart.sources.csv_files import read_csv
-from orbitmart.sources.feeds import DUST, Feed
+from orbitmart.sources.feeds import DUST, FEEDS, Feed
 from orbitmart.sources.tables import SCHEMAS
 from tests.awkward_tables import csv_record
 from tests.support import assert_rows, at
@@ -72,3 +73,25 @@ def test_a_repeated_impact_key_is_never_published(spark, warehouse):
         load.set_properties(impacts.IMPACTS, last_key=1)
         impacts.apply_corrections(load, dust_file(spark, 1, 1, [impact(1), impact(3)]))
     assert_rows(warehouse.read(impacts.IMPACTS).select("id", "file_id"), [(1, None), (2, None)])
+
+
+def test_a_refresh_reports_from_one_pass_over_the_impacts(spark, warehouse, recorded):
+    dust = [impact(number, "1") for number in [*range(1000), 1, 1, None, None]]
+    feeds = {feed: spark.createDataFrame([], feed.schema) for feed in FEEDS}
+    build_from_rows(warehouse, feeds | {DUST: spark.createDataFrame(dust, DUST.schema)}, Analyzer())
+    first = dust_file(spark, 1, 5, [impact(1, "5"), impact(2), impact(2), impact(2000, "7")])
+    older = dust_file(spark, 2, 4, [impact(1, "9"), impact(3, "2"), impact(None, "9")])
+    newer = dust_file(spark, 3, 6, [impact(2, "4")])
+
+    for files, staged, figures in [
+        (first, (1004, 1008, 0, None), (1004, 1003, 4, 1012)),
+        (first.union(older).union(newer), (1008, 1012, 0, None), (1003, 1003, 2, 1017)),
+    ]:
+        report = refresh_warehouse(warehouse, files)
+        with recorded() as ran:
+            reported = {row.relation: row[1:] for row in report.collect()}
+        assert reported.pop(impacts.IMPACTS) == figures
+        assert reported.pop(DUST.staging_table) == staged
+        assert list(reported.values()) == [(0, 0, 0, None)] * 11
+        assert ran.rows_read < 1500
+        assert sum(map(sum, ran.shuffled_rows.values())) < 500
