dedupe_telemetry: shuffle each second's readings together

Symptom: All 76 columns of every reading were shuffled in a form that compressed badly, and worse the more tasks there were.
Evidence: On 0.06 GB it wrote and read 378 MB of shuffle; hashing the whole key sent neighbouring readings, which share most values, to different tasks.
Fix: Deal readings out by their second, and by their whole key only where a second would make tasks uneven; the existing key scan finds those, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 819 -> 766 s, shuffle 5.04 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.92 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 4040 -> 3113 s, shuffle 31.68 -> 17.48 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 5.33 GB, longest task 57 -> 42 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 926 -> 830 s, shuffle 5.06 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.92 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -8,22 +8,31 @@ gigabytes. Here the rows are counted, dealt out to enough tasks, and only then s
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROWS_PER_TASK = 100_000
 _MAX_ROWS_PER_TASK = 500_000
 _BUCKETS = 4096
+# How much of a task the rows that are kept together may fill.
+_MAX_GROUP_SHARE = 0.05
 
 
-def best_versions(rows: DataFrame, keys: Sequence[str], preference: Sequence[str]) -> DataFrame:
+def best_versions(
+    rows: DataFrame, keys: Sequence[str], preference: Sequence[str], together: Column | None = None
+) -> DataFrame:
     """Each key's first row by the ``preference`` columns, nulls last, with its ``copies``.
 
     Null keys equal each other. A scan of the keys alone counts the rows by hash bucket. Buckets
     that would overfill a task are first reduced in slices, so a key may have any number of rows.
+
+    ``together`` must follow from the keys alone, like the second of a time. Rows that share it go
+    to one task, so that rows which are alike stay side by side and compress well in the shuffle.
+    Where that would make tasks uneven, they are dealt out by their keys instead.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    group = keys if together is None else [together]
+    bucket, group_bucket = (F.pmod(F.xxhash64(*by), F.lit(_BUCKETS)) for by in (keys, group))
+    sizes, group_sizes = _bucket_sizes(rows, bucket, group_bucket)
     total = sum(sizes.values())
     room = _ROWS_PER_TASK + 2 * total / _BUCKETS
     crowded = {number: size for number, size in sizes.items() if size > room}
@@ -34,19 +43,37 @@ def best_versions(rows: DataFrame, keys: Sequence[str], preference: Sequence[str
         # Several slices per task even out their hashing.
         slices = F.expr(f"monotonically_increasing_id() div {_ROWS_PER_TASK // 10}")
         sliced = versions.where(is_crowded).withColumn("_slice", slices)
-        reduced = _firsts(sliced, [*keys, "_slice"], preference, sum(crowded.values()))
+        by_slice = [*keys, "_slice"]
+        reduced = _firsts(sliced, by_slice, preference, sum(crowded.values()), F.hash(*by_slice))
         versions = versions.where(~is_crowded).unionByName(reduced.drop("_slice"))
-    return _firsts(versions, keys, preference, total)
+
+    group_room = total / _BUCKETS + _MAX_GROUP_SHARE * total / _task_count(rows, total)
+    large = [number for number, size in group_sizes.items() if size > group_room]
+    route = F.when(group_bucket.isin(large), F.hash(*keys)).otherwise(F.hash(*group))
+    return _firsts(versions, keys, preference, total, route)
+
+
+def _bucket_sizes(rows: DataFrame, *buckets: Column) -> list[dict[int, int]]:
+    """The rows in each bucket, for several ways of bucketing them, from one scan."""
+    sizes = [{} for _ in buckets]
+    placed = rows.select(F.posexplode(F.array(*buckets)))
+    for way, number, size in placed.groupBy(placed.columns).count().collect():
+        sizes[way][number] = size
+    return sizes
 
 
 def _firsts(
-    versions: DataFrame, keys: Sequence[str], preference: Sequence[str], row_count: int
+    versions: DataFrame,
+    keys: Sequence[str],
+    preference: Sequence[str],
+    row_count: int,
+    route: Column,
 ) -> DataFrame:
     # Dealt out by the keys themselves, the rows would be shuffled again if a key is a constant.
     ranked = Window.partitionBy(*keys, "_hash").orderBy(*map(F.asc_nulls_last, preference))
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        versions.withColumn("_hash", F.hash(*keys))
+        versions.withColumn("_hash", route)
         .repartition(_task_count(versions, row_count), "_hash")
         .withColumns({"_rank": F.row_number().over(ranked), "copies": F.sum("copies").over(whole)})
         .where("_rank = 1")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orbitmart.functions.times import MINUTE, SECOND, to_micros, week_of
+from orbitmart.functions.times import MINUTE, SECOND, floor_to, to_micros, week_of
 from orbitmart.operators.checks import key_violations, require_none
 from orbitmart.operators.conversion import Field, Need, accepted_rows, convert
 from orbitmart.operators.numbering import number_rows
@@ -88,7 +88,9 @@ def store_best_readings(load: Load, telemetry: DataFrame) -> DataFrame:
     """Store one row per time, target and mass channel: the most reliable, with its ``copies``."""
     identity = ["time_stamp", "target", "mass_per_charge"]
     timed = accepted_rows(telemetry, [TIME, RELIABILITY], keep=telemetry.columns)
-    best = best_versions(timed, identity, preference=["reliability", "alt_t", "c1counts"])
+    # The readings of one second share most of their values: position, attitude and settings.
+    second = floor_to(to_micros("time_stamp"), SECOND)
+    best = best_versions(timed, identity, ["reliability", "alt_t", "c1counts"], together=second)
     return load.replace(BEST_READINGS, best)
 
 

@@ -14,6 +14,7 @@ class Executions:
     shuffled_rows: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
     peak_memory: list[int] = field(default_factory=list)
     rows_read: int = 0
+    shuffled_bytes: int = 0
 
     def nodes(self, name):
         """The plan nodes whose name begins like this. A reused exchange counts only once."""
@@ -58,3 +59,5 @@ def recording(spark, folder):
             executions.shuffled_rows[event["Stage ID"]].append(read)
             executions.peak_memory.append(event["Task Metrics"]["Peak Execution Memory"])
             executions.rows_read += event["Task Metrics"]["Input Metrics"]["Records Read"]
+            written = event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            executions.shuffled_bytes += written
